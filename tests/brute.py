@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import re
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 DIGITS = re.compile(r"[ \t\n\r\f]*[+-]?[0-9]+[ \t\n\r\f]*")
 ZONELESS = re.compile(r"([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.([0-9]{1,9}))?")
@@ -209,3 +209,50 @@ def _apply(table, last, row):
     else:
         table[rid] = (name, email, created_at)
     last[rid] = (partition, offset)
+
+
+def minute_floor(t):
+    """UTC wall minute of an instant or naive UTC time."""
+    if t.tzinfo is not None:
+        t = t.astimezone(timezone.utc).replace(tzinfo=None)
+    return t.replace(second=0, microsecond=0)
+
+
+def traffic_minutes(records, now):
+    counts, users = {}, {}
+    for r in records:
+        reason, obj = parse_message(r["value"])
+        if reason:
+            continue
+        m = minute_floor(r["timestamp"])
+        counts[m] = counts.get(m, 0) + 1
+        name = text_rule(obj.get("username"))
+        users.setdefault(m, set())
+        if name is not None:
+            users[m].add(name)
+    return [(m, m + timedelta(minutes=1), counts[m], len(users[m]), now) for m in counts]
+
+
+def from_marks(records, marks):
+    starts = {(m["topic"], m["partition"]): m["start_offset"] for m in marks}
+    return [r for r in records if (r["topic"], r["partition"]) in starts and r["offset"] >= starts[(r["topic"], r["partition"])]]
+
+
+def profile_latest(records):
+    best = {}
+    for row in decode_profiles(records):
+        partition, offset, rid = row[0], row[1], row[2]
+        if rid is None:
+            continue
+        if rid not in best or (offset, partition) > best[rid][0]:
+            best[rid] = ((offset, partition), row[3:])
+    return {rid: v for rid, (_, v) in best.items()}
+
+
+def cdc_change_counts(records):
+    counts = {}
+    by_position = {(r["partition"], r["offset"]): r["timestamp"] for r in records}
+    for row in cdc_changes(records):
+        m = minute_floor(by_position[(row[0], row[1])])
+        counts[(m, row[3])] = counts.get((m, row[3]), 0) + 1
+    return [(m, m + timedelta(minutes=1), kind, n) for (m, kind), n in counts.items()]

@@ -59,8 +59,8 @@ def normalized(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def spark_rows(df) -> list[tuple]:
-    columns = df.columns
-    return normalized(df.toPandas(), columns)
+    rows = [tuple(_norm_value(v) for v in row) for row in df.collect()]
+    return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame | list[tuple]) -> None:
