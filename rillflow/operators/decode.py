@@ -38,6 +38,22 @@ def _parsed(records: DataFrame, fields) -> DataFrame:
     return records.withColumn("_text", text).withColumn("_msg", parse_object(F.col("_text"), fields))
 
 
+def annotate_activity(records: DataFrame) -> DataFrame:
+    """All record columns plus ``_decoded``, ``id`` and ``username`` (null unless decoded).
+
+    Nothing is filtered, so a stream can count decoded rows while every
+    record still moves its event time.
+    """
+    parsed = _parsed(records, ACTIVITY_FIELDS)
+    ok = parsed_ok(F.col("_text"), F.col("_msg"))
+    return parsed.select(
+        *records.columns,
+        ok.alias("_decoded"),
+        F.when(ok, json_long(F.col("_msg.id"))).alias("id"),
+        F.when(ok, string_field(F.col("_msg.username"))).alias("username"),
+    )
+
+
 def decode_activity(records: DataFrame) -> DataFrame:
     """Activity messages ``{"id", "username"}`` as ``partition, offset, timestamp, id, username``."""
     parsed = _parsed(records, ACTIVITY_FIELDS)
