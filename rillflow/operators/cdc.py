@@ -27,6 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillflow.functions.rows import select_many, select_where
 from rillflow.functions.messages import (
     CORRUPT_FIELD,
     json_kind,
@@ -61,10 +62,6 @@ def _image(v: Column) -> Column:
     )
 
 
-def _row(step: int, kind: str, image: Column) -> Column:
-    return F.struct(F.lit(step).alias("step"), F.lit(kind).alias("kind"), image.alias("image"))
-
-
 def _with_envelope(records: DataFrame) -> DataFrame:
     text = message_text(F.col("value"))
     parsed = records.withColumn("_text", text).withColumn("_env", parse_object(F.col("_text"), ENVELOPE_FIELDS))
@@ -94,31 +91,27 @@ def change_rows(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     env = _with_envelope(records)
     op, before, after = F.col("_op"), F.col("_before"), F.col("_after")
-    rows = (
-        F.when(op.isin("c", "r"), F.array(_row(1, "+I", after)))
-        .when(op == "u", F.array(_row(0, "-U", before), _row(1, "+U", after)))
-        .when(op == "d", F.array(_row(0, "-D", before)))
-    )
     key_text = F.col("key").cast("string")
-    key_id = json_long(parse_object(key_text, KEY_FIELDS)["id"])
-    exploded = env.where(_images_present(op, before, after)).select(
-        "partition",
-        "offset",
-        *keep,
-        op.alias("op"),
-        key_id.alias("_key_id"),
-        F.explode(rows).alias("_c"),
-    )
-    return exploded.select(
-        "partition",
-        "offset",
-        *keep,
-        F.col("_c.step").alias("step"),
-        F.col("_c.kind").alias("kind"),
-        "op",
-        *[F.col(f"_c.image.{c}").alias(c) for c in IMAGE_COLUMNS],
-        F.coalesce(F.col("_key_id") != F.col("_c.image.id"), F.lit(False)).alias("_foreign"),
+    env = env.withColumn("_key_id", json_long(parse_object(key_text, KEY_FIELDS)["id"]))
+
+    def change(step: int, kind: str, image: Column) -> Column:
+        return F.struct(
+            F.col("partition"),
+            F.col("offset"),
+            *[F.col(k) for k in keep],
+            F.lit(step).alias("step"),
+            F.lit(kind).alias("kind"),
+            op.alias("op"),
+            *[image[c].alias(c) for c in IMAGE_COLUMNS],
+            F.coalesce(F.col("_key_id") != image["id"], F.lit(False)).alias("_foreign"),
+        )
+
+    rows = (
+        F.when(op.isin("c", "r"), F.array(change(1, "+I", after)))
+        .when(op == "u", F.array(change(0, "-U", before), change(1, "+U", after)))
+        .when(op == "d", F.array(change(0, "-D", before)))
     )
+    return select_many(env, F.when(_images_present(op, before, after), rows))
 
 
 def changelog(records: DataFrame) -> DataFrame:
@@ -141,8 +134,11 @@ def cdc_rejects(records: DataFrame) -> DataFrame:
         .when(op.isNull() | ~op.isin(*KNOWN_OPS), F.lit("unknown_op"))
         .when(~_images_present(op, F.col("_before"), F.col("_after")), F.lit("missing_image"))
     )
-    return env.select("topic", "partition", "offset", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
+    env = env.withColumn("_reason", reason)
+    return select_where(
+        env,
+        F.col("_reason").isNotNull(),
+        [F.col("topic"), F.col("partition"), F.col("offset"), F.col("_reason").alias("reason")],
     )
 
 

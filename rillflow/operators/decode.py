@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillflow.functions.rows import select_where
 from rillflow.functions.messages import (
     json_long,
     message_text,
@@ -57,22 +58,30 @@ def annotate_activity(records: DataFrame) -> DataFrame:
 def decode_activity(records: DataFrame) -> DataFrame:
     """Activity messages ``{"id", "username"}`` as ``partition, offset, timestamp, id, username``."""
     parsed = _parsed(records, ACTIVITY_FIELDS)
-    return parsed.where(parsed_ok(F.col("_text"), F.col("_msg"))).select(
-        *RECORD_POSITION,
-        json_long(F.col("_msg.id")).alias("id"),
-        string_field(F.col("_msg.username")).alias("username"),
+    return select_where(
+        parsed,
+        parsed_ok(F.col("_text"), F.col("_msg")),
+        [
+            *[F.col(c) for c in RECORD_POSITION],
+            json_long(F.col("_msg.id")).alias("id"),
+            string_field(F.col("_msg.username")).alias("username"),
+        ],
     )
 
 
 def decode_profiles(records: DataFrame) -> DataFrame:
     """Profile messages as ``partition, offset, timestamp, id, username, email, created_at``."""
     parsed = _parsed(records, PROFILE_FIELDS)
-    return parsed.where(parsed_ok(F.col("_text"), F.col("_msg"))).select(
-        *RECORD_POSITION,
-        json_long(F.col("_msg.id")).alias("id"),
-        string_field(F.col("_msg.username")).alias("username"),
-        string_field(F.col("_msg.email")).alias("email"),
-        zoneless_millis(F.col("_msg.created_at")).alias("created_at"),
+    return select_where(
+        parsed,
+        parsed_ok(F.col("_text"), F.col("_msg")),
+        [
+            *[F.col(c) for c in RECORD_POSITION],
+            json_long(F.col("_msg.id")).alias("id"),
+            string_field(F.col("_msg.username")).alias("username"),
+            string_field(F.col("_msg.email")).alias("email"),
+            zoneless_millis(F.col("_msg.created_at")).alias("created_at"),
+        ],
     )
 
 
@@ -83,9 +92,11 @@ def json_rejects(records: DataFrame) -> DataFrame:
     bytes), ``unparsable`` (bad UTF-8 or not one complete JSON value) and
     ``not_object`` (valid JSON that is an array, scalar or null).
     """
-    parsed = _parsed(records, [("id", "string")])
-    reason = reject_reason(F.col("value"), F.col("_text"), F.col("_msg"))
-    return (
-        parsed.select("topic", "partition", "offset", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
+    parsed = _parsed(records, [("id", "string")]).withColumn(
+        "_reason", reject_reason(F.col("value"), F.col("_text"), F.col("_msg"))
+    )
+    return select_where(
+        parsed,
+        F.col("_reason").isNotNull(),
+        [F.col("topic"), F.col("partition"), F.col("offset"), F.col("_reason").alias("reason")],
     )
