@@ -62,8 +62,9 @@ def exclusive_running_max(
     within = points.withColumn("_in_bucket", F.max("_point_max").over(before_in_bucket))
 
     earlier_buckets = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # ``within`` is already hash-partitioned by bucket, so this grouping adds no shuffle.
     carry = (
-        points.groupBy("_bucket")
+        within.groupBy("_bucket")
         .agg(F.max("_point_max").alias("_bucket_max"))
         .withColumn("_carry", F.max("_bucket_max").over(earlier_buckets))
         .select("_bucket", "_carry")

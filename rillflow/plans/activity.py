@@ -9,7 +9,7 @@ from rillflow.operators import decode
 from rillflow.operators.merge import latest_per_key, require_keys, upsert
 from rillflow.operators.offsets import start_offset_report
 from rillflow.operators.windows import audit_time, traffic_per_window
-from rillflow.sources.tables import from_start_marks, read_records, read_table, start_marks
+from rillflow.sources.tables import RECORD_COLUMNS, from_start_marks, read_records, read_table, start_marks
 
 ACTIVITY = "activity_topic"
 PROFILES = "profile_topic"
@@ -95,7 +95,7 @@ def traffic_minutes_live_clock(spark: SparkSession, tables_dir: str) -> DataFram
 
 def topic_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw activity records, unchanged: the mirror table's content."""
-    return read_records(spark, tables_dir, ACTIVITY)
+    return read_table(spark, tables_dir, ACTIVITY).select(*RECORD_COLUMNS)
 
 
 def topic_start_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,9 +34,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    Decoding is CPU-bound per record; a dump stored as one row group would
+    otherwise be parsed by one task.  Inputs that already split into enough
+    partitions (any large table) pass through without a shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_records(spark: SparkSession, tables_dir: str, topic_table: str) -> DataFrame:
     """A topic dump in the record shape."""
-    return read_table(spark, tables_dir, topic_table).select(*RECORD_COLUMNS)
+    return spread_small_input(read_table(spark, tables_dir, topic_table).select(*RECORD_COLUMNS))
 
 
 def start_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
