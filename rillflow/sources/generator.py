@@ -50,7 +50,8 @@ def rate_behavior(spark: SparkSession, rows_per_second: int = 1, num_partitions:
     """The same rows as an endless stream: Spark's ``rate`` source numbers the rows.
 
     ``ts`` is the generator's own clock (an instant), so the stream can carry a
-    watermark directly.
+    watermark directly.  It is declared nullable, like a topic's time column,
+    so that a filter that mentions it stays above the watermark.
     """
     reader = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second)
     if num_partitions:
@@ -61,5 +62,5 @@ def rate_behavior(spark: SparkSession, rows_per_second: int = 1, num_partitions:
         bounded("i", i, *ITEM_RANGE).alias("item_id"),
         bounded("c", i, *CATEGORY_RANGE).alias("category_id"),
         F.substring(F.md5(F.concat(F.lit("b"), i.cast("string"))), 1, BEHAVIOR_LENGTH).alias("behavior"),
-        F.col("timestamp").alias("ts"),
+        F.when(i >= 0, F.col("timestamp")).alias("ts"),
     )
