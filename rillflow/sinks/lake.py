@@ -94,6 +94,14 @@ def create_table_sql(
     return sql
 
 
+def use_namespace(spark: SparkSession, catalog: str | None, namespace: str | None) -> None:
+    """Make ``catalog`` and ``namespace`` current; fully qualified names need neither."""
+    if catalog:
+        spark.catalog.setCurrentCatalog(catalog)
+    if namespace:
+        spark.catalog.setCurrentDatabase(namespace)
+
+
 def ensure_table(
     spark: SparkSession,
     table: str,

@@ -25,6 +25,23 @@ START_MARKS_SCHEMA = "topic string, partition int, start_offset bigint, marked_a
 START_MARKS_BROADCAST_ROWS = 200_000
 
 
+TABLE_NAMES = (
+    "activity_topic",
+    "profile_topic",
+    "cdc_topic",
+    "behavior_log",
+    "target_users",
+    "start_marks",
+)
+
+
+def register_views(spark: SparkSession, tables_dir: str, names=TABLE_NAMES) -> list[str]:
+    """Expose recorded tables as temporary views for ``spark.sql`` users."""
+    for name in names:
+        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+    return list(names)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
