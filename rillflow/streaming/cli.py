@@ -23,6 +23,7 @@ from rillflow.sinks.lake import (
     ensure_table,
 )
 from rillflow.sources.generator import rate_behavior
+from rillflow.sources.tables import BEHAVIOR_SCHEMA
 from rillflow.sources.topics import kafka_options, kafka_stream, replay_stream
 from rillflow.streaming import jobs
 
@@ -57,6 +58,10 @@ def main(argv: list[str] | None = None) -> None:
         return p
 
     add("behavior-demo", help="generated behaviour rows -> 10 s window counts -> console")
+    p = sub.add_parser("behavior-counts", help="behaviour rows in arrival order -> exact 10 s window counts -> console")
+    p.add_argument("--replay", required=True, help="folder of behaviour row files, written in arrival order")
+    p.add_argument("--checkpoint")
+    p.add_argument("--trigger")
     p = add("traffic-to-files", help="activity topic -> per-minute traffic -> JSON files")
     p.add_argument("--output", required=True)
     p = add("traffic-to-lake", help="activity topic -> per-minute traffic -> partitioned lake table")
@@ -92,6 +97,9 @@ def main(argv: list[str] | None = None) -> None:
 
     if args.job == "behavior-demo":
         query = jobs.start_behavior_window_job(spark, rate_behavior(spark), **kw)
+    elif args.job == "behavior-counts":
+        rows = spark.readStream.schema(BEHAVIOR_SCHEMA).option("maxFilesPerTrigger", 1).parquet(args.replay)
+        query = jobs.start_exact_behavior_window_job(spark, rows, **kw)
     elif args.job == "traffic-to-files":
         query = jobs.start_traffic_to_files(spark, _source(spark, args, "latest"), args.output, **kw)
     elif args.job == "traffic-to-lake":

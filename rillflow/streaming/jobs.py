@@ -139,6 +139,32 @@ def start_behavior_window_job(
     return writer.start()
 
 
+def start_exact_behavior_window_job(
+    spark: SparkSession,
+    rows: DataFrame,
+    checkpoint: str | None = None,
+    trigger: Trigger = "1 second",
+    emit: Callable[[DataFrame, int], None] | None = None,
+    query_name: str = "behavior_window_counts_exact",
+) -> StreamingQuery:
+    """The window count with the per-arrival lateness rule (needs an ``arrived_at`` column).
+
+    Rows must reach the stream in ``arrived_at`` order across batches; within
+    a batch the order is rebuilt from ``arrived_at``.  Emitted windows are
+    printed unless ``emit`` is given.
+    """
+    from rillflow.streaming.arrival import ArrivalWindowCounter, print_rows
+
+    location = checkpoint_for(spark, query_name, checkpoint)
+    counter = ArrivalWindowCounter(spark, f"{location}/window_state", emit or print_rows)
+    writer = (
+        rows.writeStream.queryName(query_name)
+        .option("checkpointLocation", f"{location}/query")
+        .foreachBatch(counter)
+    )
+    return with_trigger(writer, trigger).start()
+
+
 # --- traffic minutes ----------------------------------------------------------
 
 
