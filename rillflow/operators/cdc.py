@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.rows import select_many, select_where
 from rillflow.functions.messages import (
-    CORRUPT_FIELD,
     json_kind,
     json_long,
     json_text,
@@ -176,7 +175,6 @@ def live_rows(folded: DataFrame) -> DataFrame:
 
 __all__ = [
     "CHANGELOG_COLUMNS",
-    "CORRUPT_FIELD",
     "IMAGE_COLUMNS",
     "cdc_rejects",
     "change_rows",

@@ -108,10 +108,6 @@ def topic_start_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return start_offset_report(records, start_marks(spark, tables_dir))
 
 
-def audit_column(now: str | None = None):
-    """Exposed for jobs that stamp rows themselves."""
-    return audit_time(now)
-
 
 # Reference statements of the results in DuckDB SQL over the recorded tables.
 TOPIC_SCAN_SQL = """

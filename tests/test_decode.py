@@ -8,7 +8,6 @@ from records import records
 from rillflow.operators import decode
 from rillflow.operators.windows import traffic_per_window
 from rillflow.plans import activity
-from rillflow.sources.tables import read_records
 
 SCALES = ["odd", "sf0.001", "sf0.01"]
 
