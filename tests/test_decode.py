@@ -146,9 +146,10 @@ def test_created_at_rule(spark):
     assert got == expected
 
 
-def test_decoding_is_a_narrow_plan(spark):
+def test_decoding_adds_no_keyed_shuffle(spark):
+    # A dump stored as one row group is only spread round-robin over the cores.
     plan = activity.activity_decode(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan
+    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
