@@ -19,8 +19,23 @@ def _col(c: Column | str) -> Column:
 
 
 def ntz_to_micros(c: Column | str) -> Column:
-    """Microseconds since the epoch of a zoneless (UTC wall) time."""
-    return F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), _col(c))
+    """Microseconds since the epoch of a zoneless (UTC wall) time.
+
+    Built from the zoneless fields with an explicit UTC zone: date arithmetic
+    on ``timestamp_ntz`` would otherwise pass through the session zone and
+    shift by its daylight-saving changes.
+    """
+    c = _col(c)
+    instant = F.make_timestamp(
+        F.year(c),
+        F.month(c),
+        F.dayofmonth(c),
+        F.hour(c),
+        F.minute(c),
+        F.date_part(F.lit("SECOND"), c),
+        F.lit("UTC"),
+    )
+    return F.unix_micros(instant)
 
 
 def micros_to_ntz(c: Column | str) -> Column:

@@ -29,7 +29,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.functions.timecols import micros_to_ntz
+from rillflow.functions.timecols import micros_to_ntz, ntz_to_micros
 from rillflow.operators.windows import (
     BEHAVIOR_KEYS,
     SECOND_US,
@@ -135,9 +135,7 @@ class ArrivalWindowCounter:
             .agg(F.sum("cnt").cast("bigint").alias("cnt"))
         )
 
-        batch_max = batch.select(F.max("ts").alias("m")).select(
-            F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col("m"))
-        ).first()[0]
+        batch_max = batch.select(F.max(ntz_to_micros("ts"))).first()[0]
         candidates = [v for v in (prev_max, batch_max) if v is not None]
         new_max = max(candidates) if candidates else None
 
