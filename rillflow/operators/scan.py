@@ -52,7 +52,10 @@ def exclusive_running_max(
             outputCol="_bucket_d",
         )
         points = splitter.transform(points.withColumn("_order_d", F.col(order_col).cast("double")))
-        points = points.withColumn("_bucket", F.col("_bucket_d").cast("int")).drop("_order_d", "_bucket_d")
+        # Non-null by construction, so joins infer no filter that would make
+        # the two uses of ``within`` differ and stop their exchange reuse.
+        bucket = F.coalesce(F.col("_bucket_d").cast("int"), F.lit(0))
+        points = points.withColumn("_bucket", bucket).drop("_order_d", "_bucket_d")
     else:
         points = points.withColumn("_bucket", F.lit(0))
 
@@ -62,10 +65,12 @@ def exclusive_running_max(
     within = points.withColumn("_in_bucket", F.max("_point_max").over(before_in_bucket))
 
     earlier_buckets = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    # ``within`` is already hash-partitioned by bucket, so this grouping adds no shuffle.
+    # ``within`` is already hash-partitioned by bucket, so this grouping adds no
+    # shuffle.  Reading ``_in_bucket`` (never above the bucket's maximum) keeps
+    # the window in this branch, so both branches share one exchange.
     carry = (
         within.groupBy("_bucket")
-        .agg(F.max("_point_max").alias("_bucket_max"))
+        .agg(F.max(F.greatest("_point_max", "_in_bucket")).alias("_bucket_max"))
         .withColumn("_carry", F.max("_bucket_max").over(earlier_buckets))
         .select("_bucket", "_carry")
     )

@@ -95,6 +95,49 @@ def arrival_watermarks(
     return timed, earlier.select("_arr_us", (F.col("_prev_max_us") - F.lit(delay_us)).alias("_wm_us"))
 
 
+# Largest per-window table shipped to every task.  Its row count is bounded
+# by the event-time span divided by the window size (checked before use).
+WINDOW_TABLE_BROADCAST_ROWS = 4_000_000
+
+
+def window_close_arrivals(
+    rows: DataFrame,
+    kept: DataFrame,
+    delay_us: int,
+    window_us: int,
+    buckets: int,
+) -> DataFrame:
+    """``_wk, _close_us``: for each window index of ``kept``, the earliest arrival
+    of any row (of ``rows``) whose event time closes that window.
+
+    A row closes window ``k`` when ``ts - delay >= (k + 1) * window``, i.e.
+    when its reach ``floor((ts - delay) / window)`` exceeds ``k``.  So the
+    closing arrival is a minimum over strictly larger reaches: an exclusive
+    running maximum over negated reaches and arrivals.  Both inputs are first
+    reduced to one point per window index, so the scan works on a table
+    bounded by the event-time span, not by the row count.
+    """
+    reach = F.floor((F.col("_ts_us") - F.lit(delay_us)) / F.lit(window_us)).cast("bigint")
+    closers = rows.select((-reach).alias("_o"), (-F.col("_arr_us")).alias("_v"))
+    asked = kept.select((-(F.col("_ws_us") / F.lit(window_us)).cast("bigint")).alias("_o"), F.lit(None).cast("bigint").alias("_v"))
+    scanned = exclusive_running_max(closers.unionByName(asked), "_o", "_v", "_m", buckets)
+    return scanned.select((-F.col("_o")).alias("_wk"), (-F.col("_m")).alias("_close_us"))
+
+
+def late_by_window_close(kept: DataFrame, closes: DataFrame, window_us: int, span_windows: int | None) -> DataFrame:
+    """Flags ``_late`` on kept rows: their window was closed by an earlier arrival.
+
+    The per-window table is broadcast when ``span_windows`` (an upper bound on
+    its rows) is small enough; otherwise it is joined by shuffle on the window.
+    """
+    side = closes
+    if span_windows is not None and span_windows <= WINDOW_TABLE_BROADCAST_ROWS:
+        side = F.broadcast(closes)
+    keyed = kept.withColumn("_wk", (F.col("_ws_us") / F.lit(window_us)).cast("bigint"))
+    joined = keyed.join(side, "_wk", "left")
+    return joined.withColumn("_late", F.coalesce(F.col("_close_us") < F.col("_arr_us"), F.lit(False)))
+
+
 def late_flags(kept: DataFrame, watermarks: DataFrame) -> DataFrame:
     """Joins the arrival watermark onto kept rows and flags ``_late``.
 

@@ -23,7 +23,9 @@ from rillflow.operators.windows import (
     category_window_counts,
     emitted_before,
     keyed_window_counts,
+    late_by_window_close,
     late_flags,
+    window_close_arrivals,
 )
 from rillflow.session import shuffle_partitions
 from rillflow.sources.generator import generate_behavior
@@ -38,35 +40,59 @@ def _behavior(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "behavior_log").select(*BEHAVIOR_INPUT)
 
 
-def _max_event_us(rows: DataFrame):
-    """Largest event time of all rows, as a scalar subquery column."""
-    return rows.select(F.max(ntz_to_micros("ts"))).scalar()
-
-
 def flag_late_rows(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """Kept rows (category filter) with window columns, ``_wm_us`` and ``_late``."""
+    """Kept rows (category filter) with window columns, ``_wm_us`` and ``_late``.
+
+    Gives each late row the watermark it missed; it joins every kept row on
+    its arrival instant, so the counting plans use :func:`on_time_rows`.
+    """
     timed, watermarks = arrival_watermarks(behavior_windows(rows, WINDOW_US), DELAY_US, shuffle_partitions(spark))
     kept = timed.where(category_filter())
     return late_flags(kept, watermarks)
 
 
+def _event_span(rows: DataFrame) -> tuple[int | None, int | None]:
+    """Smallest and largest event time, in epoch microseconds."""
+    span = rows.agg(F.min(ntz_to_micros("ts")).alias("lo"), F.max(ntz_to_micros("ts")).alias("hi")).first()
+    return span["lo"], span["hi"]
+
+
+def on_time_rows(spark: SparkSession, rows: DataFrame, span: tuple[int | None, int | None]) -> DataFrame:
+    """Kept rows that the live rule does not drop, with their window columns.
+
+    Lateness is decided per window: a row is late when a row whose event time
+    closes its window arrived strictly before it.  Rows are shuffled only by
+    the later count; the per-window table is bounded by the event-time span.
+    """
+    timed = behavior_windows(rows, WINDOW_US).withColumn("_arr_us", ntz_to_micros("arrived_at"))
+    kept = timed.where(category_filter())
+    closes = window_close_arrivals(timed, kept, DELAY_US, WINDOW_US, shuffle_partitions(spark))
+    lo, hi = span
+    span_windows = 0 if lo is None else (hi - lo) // WINDOW_US + 2
+    flagged = late_by_window_close(kept, closes, WINDOW_US, span_windows)
+    return flagged.where(~F.col("_late"))
+
+
+def _closed_on_time(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """On-time kept rows of the windows that the final watermark has closed."""
+    span = _event_span(rows)
+    on_time = on_time_rows(spark, rows, span)
+    if span[1] is None:
+        return on_time.where(F.lit(False))
+    return on_time.where(emitted_before(F.lit(span[1]), DELAY_US))
+
+
 def behavior_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live count per 10 s window and ``(user, item, category, behaviour, ts)``, late rows dropped.
 
     Only windows closed by the final watermark are emitted.
     """
-    rows = _behavior(spark, tables_dir)
-    on_time = flag_late_rows(spark, rows).where(~F.col("_late"))
-    closed = on_time.where(emitted_before(_max_event_us(rows), DELAY_US))
-    return keyed_window_counts(closed)
+    return keyed_window_counts(_closed_on_time(spark, _behavior(spark, tables_dir)))
 
 
 def behavior_counts_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live count per 10 s window and category, with the same watermark and lateness rule."""
-    rows = _behavior(spark, tables_dir)
-    on_time = flag_late_rows(spark, rows).where(~F.col("_late"))
-    closed = on_time.where(emitted_before(_max_event_us(rows), DELAY_US))
-    return category_window_counts(closed)
+    return category_window_counts(_closed_on_time(spark, _behavior(spark, tables_dir)))
 
 
 def late_behavior_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,9 +7,11 @@ arrival is the largest event time among all rows that arrived strictly
 earlier (earlier batches, and earlier ``arrived_at`` within the batch) minus
 the delay.  It runs as a ``foreachBatch`` function:
 
-1. the in-batch watermark is a distributed running maximum over
-   ``arrived_at`` (:func:`rillflow.operators.scan.exclusive_running_max`),
-   raised to the maximum carried from earlier batches;
+1. a row is late when its window was closed before it arrived: by the event
+   time carried from earlier batches, or by a row of the same batch with an
+   earlier ``arrived_at`` (the earliest closing arrival per window is a
+   distributed running minimum over window indices,
+   :func:`rillflow.operators.windows.window_close_arrivals`);
 2. on-time rows are counted per key and merged into the counts of windows
    still open;
 3. windows whose end is at or below the new watermark are emitted once; the
@@ -33,10 +35,10 @@ from rillflow.functions.timecols import micros_to_ntz, ntz_to_micros
 from rillflow.operators.windows import (
     BEHAVIOR_KEYS,
     SECOND_US,
-    arrival_watermarks,
     behavior_windows,
     category_filter,
-    late_flags,
+    late_by_window_close,
+    window_close_arrivals,
 )
 from rillflow.session import shuffle_partitions
 
@@ -120,14 +122,16 @@ class ArrivalWindowCounter:
             return
         prev_max, open_windows = self._state(committed)
 
-        timed, watermarks = arrival_watermarks(
-            behavior_windows(batch, self.window_us), self.delay_us, shuffle_partitions(self.spark)
-        )
-        if prev_max is not None:
-            carried = F.lit(prev_max - self.delay_us)
-            watermarks = watermarks.withColumn("_wm_us", F.greatest(F.col("_wm_us"), carried))
+        span = batch.agg(F.min(ntz_to_micros("ts")).alias("lo"), F.max(ntz_to_micros("ts")).alias("hi")).first()
+        batch_max = span["hi"]
+        timed = behavior_windows(batch, self.window_us).withColumn("_arr_us", ntz_to_micros("arrived_at"))
         kept = timed.where(category_filter(self.max_category))
-        on_time = late_flags(kept, watermarks).where(~F.col("_late"))
+        if prev_max is not None:
+            # Windows the earlier batches already closed take no more rows.
+            kept = kept.where(F.col("_we_us") > F.lit(prev_max - self.delay_us))
+        closes = window_close_arrivals(timed, kept, self.delay_us, self.window_us, shuffle_partitions(self.spark))
+        span_windows = 0 if span["lo"] is None else (span["hi"] - span["lo"]) // self.window_us + 2
+        on_time = late_by_window_close(kept, closes, self.window_us, span_windows).where(~F.col("_late"))
         counted = on_time.groupBy(*BEHAVIOR_KEYS, "_ws_us", "_we_us").agg(F.count(F.lit(1)).alias("cnt"))
         merged = (
             open_windows.unionByName(counted)
@@ -135,7 +139,6 @@ class ArrivalWindowCounter:
             .agg(F.sum("cnt").cast("bigint").alias("cnt"))
         )
 
-        batch_max = batch.select(F.max(ntz_to_micros("ts"))).first()[0]
         candidates = [v for v in (prev_max, batch_max) if v is not None]
         new_max = max(candidates) if candidates else None
 
