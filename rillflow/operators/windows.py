@@ -98,6 +98,9 @@ def arrival_watermarks(
 # Largest per-window table shipped to every task.  Its row count is bounded
 # by the event-time span divided by the window size (checked before use).
 WINDOW_TABLE_BROADCAST_ROWS = 4_000_000
+# Largest per-window table scanned by one task (about 115 days of 10 s
+# windows, a few MB); larger spans use count-balanced buckets.
+WINDOW_TABLE_SINGLE_TASK_ROWS = 1_000_000
 
 
 def window_close_arrivals(
@@ -106,6 +109,7 @@ def window_close_arrivals(
     delay_us: int,
     window_us: int,
     buckets: int,
+    span_windows: int | None = None,
 ) -> DataFrame:
     """``_wk, _close_us``: for each window index of ``kept``, the earliest arrival
     of any row (of ``rows``) whose event time closes that window.
@@ -120,6 +124,8 @@ def window_close_arrivals(
     reach = F.floor((F.col("_ts_us") - F.lit(delay_us)) / F.lit(window_us)).cast("bigint")
     closers = rows.select((-reach).alias("_o"), (-F.col("_arr_us")).alias("_v"))
     asked = kept.select((-(F.col("_ws_us") / F.lit(window_us)).cast("bigint")).alias("_o"), F.lit(None).cast("bigint").alias("_v"))
+    if span_windows is not None and span_windows <= WINDOW_TABLE_SINGLE_TASK_ROWS:
+        buckets = 1
     scanned = exclusive_running_max(closers.unionByName(asked), "_o", "_v", "_m", buckets)
     return scanned.select((-F.col("_o")).alias("_wk"), (-F.col("_m")).alias("_close_us"))
 

@@ -66,9 +66,9 @@ def on_time_rows(spark: SparkSession, rows: DataFrame, span: tuple[int | None, i
     """
     timed = behavior_windows(rows, WINDOW_US).withColumn("_arr_us", ntz_to_micros("arrived_at"))
     kept = timed.where(category_filter())
-    closes = window_close_arrivals(timed, kept, DELAY_US, WINDOW_US, shuffle_partitions(spark))
     lo, hi = span
     span_windows = 0 if lo is None else (hi - lo) // WINDOW_US + 2
+    closes = window_close_arrivals(timed, kept, DELAY_US, WINDOW_US, shuffle_partitions(spark), span_windows)
     flagged = late_by_window_close(kept, closes, WINDOW_US, span_windows)
     return flagged.where(~F.col("_late"))
 

@@ -56,3 +56,13 @@ def test_running_max_handles_ties_and_skew(spark):
 def test_live_counts_plan_has_no_single_partition_window(spark):
     plan = behavior.behavior_window_counts(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_bucketed_and_single_task_window_scans_agree(spark, monkeypatch):
+    from rillflow.operators import windows
+
+    folder = tables_dir("odd")
+    single = behavior.behavior_window_counts(spark, folder).collect()
+    monkeypatch.setattr(windows, "WINDOW_TABLE_SINGLE_TASK_ROWS", 0)
+    bucketed = behavior.behavior_window_counts(spark, folder).collect()
+    assert sorted(map(tuple, single), key=str) == sorted(map(tuple, bucketed), key=str)
