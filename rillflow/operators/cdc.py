@@ -141,6 +141,28 @@ def cdc_rejects(records: DataFrame) -> DataFrame:
     )
 
 
+def key_changes(records: DataFrame) -> DataFrame:
+    """Updates that move a row to another id: ``partition, offset, old_id, new_id``.
+
+    Such an update removes the old id from every replica; listing them makes
+    that visible.  Updates with a null id on either side are not listed.
+    """
+    env = _with_envelope(records)
+    op, before, after = F.col("_op"), F.col("_before"), F.col("_after")
+    moved = (
+        (op == "u")
+        & _images_present(op, before, after)
+        & before["id"].isNotNull()
+        & after["id"].isNotNull()
+        & (before["id"] != after["id"])
+    )
+    return select_where(
+        env,
+        moved,
+        [F.col("partition"), F.col("offset"), before["id"].alias("old_id"), after["id"].alias("new_id")],
+    )
+
+
 def _order_key() -> Column:
     # Home rows first in (offset, step) order; the foreign -U after them.
     return F.struct(F.col("_foreign"), F.col("offset"), F.col("step"), F.col("partition"))
@@ -180,5 +202,6 @@ __all__ = [
     "change_rows",
     "changelog",
     "fold_changes",
+    "key_changes",
     "live_rows",
 ]

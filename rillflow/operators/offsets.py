@@ -38,3 +38,27 @@ def start_offset_report(records: DataFrame, marks: DataFrame) -> DataFrame:
         "last_offset",
         F.coalesce("backlog", F.lit(0)).cast("bigint").alias("backlog"),
     )
+
+
+def redeliveries(records: DataFrame) -> DataFrame:
+    """Records delivered more than once in a partition (same key and value).
+
+    One row per repeated ``(topic, partition, key, value)``: ``copies`` and
+    the first and last offset, with a SHA-256 of the value instead of the
+    value itself.  Tombstones count by key.  The count is a partial aggregate,
+    so a value repeated very often stays cheap.
+    """
+    grouped = records.groupBy("topic", "partition", "key", "value").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+    )
+    return grouped.where(F.col("copies") > 1).select(
+        "topic",
+        "partition",
+        "key",
+        F.sha2(F.col("value"), 256).alias("value_sha256"),
+        "copies",
+        "first_offset",
+        "last_offset",
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rillflow.operators import decode
 from rillflow.operators.merge import latest_per_key, require_keys, upsert
-from rillflow.operators.offsets import start_offset_report
+from rillflow.operators.offsets import redeliveries, start_offset_report
 from rillflow.operators.windows import audit_time, traffic_per_window
 from rillflow.sources.tables import RECORD_COLUMNS, from_start_marks, read_records, read_table, start_marks
 
@@ -98,6 +98,16 @@ def topic_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, ACTIVITY).select(*RECORD_COLUMNS)
 
 
+def topic_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that reached a topic partition more than once, for all three topics."""
+    records = (
+        read_table(spark, tables_dir, ACTIVITY)
+        .unionByName(read_table(spark, tables_dir, PROFILES))
+        .unionByName(read_table(spark, tables_dir, CDC))
+    )
+    return redeliveries(records.select(*RECORD_COLUMNS))
+
+
 def topic_start_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per start mark: records read from it, their offset range and the skipped backlog."""
     records = (
@@ -110,6 +120,19 @@ def topic_start_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Reference statements of the results in DuckDB SQL over the recorded tables.
+TOPIC_REDELIVERIES_SQL = """
+WITH recs AS (
+  SELECT topic, "partition", "key", "value", "offset" FROM activity_topic
+  UNION ALL SELECT topic, "partition", "key", "value", "offset" FROM profile_topic
+  UNION ALL SELECT topic, "partition", "key", "value", "offset" FROM cdc_topic
+)
+SELECT topic, "partition", "key", CASE WHEN "value" IS NULL THEN NULL ELSE sha256("value") END AS value_sha256,
+       count(*) AS copies, min("offset") AS first_offset, max("offset") AS last_offset
+FROM recs
+GROUP BY topic, "partition", "key", "value"
+HAVING count(*) > 1
+"""
+
 TOPIC_SCAN_SQL = """
 SELECT key, value, topic, "partition", "offset", "timestamp" FROM activity_topic
 """

@@ -3,9 +3,14 @@
 The live plans reproduce the stream's lateness rule exactly on the recorded
 log: the watermark at a row's arrival is the largest event time of all rows
 that arrived strictly earlier, minus the delay, and a row is dropped when its
-window has ended at or before that watermark.  The per-arrival watermark is
-a distributed running maximum (:mod:`rillflow.operators.scan`), never a
-single-task window.
+window has ended at or before that watermark.
+
+Counting only needs to know whether a row is late, which is decided per
+window: a row is late when a row whose event time closes its window arrived
+strictly before it.  That works on one point per 10 s window, so the rows
+themselves are shuffled once, by the count.  Listing late rows also needs
+the watermark each one missed, a running maximum over arrival instants
+(:mod:`rillflow.operators.scan`) joined to the late rows only.
 """
 
 from __future__ import annotations
@@ -40,43 +45,30 @@ def _behavior(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "behavior_log").select(*BEHAVIOR_INPUT)
 
 
-def flag_late_rows(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """Kept rows (category filter) with window columns, ``_wm_us`` and ``_late``.
-
-    Gives each late row the watermark it missed; it joins every kept row on
-    its arrival instant, so the counting plans use :func:`on_time_rows`.
-    """
-    timed, watermarks = arrival_watermarks(behavior_windows(rows, WINDOW_US), DELAY_US, shuffle_partitions(spark))
-    kept = timed.where(category_filter())
-    return late_flags(kept, watermarks)
-
-
 def _event_span(rows: DataFrame) -> tuple[int | None, int | None]:
     """Smallest and largest event time, in epoch microseconds."""
     span = rows.agg(F.min(ntz_to_micros("ts")).alias("lo"), F.max(ntz_to_micros("ts")).alias("hi")).first()
     return span["lo"], span["hi"]
 
 
-def on_time_rows(spark: SparkSession, rows: DataFrame, span: tuple[int | None, int | None]) -> DataFrame:
-    """Kept rows that the live rule does not drop, with their window columns.
+def flag_late_rows(spark: SparkSession, rows: DataFrame, span: tuple[int | None, int | None]) -> DataFrame:
+    """Kept rows (category filter) with their window columns and ``_late``.
 
-    Lateness is decided per window: a row is late when a row whose event time
-    closes its window arrived strictly before it.  Rows are shuffled only by
-    the later count; the per-window table is bounded by the event-time span.
+    The per-window table is bounded by the event-time span, so it is
+    broadcast or scanned in one task when small; rows are not shuffled here.
     """
     timed = behavior_windows(rows, WINDOW_US).withColumn("_arr_us", ntz_to_micros("arrived_at"))
     kept = timed.where(category_filter())
     lo, hi = span
     span_windows = 0 if lo is None else (hi - lo) // WINDOW_US + 2
     closes = window_close_arrivals(timed, kept, DELAY_US, WINDOW_US, shuffle_partitions(spark), span_windows)
-    flagged = late_by_window_close(kept, closes, WINDOW_US, span_windows)
-    return flagged.where(~F.col("_late"))
+    return late_by_window_close(kept, closes, WINDOW_US, span_windows)
 
 
 def _closed_on_time(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """On-time kept rows of the windows that the final watermark has closed."""
     span = _event_span(rows)
-    on_time = on_time_rows(spark, rows, span)
+    on_time = flag_late_rows(spark, rows, span).where(~F.col("_late"))
     if span[1] is None:
         return on_time.where(F.lit(False))
     return on_time.where(emitted_before(F.lit(span[1]), DELAY_US))
@@ -97,7 +89,10 @@ def behavior_counts_by_category(spark: SparkSession, tables_dir: str) -> DataFra
 
 def late_behavior_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows the live count drops as late, with their window and the watermark they missed."""
-    late = flag_late_rows(spark, _behavior(spark, tables_dir)).where(F.col("_late"))
+    rows = _behavior(spark, tables_dir)
+    late = flag_late_rows(spark, rows, _event_span(rows)).where(F.col("_late")).drop("_ts_us")
+    _, watermarks = arrival_watermarks(behavior_windows(rows, WINDOW_US), DELAY_US, shuffle_partitions(spark))
+    late = late_flags(late, watermarks)
     return late.select(
         *BEHAVIOR_INPUT,
         micros_to_ntz(F.col("_ws_us")).alias("window_start"),

@@ -78,3 +78,8 @@ def doris_load_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def doris_oversized_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids whose last image exceeds the target's column limits."""
     return oversized_ids(latest_by_key(spark, tables_dir))
+
+
+def cdc_key_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Updates in the change topic that move a row to a new id."""
+    return cdc.key_changes(_records(spark, tables_dir))

@@ -126,3 +126,19 @@ def test_replaying_the_last_batch_changes_nothing(spark):
 def test_fold_is_map_side_combined(spark):
     plan = cdc_plans.latest_by_key(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "partial_max_by" in plan
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_key_changes_match_row_by_row_rules(spark, scale):
+    folder = tables_dir(scale)
+    changes = brute.cdc_changes(_pylist(folder))
+    by_record = {}
+    for row in changes:
+        by_record.setdefault((row[0], row[1]), {})[row[3]] = row[5]
+    expected = [
+        (p, o, ids["-U"], ids["+U"])
+        for (p, o), ids in by_record.items()
+        if "-U" in ids and ids["-U"] is not None and ids["+U"] is not None and ids["-U"] != ids["+U"]
+    ]
+    assert_same_rows(cdc_plans.cdc_key_changes(spark, folder), expected)
+    assert expected, "the tables contain id-changing updates"

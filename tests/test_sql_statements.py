@@ -14,6 +14,7 @@ CASES = [
     (behavior.generated_behavior_counts, behavior.GENERATED_BEHAVIOR_COUNTS_SQL),
     (activity.topic_scan, activity.TOPIC_SCAN_SQL),
     (activity.topic_start_offsets, activity.TOPIC_START_OFFSETS_SQL),
+    (activity.topic_redeliveries, activity.TOPIC_REDELIVERIES_SQL),
 ]
 
 
