@@ -303,15 +303,28 @@ def start_cdc_replica(
     trigger: Trigger = "10 seconds",
     query_name: str = "cdc_replica",
 ) -> StreamingQuery:
-    """Fold each batch of change rows to one outcome per id and hand it to ``apply``."""
+    """Fold each batch of change rows to one outcome per id and hand it to ``apply``.
+
+    Ids removed by an id-changing update stay removed when their own earlier
+    changes arrive in a later batch (see :mod:`rillflow.streaming.moved_ids`).
+    """
+    from rillflow.streaming.moved_ids import MovedIds
+
+    location = checkpoint_for(spark, query_name, checkpoint)
+    moved = MovedIds(spark, f"{location}/moved_ids")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        apply(cdc.fold_changes(batch), batch_id)
+        batch = batch.persist()
+        try:
+            apply(moved.apply(batch, cdc.fold_changes(batch), batch_id), batch_id)
+            moved.forget_older()
+        finally:
+            batch.unpersist()
 
     writer = (
         _changes(records, on_null_key)
         .writeStream.queryName(query_name)
-        .option("checkpointLocation", checkpoint_for(spark, query_name, checkpoint))
+        .option("checkpointLocation", f"{location}/query")
         .foreachBatch(write)
     )
     return with_trigger(writer, trigger).start()
