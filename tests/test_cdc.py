@@ -142,3 +142,38 @@ def test_key_changes_match_row_by_row_rules(spark, scale):
     ]
     assert_same_rows(cdc_plans.cdc_key_changes(spark, folder), expected)
     assert expected, "the tables contain id-changing updates"
+
+
+@settings(max_examples=4, deadline=None)
+@given(data=st.data())
+def test_lagging_partitions_give_the_same_replica(spark, data, tmp_path_factory):
+    """Each partition's records stay in offset order, but partitions may lag
+    each other by whole batches; the live replica must still equal the fold."""
+    import os
+
+    from rillflow.sinks.lake import SnapshotTable
+    from rillflow.streaming.moved_ids import MovedIds
+    from rillflow.sources.tables import RECORD_SCHEMA
+
+    folder = tables_dir("sf0.001")
+    rows = _pylist(folder)
+    by_partition = {}
+    for r in sorted(rows, key=lambda r: r["offset"]):
+        by_partition.setdefault(r["partition"], []).append(r)
+    n_batches = 3
+    batches = [[] for _ in range(n_batches)]
+    for part, recs in sorted(by_partition.items()):
+        cuts = sorted(data.draw(st.lists(st.integers(0, len(recs)), min_size=n_batches - 1, max_size=n_batches - 1)))
+        bounds = [0, *cuts, len(recs)]
+        for b in range(n_batches):
+            batches[b].extend(recs[bounds[b] : bounds[b + 1]])
+    scratch = str(tmp_path_factory.mktemp("lag"))
+    table = SnapshotTable(spark, os.path.join(scratch, "replica"), cdc_plans.REPLICA_SCHEMA)
+    moved = MovedIds(spark, os.path.join(scratch, "moved"))
+    for batch_id, batch in enumerate(batches):
+        if not batch:
+            continue
+        changes = cdc.change_rows(spark.createDataFrame([tuple(r[c] for c in ("key", "value", "topic", "partition", "offset", "timestamp")) for r in batch], RECORD_SCHEMA))
+        table.apply(moved.apply(changes, cdc.fold_changes(changes), batch_id), batch_id)
+    table_expected, _ = brute.cdc_fold(rows)
+    assert_same_rows(table.read(), [(k, *v) for k, v in table_expected.items()])
