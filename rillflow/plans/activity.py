@@ -119,7 +119,7 @@ def topic_start_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# Reference statements of the results in DuckDB SQL over the recorded tables.
+# Statements of the results in DuckDB SQL over the recorded tables, checked by the tests.
 TOPIC_REDELIVERIES_SQL = """
 WITH recs AS (
   SELECT topic, "partition", "key", "value", "offset" FROM activity_topic

@@ -156,7 +156,7 @@ __all__ = [
 ]
 
 
-# Reference statements of the results in DuckDB SQL over the recorded tables.
+# Statements of the results in DuckDB SQL over the recorded tables, checked by the tests.
 # The watermark at a row's arrival: the largest ts among rows that arrived
 # strictly earlier (EXCLUDE GROUP drops the row and its arrival peers), minus 5 s.
 _ARRIVAL_WATERMARK_SQL = """
