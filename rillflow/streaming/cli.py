@@ -4,8 +4,9 @@
     python -m rillflow.streaming.cli cdc-to-jdbc --bootstrap b1:9092 --topic cdc.crmdb.users --url jdbc:mysql://db:3306/crm --table users_replica --user u --password-env DB_PASSWORD
 
 ``--replay DIR`` reads recorded record files instead of Kafka.  The
-checkpoint folder defaults to ``<spark.checkpoint.dir>/<job>``.  A failed
-query exits with status 1.
+checkpoint folder defaults to ``<spark.checkpoint.dir>/<job>``.
+``--trigger`` takes an interval (``"10 seconds"``) or ``available-now`` to
+drain the source and stop.  A failed query exits with status 1.
 """
 
 from __future__ import annotations
@@ -92,7 +93,9 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session(f"rillflow-{args.job}")
     kw = {"checkpoint": args.checkpoint}
-    if args.trigger:
+    if args.trigger == "available-now":
+        kw["trigger"] = {"availableNow": True}
+    elif args.trigger:
         kw["trigger"] = args.trigger
 
     if args.job == "behavior-demo":
@@ -120,11 +123,12 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "cdc-to-lake":
         if args.table:
             ensure_table(spark, args.table, REPLICA_DDL, "iceberg", (), KEYED_TABLE_PROPERTIES)
-            table = args.table
+            log = jobs.checkpoint_for(spark, "cdc_replica_to_lake", args.checkpoint) + "/merged_batch"
+            writer = jobs.lake_replica_writer(args.table, log)
         else:
-            table = SnapshotTable(spark, args.path, REPLICA_DDL)
+            writer = jobs.lake_replica_writer(SnapshotTable(spark, args.path, REPLICA_DDL))
         query = jobs.start_cdc_replica(
-            spark, _source(spark, args, "earliest"), jobs.lake_replica_writer(table), query_name="cdc_replica_to_lake", **kw
+            spark, _source(spark, args, "earliest"), writer, query_name="cdc_replica_to_lake", **kw
         )
     elif args.job == "cdc-to-doris":
         target = doris_sink.StreamLoadTarget(args.fenodes, args.database, args.table, args.user, _password(args) or "")

@@ -339,16 +339,56 @@ def jdbc_replica_writer(target: jdbc_sink.JdbcTarget) -> Callable[[DataFrame, in
     return apply
 
 
-def lake_replica_writer(table: SnapshotTable | str) -> Callable[[DataFrame, int], None]:
-    """``MERGE INTO`` an Iceberg table by name, or commit a Parquet snapshot."""
+def _last_logged(spark: SparkSession, log_path: str) -> int | None:
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(log_path)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    stream = fs.open(path)
+    try:
+        return int(jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine())
+    finally:
+        stream.close()
+
+
+def _log_batch(spark: SparkSession, log_path: str, batch_id: int) -> None:
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(log_path)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    tmp = jvm.org.apache.hadoop.fs.Path(log_path + ".tmp")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(f"{batch_id}\n", "utf-8"))
+    finally:
+        out.close()
+    if fs.exists(path):
+        fs.delete(path, False)
+    fs.rename(tmp, path)
+
+
+def lake_replica_writer(table: SnapshotTable | str, commit_log: str | None = None) -> Callable[[DataFrame, int], None]:
+    """``MERGE INTO`` an Iceberg table by name, or commit a Parquet snapshot.
+
+    For a table name, ``commit_log`` (a file under the checkpoint folder)
+    records the last merged batch so that a replayed batch commits nothing new.
+    """
 
     def apply(folded: DataFrame, batch_id: int) -> None:
         if isinstance(table, SnapshotTable):
             table.apply(folded, batch_id)
             return
+        spark = folded.sparkSession
+        if commit_log:
+            last = _last_logged(spark, commit_log)
+            if last is not None and batch_id <= last:
+                return
         view = f"_cdc_batch_{batch_id}"
         folded.createOrReplaceTempView(view)
-        folded.sparkSession.sql(merge_into_sql(table, view, ["id"], REPLICA_COLUMNS))
+        spark.sql(merge_into_sql(table, view, ["id"], REPLICA_COLUMNS))
+        spark.catalog.dropTempView(view)
+        if commit_log:
+            _log_batch(spark, commit_log, batch_id)
 
     return apply
 
