@@ -1,15 +1,18 @@
 """JSON-lines files that appear only when complete, once per micro-batch.
 
-A batch is written by Spark's batch writer into a hidden staging folder and
-then renamed into the output folder under names derived from the batch id
-(``part-<batch>-<n>.json``).  A replayed batch produces the same names and
-replaces them, so a restart never repeats rows; readers listing the folder
-only ever see finished files.  Renames are metadata operations on the
-driver; rows never pass through it.
+A batch is written by Spark's batch writer into a fresh hidden staging folder
+and then renamed into the output folder under names derived from the batch id
+(``part-<batch>-<n>.json``).  A replayed batch produces the same rows under
+the same names, so a name that is already published is left as it is and a
+restart never repeats rows; readers listing the folder only ever see
+finished files.  Renames are metadata operations on the driver; rows never
+pass through it.  Only the staging folder of the same call is deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 # Zoneless times as ``yyyy-MM-dd HH:mm:ss.SSS``; null fields are written.
@@ -26,12 +29,11 @@ def _fs(spark, path: str):
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
 
 
-def write_json_batch(batch: DataFrame, output: str, batch_id: int, num_files: int | None = None) -> int:
-    """Publish one batch as JSON-lines files; returns the number of files."""
+def write_json_batch(batch: DataFrame, output: str, batch_id: int, num_files: int = 1) -> int:
+    """Publish one batch as ``num_files`` JSON-lines files; returns the number published now."""
     spark = batch.sparkSession
-    staging = f"{output.rstrip('/')}/_staging/batch-{batch_id}"
-    data = batch.coalesce(num_files) if num_files else batch
-    data.write.mode("overwrite").options(**JSON_WRITE_OPTIONS).json(staging)
+    staging = f"{output.rstrip('/')}/_staging/batch-{batch_id}-{uuid.uuid4().hex}"
+    batch.coalesce(num_files).write.options(**JSON_WRITE_OPTIONS).json(staging)
     fs, stage_path = _fs(spark, staging)
     jvm = spark._jvm
     published = 0
@@ -41,7 +43,7 @@ def write_json_batch(batch: DataFrame, output: str, batch_id: int, num_files: in
         src = jvm.org.apache.hadoop.fs.Path(stage_path, name)
         dst = jvm.org.apache.hadoop.fs.Path(f"{output.rstrip('/')}/part-{batch_id:08d}-{n:05d}.json")
         if fs.exists(dst):
-            fs.delete(dst, False)
+            continue
         if not fs.rename(src, dst):
             raise OSError(f"could not publish {src} as {dst}")
         published += 1
@@ -50,7 +52,7 @@ def write_json_batch(batch: DataFrame, output: str, batch_id: int, num_files: in
     return published
 
 
-def json_files_writer(output: str, num_files: int | None = 1):
+def json_files_writer(output: str, num_files: int = 1):
     """``foreachBatch`` function that publishes each batch under ``output``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:

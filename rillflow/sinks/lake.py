@@ -11,9 +11,10 @@ Without an Iceberg runtime the same jobs write plain Parquet:
 * appends use Spark's file sink, partitioned the same way, whose commit log
   makes each micro-batch appear exactly once;
 * keyed tables are kept as one snapshot folder per committed batch plus a
-  ``_current`` pointer.  Each batch writes a new folder (never the one being
-  read) and then moves the pointer, so a replayed batch commits nothing new.
-  This rewrites the table per batch and is meant for small tables and tests.
+  commit marker per batch.  Each batch writes a new folder (never the one
+  being read) and then creates its marker, so a replayed batch commits nothing
+  new.  This rewrites the table per batch and is meant for small tables and
+  tests.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.operators.merge import apply_folded_changes
+from rillflow.sinks.storage import StateFolder
 
 # Table layout of the per-minute traffic table: zstd Parquet, 512 MiB files.
 TRAFFIC_TABLE_PROPERTIES = {
@@ -133,52 +135,23 @@ def merge_into_sql(target: str, source_view: str, keys: Sequence[str], columns:
 
 
 class SnapshotTable:
-    """A keyed Parquet table kept as snapshot folders and a ``_current`` pointer."""
+    """A keyed Parquet table kept as snapshot folders plus one commit marker per batch."""
 
     def __init__(self, spark: SparkSession, location: str, schema_ddl: str):
         self.spark = spark
         self.location = location.rstrip("/")
         self.schema_ddl = schema_ddl
-
-    def _fs(self):
-        jvm = self.spark._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.location)
-        return root.getFileSystem(self.spark._jsc.hadoopConfiguration()), jvm
+        self._state = StateFolder(spark, self.location)
 
     def current_batch(self) -> int | None:
-        fs, jvm = self._fs()
-        pointer = jvm.org.apache.hadoop.fs.Path(f"{self.location}/_current")
-        if not fs.exists(pointer):
-            return None
-        stream = fs.open(pointer)
-        try:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return int(reader.readLine().strip())
-        finally:
-            stream.close()
-
-    def _write_pointer(self, batch_id: int) -> None:
-        fs, jvm = self._fs()
-        tmp = jvm.org.apache.hadoop.fs.Path(f"{self.location}/_current.{batch_id}.tmp")
-        out = fs.create(tmp, True)
-        try:
-            out.write(bytearray(f"{batch_id}\n", "utf-8"))
-        finally:
-            out.close()
-        pointer = jvm.org.apache.hadoop.fs.Path(f"{self.location}/_current")
-        if fs.exists(pointer):
-            fs.delete(pointer, False)
-        if not fs.rename(tmp, pointer):
-            raise OSError(f"could not move the table pointer of {self.location}")
-
-    def snapshot_path(self, batch_id: int) -> str:
-        return f"{self.location}/snapshot-{batch_id:012d}"
+        last = self._state.committed()
+        return None if last is None else last[0]
 
     def read(self) -> DataFrame:
-        current = self.current_batch()
-        if current is None:
+        last = self._state.committed()
+        if last is None:
             return self.spark.createDataFrame([], self.schema_ddl)
-        return self.spark.read.schema(self.schema_ddl).parquet(self.snapshot_path(current))
+        return self.spark.read.schema(self.schema_ddl).parquet(last[1])
 
     def apply(self, folded: DataFrame, batch_id: int, keys: Sequence[str] = ("id",)) -> bool:
         """Commit ``folded`` as batch ``batch_id``; False when that batch is already committed."""
@@ -186,8 +159,13 @@ class SnapshotTable:
         if current is not None and batch_id <= current:
             return False
         updated = apply_folded_changes(self.read(), folded, keys)
-        updated.write.mode("overwrite").option("compression", "zstd").parquet(self.snapshot_path(batch_id))
-        self._write_pointer(batch_id)
+        path = self._state.fresh(f"snapshot-{batch_id:012d}")
+        updated.write.option("compression", "zstd").parquet(path)
+        if not self._state.commit(batch_id, path):
+            return False
+        previous = self._state.committed(before=batch_id)
+        # Keep the new snapshot and the one readers may still be scanning.
+        self._state.forget_except({path, previous[1] if previous else ""})
         return True
 
 

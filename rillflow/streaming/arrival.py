@@ -18,9 +18,9 @@ the delay.  It runs as a ``foreachBatch`` function:
    rest stay open.
 
 The carried state (the event-time maximum and the open-window counts) is
-written per batch under the checkpoint folder and committed by a pointer
-file, so the state of a batch is never overwritten while it is read, and a
-replayed batch recomputes from the state before it.  Open windows are only
+written per batch under the checkpoint folder in a fresh folder and committed
+by a marker named by the batch id, so no state is overwritten, and a replayed
+batch recomputes from the state before it.  Open windows are only
 those within the delay of the newest event time, so the state stays small.
 """
 
@@ -41,6 +41,7 @@ from rillflow.operators.windows import (
     window_close_arrivals,
 )
 from rillflow.session import shuffle_partitions
+from rillflow.sinks.storage import StateFolder
 
 STATE_SCHEMA = (
     "user_id bigint, item_id bigint, category_id bigint, behavior string, ts timestamp_ntz, "
@@ -67,60 +68,29 @@ class ArrivalWindowCounter:
         self.delay_us = delay_us
         self.window_us = window_us
         self.max_category = max_category
-        self._made: list[str] = []
+        self._state = StateFolder(spark, self.state_dir)
 
     # -- state ---------------------------------------------------------------
 
-    def _fs(self):
-        jvm = self.spark._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.state_dir)
-        return root.getFileSystem(self.spark._jsc.hadoopConfiguration()), jvm
-
-    def _read_text(self, path: str) -> str | None:
-        fs, jvm = self._fs()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        if not fs.exists(p):
-            return None
-        stream = fs.open(p)
-        try:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return reader.readLine()
-        finally:
-            stream.close()
-
-    def _write_text(self, path: str, text: str) -> None:
-        fs, jvm = self._fs()
-        tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
-        out = fs.create(tmp, True)
-        try:
-            out.write(bytearray(text + "\n", "utf-8"))
-        finally:
-            out.close()
-        target = jvm.org.apache.hadoop.fs.Path(path)
-        if fs.exists(target):
-            fs.delete(target, False)
-        if not fs.rename(tmp, target):
-            raise OSError(f"could not write {path}")
-
     def committed_batch(self) -> int | None:
-        text = self._read_text(f"{self.state_dir}/_committed")
-        return int(text) if text else None
-
-    def _state(self, batch_id: int | None) -> tuple[int | None, DataFrame]:
-        if batch_id is None:
-            return None, self.spark.createDataFrame([], STATE_SCHEMA)
-        folder = f"{self.state_dir}/batch-{batch_id:012d}"
-        max_text = self._read_text(f"{folder}/max_event_us")
+        last = self._state.committed()
+        return None if last is None else last[0]
+
+    def _load(self) -> tuple[int | None, int | None, DataFrame]:
+        """(batch id, largest event time, open windows) of the newest committed state."""
+        last = self._state.committed()
+        if last is None:
+            return None, None, self.spark.createDataFrame([], STATE_SCHEMA)
+        folder, _, max_text = last[1].partition("\n")
         open_windows = self.spark.read.schema(STATE_SCHEMA).parquet(f"{folder}/open")
-        return (int(max_text) if max_text not in (None, "", "None") else None), open_windows
+        return last[0], (int(max_text) if max_text.strip() else None), open_windows
 
     # -- one batch -------------------------------------------------------------
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        committed = self.committed_batch()
+        committed, prev_max, open_windows = self._load()
         if committed is not None and batch_id <= committed:
             return
-        prev_max, open_windows = self._state(committed)
 
         span = batch.agg(F.min(ntz_to_micros("ts")).alias("lo"), F.max(ntz_to_micros("ts")).alias("hi")).first()
         batch_max = span["hi"]
@@ -144,8 +114,8 @@ class ArrivalWindowCounter:
         candidates = [v for v in (prev_max, batch_max) if v is not None]
         new_max = max(candidates) if candidates else None
 
-        folder = f"{self.state_dir}/batch-{batch_id:012d}"
-        merged.write.mode("overwrite").parquet(f"{folder}/merged")
+        folder = self._state.fresh(f"batch-{batch_id:012d}")
+        merged.write.parquet(f"{folder}/merged")
         merged = self.spark.read.schema(STATE_SCHEMA).parquet(f"{folder}/merged")
         if new_max is None:
             closed = merged.where(F.lit(False))
@@ -154,9 +124,7 @@ class ArrivalWindowCounter:
             bound = F.lit(new_max - self.delay_us)
             closed = merged.where(F.col("_we_us") <= bound)
             still_open = merged.where(F.col("_we_us") > bound)
-        still_open.write.mode("overwrite").parquet(f"{folder}/open")
-        self._made.append(folder)
-        self._write_text(f"{folder}/max_event_us", "" if new_max is None else str(new_max))
+        still_open.write.parquet(f"{folder}/open")
         self.emit(
             closed.select(
                 *BEHAVIOR_KEYS,
@@ -166,17 +134,9 @@ class ArrivalWindowCounter:
             ),
             batch_id,
         )
-        self._write_text(f"{self.state_dir}/_committed", str(batch_id))
-        self._forget_old_state()
-
-    def _forget_old_state(self) -> None:
-        """Delete state folders this operator wrote, except the last committed one."""
-        fs, jvm = self._fs()
-        merged = jvm.org.apache.hadoop.fs.Path(f"{self._made[-1]}/merged")
-        if fs.exists(merged):
-            fs.delete(merged, True)
-        while len(self._made) > 1:
-            fs.delete(jvm.org.apache.hadoop.fs.Path(self._made.pop(0)), True)
+        self._state.commit(batch_id, f"{folder}\n{'' if new_max is None else new_max}")
+        # Keep only the newest state this run made; earlier runs' state stays.
+        self._state.forget_except({folder})
 
 
 def print_rows(rows: DataFrame, batch_id: int) -> None:

@@ -123,7 +123,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "cdc-to-lake":
         if args.table:
             ensure_table(spark, args.table, REPLICA_DDL, "iceberg", (), KEYED_TABLE_PROPERTIES)
-            log = jobs.checkpoint_for(spark, "cdc_replica_to_lake", args.checkpoint) + "/merged_batch"
+            log = jobs.checkpoint_for(spark, "cdc_replica_to_lake", args.checkpoint) + "/merged_batches"
             writer = jobs.lake_replica_writer(args.table, log)
         else:
             writer = jobs.lake_replica_writer(SnapshotTable(spark, args.path, REPLICA_DDL))

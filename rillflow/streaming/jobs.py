@@ -44,6 +44,7 @@ from rillflow.sinks import doris as doris_sink
 from rillflow.sinks import jdbc as jdbc_sink
 from rillflow.sinks.files import json_files_writer
 from rillflow.sinks.lake import SnapshotTable, append_stream_writer, merge_into_sql
+from rillflow.sinks.storage import StateFolder
 
 log = logging.getLogger(__name__)
 
@@ -339,39 +340,11 @@ def jdbc_replica_writer(target: jdbc_sink.JdbcTarget) -> Callable[[DataFrame, in
     return apply
 
 
-def _last_logged(spark: SparkSession, log_path: str) -> int | None:
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(log_path)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    stream = fs.open(path)
-    try:
-        return int(jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine())
-    finally:
-        stream.close()
-
-
-def _log_batch(spark: SparkSession, log_path: str, batch_id: int) -> None:
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(log_path)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    tmp = jvm.org.apache.hadoop.fs.Path(log_path + ".tmp")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(f"{batch_id}\n", "utf-8"))
-    finally:
-        out.close()
-    if fs.exists(path):
-        fs.delete(path, False)
-    fs.rename(tmp, path)
-
-
 def lake_replica_writer(table: SnapshotTable | str, commit_log: str | None = None) -> Callable[[DataFrame, int], None]:
     """``MERGE INTO`` an Iceberg table by name, or commit a Parquet snapshot.
 
-    For a table name, ``commit_log`` (a file under the checkpoint folder)
-    records the last merged batch so that a replayed batch commits nothing new.
+    For a table name, ``commit_log`` (a folder under the checkpoint folder)
+    gets a marker per merged batch so that a replayed batch commits nothing new.
     """
 
     def apply(folded: DataFrame, batch_id: int) -> None:
@@ -379,16 +352,17 @@ def lake_replica_writer(table: SnapshotTable | str, commit_log: str | None = Non
             table.apply(folded, batch_id)
             return
         spark = folded.sparkSession
-        if commit_log:
-            last = _last_logged(spark, commit_log)
-            if last is not None and batch_id <= last:
+        log = StateFolder(spark, commit_log) if commit_log else None
+        if log is not None:
+            last = log.committed()
+            if last is not None and batch_id <= last[0]:
                 return
         view = f"_cdc_batch_{batch_id}"
         folded.createOrReplaceTempView(view)
         spark.sql(merge_into_sql(table, view, ["id"], REPLICA_COLUMNS))
         spark.catalog.dropTempView(view)
-        if commit_log:
-            _log_batch(spark, commit_log, batch_id)
+        if log is not None:
+            log.commit(batch_id, table)
 
     return apply
 
@@ -407,10 +381,12 @@ def doris_replica_writer(
         folded = folded.persist()
         try:
             if report_path:
-                report = doris_sink.oversized_ids(folded)
-                report.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-                    f"{report_path.rstrip('/')}/batch-{batch_id:012d}"
-                )
+                reports = StateFolder(folded.sparkSession, report_path)
+                done = reports.committed()
+                if done is None or batch_id > done[0]:
+                    path = reports.fresh(f"batch-{batch_id:012d}")
+                    doris_sink.oversized_ids(folded).withColumn("batch_id", F.lit(batch_id)).write.parquet(path)
+                    reports.commit(batch_id, path)
             doris_sink.load_batch(folded, target, label_prefix, query_id, batch_id, load_partitions, transport)
         finally:
             folded.unpersist()

@@ -15,56 +15,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillflow.sinks.storage import StateFolder
+
 MOVED_SCHEMA = "id bigint"
 # Largest memory shipped to every task; beyond it the override is a shuffle join.
 MOVED_BROADCAST_ROWS = 1_000_000
-# Written after a version's files; versions without it are ignored.
-_DONE = "_version_complete"
 
 
 class MovedIds:
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
-        self.state_dir = state_dir.rstrip("/")
-        self._made: list[str] = []
-
-    def _fs(self):
-        jvm = self.spark._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.state_dir)
-        return root.getFileSystem(self.spark._jsc.hadoopConfiguration()), jvm
-
-    def _versions(self) -> list[int]:
-        fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.state_dir)
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), _DONE)
-            if name.startswith("batch-") and fs.exists(done):
-                found.append(int(name[len("batch-") :]))
-        return sorted(found)
-
-    def _path(self, batch_id: int) -> str:
-        return f"{self.state_dir}/batch-{batch_id:012d}"
+        self._state = StateFolder(spark, state_dir)
+        self._kept: set[str] = set()
 
     def before(self, batch_id: int) -> DataFrame:
         """Ids removed by id-changing updates in batches before ``batch_id``."""
-        earlier = [v for v in self._versions() if v < batch_id]
-        if not earlier:
+        last = self._state.committed(before=batch_id)
+        if last is None:
             return self.spark.createDataFrame([], MOVED_SCHEMA)
-        return self.spark.read.schema(MOVED_SCHEMA).parquet(self._path(earlier[-1]))
+        return self.spark.read.schema(MOVED_SCHEMA).parquet(last[1])
 
     def apply(self, changes: DataFrame, folded: DataFrame, batch_id: int) -> DataFrame:
         """Outcomes of ``folded`` with remembered and new moved ids turned into deletes."""
         new = changes.where(F.col("_foreign") & (F.col("kind") == "-U") & F.col("id").isNotNull()).select("id")
         moved = self.before(batch_id).unionByName(new).distinct()
-        path = self._path(batch_id)
-        moved.write.mode("overwrite").parquet(path)
-        fs, jvm = self._fs()
-        fs.create(jvm.org.apache.hadoop.fs.Path(path, _DONE), True).close()
-        self._made.append(path)
+        path = self._state.fresh(f"batch-{batch_id:012d}")
+        moved.write.parquet(path)
+        if not self._state.commit(batch_id, path):
+            # A replayed batch: use the version committed the first time.
+            path = self._state.committed(before=batch_id + 1)[1]
+        self._kept = {path}
         moved = self.spark.read.schema(MOVED_SCHEMA).parquet(path)
         side = moved.withColumn("_moved", F.lit(True))
         if moved.count() <= MOVED_BROADCAST_ROWS:
@@ -80,7 +60,5 @@ class MovedIds:
         )
 
     def forget_older(self) -> None:
-        """Delete versions this object wrote, except the newest."""
-        fs, jvm = self._fs()
-        while len(self._made) > 1:
-            fs.delete(jvm.org.apache.hadoop.fs.Path(self._made.pop(0)), True)
+        """Delete versions this object wrote in this run, except the newest."""
+        self._state.forget_except(self._kept)
