@@ -50,8 +50,6 @@ log = logging.getLogger(__name__)
 
 REPLICA_COLUMNS = ["id", "name", "email", "created_at"]
 PROFILE_TARGET_COLUMNS = [*PROFILE_COLUMNS, "updated_at"]
-
-
 Trigger = str | dict
 
 
@@ -64,7 +62,7 @@ def with_trigger(writer, trigger: Trigger):
     such as ``{"availableNow": True}`` for a run that drains the source and stops."""
     if isinstance(trigger, dict):
         return writer.trigger(**trigger)
-    return writer
+    return writer.trigger(processingTime=trigger)
 
 
 def run_until_stopped(query: StreamingQuery) -> None:
