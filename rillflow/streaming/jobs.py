@@ -180,6 +180,12 @@ def heartbeat_records(spark: SparkSession, rows_per_second: int = 1) -> DataFram
     )
 
 
+def _with_heartbeat(spark: SparkSession, records: DataFrame, clock: Column | None, heartbeat: bool) -> DataFrame:
+    if clock is None and heartbeat:
+        return records.unionByName(heartbeat_records(spark))
+    return records
+
+
 def traffic_counts_stream(
     records: DataFrame,
     clock: Column | None = None,
@@ -223,8 +229,14 @@ def start_traffic_to_files(
     trigger: Trigger = "30 seconds",
     now: str | None = None,
     query_name: str = "traffic_minutes_to_files",
+    heartbeat: bool = True,
 ) -> StreamingQuery:
-    """Append per-minute traffic to JSON-lines files under ``output``."""
+    """Append per-minute traffic to JSON-lines files under ``output``.
+
+    On the processing clock (no ``clock``) a heartbeat stream is added so the
+    last minute is written even when no further record arrives.
+    """
+    records = _with_heartbeat(spark, records, clock, heartbeat)
     counts = traffic_counts_stream(records, clock, delay, now=now)
     writer = (
         counts.writeStream.queryName(query_name)
@@ -246,12 +258,15 @@ def start_traffic_to_lake(
     trigger: Trigger = "60 seconds",
     now: str | None = None,
     query_name: str = "traffic_minutes_to_lake",
+    heartbeat: bool = True,
 ) -> StreamingQuery:
     """Append per-minute traffic to a table partitioned by ``window_start``.
 
     With ``table`` the rows go to that (Iceberg) table, one snapshot per
-    batch; with ``path`` they go to zstd Parquet files partitioned the same way.
+    batch; with ``path`` they go to zstd Parquet files partitioned the same
+    way.  On the processing clock a heartbeat closes the last minute.
     """
+    records = _with_heartbeat(spark, records, clock, heartbeat)
     counts = traffic_counts_stream(records, clock, delay, now=now)
     writer, name = append_stream_writer(
         counts, table, checkpoint_for(spark, query_name, checkpoint), ("window_start",), path
