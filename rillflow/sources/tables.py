@@ -58,8 +58,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     otherwise be parsed by one task.  Inputs that already split into enough
     partitions (any large table) pass through without a shuffle.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as read.
+        return df
+    if partitions < parallelism:
         return df.repartition(parallelism)
     return df
 

@@ -61,7 +61,7 @@ def _env(op, before=None, after=None, ts_ms=0):
     return '{"before":%s,"after":%s,"op":"%s","ts_ms":%d}' % (before or "null", after or "null", op, ts_ms)
 
 
-# The hand-written change sequence of one partition, with keys.
+# A change sequence of one partition, with keys, made up for the test.
 HAND_WRITTEN = [
     (0, 0, _env("r", after=_img(1, "a"), ts_ms=100), '{"id":1}'),
     (0, 1, _env("c", after=_img(2, "b"), ts_ms=200), '{"id":2}'),

@@ -49,6 +49,7 @@ def test_decode_keeps_record_position_columns(spark):
     }
 
 
+# Messages made up for the test, broken ones included on purpose.
 HAND_WRITTEN = [
     (0, 0, '{"id":1,"username":"a"}'),
     (0, 1, '{"id":2}'),
@@ -118,6 +119,7 @@ def test_text_rule_keeps_strings_and_compacts_json(spark):
 
 
 def test_invalid_utf8_and_non_standard_json_are_unparsable(spark):
+    # Deliberately corrupted messages, made up for the test.
     msgs = [(0, 0, b'{"username":"\xff\xfe"}'), (0, 1, "{'id':1}"), (0, 2, '{"id":NaN}'), (0, 3, '{"id":1} tail')]
     rejected = dict(decode.json_rejects(records(spark, msgs)).select("offset", "reason").collect())
     assert rejected == {0: "unparsable", 1: "unparsable", 2: "unparsable", 3: "unparsable"}
