@@ -91,7 +91,14 @@ class ArrivalWindowCounter:
         committed, prev_max, open_windows = self._load()
         if committed is not None and batch_id <= committed:
             return
-
+        batch = batch.persist()
+        try:
+            self._count(batch, batch_id, prev_max, open_windows)
+        finally:
+            batch.unpersist()
+
+    def _count(self, batch: DataFrame, batch_id: int, prev_max: int | None, open_windows: DataFrame) -> None:
+        """Count one batch against the carried state, emit closed windows, commit."""
         span = batch.agg(F.min(ntz_to_micros("ts")).alias("lo"), F.max(ntz_to_micros("ts")).alias("hi")).first()
         batch_max = span["hi"]
         timed = behavior_windows(batch, self.window_us).withColumn("_arr_us", ntz_to_micros("arrived_at"))
