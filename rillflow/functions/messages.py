@@ -63,13 +63,20 @@ def parse_object(text: Column, fields: Sequence[tuple[str, str]]) -> Column:
 
 
 def parsed_ok(text: Column, parsed: Column) -> Column:
-    """True when ``text`` decoded to an object with nothing after it."""
+    """True when ``text`` decoded to an object with nothing after it.
+
+    Spark's reader stops after the first value, so ``{"a":1} x`` would pass.
+    Wrapped in brackets, a text is one JSON value exactly when it makes an
+    array of length one; the cheap last-character test runs first.
+    """
     tail = F.substring(F.rtrim(text, F.lit(_JSON_SPACE)), -1, 1)
+    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     return (
         text.isNotNull()
         & parsed.isNotNull()
         & parsed[CORRUPT_FIELD].isNull()
         & (tail == F.lit("}"))
+        & single
     )
 
 

@@ -120,9 +120,20 @@ def test_text_rule_keeps_strings_and_compacts_json(spark):
 
 def test_invalid_utf8_and_non_standard_json_are_unparsable(spark):
     # Deliberately corrupted messages, made up for the test.
-    msgs = [(0, 0, b'{"username":"\xff\xfe"}'), (0, 1, "{'id':1}"), (0, 2, '{"id":NaN}'), (0, 3, '{"id":1} tail')]
+    msgs = [
+        (0, 0, b'{"username":"\xff\xfe"}'),
+        (0, 1, "{'id':1}"),
+        (0, 2, '{"id":NaN}'),
+        (0, 3, '{"id":1} tail'),
+        (0, 4, '{"id":1}{"id":2}'),
+        (0, 5, '{"id":1},{"id":2}'),
+        (0, 6, '{"id":1}}'),
+        (0, 7, '{"id":1} x}'),
+    ]
     rejected = dict(decode.json_rejects(records(spark, msgs)).select("offset", "reason").collect())
-    assert rejected == {0: "unparsable", 1: "unparsable", 2: "unparsable", 3: "unparsable"}
+    assert rejected == {n: "unparsable" for n in range(8)}
+    kept = decode.decode_activity(records(spark, [(0, 0, ' {"id":{"b":[1,2]},"username":"}{"} \n')])).collect()
+    assert [(r["id"], r["username"]) for r in kept] == [(None, "}{")]
 
 
 def test_created_at_rule(spark):
