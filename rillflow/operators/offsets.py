@@ -45,20 +45,16 @@ def redeliveries(records: DataFrame) -> DataFrame:
 
     One row per repeated ``(topic, partition, key, value)``: ``copies`` and
     the first and last offset, with a SHA-256 of the value instead of the
-    value itself.  Tombstones count by key.  The count is a partial aggregate,
-    so a value repeated very often stays cheap.
+    value itself.  Grouping on the digest keeps message bodies out of the
+    shuffle; tombstones group by key.  The count is a partial aggregate, so a
+    value repeated very often stays cheap.
     """
-    grouped = records.groupBy("topic", "partition", "key", "value").agg(
+    digest = F.sha2(F.col("value"), 256)
+    grouped = records.groupBy("topic", "partition", "key", digest.alias("value_sha256")).agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),
     )
     return grouped.where(F.col("copies") > 1).select(
-        "topic",
-        "partition",
-        "key",
-        F.sha2(F.col("value"), 256).alias("value_sha256"),
-        "copies",
-        "first_offset",
-        "last_offset",
+        "topic", "partition", "key", "value_sha256", "copies", "first_offset", "last_offset"
     )
