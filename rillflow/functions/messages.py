@@ -174,10 +174,8 @@ def zoneless_millis(text: Column) -> Column:
     Anything else gives null: ISO forms with ``T`` or ``Z``, numbers, and
     impossible dates such as 2026-02-30 or 0000-00-00.
     """
-    base = F.regexp_extract(text, _ZONELESS_TIME, 0)
-    head = F.substring(base, 1, 19)
-    frac = F.regexp_extract(text, _ZONELESS_TIME, 8)
-    millis = F.rpad(F.substring(frac, 1, 3), 3, "0")
-    year = F.regexp_extract(text, _ZONELESS_TIME, 1)
+    # Once the shape matches, the parts sit at fixed positions.
+    head = F.substring(text, 1, 19)
+    millis = F.rpad(F.substring(text, 21, 3), 3, "0")
     stamp = F.concat(head, F.lit("."), millis).try_cast("timestamp_ntz")
-    return F.when(text.rlike(_ZONELESS_TIME) & (year != "0000"), stamp)
+    return F.when(text.rlike(_ZONELESS_TIME) & (F.substring(text, 1, 4) != "0000"), stamp)
