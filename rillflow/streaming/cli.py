@@ -24,7 +24,7 @@ from rillflow.sinks.lake import (
     ensure_table,
 )
 from rillflow.sources.generator import rate_behavior
-from rillflow.sources.tables import BEHAVIOR_SCHEMA
+from rillflow.sources.tables import BEHAVIOR_SCHEMA, from_start_marks
 from rillflow.sources.topics import kafka_options, kafka_stream, replay_stream
 from rillflow.streaming import jobs
 
@@ -34,7 +34,11 @@ REPLICA_DDL = "id bigint, name string, email string, created_at string"
 
 def _source(spark, args, starting: str):
     if args.replay:
-        return replay_stream(spark, args.replay)
+        records = replay_stream(spark, args.replay)
+        if args.start_marks and starting == "latest":
+            marks = spark.read.parquet(args.start_marks).select("topic", "partition", "start_offset")
+            records = from_start_marks(records, marks.dropDuplicates(["topic", "partition"]))
+        return records
     options = kafka_options(args.bootstrap, args.topic, starting, group_id_prefix=args.group)
     return kafka_stream(spark, options)
 
@@ -56,6 +60,7 @@ def main(argv: list[str] | None = None) -> None:
             p.add_argument("--topic")
             p.add_argument("--group")
             p.add_argument("--replay", help="folder of recorded record files instead of Kafka")
+            p.add_argument("--start-marks", help="start-mark table for a replay that starts at the latest offset")
         return p
 
     add("behavior-demo", help="generated behaviour rows -> 10 s window counts -> console")
