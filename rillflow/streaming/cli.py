@@ -1,6 +1,6 @@
 """Command line: start one live job and block until it stops.
 
-    python -m rillflow.streaming.cli traffic-to-files --bootstrap b1:9092 --topic web.activity.v2 --output s3a://bucket/traffic/
+    python -m rillflow.streaming.cli --conf spark.sql.shuffle.partitions=64 traffic-to-files --bootstrap b1:9092 --topic web.activity.v2 --output s3a://bucket/traffic/
     python -m rillflow.streaming.cli cdc-to-jdbc --bootstrap b1:9092 --topic cdc.crmdb.users --url jdbc:mysql://db:3306/crm --table users_replica --user u --password-env DB_PASSWORD
 
 ``--replay DIR`` reads recorded record files instead of Kafka.  The
@@ -14,6 +14,8 @@ from __future__ import annotations
 import argparse
 import os
 
+from pyspark.sql import functions as F
+
 from rillflow.session import build_session
 from rillflow.sinks import doris as doris_sink
 from rillflow.sinks import jdbc as jdbc_sink
@@ -49,6 +51,7 @@ def _password(args) -> str | None:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="rillflow")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="Spark setting, repeatable")
     sub = parser.add_subparsers(dest="job", required=True)
 
     def add(name: str, **kw):
@@ -68,9 +71,16 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--replay", required=True, help="folder of behaviour row files, written in arrival order")
     p.add_argument("--checkpoint")
     p.add_argument("--trigger")
+    def clock_options(p):
+        p.add_argument("--clock", choices=["processing", "record"], default="processing",
+                       help="minutes of the job's clock, or of the record timestamps (replays)")
+        p.add_argument("--lateness", default="0 seconds", help="how long a minute stays open for late records")
+
     p = add("traffic-to-files", help="activity topic -> per-minute traffic -> JSON files")
     p.add_argument("--output", required=True)
+    clock_options(p)
     p = add("traffic-to-lake", help="activity topic -> per-minute traffic -> partitioned lake table")
+    clock_options(p)
     p.add_argument("--table", help="catalog table, e.g. glue.analytics.traffic (Iceberg)")
     p.add_argument("--path", help="Parquet folder when no Iceberg catalog is attached")
     for name in ("profiles-to-jdbc", "cdc-to-jdbc"):
@@ -96,7 +106,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--path", required=True)
 
     args = parser.parse_args(argv)
-    spark = build_session(f"rillflow-{args.job}")
+    conf = dict(item.split("=", 1) for item in args.conf)
+    spark = build_session(f"rillflow-{args.job}", conf=conf)
     kw = {"checkpoint": args.checkpoint}
     if args.trigger == "available-now":
         kw["trigger"] = {"availableNow": True}
@@ -109,11 +120,17 @@ def main(argv: list[str] | None = None) -> None:
         rows = spark.readStream.schema(BEHAVIOR_SCHEMA).option("maxFilesPerTrigger", 1).parquet(args.replay)
         query = jobs.start_exact_behavior_window_job(spark, rows, **kw)
     elif args.job == "traffic-to-files":
-        query = jobs.start_traffic_to_files(spark, _source(spark, args, "latest"), args.output, **kw)
+        clock = F.col("timestamp") if args.clock == "record" else None
+        query = jobs.start_traffic_to_files(
+            spark, _source(spark, args, "latest"), args.output, clock=clock, delay=args.lateness, **kw
+        )
     elif args.job == "traffic-to-lake":
         if args.table:
             ensure_table(spark, args.table, TRAFFIC_DDL, "iceberg", ["window_start"], TRAFFIC_TABLE_PROPERTIES)
-        query = jobs.start_traffic_to_lake(spark, _source(spark, args, "latest"), table=args.table, path=args.path, **kw)
+        clock = F.col("timestamp") if args.clock == "record" else None
+        query = jobs.start_traffic_to_lake(
+            spark, _source(spark, args, "latest"), table=args.table, path=args.path, clock=clock, delay=args.lateness, **kw
+        )
     elif args.job == "profiles-to-jdbc":
         target = jdbc_sink.JdbcTarget(args.url, args.table, user=args.user, password=_password(args), dialect=args.dialect)
         query = jobs.start_profile_upsert_to_jdbc(

@@ -12,7 +12,7 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 def _run(args, scratch):
     env = dict(os.environ, PYTHONPATH=ROOT, TZ="UTC")
-    cmd = [sys.executable, "-m", "rillflow.streaming.cli", *args]
+    cmd = [sys.executable, "-m", "rillflow.streaming.cli", "--conf", "spark.sql.shuffle.partitions=8", *args]
     return subprocess.run(cmd, cwd=scratch, env=env, capture_output=True, text=True, timeout=600)
 
 
@@ -48,3 +48,31 @@ def test_cli_exits_with_status_1_when_the_query_fails(scratch_dir):
         scratch_dir,
     )
     assert done.returncode == 1
+
+
+def test_cli_replays_traffic_from_start_marks_on_record_time(spark, scratch_dir):
+    import json
+
+    from rillflow.plans import activity
+
+    folder = tables_dir("sf0.001")
+    rows = pq.read_table(f"{folder}/activity_topic.parquet").to_pylist()
+    rows.sort(key=lambda r: (r["offset"], r["partition"]))
+    newest = max(r["timestamp"] for r in rows)
+    # A made-up tombstone far after the data closes the last minute.
+    closing = dict(rows[-1], key=None, value=None, offset=10**15, timestamp=newest.replace(year=newest.year + 1))
+    source = os.path.join(scratch_dir, "source")
+    write_batches(source, chunks(rows, 3) + [[closing]], RECORD_ARROW)
+    out = os.path.join(scratch_dir, "out")
+    done = _run(
+        ["traffic-to-files", "--replay", source, "--start-marks", f"{folder}/start_marks.parquet", "--output", out,
+         "--clock", "record", "--lateness", "200 days", "--checkpoint", os.path.join(scratch_dir, "cp"),
+         "--trigger", "available-now"],
+        scratch_dir,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    lines = [json.loads(x) for f in sorted(os.listdir(out)) if f.endswith(".json") for x in open(os.path.join(out, f))]
+    expected = activity.traffic_minutes(spark, folder, now="2026-03-09 00:00:00").collect()
+    assert sorted((r["window_start"], r["record_count"], r["unique_users"]) for r in lines) == sorted(
+        (e["window_start"].strftime("%Y-%m-%d %H:%M:%S.000"), e["record_count"], e["unique_users"]) for e in expected
+    )
