@@ -15,7 +15,7 @@ def as_bytes(v):
     return v.encode("utf-8")
 
 
-def records(spark, rows, topic="t.test"):
+def records(spark, rows, topic="t"):
     """rows: (partition, offset, value[, key[, seconds after BASE_TIME]])."""
     out = []
     for row in rows:
