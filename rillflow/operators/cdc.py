@@ -29,47 +29,74 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.rows import select_many, select_where
 from rillflow.functions.messages import (
-    json_kind,
     json_long,
-    json_text,
     message_text,
     parse_object,
     parsed_ok,
+    string_field,
 )
 
-ENVELOPE_FIELDS = [("before", "variant"), ("after", "variant"), ("op", "string")]
+# Images read as objects: string fields keep their compact JSON text in the
+# order written, and a repeated field keeps its last value.  A record fails a
+# form when an image it reads as an object is something else, so the forms are
+# tried in turn; the first that succeeds tells which images are objects.
+IMAGE_STRUCT = "struct<id: variant, name: string, email: string, created_at: string>"
+ENVELOPE_FORMS = [
+    (IMAGE_STRUCT, IMAGE_STRUCT),
+    (IMAGE_STRUCT, "string"),
+    ("string", IMAGE_STRUCT),
+    ("string", "string"),
+]
 KEY_FIELDS = [("id", "variant")]
 IMAGE_COLUMNS = ["id", "name", "email", "created_at"]
 CHANGELOG_COLUMNS = ["partition", "offset", "step", "kind", "op", *IMAGE_COLUMNS]
 KNOWN_OPS = ["c", "r", "u", "d"]
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "variant")
-
-
-def _image(v: Column) -> Column:
-    """Typed image struct, or null when the value is not a JSON object."""
+def _struct_image(image: Column) -> Column:
     return F.when(
-        v.isNotNull() & json_kind(v).startswith("OBJECT"),
+        image.isNotNull(),
         F.struct(
-            json_long(_field(v, "id")).alias("id"),
-            json_text(_field(v, "name")).alias("name"),
-            json_text(_field(v, "email")).alias("email"),
-            json_text(_field(v, "created_at")).alias("created_at"),
+            json_long(image["id"]).alias("id"),
+            string_field(image["name"]).alias("name"),
+            string_field(image["email"]).alias("email"),
+            string_field(image["created_at"]).alias("created_at"),
         ),
     )
 
 
 def _with_envelope(records: DataFrame) -> DataFrame:
-    text = message_text(F.col("value"))
-    parsed = records.withColumn("_text", text).withColumn("_env", parse_object(F.col("_text"), ENVELOPE_FIELDS))
-    ok = parsed_ok(F.col("_text"), F.col("_env"))
+    parsed = records.withColumn("_text", message_text(F.col("value")))
+    ok_flags: list[Column] = []
+    op = before = after = None
+    for n, (before_type, after_type) in enumerate(ENVELOPE_FORMS):
+        fields = [("before", before_type), ("after", after_type), ("op", "string")]
+        form = parse_object(F.col("_text"), fields)
+        if ok_flags:
+            # A later form is parsed only for records every earlier form rejected.
+            tried = ok_flags[0]
+            for flag in ok_flags[1:]:
+                tried = tried | flag
+            form = F.when(~tried, form)
+        parsed = parsed.withColumn(f"_form{n}", form).withColumn(
+            f"_ok{n}", parsed_ok(F.col("_text"), F.col(f"_form{n}"))
+        )
+        ok = F.col(f"_ok{n}")
+        ok_flags.append(ok)
+        form_col = F.col(f"_form{n}")
+        this_before = _struct_image(form_col["before"]) if before_type == IMAGE_STRUCT else F.lit(None)
+        this_after = _struct_image(form_col["after"]) if after_type == IMAGE_STRUCT else F.lit(None)
+        op = F.when(ok, form_col["op"]) if op is None else op.when(ok, form_col["op"])
+        before = F.when(ok, this_before) if before is None else before.when(ok, this_before)
+        after = F.when(ok, this_after) if after is None else after.when(ok, this_after)
+    any_ok = ok_flags[0]
+    for flag in ok_flags[1:]:
+        any_ok = any_ok | flag
     return (
-        parsed.withColumn("_ok", ok)
-        .withColumn("_op", F.when(F.col("_ok"), F.col("_env.op")))
-        .withColumn("_before", F.when(F.col("_ok"), _image(F.col("_env.before"))))
-        .withColumn("_after", F.when(F.col("_ok"), _image(F.col("_env.after"))))
+        parsed.withColumn("_ok", any_ok)
+        .withColumn("_op", op)
+        .withColumn("_before", before)
+        .withColumn("_after", after)
     )
 
 

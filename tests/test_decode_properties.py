@@ -57,3 +57,54 @@ def test_generated_activity_messages(spark, messages):
     assert_same_rows(decode.json_rejects(records(spark, rows)), [
         (r[0], r[1], r[2], r[3]) for r in brute.json_rejects(recs)
     ])
+
+
+_image_values = st.one_of(_scalars, st.integers(min_value=-(2**63), max_value=2**63 - 1), _nested)
+_image_pairs = st.lists(
+    st.tuples(st.sampled_from(["id", "name", "email", "created_at", "username"]), _image_values), max_size=6
+)
+_images = st.one_of(
+    st.none(),
+    _image_pairs.map(lambda pairs: ("raw", _text(pairs, False, False))),
+    st.sampled_from(['"x"', "5", "[1]", "true"]).map(lambda t: ("raw", t)),
+)
+
+
+def _envelope(op, before, after, extra_op):
+    parts = []
+    for key, image in (("before", before), ("after", after)):
+        if image is None:
+            continue
+        parts.append(f'"{key}":{image[1]}')
+    if op is not None:
+        parts.append(f'"op":{json.dumps(op)}')
+    if extra_op is not None:
+        parts.append(f'"op":{json.dumps(extra_op)}')
+    return "{" + ",".join(parts) + "}"
+
+
+_envelopes = st.one_of(
+    st.builds(
+        _envelope,
+        st.one_of(st.none(), st.sampled_from(["c", "r", "u", "d", "t", "x", "U"]), st.integers(0, 3)),
+        _images,
+        _images,
+        st.one_of(st.none(), st.sampled_from(["c", "u", "d"])),
+    ),
+    st.sampled_from(['{"schema":{},"payload":{"op":"c","after":{"id":1}}}', '{"op":"c","after":', "", "null"]),
+)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+@given(st.lists(st.tuples(_envelopes, st.integers(0, 3)), min_size=1, max_size=60))
+def test_generated_change_events(spark, events):
+    # Change events made up by the generator, broken ones included.
+    rows = [(n % 2, n, text, json.dumps({"id": key})) for n, (text, key) in enumerate(events)]
+    recs = [
+        {"partition": p, "offset": o, "value": v.encode("utf-8"), "key": k.encode("utf-8"), "topic": "t"}
+        for p, o, v, k in rows
+    ]
+    from rillflow.operators import cdc
+
+    assert_same_rows(cdc.changelog(records(spark, rows)), [r[:9] for r in brute.cdc_changes(recs)])
+    assert_same_rows(cdc.cdc_rejects(records(spark, rows)), brute.cdc_rejects(recs))
