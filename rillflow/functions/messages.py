@@ -128,14 +128,27 @@ def _combine_surrogates(text: Column) -> Column:
     return F.when(text.rlike(_SURROGATE_ESCAPE), rebuilt).otherwise(text)
 
 
+# Control characters without a short escape whose \u form holds a hex letter.
+_CONTROL_ESCAPES_WITH_LETTERS = [0x0B, 0x0E, 0x0F, 0x1A, 0x1B, 0x1C, 0x1D, 0x1E, 0x1F]
+
+
+def _lowercase_control_escapes(text: Column) -> Column:
+    """Write ``\\u001F`` as ``\\u001f``, the usual compact JSON spelling."""
+    for code in _CONTROL_ESCAPES_WITH_LETTERS:
+        upper = "\\u%04X" % code
+        text = F.replace(text, F.lit(upper), F.lit(upper.lower()))
+    return text
+
+
 def string_field(text: Column) -> Column:
     """Text rule for a ``string`` field read by :func:`parse_object`.
 
     Strings arrive unescaped; nested objects and arrays arrive as compact
-    JSON, which only needs its astral characters restored.
+    JSON, which only needs its astral characters restored and its control
+    character escapes in lower case.
     """
     nested = F.startswith(text, F.lit("{")) | F.startswith(text, F.lit("["))
-    return F.when(nested, _combine_surrogates(text)).otherwise(text)
+    return F.when(nested, _lowercase_control_escapes(_combine_surrogates(text))).otherwise(text)
 
 
 def json_kind(v: Column) -> Column:

@@ -8,7 +8,7 @@ decoder is a narrow transformation: no shuffle, any partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillflow.functions.rows import select_where
@@ -35,8 +35,33 @@ RECORD_POSITION = ["partition", "offset", "timestamp"]
 
 
 def _parsed(records: DataFrame, fields) -> DataFrame:
-    text = message_text(F.col("value"))
-    return records.withColumn("_text", text).withColumn("_msg", parse_object(F.col("_text"), fields))
+    """Adds ``_ok`` and the field readers ``_msg`` (typed) and ``_msg_text`` (all text).
+
+    The typed read keeps the JSON type of ``id``; it fails only for values
+    Spark's variant reader refuses (an object with repeated keys), and then the
+    all-text read, run only for those records, decodes the rest of the row.
+    """
+    text_fields = [(name, "string") for name, _ in fields]
+    parsed = (
+        records.withColumn("_text", message_text(F.col("value")))
+        .withColumn("_msg", parse_object(F.col("_text"), fields))
+        .withColumn("_ok_typed", parsed_ok(F.col("_text"), F.col("_msg")))
+    )
+    parsed = parsed.withColumn(
+        "_msg_text", F.when(~F.col("_ok_typed"), parse_object(F.col("_text"), text_fields))
+    )
+    ok_text = parsed_ok(F.col("_text"), F.col("_msg_text"))
+    return parsed.withColumn("_ok", F.col("_ok_typed") | ok_text)
+
+
+def _text_field(name: str) -> Column:
+    return string_field(F.when(F.col("_ok_typed"), F.col(f"_msg.{name}")).otherwise(F.col(f"_msg_text.{name}")))
+
+
+def _id_field() -> Column:
+    # Only the typed read can tell an integer from its text; the other read
+    # runs for records whose id held a value it refused, which is no integer.
+    return F.when(F.col("_ok_typed"), json_long(F.col("_msg.id")))
 
 
 def annotate_activity(records: DataFrame) -> DataFrame:
@@ -46,12 +71,12 @@ def annotate_activity(records: DataFrame) -> DataFrame:
     record still moves its event time.
     """
     parsed = _parsed(records, ACTIVITY_FIELDS)
-    ok = parsed_ok(F.col("_text"), F.col("_msg"))
+    ok = F.col("_ok")
     return parsed.select(
         *records.columns,
         ok.alias("_decoded"),
-        F.when(ok, json_long(F.col("_msg.id"))).alias("id"),
-        F.when(ok, string_field(F.col("_msg.username"))).alias("username"),
+        F.when(ok, _id_field()).alias("id"),
+        F.when(ok, _text_field("username")).alias("username"),
     )
 
 
@@ -60,11 +85,11 @@ def decode_activity(records: DataFrame) -> DataFrame:
     parsed = _parsed(records, ACTIVITY_FIELDS)
     return select_where(
         parsed,
-        parsed_ok(F.col("_text"), F.col("_msg")),
+        F.col("_ok"),
         [
             *[F.col(c) for c in RECORD_POSITION],
-            json_long(F.col("_msg.id")).alias("id"),
-            string_field(F.col("_msg.username")).alias("username"),
+            _id_field().alias("id"),
+            _text_field("username").alias("username"),
         ],
     )
 
@@ -72,15 +97,16 @@ def decode_activity(records: DataFrame) -> DataFrame:
 def decode_profiles(records: DataFrame) -> DataFrame:
     """Profile messages as ``partition, offset, timestamp, id, username, email, created_at``."""
     parsed = _parsed(records, PROFILE_FIELDS)
+    created_at = F.when(F.col("_ok_typed"), F.col("_msg.created_at")).otherwise(F.col("_msg_text.created_at"))
     return select_where(
         parsed,
-        parsed_ok(F.col("_text"), F.col("_msg")),
+        F.col("_ok"),
         [
             *[F.col(c) for c in RECORD_POSITION],
-            json_long(F.col("_msg.id")).alias("id"),
-            string_field(F.col("_msg.username")).alias("username"),
-            string_field(F.col("_msg.email")).alias("email"),
-            zoneless_millis(F.col("_msg.created_at")).alias("created_at"),
+            _id_field().alias("id"),
+            _text_field("username").alias("username"),
+            _text_field("email").alias("email"),
+            zoneless_millis(created_at).alias("created_at"),
         ],
     )
 
@@ -92,8 +118,11 @@ def json_rejects(records: DataFrame) -> DataFrame:
     bytes), ``unparsable`` (bad UTF-8 or not one complete JSON value) and
     ``not_object`` (valid JSON that is an array, scalar or null).
     """
-    parsed = _parsed(records, [("id", "string")]).withColumn(
-        "_reason", reject_reason(F.col("value"), F.col("_text"), F.col("_msg"))
+    text = message_text(F.col("value"))
+    parsed = (
+        records.withColumn("_text", text)
+        .withColumn("_msg", parse_object(F.col("_text"), [("id", "string")]))
+        .withColumn("_reason", reject_reason(F.col("value"), F.col("_text"), F.col("_msg")))
     )
     return select_where(
         parsed,

@@ -10,6 +10,11 @@ from frames import assert_same_rows
 from records import records
 from rillflow.operators import decode
 
+
+class Raw(str):
+    """JSON text inserted as written, for values json.dumps cannot make (repeated keys)."""
+
+
 _scalars = st.one_of(
     st.none(),
     st.booleans(),
@@ -28,15 +33,27 @@ _ids = st.one_of(
     st.from_regex(r"[ ]{0,2}[+-]?[0-9]{1,20}[ ]{0,2}", fullmatch=True),
     _nested,
 )
+# Ids whose value Spark's variant reader refuses: objects with repeated keys.
+_refused_ids = st.sampled_from(['{"a":1,"a":2}', '[{"k":1,"k":"x"}]']).map(Raw)
 _fields = st.lists(
-    st.tuples(st.sampled_from(["id", "username", "UserName", "extra"]), st.one_of(_ids, _nested)),
+    st.one_of(
+        st.tuples(st.just("id"), st.one_of(_ids, _refused_ids)),
+        st.tuples(st.sampled_from(["username", "UserName", "extra"]), st.one_of(_ids, _nested)),
+    ),
     max_size=5,
 )
 
 
+def _dump(v, ascii_only):
+    return str(v) if isinstance(v, Raw) else json.dumps(v, ensure_ascii=ascii_only)
+
+
 def _text(pairs, ascii_only, spaced):
+    # A refused id is kept only as the last id of a message.
+    last_id = max((n for n, (k, _) in enumerate(pairs) if k == "id"), default=-1)
+    pairs = [(k, v) for n, (k, v) in enumerate(pairs) if not (isinstance(v, Raw) and n != last_id)]
     sep = ", " if spaced else ","
-    body = sep.join(f"{json.dumps(k)}:{json.dumps(v, ensure_ascii=ascii_only)}" for k, v in pairs)
+    body = sep.join(f"{json.dumps(k)}:{_dump(v, ascii_only)}" for k, v in pairs)
     return "{" + body + "}"
 
 
