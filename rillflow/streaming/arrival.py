@@ -76,28 +76,30 @@ class ArrivalWindowCounter:
         last = self._state.committed()
         return None if last is None else last[0]
 
-    def _load(self) -> tuple[int | None, int | None, DataFrame]:
-        """(batch id, largest event time, open windows) of the newest committed state."""
+    def _load(self) -> tuple[int | None, int | None, DataFrame, str]:
+        """(batch id, largest event time, open windows, folder) of the newest committed state."""
         last = self._state.committed()
         if last is None:
-            return None, None, self.spark.createDataFrame([], STATE_SCHEMA)
+            return None, None, self.spark.createDataFrame([], STATE_SCHEMA), ""
         folder, _, max_text = last[1].partition("\n")
         open_windows = self.spark.read.schema(STATE_SCHEMA).parquet(f"{folder}/open")
-        return last[0], (int(max_text) if max_text.strip() else None), open_windows
+        return last[0], (int(max_text) if max_text.strip() else None), open_windows, folder
 
     # -- one batch -------------------------------------------------------------
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        committed, prev_max, open_windows = self._load()
+        committed, prev_max, open_windows, previous = self._load()
         if committed is not None and batch_id <= committed:
             return
         batch = batch.persist()
         try:
-            self._count(batch, batch_id, prev_max, open_windows)
+            self._count(batch, batch_id, prev_max, open_windows, previous)
         finally:
             batch.unpersist()
 
-    def _count(self, batch: DataFrame, batch_id: int, prev_max: int | None, open_windows: DataFrame) -> None:
+    def _count(
+        self, batch: DataFrame, batch_id: int, prev_max: int | None, open_windows: DataFrame, previous: str
+    ) -> None:
         """Count one batch against the carried state, emit closed windows, commit."""
         span = batch.agg(F.min(ntz_to_micros("ts")).alias("lo"), F.max(ntz_to_micros("ts")).alias("hi")).first()
         batch_max = span["hi"]
@@ -142,8 +144,9 @@ class ArrivalWindowCounter:
             batch_id,
         )
         self._state.commit(batch_id, f"{folder}\n{'' if new_max is None else new_max}")
-        # Keep only the newest state this run made; earlier runs' state stays.
-        self._state.forget_except({folder})
+        # Keep the new state and the one a replay of this batch would start
+        # from; other state this run made goes, earlier runs' state stays.
+        self._state.forget_except({folder, previous})
 
 
 def print_rows(rows: DataFrame, batch_id: int) -> None:

@@ -28,26 +28,42 @@ class MovedIds:
         self._state = StateFolder(spark, state_dir)
         self._kept: set[str] = set()
 
-    def before(self, batch_id: int) -> DataFrame:
-        """Ids removed by id-changing updates in batches before ``batch_id``."""
+    def _version(self, batch_id: int) -> tuple[str, int]:
+        """(path, rows) of the newest version committed before ``batch_id``; ("", 0) if none."""
         last = self._state.committed(before=batch_id)
         if last is None:
+            return "", 0
+        path, _, rows = last[1].partition("\n")
+        return path, int(rows or 0)
+
+    def _read(self, path: str) -> DataFrame:
+        if not path:
             return self.spark.createDataFrame([], MOVED_SCHEMA)
-        return self.spark.read.schema(MOVED_SCHEMA).parquet(last[1])
+        return self.spark.read.schema(MOVED_SCHEMA).parquet(path)
+
+    def before(self, batch_id: int) -> DataFrame:
+        """Ids removed by id-changing updates in batches before ``batch_id``."""
+        return self._read(self._version(batch_id)[0])
 
     def apply(self, changes: DataFrame, folded: DataFrame, batch_id: int) -> DataFrame:
         """Outcomes of ``folded`` with remembered and new moved ids turned into deletes."""
         new = changes.where(F.col("_foreign") & (F.col("kind") == "-U") & F.col("id").isNotNull()).select("id")
-        moved = self.before(batch_id).unionByName(new).distinct()
-        path = self._state.fresh(f"batch-{batch_id:012d}")
-        moved.write.parquet(path)
-        if not self._state.commit(batch_id, path):
+        path, rows = self._version(batch_id)
+        previous = path
+        if not new.isEmpty():
+            # Only batches with an id-changing update write a new version.
+            moved = self._read(path).unionByName(new).distinct()
+            fresh = self._state.fresh(f"batch-{batch_id:012d}")
+            moved.write.parquet(fresh)
+            path, rows = fresh, self._read(fresh).count()
+        if not self._state.commit(batch_id, f"{path}\n{rows}"):
             # A replayed batch: use the version committed the first time.
-            path = self._state.committed(before=batch_id + 1)[1]
-        self._kept = {path}
-        moved = self.spark.read.schema(MOVED_SCHEMA).parquet(path)
-        side = moved.withColumn("_moved", F.lit(True))
-        if moved.count() <= MOVED_BROADCAST_ROWS:
+            path, rows = self._version(batch_id + 1)
+        # A replay of the next batch after a restart reads ``path``; a replay of
+        # this one reads ``previous``.  Both stay.
+        self._kept = {path, previous}
+        side = self._read(path).withColumn("_moved", F.lit(True))
+        if rows <= MOVED_BROADCAST_ROWS:
             side = F.broadcast(side)
         marked = folded.join(side, "id", "left")
         gone = F.col("_moved").isNotNull()
@@ -60,5 +76,5 @@ class MovedIds:
         )
 
     def forget_older(self) -> None:
-        """Delete versions this object wrote in this run, except the newest."""
+        """Delete versions this object wrote in this run, except the two in use."""
         self._state.forget_except(self._kept)

@@ -177,3 +177,25 @@ def test_lagging_partitions_give_the_same_replica(spark, data, tmp_path_factory)
         table.apply(moved.apply(changes, cdc.fold_changes(changes), batch_id), batch_id)
     table_expected, _ = brute.cdc_fold(rows)
     assert_same_rows(table.read(), [(k, *v) for k, v in table_expected.items()])
+
+
+def test_moved_ids_replay_after_restart(spark, tmp_path_factory):
+    import os
+
+    from rillflow.streaming.moved_ids import MovedIds
+
+    folder = str(tmp_path_factory.mktemp("moved"))
+    batches = [HAND_WRITTEN[:3], HAND_WRITTEN[3:9], HAND_WRITTEN[9:]]
+
+    def run(memory, batch_id):
+        changes = cdc.change_rows(records(spark, batches[batch_id]))
+        out = memory.apply(changes, cdc.fold_changes(changes), batch_id)
+        memory.forget_older()
+        return sorted(tuple(r) for r in out.collect())
+
+    first = MovedIds(spark, os.path.join(folder, "m"))
+    results = [run(first, b) for b in range(3)]
+    # A restart replays the last batch with a new memory object.
+    again = MovedIds(spark, os.path.join(folder, "m"))
+    assert run(again, 2) == results[2]
+    assert sorted(r[0] for r in again.before(3).collect()) == [3]
