@@ -12,28 +12,38 @@ byte first, the form that training jobs map into memory.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import cached_property
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from rillflow.llm.tables import checkpointed
 from rillflow.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# Frequent words sent to every task: at most this many, none longer than this.
-FREQUENT_WORDS = 1 << 18
+# Frequent words sent to every task: at most this many, none longer than this
+# (about 30 MB).
+FREQUENT_WORDS = 1 << 20
 FREQUENT_WORD_LENGTH = 48
-# Distinct chunks of text whose words a task remembers.
-REMEMBERED_CHUNKS = 1 << 20
-HOLE = 2**32 - 1
+# The byte-level split rule.  All versions of Unicode agree on the characters
+# below the limit; chunks with others are split by the library itself.
+SPLIT_RULE = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
+SPLIT_RULE_BELOW = "\u0550"
+# Stands for a word whose ids aren't known yet.
+HOLE = b"\xff" * 4
 
 
 class WordSplitter:
@@ -63,12 +73,15 @@ class WordSplitter:
         return re.compile(f"({'|'.join(map(re.escape, found))})") if found else None
 
     def words(self, chunk: str) -> list[str]:
-        return [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(chunk)]
+        if chunk and max(chunk) < SPLIT_RULE_BELOW:
+            return SPLIT_RULE.findall(chunk)
+        return [chunk[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(chunk)]
 
     def ids(self, word: str) -> bytes:
         if self.special and self.special.fullmatch(word):
             return np.array([self.tokenizer.token_to_id(word)], "<u4").tobytes()
-        return np.array([t.id for t in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
+        parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(word)
+        return np.array([t.id for part, _ in parts for t in self.tokenizer.model.tokenize(part)], "<u4").tobytes()
 
     def chunks(self, text: str) -> tuple[list[str], list[str]]:
         """Words that need care, in front, and then chunks that each follow one space."""
@@ -82,25 +95,12 @@ class WordSplitter:
         return self.words(first), rest
 
 
-class Remembered(dict):
-    """What ``make`` gives for each key, worked out once."""
-
-    def __init__(self, make: Callable):
-        self.make = make
-
-    def __missing__(self, key):
-        if len(self) >= REMEMBERED_CHUNKS:
-            self.clear()
-        self[key] = value = self.make(key)
-        return value
-
-
 def _texts(column: pa.Array) -> Iterator[str]:
     return (value.as_py() or "" for value in column)
 
 
-def frequent_words(texts: DataFrame, splitter: WordSplitter) -> dict[str, bytes]:
-    """Token ids of the most frequent words of the text column, a bounded number of them."""
+def frequent_words(texts: DataFrame, splitter: WordSplitter) -> pa.Table:
+    """``(word, ids)`` of the words that occur most, a bounded number of them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,48 +114,72 @@ def frequent_words(texts: DataFrame, splitter: WordSplitter) -> dict[str, bytes]
                     words[word] += n
             yield pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())], ["word", "n"])
 
-    most = (
+    # Powers of 2^(1/4): the least count of the table is one of few values.
+    level = F.floor(4 * F.log2(F.sum("n")))
+    counted = checkpointed(
         texts.mapInArrow(count, "word string, n long")
         .where(F.length("word") <= FREQUENT_WORD_LENGTH)
-        .groupBy("word").agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
+        .groupBy("word").agg(level.alias("level")).where("level > 0")
     )
+    least, room = math.inf, FREQUENT_WORDS
+    for row in counted.groupBy("level").count().orderBy(F.desc("level")).collect():
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row["level"]
 
     def encode_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = pa.array([splitter.ids(w) for w in _texts(batch["word"])], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["word"], ids], ["word", "ids"])
 
-    found = most.select("word").mapInArrow(encode_each, "word string, ids binary").toArrow()
-    return dict(zip(found["word"].to_pylist(), found["ids"].to_pylist(), strict=True))
-
+    frequent = counted.where(F.col("level") >= least).select("word")
+    return frequent.mapInArrow(encode_each, "word string, ids binary").toArrow().combine_chunks()
 
-class Encoder:
-    """Encodes texts from the frequent words and names the words that it lacks."""
 
-    def __init__(self, splitter: WordSplitter, frequent: dict[str, bytes]):
-        self.splitter, self.frequent = splitter, frequent
-        self.hole = np.array([HOLE], "<u4").tobytes()
-        self.of_chunk = Remembered(lambda chunk: self.of_words(splitter.words(" " + chunk)))
+def encode_batch(texts: pa.Array, splitter: WordSplitter, frequent: pa.Table) -> Iterator[tuple[bytes, list[str]]]:
+    """Of each text, the ids of its frequent words with a hole for every other word, and those words.
 
-    def of_words(self, words: list[str]) -> tuple[bytes, list[str]]:
-        """Ids of the words, a hole for each that isn't frequent, and these words."""
-        ids = b"".join(self.frequent.get(w, self.hole) for w in words)
-        return ids, [w for w in words if w not in self.frequent]
-
-    def encode(self, text: str) -> tuple[bytes, list[str]]:
-        first, rest = self.splitter.chunks(text)
-        parts = [self.of_words(first), *map(self.of_chunk.__getitem__, rest)]
-        return b"".join([ids for ids, _ in parts]), [w for _, missing in parts if missing for w in missing]
+    The distinct words of the batch are looked up together.
+    """
+    chunks, words = set(), set()
+    for text in _texts(texts):
+        first, rest = splitter.chunks(text)
+        words.update(first)
+        chunks.update(rest)
+    of_chunk = {chunk: splitter.words(" " + chunk) for chunk in chunks}
+    words.update(chain.from_iterable(of_chunk.values()))
+    distinct = pa.array(words, pa.string())
+    at = pc.index_in(distinct, value_set=frequent["word"])
+    ids = dict(zip(distinct.to_pylist(), frequent["ids"].take(at).to_pylist(), strict=True))
+
+    def known(words: list[str]) -> bytes:
+        return b"".join([HOLE if (found := ids[w]) is None else found for w in words])
+
+    codes = {chunk: known(own) for chunk, own in of_chunk.items()}
+    late = {chunk: missing for chunk, own in of_chunk.items() if (missing := [w for w in own if ids[w] is None])}
+    for text in _texts(texts):
+        first, rest = splitter.chunks(text)
+        missing = [w for w in first if ids[w] is None]
+        missing += [w for chunk in rest if chunk in late for w in late[chunk]]
+        yield known(first) + b"".join(map(codes.__getitem__, rest)), missing
+
+
+def narrow(codes: bytes) -> bytes:
+    """Ids and holes in 16 bits each where all ids fit, marked by a last byte."""
+    ids = np.frombuffer(codes, "<u4")
+    if np.all((ids < 0xFFFF) | (ids == 0xFFFFFFFF)):
+        return ids.astype("<u2").tobytes() + b"\2"
+    return codes + b"\4"
 
 
 def fill(codes: bytes, late: list[bytes]) -> bytes:
-    """``codes`` with the ids of ``late`` in place of its holes, in order."""
-    ids = np.frombuffer(codes, "<u4")
-    holes = ids == HOLE
+    """Narrowed ``codes`` in full, with the ids of ``late`` in place of the holes, in order."""
+    ids = np.frombuffer(codes[:-1], f"<u{codes[-1]}")
+    holes = ids == np.iinfo(ids.dtype).max
     lengths = np.ones(len(ids), np.int64)
     lengths[holes] = [len(x) // 4 for x in late]
-    filled = np.repeat(ids, lengths)
+    filled = np.repeat(ids, lengths).astype("<u4")
     filled[np.repeat(holes, lengths)] = np.frombuffer(b"".join(late), "<u4")
     return filled.tobytes()
 
@@ -172,12 +196,11 @@ def encode(docs: DataFrame, definition: str, text: str = "text", key: str = "doc
     texts = docs.select(F.col(text).cast("string").alias("text"))
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_words(texts, splitter))
     # Rows that agree in these two have the same text, so they may share what comes back.
-    row = [F.coalesce(F.col(key).cast("string"), F.lit("")).alias("_key"), F.hash(text).alias("_hash")]
+    row = [F.xxhash64(key).alias("_key"), F.hash(text).alias("_hash")]
 
     def late_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(splitter, frequent.value)
         for batch in batches:
-            missing = [encoder.encode(t)[1] for t in _texts(batch["text"])]
+            missing = [late for _, late in encode_batch(batch["text"], splitter, frequent.value)]
             rows = np.repeat(np.arange(len(missing)), [len(m) for m in missing])
             at = pa.array([i for m in missing for i in range(len(m))], pa.int32())
             words = pa.array(chain.from_iterable(missing), pa.string())
@@ -191,9 +214,9 @@ def encode(docs: DataFrame, definition: str, text: str = "text", key: str = "doc
 
     late = (
         docs.select(*row, F.col(text).cast("string").alias("text"))
-        .mapInArrow(late_words, "_key string, _hash int, at int, word string")
+        .mapInArrow(late_words, "_key long, _hash int, at int, word string")
         .repartition("word").sortWithinPartitions("word")
-        .mapInArrow(late_ids, "_key string, _hash int, at int, ids binary")
+        .mapInArrow(late_ids, "_key long, _hash int, at int, ids binary")
         .groupBy("_key", "_hash").agg(F.collect_set(F.struct("at", "ids")).alias("late"))
         .select("_key", "_hash", F.transform(F.array_sort("late"), lambda x: x["ids"]).alias("late"))
     )
@@ -201,19 +224,19 @@ def encode(docs: DataFrame, definition: str, text: str = "text", key: str = "doc
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
 
     def frequent_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(splitter, frequent.value)
         for batch in batches:
-            codes = pa.array([encoder.encode(t)[0] for t in _texts(batch.column(0))], pa.binary())
+            found = encode_batch(batch.column(0), splitter, frequent.value)
+            codes = pa.array([narrow(codes) for codes, _ in found], pa.binary())
             yield pa.RecordBatch.from_arrays([codes, *batch.columns[1:]], ["_codes", *batch.schema.names[1:]])
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = zip(batch["_codes"], batch["_late"], strict=True)
-            ids = [fill(c.as_py(), found) if (found := x.as_py()) else c.as_py() for c, x in pairs]
+            ids = [fill(codes.as_py(), late.as_py() or []) for codes, late in pairs]
             yield pa.RecordBatch.from_arrays([*batch.columns[2:], pa.array(ids, pa.binary())], [*batch.schema.names[2:], "token_ids"])
 
     main = docs.select(F.col(text).cast("string").alias("_codes"), *row, *(docs[f"`{f.name}`"] for f in kept))
-    main = main.mapInArrow(frequent_ids, "_codes binary, _key string, _hash int" + (f", {schema}" if kept else ""))
+    main = main.mapInArrow(frequent_ids, "_codes binary, _key long, _hash int" + (f", {schema}" if kept else ""))
     joined = main.join(late, ["_key", "_hash"], "left")
     return joined.select("_codes", F.col("late").alias("_late"), *(f"`{f.name}`" for f in kept)).mapInArrow(
         whole, f"{schema}, token_ids binary" if kept else "token_ids binary"

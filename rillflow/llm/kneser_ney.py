@@ -144,9 +144,9 @@ def log_probabilities(orders: list[OrderTerms]) -> np.ndarray:
         left_over[found.contexts] = found.left_over
         # Contexts that differ only in their oldest symbol share the order below.
         p = np.tile(p.reshape(-1, SYMBOLS), (SYMBOLS if order else 1, 1))
-        p = (left_over[:, None] * p).ravel()
-        p[found.codes] += found.terms
-    return np.log(p)
+        p *= left_over[:, None]
+        p.ravel()[found.codes] += found.terms
+    return np.log(p, out=p).ravel()
 
 
 def with_perplexity(docs: DataFrame, orders: list[OrderTerms], text: str = "text") -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 # hash table); more are joined by shuffle.
 MAX_BROADCAST_IDS = 1_000_000
 # Text handled at a time inside a task; a longer text is a block of its own.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def with_ids(df: DataFrame, ids: DataFrame, column: str = "doc_id") -> DataFrame:
