@@ -1,10 +1,10 @@
 """Byte-level BPE through a table of distinct words.
 
-The words of all texts are counted.  The most frequent ones, which make up most
-of any text, are encoded once and their ids sent to every task.  Each other
-word is sent to the task that owns it, encoded there once, and its ids are
-joined back to their text by position.  Ids are decoded by joining them with
-the table of pieces.
+The words of all texts are counted in Spark.  The most frequent ones, which
+make up most of any text, are encoded once and their table sent to every task.
+Each task adds the rare words that it meets, once each.  The ids are joined back
+to the texts by the places of the words, and decoded by joining them with the
+table of pieces.
 
 Token ids are kept as one binary value per text: unsigned 32-bit integers, low
 byte first, the form that training jobs map into memory.
@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 import os
 import re
+import struct
 from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property
@@ -22,28 +23,31 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from rillflow.llm.tables import checkpointed
 from rillflow.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# Frequent words sent to every task: at most this many, none longer than this
-# (about 30 MB).
-FREQUENT_WORDS = 1 << 20
+# Frequent words sent to every task: at most this many, none longer than this.
+FREQUENT_WORDS = 1 << 17
 FREQUENT_WORD_LENGTH = 48
+# Chunks of text that a task remembers at a time.
+REMEMBERED_CHUNKS = 1 << 17
 # The byte-level split rule.  All versions of Unicode agree on the characters
 # below the limit; chunks with others are split by the library itself.
 SPLIT_RULE = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 SPLIT_RULE_BELOW = "\u0550"
-# Stands for a word whose ids aren't known yet.
-HOLE = b"\xff" * 4
+
+# Byte-level files write a byte as the character of the same number where that
+# is visible, and number the characters for all others from 256.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
 
 
 class WordSplitter:
@@ -63,6 +67,10 @@ class WordSplitter:
     def tokenizer(self) -> Tokenizer:
         return Tokenizer.from_str(self.definition)
 
+    @cached_property
+    def model(self) -> models.Model:
+        return self.tokenizer.model
+
     @cached_property
     def special(self) -> re.Pattern | None:
         """Strings that are a token wherever they stand in a text."""
@@ -79,9 +87,10 @@ class WordSplitter:
 
     def ids(self, word: str) -> bytes:
         if self.special and self.special.fullmatch(word):
-            return np.array([self.tokenizer.token_to_id(word)], "<u4").tobytes()
-        parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(word)
-        return np.array([t.id for part, _ in parts for t in self.tokenizer.model.tokenize(part)], "<u4").tobytes()
+            return struct.pack("<I", self.tokenizer.token_to_id(word))
+        written = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        ids = [t.id for t in self.model.tokenize(written)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def chunks(self, text: str) -> tuple[list[str], list[str]]:
         """Words that need care, in front, and then chunks that each follow one space."""
@@ -103,26 +112,35 @@ def frequent_words(texts: DataFrame, splitter: WordSplitter) -> pa.Table:
     """``(word, ids)`` of the words that occur most, a bounded number of them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, chunks = Counter(), Counter()
+
+        def counted() -> pa.RecordBatch:
+            for chunk, n in chunks.items():
+                for word in splitter.words(" " + chunk):
+                    words[word] += n
+            columns = [pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())]
+            words.clear()
+            chunks.clear()
+            return pa.RecordBatch.from_arrays(columns, ["word", "n"])
+
         for batch in batches:
-            words, chunks = Counter(), Counter()
             for text in _texts(batch.column(0)):
                 first, rest = splitter.chunks(text)
                 words.update(first)
                 chunks.update(rest)
-            for chunk, n in chunks.items():
-                for word in splitter.words(" " + chunk):
-                    words[word] += n
-            yield pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())], ["word", "n"])
+                if len(chunks) >= REMEMBERED_CHUNKS:
+                    yield counted()
+        yield counted()
 
     # Powers of 2^(1/4): the least count of the table is one of few values.
     level = F.floor(4 * F.log2(F.sum("n")))
-    counted = checkpointed(
+    table = checkpointed(
         texts.mapInArrow(count, "word string, n long")
         .where(F.length("word") <= FREQUENT_WORD_LENGTH)
         .groupBy("word").agg(level.alias("level")).where("level > 0")
     )
     least, room = math.inf, FREQUENT_WORDS
-    for row in counted.groupBy("level").count().orderBy(F.desc("level")).collect():
+    for row in table.groupBy("level").count().orderBy(F.desc("level")).collect():
         room -= row["count"]
         if room < 0:
             break
@@ -133,126 +151,58 @@ def frequent_words(texts: DataFrame, splitter: WordSplitter) -> pa.Table:
             ids = pa.array([splitter.ids(w) for w in _texts(batch["word"])], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["word"], ids], ["word", "ids"])
 
-    frequent = counted.where(F.col("level") >= least).select("word")
-    return frequent.mapInArrow(encode_each, "word string, ids binary").toArrow().combine_chunks()
+    frequent = table.where(F.col("level") >= least).select("word")
+    return frequent.mapInArrow(encode_each, "word string, ids binary").toArrow()
 
 
-def encode_batch(texts: pa.Array, splitter: WordSplitter, frequent: pa.Table) -> Iterator[tuple[bytes, list[str]]]:
-    """Of each text, the ids of its frequent words with a hole for every other word, and those words.
+class WordTable(dict):
+    """Token ids of chunks that follow a space, put together from the ids of their words."""
 
-    The distinct words of the batch are looked up together.
-    """
-    chunks, words = set(), set()
-    for text in _texts(texts):
-        first, rest = splitter.chunks(text)
-        words.update(first)
-        chunks.update(rest)
-    of_chunk = {chunk: splitter.words(" " + chunk) for chunk in chunks}
-    words.update(chain.from_iterable(of_chunk.values()))
-    distinct = pa.array(words, pa.string())
-    at = pc.index_in(distinct, value_set=frequent["word"])
-    ids = dict(zip(distinct.to_pylist(), frequent["ids"].take(at).to_pylist(), strict=True))
-
-    def known(words: list[str]) -> bytes:
-        return b"".join([HOLE if (found := ids[w]) is None else found for w in words])
-
-    codes = {chunk: known(own) for chunk, own in of_chunk.items()}
-    late = {chunk: missing for chunk, own in of_chunk.items() if (missing := [w for w in own if ids[w] is None])}
-    for text in _texts(texts):
-        first, rest = splitter.chunks(text)
-        missing = [w for w in first if ids[w] is None]
-        missing += [w for chunk in rest if chunk in late for w in late[chunk]]
-        yield known(first) + b"".join(map(codes.__getitem__, rest)), missing
-
-
-def narrow(codes: bytes) -> bytes:
-    """Ids and holes in 16 bits each where all ids fit, marked by a last byte."""
-    ids = np.frombuffer(codes, "<u4")
-    if np.all((ids < 0xFFFF) | (ids == 0xFFFFFFFF)):
-        return ids.astype("<u2").tobytes() + b"\2"
-    return codes + b"\4"
-
-
-def fill(codes: bytes, late: list[bytes]) -> bytes:
-    """Narrowed ``codes`` in full, with the ids of ``late`` in place of the holes, in order."""
-    ids = np.frombuffer(codes[:-1], f"<u{codes[-1]}")
-    holes = ids == np.iinfo(ids.dtype).max
-    lengths = np.ones(len(ids), np.int64)
-    lengths[holes] = [len(x) // 4 for x in late]
-    filled = np.repeat(ids, lengths).astype("<u4")
-    filled[np.repeat(holes, lengths)] = np.frombuffer(b"".join(late), "<u4")
-    return filled.tobytes()
-
-
-def encode(docs: DataFrame, definition: str, text: str = "text", key: str = "doc_id") -> DataFrame:
+    def __init__(self, splitter: WordSplitter, frequent: pa.Table):
+        super().__init__()
+        self.splitter = splitter
+        self.frequent = dict(zip(frequent["word"].to_pylist(), frequent["ids"].to_pylist(), strict=True))
+
+    def __missing__(self, chunk: str) -> bytes:
+        ids = self.of_words(self.splitter.words(" " + chunk))
+        if len(self) < REMEMBERED_CHUNKS:
+            self[chunk] = ids
+        return ids
+
+    def of_words(self, words: list[str]) -> bytes:
+        return b"".join([self.frequent.get(w) or self.splitter.ids(w) for w in words])
+
+    def encode(self, text: str) -> bytes:
+        first, rest = self.splitter.chunks(text)
+        return self.of_words(first) + b"".join(map(self.__getitem__, rest))
+
+
+def encode(docs: DataFrame, definition: str, text: str = "text") -> DataFrame:
     """``docs`` without ``text``, with ``token_ids``, equal to encoding each whole text on its own.
 
     ``definition`` is the content of a byte-level BPE file of the tokenizers
     library.  Special tokens in a text become their ids, none are added.  A
-    null text counts as empty.  ``key`` may be null or repeat; it only spreads
-    the work.  A column named ``token_ids`` is replaced.
+    null text counts as empty.  A column named ``token_ids`` is replaced.
     """
     splitter = WordSplitter(definition)
     texts = docs.select(F.col(text).cast("string").alias("text"))
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_words(texts, splitter))
-    # Rows that agree in these two have the same text, so they may share what comes back.
-    row = [F.xxhash64(key).alias("_key"), F.hash(text).alias("_hash")]
 
-    def late_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = WordTable(splitter, frequent.value)
         for batch in batches:
-            missing = [late for _, late in encode_batch(batch["text"], splitter, frequent.value)]
-            rows = np.repeat(np.arange(len(missing)), [len(m) for m in missing])
-            at = pa.array([i for m in missing for i in range(len(m))], pa.int32())
-            words = pa.array(chain.from_iterable(missing), pa.string())
-            yield pa.RecordBatch.from_arrays([batch["_key"].take(rows), batch["_hash"].take(rows), at, words], ["_key", "_hash", "at", "word"])
+            ids = pa.array(map(table.encode, _texts(batch.column(0))), pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], ids], [*batch.schema.names[1:], "token_ids"])
 
-    def late_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = batch["word"].dictionary_encode()
-            ids = pa.array([splitter.ids(w) for w in words.dictionary.to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["_key"], batch["_hash"], batch["at"], ids.take(words.indices)], ["_key", "_hash", "at", "ids"])
-
-    late = (
-        docs.select(*row, F.col(text).cast("string").alias("text"))
-        .mapInArrow(late_words, "_key long, _hash int, at int, word string")
-        .repartition("word").sortWithinPartitions("word")
-        .mapInArrow(late_ids, "_key long, _hash int, at int, ids binary")
-        .groupBy("_key", "_hash").agg(F.collect_set(F.struct("at", "ids")).alias("late"))
-        .select("_key", "_hash", F.transform(F.array_sort("late"), lambda x: x["ids"]).alias("late"))
-    )
     kept = [f for f in docs.schema if f.name not in (text, "token_ids")]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
-
-    def frequent_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = encode_batch(batch.column(0), splitter, frequent.value)
-            codes = pa.array([narrow(codes) for codes, _ in found], pa.binary())
-            yield pa.RecordBatch.from_arrays([codes, *batch.columns[1:]], ["_codes", *batch.schema.names[1:]])
-
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs = zip(batch["_codes"], batch["_late"], strict=True)
-            ids = [fill(codes.as_py(), late.as_py() or []) for codes, late in pairs]
-            yield pa.RecordBatch.from_arrays([*batch.columns[2:], pa.array(ids, pa.binary())], [*batch.schema.names[2:], "token_ids"])
-
-    main = docs.select(F.col(text).cast("string").alias("_codes"), *row, *(docs[f"`{f.name}`"] for f in kept))
-    main = main.mapInArrow(frequent_ids, "_codes binary, _key long, _hash int" + (f", {schema}" if kept else ""))
-    joined = main.join(late, ["_key", "_hash"], "left")
-    return joined.select("_codes", F.col("late").alias("_late"), *(f"`{f.name}`" for f in kept)).mapInArrow(
-        whole, f"{schema}, token_ids binary" if kept else "token_ids binary"
-    )
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "token_ids binary"])
+    return docs.select(F.col(text).cast("string"), *(f"`{f.name}`" for f in kept)).mapInArrow(encode_each, schema)
 
 
 def pieces(definition: str) -> pa.Array:
-    """The bytes of each token id.
-
-    Byte-level files write a byte as the character of the same number where
-    that is visible, and number the characters for all others from 256.
-    """
+    """The bytes of each token id."""
     tokenizer = Tokenizer.from_str(definition)
-    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    hidden = [b for b in range(256) if b not in visible]
-    byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    byte_of = {BYTE_CHARACTERS.get(b, chr(b)): b for b in range(256)}
     added = {i: t.content.encode() for i, t in tokenizer.get_added_tokens_decoder().items()}
     found = [b""] * (max(tokenizer.get_vocab().values(), default=-1) + 1)
     for token, i in tokenizer.get_vocab().items():
