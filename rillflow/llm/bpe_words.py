@@ -1,10 +1,9 @@
-"""Byte-level BPE through a table of distinct words.
+"""Byte-level BPE through tables of distinct words.
 
-The words of all texts are counted in Spark.  The most frequent ones, which
-make up most of any text, are encoded once and their table sent to every task.
-Each task adds the rare words that it meets, once each.  The ids are joined back
-to the texts by the places of the words, and decoded by joining them with the
-table of pieces.
+Texts are split into words where Spark reads them.  Each task encodes every
+distinct chunk of words once, joins the ids back by place, and forgets nothing
+until its table is full.  Ids are decoded by joining them with the table of
+pieces.
 
 Token ids are kept as one binary value per text: unsigned 32-bit integers, low
 byte first, the form that training jobs map into memory.
@@ -12,11 +11,9 @@ byte first, the form that training jobs map into memory.
 
 from __future__ import annotations
 
-import math
 import os
 import re
 import struct
-from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import chain
@@ -28,15 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-from rillflow.llm.tables import checkpointed
+from rillflow.llm.tables import bound_batches
 from rillflow.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# Frequent words sent to every task: at most this many, none longer than this.
-FREQUENT_WORDS = 1 << 17
-FREQUENT_WORD_LENGTH = 48
-# Chunks of text that a task remembers at a time.
-REMEMBERED_CHUNKS = 1 << 17
+# Chunks in a task's table, about 60 MB; later ones are encoded each time.
+TABLE_CHUNKS = 1 << 18
 # The byte-level split rule.  All versions of Unicode agree on the characters
 # below the limit; chunks with others are split by the library itself.
 SPLIT_RULE = regex.compile(
@@ -71,6 +65,10 @@ class WordSplitter:
     def model(self) -> models.Model:
         return self.tokenizer.model
 
+    @cached_property
+    def added(self) -> dict[str, int]:
+        return {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+
     @cached_property
     def special(self) -> re.Pattern | None:
         """Strings that are a token wherever they stand in a text."""
@@ -86,8 +84,8 @@ class WordSplitter:
         return [chunk[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(chunk)]
 
     def ids(self, word: str) -> bytes:
-        if self.special and self.special.fullmatch(word):
-            return struct.pack("<I", self.tokenizer.token_to_id(word))
+        if word in self.added:
+            return struct.pack("<I", self.added[word])
         written = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
         ids = [t.id for t in self.model.tokenize(written)]
         return struct.pack(f"<{len(ids)}I", *ids)
@@ -108,69 +106,21 @@ def _texts(column: pa.Array) -> Iterator[str]:
     return (value.as_py() or "" for value in column)
 
 
-def frequent_words(texts: DataFrame, splitter: WordSplitter) -> pa.Table:
-    """``(word, ids)`` of the words that occur most, a bounded number of them."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, chunks = Counter(), Counter()
-
-        def counted() -> pa.RecordBatch:
-            for chunk, n in chunks.items():
-                for word in splitter.words(" " + chunk):
-                    words[word] += n
-            columns = [pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())]
-            words.clear()
-            chunks.clear()
-            return pa.RecordBatch.from_arrays(columns, ["word", "n"])
-
-        for batch in batches:
-            for text in _texts(batch.column(0)):
-                first, rest = splitter.chunks(text)
-                words.update(first)
-                chunks.update(rest)
-                if len(chunks) >= REMEMBERED_CHUNKS:
-                    yield counted()
-        yield counted()
-
-    # Powers of 2^(1/4): the least count of the table is one of few values.
-    level = F.floor(4 * F.log2(F.sum("n")))
-    table = checkpointed(
-        texts.mapInArrow(count, "word string, n long")
-        .where(F.length("word") <= FREQUENT_WORD_LENGTH)
-        .groupBy("word").agg(level.alias("level")).where("level > 0")
-    )
-    least, room = math.inf, FREQUENT_WORDS
-    for row in table.groupBy("level").count().orderBy(F.desc("level")).collect():
-        room -= row["count"]
-        if room < 0:
-            break
-        least = row["level"]
-
-    def encode_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = pa.array([splitter.ids(w) for w in _texts(batch["word"])], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["word"], ids], ["word", "ids"])
-
-    frequent = table.where(F.col("level") >= least).select("word")
-    return frequent.mapInArrow(encode_each, "word string, ids binary").toArrow()
-
-
 class WordTable(dict):
-    """Token ids of chunks that follow a space, put together from the ids of their words."""
+    """Token ids of the chunks that follow a space."""
 
-    def __init__(self, splitter: WordSplitter, frequent: pa.Table):
+    def __init__(self, splitter: WordSplitter):
         super().__init__()
         self.splitter = splitter
-        self.frequent = dict(zip(frequent["word"].to_pylist(), frequent["ids"].to_pylist(), strict=True))
 
     def __missing__(self, chunk: str) -> bytes:
         ids = self.of_words(self.splitter.words(" " + chunk))
-        if len(self) < REMEMBERED_CHUNKS:
+        if len(self) < TABLE_CHUNKS:
             self[chunk] = ids
         return ids
 
     def of_words(self, words: list[str]) -> bytes:
-        return b"".join([self.frequent.get(w) or self.splitter.ids(w) for w in words])
+        return b"".join(map(self.splitter.ids, words))
 
     def encode(self, text: str) -> bytes:
         first, rest = self.splitter.chunks(text)
@@ -185,11 +135,10 @@ def encode(docs: DataFrame, definition: str, text: str = "text") -> DataFrame:
     null text counts as empty.  A column named ``token_ids`` is replaced.
     """
     splitter = WordSplitter(definition)
-    texts = docs.select(F.col(text).cast("string").alias("text"))
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_words(texts, splitter))
+    bound_batches(docs.sparkSession)
 
     def encode_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(splitter, frequent.value)
+        table = WordTable(splitter)
         for batch in batches:
             ids = pa.array(map(table.encode, _texts(batch.column(0))), pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], ids], [*batch.schema.names[1:], "token_ids"])

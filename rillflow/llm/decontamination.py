@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.llm.tables import checkpointed, without_ids
+from rillflow.llm.tables import bound_batches, checkpointed, without_ids
 from rillflow.sources.tables import read_table
 
 K1, B = 1.2, 0.75
@@ -144,6 +144,7 @@ def leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     repeated rows.
     """
     schema = ", ".join(f"{c} {'long' if i < 3 else 'double'}" for i, c in enumerate(COLUMNS))
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     items = items.select("item_id", "question", "answer").where("item_id is not null").distinct()
     found = None

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.llm.tables import checkpointed, text_blocks, with_ids
+from rillflow.llm.tables import bound_batches, checkpointed, text_blocks, with_ids
 from rillflow.sources.tables import read_table
 
 ORDER = 4
@@ -196,6 +196,7 @@ def judge(docs: DataFrame, trusted_ids: DataFrame, quantile: float = KEEP_QUANTI
     nothing can be judged and every other document is kept.  Columns of
     ``docs`` with the names of the added ones are replaced.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.drop("perplexity", "threshold", "kept")
     trusted = with_ids(docs.select("doc_id", "lang", "text"), trusted_ids)
     orders = train(trusted.select("text"))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillflow.llm.tables import bound_batches
 from rillflow.sources.tables import read_table
 
 MIN_WORDS = 10
@@ -155,6 +156,7 @@ def judge(docs: DataFrame, model: Model | None) -> DataFrame:
             p = pa.array([model and model.probability(t) for t in texts], pa.float64())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, counts.T.copy()), p], ["doc_id", *COUNTS, "probability"])
 
+    bound_batches(docs.sparkSession)
     schema = "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS) + ", probability double"
     repeated = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     p = F.coalesce("probability", F.lit(1.0))

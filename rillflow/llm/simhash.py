@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.llm.components import connected_components
-from rillflow.llm.tables import checkpointed, without_ids
+from rillflow.llm.tables import bound_batches, checkpointed, without_ids
 from rillflow.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -142,6 +142,7 @@ def near_duplicates(
     without words all have fingerprint 0 and are linked like any others.  Rows
     with a null ``doc_id`` keep their fingerprint and follow their copies.
     """
+    bound_batches(docs.sparkSession)
     prints = checkpointed(fingerprints(docs, shingle_words))
     distinct = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
     found = connected_components(near_links(distinct.where("doc_id is not null"), max_distance), "a", "b")

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Ids up to this many are sent to every task (8 bytes each, about 50 MB as a
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_IDS = 1_000_000
 # Text handled at a time inside a task; a longer text is a block of its own.
 BLOCK_BYTES = 1 << 20
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def with_ids(df: DataFrame, ids: DataFrame, column: str = "doc_id") -> DataFrame:
@@ -37,6 +38,16 @@ def _matched(df: DataFrame, ids: DataFrame, column: str, how: str) -> DataFrame:
     return df.join(ids, column, how).select(*df.columns)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Keep the batches that tasks exchange with Python small, unless the session sets their size.
+
+    The default of 10,000 rows is meant for numbers; as many texts take
+    hundreds of megabytes.
+    """
+    if spark.conf.get(BATCH_ROWS, "10000") == "10000":
+        spark.conf.set(BATCH_ROWS, "1000")
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder, so that lost executors lose nothing.
 

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillflow.llm.tables import bound_batches
+
 RECORD_END = "\r\n\r\n"
 DROPPED = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
 LINE_BREAKS = re.compile(
@@ -55,6 +57,7 @@ def derive(responses: DataFrame) -> DataFrame:
     header out.  Repeated responses give repeated records; other columns are
     ignored.
     """
+    bound_batches(responses.sparkSession)
     source = responses.where("record_id is not null").select(
         F.col("body").cast("string"), *(F.col(c).cast("string") for c in ("record_id", "target_uri", "date", "http_headers")),
         F.concat(F.lit("sha256:"), F.sha2("body", 256)).alias("digest"),

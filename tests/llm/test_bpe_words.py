@@ -29,9 +29,9 @@ def documents(spark):
     return odd.union(stored.select("doc_id", "text")).withColumn("token_ids", F.lit(7)).withColumn("at", F.lit("extra"))
 
 
-@pytest.mark.parametrize("frequent", [0, 50, 1 << 18])
-def test_ids_equal_the_library(documents, frequent, monkeypatch):
-    monkeypatch.setattr(bpe_words, "FREQUENT_WORDS", frequent)
+@pytest.mark.parametrize("chunks", [0, 50, 1 << 18])
+def test_ids_equal_the_library(documents, chunks, monkeypatch):
+    monkeypatch.setattr(bpe_words, "TABLE_CHUNKS", chunks)
     definition = bpe_words.tokenizer_definition()
     library = Tokenizer.from_str(definition)
     encoded = bpe_words.encode(documents.withColumn("same", F.col("text")), definition)
