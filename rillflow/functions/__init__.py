@@ -3,7 +3,6 @@
 from rillflow.functions.messages import (
     JSON_READ_OPTIONS,
     json_long,
-    json_text,
     message_text,
     parse_object,
     parsed_ok,
@@ -18,7 +17,6 @@ from rillflow.functions.timecols import (
     micros_to_ntz,
     ntz_to_instant,
     ntz_to_micros,
-    truncate_to_millis,
 )
 
 __all__ = [
@@ -27,7 +25,6 @@ __all__ = [
     "floor_micros",
     "instant_to_utc_ntz",
     "json_long",
-    "json_text",
     "message_text",
     "micros_to_ntz",
     "ntz_to_instant",
@@ -36,6 +33,5 @@ __all__ = [
     "parsed_ok",
     "reject_reason",
     "string_field",
-    "truncate_to_millis",
     "zoneless_millis",
 ]

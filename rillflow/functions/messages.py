@@ -140,14 +140,22 @@ def _lowercase_control_escapes(text: Column) -> Column:
     return text
 
 
-def string_field(text: Column) -> Column:
+def string_field(text: Column, message: Column, *path: str) -> Column:
     """Text rule for a ``string`` field read by :func:`parse_object`.
 
     Strings arrive unescaped; nested objects and arrays arrive as compact
     JSON, which only needs its astral characters restored and its control
-    character escapes in lower case.
+    character escapes in lower case.  A text that looks nested may be a string
+    all the same; the field at ``path`` of the ``message`` then tells.
     """
-    nested = F.startswith(text, F.lit("{")) | F.startswith(text, F.lit("["))
+    ddl = "variant"
+    for name in reversed(path[1:]):
+        ddl = f"struct<`{name}`: {ddl}>"
+    written = F.from_json(message, f"`{path[0]}` {ddl}")
+    for name in path:
+        written = written[name]
+    looks_nested = F.startswith(text, F.lit("{")) | F.startswith(text, F.lit("["))
+    nested = F.when(looks_nested, F.coalesce(json_kind(written) != "STRING", F.lit(True)))
     return F.when(nested, _lowercase_control_escapes(_combine_surrogates(text))).otherwise(text)
 
 
@@ -156,6 +164,11 @@ def json_kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+def digits_long(text: Column) -> Column:
+    """64-bit integer of a text of digits, null for any other."""
+    return F.when(text.rlike(_DIGITS_TEXT), F.trim(text, F.lit(" \t\n\r\f")).try_cast("bigint"))
+
+
 def json_long(v: Column) -> Column:
     """64-bit integer rule for a variant field (see module docstring)."""
     kind = json_kind(v)
@@ -163,24 +176,11 @@ def json_long(v: Column) -> Column:
     return (
         F.when(kind == "BIGINT", F.variant_get(v, "$", "bigint"))
         .when(kind.startswith("DECIMAL") | (kind == "DOUBLE"), F.try_variant_get(v, "$", "bigint"))
-        .when(
-            (kind == "STRING") & as_text.rlike(_DIGITS_TEXT),
-            F.trim(as_text, F.lit(" \t\n\r\f")).try_cast("bigint"),
-        )
+        .when(kind == "STRING", digits_long(as_text))
         .otherwise(F.lit(None).cast("bigint"))
     )
 
 
-def json_text(v: Column) -> Column:
-    """Text rule for a variant field: strings as they are, other values as compact JSON."""
-    kind = json_kind(v)
-    return (
-        F.when(v.isNull() | (kind == "VOID"), F.lit(None).cast("string"))
-        .when(kind == "STRING", F.variant_get(v, "$", "string"))
-        .otherwise(_combine_surrogates(F.to_json(v)))
-    )
-
-
 def zoneless_millis(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss[.f{1,9}]`` as a zoneless time cut to milliseconds.
 

@@ -56,9 +56,4 @@ def ntz_to_instant(c: Column | str) -> Column:
 def floor_micros(micros: Column, step_micros: int) -> Column:
     """Largest multiple of ``step_micros`` not above ``micros`` (epoch aligned)."""
     step = F.lit(step_micros).cast("bigint")
-    return F.floor(micros / step).cast("bigint") * step
-
-
-def truncate_to_millis(c: Column | str) -> Column:
-    """Drop sub-millisecond digits of a zoneless time (toward the past)."""
-    return micros_to_ntz(floor_micros(ntz_to_micros(c), 1000))
+    return micros - F.pmod(micros, step)

@@ -53,14 +53,14 @@ CHANGELOG_COLUMNS = ["partition", "offset", "step", "kind", "op", *IMAGE_COLUMNS
 KNOWN_OPS = ["c", "r", "u", "d"]
 
 
-def _struct_image(image: Column) -> Column:
+def _struct_image(image: Column, side: str) -> Column:
     return F.when(
         image.isNotNull(),
         F.struct(
             json_long(image["id"]).alias("id"),
-            string_field(image["name"]).alias("name"),
-            string_field(image["email"]).alias("email"),
-            string_field(image["created_at"]).alias("created_at"),
+            string_field(image["name"], F.col("_text"), side, "name").alias("name"),
+            string_field(image["email"], F.col("_text"), side, "email").alias("email"),
+            string_field(image["created_at"], F.col("_text"), side, "created_at").alias("created_at"),
         ),
     )
 
@@ -84,8 +84,8 @@ def _with_envelope(records: DataFrame) -> DataFrame:
         ok = F.col(f"_ok{n}")
         ok_flags.append(ok)
         form_col = F.col(f"_form{n}")
-        this_before = _struct_image(form_col["before"]) if before_type == IMAGE_STRUCT else F.lit(None)
-        this_after = _struct_image(form_col["after"]) if after_type == IMAGE_STRUCT else F.lit(None)
+        this_before = _struct_image(form_col["before"], "before") if before_type == IMAGE_STRUCT else F.lit(None)
+        this_after = _struct_image(form_col["after"], "after") if after_type == IMAGE_STRUCT else F.lit(None)
         op = F.when(ok, form_col["op"]) if op is None else op.when(ok, form_col["op"])
         before = F.when(ok, this_before) if before is None else before.when(ok, this_before)
         after = F.when(ok, this_after) if after is None else after.when(ok, this_after)
@@ -190,23 +190,23 @@ def key_changes(records: DataFrame) -> DataFrame:
     )
 
 
-def _order_key() -> Column:
-    # Home rows first in (offset, step) order; the foreign -U after them.
-    return F.struct(F.col("_foreign"), F.col("offset"), F.col("step"), F.col("partition"))
-
-
 def fold_changes(changes: DataFrame) -> DataFrame:
     """Last applied change per id: ``id, deleted, name, email, created_at, last_partition, last_offset``.
 
-    Rows with a null id are dropped.  ``deleted`` is true when the id's last
-    change removes it (``-D``, or ``-U`` of an id-changing update), and then
-    the image columns are null.
+    Within a topic partition changes apply in offset order.  Of an id's
+    partitions those that only remove it, because an update there moved its row
+    to another id, apply last.  Rows with a null id are dropped.  ``deleted``
+    is true when the id's last change removes it (``-D``, or ``-U`` of an
+    id-changing update), and then the image columns are null.
     """
-    last = F.max_by(
-        F.struct("kind", "name", "email", "created_at", "partition", "offset"),
-        _order_key(),
+    change = F.struct("kind", "name", "email", "created_at", "partition", "offset")
+    by_partition = (
+        changes.where(F.col("id").isNotNull())
+        .groupBy("id", "partition")
+        .agg(F.max_by(change, F.struct("offset", "step")).alias("_last"), F.every("_foreign").alias("_only_moved"))
     )
-    folded = changes.where(F.col("id").isNotNull()).groupBy("id").agg(last.alias("_last"))
+    order = F.struct("_only_moved", "_last.offset", "partition")
+    folded = by_partition.groupBy("id").agg(F.max_by("_last", order).alias("_last"))
     deleted = F.col("_last.kind").isin("-D", "-U")
     return folded.select(
         "id",

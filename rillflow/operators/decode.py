@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.rows import select_where
 from rillflow.functions.messages import (
+    digits_long,
     json_long,
     message_text,
     parse_object,
@@ -55,13 +56,13 @@ def _parsed(records: DataFrame, fields) -> DataFrame:
 
 
 def _text_field(name: str) -> Column:
-    return string_field(F.when(F.col("_ok_typed"), F.col(f"_msg.{name}")).otherwise(F.col(f"_msg_text.{name}")))
+    text = F.when(F.col("_ok_typed"), F.col(f"_msg.{name}")).otherwise(F.col(f"_msg_text.{name}"))
+    return string_field(text, F.col("_text"), name)
 
 
 def _id_field() -> Column:
-    # Only the typed read can tell an integer from its text; the other read
-    # runs for records whose id held a value it refused, which is no integer.
-    return F.when(F.col("_ok_typed"), json_long(F.col("_msg.id")))
+    # The text read runs where a repeated id held a value that the typed read refuses.
+    return F.when(F.col("_ok_typed"), json_long(F.col("_msg.id"))).otherwise(digits_long(F.col("_msg_text.id")))
 
 
 def annotate_activity(records: DataFrame) -> DataFrame:

@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.timecols import floor_micros, micros_to_ntz, ntz_to_instant
 from rillflow.operators import cdc
-from rillflow.operators.merge import apply_folded_changes
 from rillflow.operators.windows import MINUTE_US
 from rillflow.sinks.doris import load_rows, oversized_ids
 from rillflow.sources.tables import read_records
 
 CDC = "cdc_topic"
-REPLICA_SCHEMA = "id bigint, name string, email string, created_at string"
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,8 +64,7 @@ def cdc_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cdc_replica(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The replica a keyed sink holds after replaying the topic into an empty table."""
-    empty = spark.createDataFrame([], REPLICA_SCHEMA)
-    return apply_folded_changes(empty, latest_by_key(spark, tables_dir))
+    return cdc_snapshot(spark, tables_dir)
 
 
 def doris_load_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

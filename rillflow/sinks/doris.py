@@ -17,6 +17,7 @@ import base64
 import json
 import time
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -27,8 +28,10 @@ from pyspark.sql import functions as F
 DELETE_SIGN = "__DORIS_DELETE_SIGN__"
 # Byte limits of the target's VARCHAR columns: name 256, email 256, created_at 64.
 COLUMN_LIMITS = {"name": 256, "email": 256, "created_at": 64}
-# Loads per micro-batch; each is one labelled Stream Load request.
-DEFAULT_LOAD_PARTITIONS = 3
+# Rows for one task to send, and bytes for one labelled request.
+ROWS_PER_TASK = 1_000_000
+REQUEST_BYTES = 64 << 20
+MAX_REDIRECTS = 3
 LOAD_COLUMNS = ["id", "name", "email", "created_at"]
 
 
@@ -57,14 +60,17 @@ def load_rows(
     label_prefix: str,
     query_id: str,
     batch_id: int,
-    load_partitions: int = DEFAULT_LOAD_PARTITIONS,
+    load_partitions: int | None = None,
 ) -> DataFrame:
     """Rows of the loads for one batch: ``label, load_partition, id, line``.
 
     ``line`` is one JSON object with every target column (nulls kept) and the
     delete flag.  Partitioning is a hash of the id, so the same batch always
-    puts the same ids under the same label.
+    puts the same ids under the same label.  Their number follows from the
+    batch's rows unless it is given.
     """
+    if load_partitions is None:
+        load_partitions = max(1, -(-folded.count() // ROWS_PER_TASK))
     sendable = folded.where(F.col("deleted") | ~_too_long())
     line = F.to_json(
         F.struct(*[F.col(c) for c in LOAD_COLUMNS], F.col("deleted").cast("int").alias(DELETE_SIGN)),
@@ -108,30 +114,63 @@ class StreamLoadTarget:
 Transport = Callable[[str, dict[str, str], bytes], dict]
 
 
-def http_transport(url: str, headers: dict[str, str], body: bytes) -> dict:
-    """Send one Stream Load request and return Doris's JSON answer."""
-    request = urllib.request.Request(url, data=body, headers=headers, method="PUT")
-    with urllib.request.urlopen(request, timeout=60) as response:
-        return json.loads(response.read().decode("utf-8"))
+class _NoRedirect(urllib.request.HTTPRedirectHandler):
+    def redirect_request(self, *args):
+        return None
+
+
+def http_transport(
+    url: str, headers: dict[str, str], body: bytes, open_url: Callable | None = None
+) -> dict:
+    """Send one Stream Load request and return Doris's JSON answer.
+
+    A front end answers with a redirect to a back end, which gets the same
+    body and credentials.
+    """
+    open_url = open_url or urllib.request.build_opener(_NoRedirect).open
+    for _ in range(MAX_REDIRECTS + 1):
+        request = urllib.request.Request(url, data=body, headers=headers, method="PUT")
+        try:
+            with open_url(request, timeout=60) as response:
+                return json.loads(response.read().decode("utf-8"))
+        except urllib.error.HTTPError as error:
+            if error.code not in (301, 302, 307, 308) or not error.headers.get("Location"):
+                raise
+            url = urllib.parse.urljoin(url, error.headers["Location"])
+    raise OSError(f"more than {MAX_REDIRECTS} redirects, the last to {url}")
 
 
 def _accepted(answer: dict) -> bool:
-    status = str(answer.get("Status", ""))
-    # A label Doris already committed means this load was applied before.
-    return status in ("Success", "Publish Timeout", "Label Already Exists")
+    status = answer.get("Status")
+    # A label that exists counts only when the load under it has finished.
+    known = status == "Label Already Exists" and answer.get("ExistingJobStatus") == "FINISHED"
+    return known or status in ("Success", "Publish Timeout")
 
 
 def send_partition(
     target: StreamLoadTarget, rows: Iterable, transport: Transport = http_transport
 ) -> None:
-    """Send one partition's lines as one labelled load, retrying failures."""
-    label, lines = None, []
+    """Send one partition's lines as labelled loads of bounded size, retrying failures.
+
+    The rows come in a fixed order, so a repeated batch cuts them into the same
+    requests; the second and later ones add their number to the label.
+    """
+    lines: list[bytes] = []
+    size = number = 0
+    label = ""
     for row in rows:
+        line = row["line"].encode() + b"\n"
+        if lines and size + len(line) > REQUEST_BYTES:
+            _send(target, f"{label}_{number}" if number else label, b"".join(lines), transport)
+            lines, size, number = [], 0, number + 1
         label = row["label"]
-        lines.append(row["line"])
-    if label is None:
-        return
-    body = ("\n".join(lines) + "\n").encode("utf-8")
+        lines.append(line)
+        size += len(line)
+    if lines:
+        _send(target, f"{label}_{number}" if number else label, b"".join(lines), transport)
+
+
+def _send(target: StreamLoadTarget, label: str, body: bytes, transport: Transport) -> None:
     nodes: Sequence[str] = [n.strip() for n in target.fenodes.split(",") if n.strip()]
     last_error: Exception | None = None
     for attempt in range(target.max_retries + 1):
@@ -153,7 +192,7 @@ def load_batch(
     label_prefix: str,
     query_id: str,
     batch_id: int,
-    load_partitions: int = DEFAULT_LOAD_PARTITIONS,
+    load_partitions: int | None = None,
     transport: Transport = http_transport,
 ) -> None:
     """Load one folded batch: every load partition sends from its own task."""

@@ -55,40 +55,39 @@ class JdbcTarget:
         return props
 
 
-def _q(name: str) -> str:
-    return ".".join(f'"{part}"' if not part.startswith('"') else part for part in name.split("."))
-
-
-def _cast(column: str, target: JdbcTarget) -> str:
-    sql_type = target.column_types.get(column)
-    return f"CAST(s.{_q(column.upper())} AS {sql_type})" if sql_type else f"s.{_q(column.upper())}"
+def quoted(name: str, dialect: str) -> str:
+    """``name`` exactly as given, each part in the dialect's quotes."""
+    mark = "`" if dialect == "mysql" else '"'
+    return ".".join(part if part.startswith(mark) else f"{mark}{part}{mark}" for part in name.split("."))
 
 
 def apply_statements(target: JdbcTarget, columns: Sequence[str]) -> list[str]:
     """Statements that apply the staging table (with a ``deleted`` flag) to the target."""
-    keys = [k.upper() for k in target.keys]
-    cols = [c.upper() for c in columns]
-    tgt, stg = _q(target.table.upper()), _q(target.staging.upper())
-    on = " AND ".join(f"t.{_q(k)} = s.{_q(k)}" for k in keys)
+
+    def q(name: str) -> str:
+        return quoted(name, target.dialect)
+
+    def value(column: str) -> str:
+        sql_type = target.column_types.get(column)
+        return f"CAST(s.{q(column)} AS {sql_type})" if sql_type else f"s.{q(column)}"
+
+    table, staging, deleted = q(target.table), q(target.staging), q("deleted")
+    on = " AND ".join(f"t.{q(k)} = s.{q(k)}" for k in target.keys)
+    names = ", ".join(map(q, columns))
+    changed = [c for c in columns if c not in target.keys]
     if target.dialect == "mysql":
-        tgt_m = f"`{target.table}`"
-        stg_m = f"`{target.staging}`"
-        on_m = " AND ".join(f"t.`{k}` = s.`{k}`" for k in target.keys)
-        col_list = ", ".join(f"`{c}`" for c in columns)
-        updates = ", ".join(f"`{c}` = VALUES(`{c}`)" for c in columns if c not in target.keys)
+        updates = ", ".join(f"{q(c)} = VALUES({q(c)})" for c in changed)
         return [
-            f"DELETE t FROM {tgt_m} t JOIN {stg_m} s ON {on_m} WHERE s.`deleted` = 1",
-            f"INSERT INTO {tgt_m} ({col_list}) SELECT {col_list} FROM {stg_m} WHERE `deleted` = 0 "
+            f"DELETE t FROM {table} t JOIN {staging} s ON {on} WHERE s.{deleted} = 1",
+            f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging} WHERE {deleted} = 0 "
             f"ON DUPLICATE KEY UPDATE {updates}",
         ]
-    sets = ", ".join(f"{_q(c)} = {_cast(c.lower(), target)}" for c in cols if c not in keys)
-    values = ", ".join(_cast(c.lower(), target) for c in cols)
-    col_list = ", ".join(_q(c) for c in cols)
+    updates = ", ".join(f"{q(c)} = {value(c)}" for c in changed)
     return [
-        f"MERGE INTO {tgt} t USING {stg} s ON {on} "
-        f'WHEN MATCHED AND s."DELETED" = 1 THEN DELETE '
-        f'WHEN MATCHED AND s."DELETED" = 0 THEN UPDATE SET {sets} '
-        f'WHEN NOT MATCHED AND s."DELETED" = 0 THEN INSERT ({col_list}) VALUES ({values})'
+        f"MERGE INTO {table} t USING {staging} s ON {on} "
+        f"WHEN MATCHED AND s.{deleted} = 1 THEN DELETE "
+        f"WHEN MATCHED AND s.{deleted} = 0 THEN UPDATE SET {updates} "
+        f"WHEN NOT MATCHED AND s.{deleted} = 0 THEN INSERT ({names}) VALUES ({', '.join(map(value, columns))})"
     ]
 
 
@@ -129,12 +128,12 @@ def write_outcomes(outcomes: DataFrame, target: JdbcTarget, columns: Sequence[st
     idempotent, so a retry after a partial failure is safe.
     """
     spark = outcomes.sparkSession
-    staged = outcomes.select(*[F.col(c).alias(c.upper()) for c in columns], F.col("deleted").cast("int").alias("DELETED"))
+    staged = outcomes.select(*columns, F.col("deleted").cast("int").alias("deleted"))
     attempt = 0
     while True:
         try:
             staged.write.mode("overwrite").option("truncate", "true").jdbc(
-                target.url, target.staging.upper(), properties=target.properties()
+                target.url, quoted(target.staging, target.dialect), properties=target.properties()
             )
             execute(spark, target, apply_statements(target, columns))
             return
@@ -146,6 +145,6 @@ def write_outcomes(outcomes: DataFrame, target: JdbcTarget, columns: Sequence[st
 
 
 def read_target(spark: SparkSession, target: JdbcTarget, columns: Sequence[str]) -> DataFrame:
-    """The target table, columns renamed to lower case."""
-    df = spark.read.jdbc(target.url, target.table.upper(), properties=target.properties())
-    return df.select(*[F.col(c.upper()).alias(c) for c in columns])
+    """The named columns of the target table."""
+    table = quoted(target.table, target.dialect)
+    return spark.read.jdbc(target.url, table, properties=target.properties()).select(*columns)

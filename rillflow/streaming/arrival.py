@@ -149,9 +149,14 @@ class ArrivalWindowCounter:
         self._state.forget_except({folder, previous})
 
 
-def print_rows(rows: DataFrame, batch_id: int) -> None:
-    """Console output of emitted rows, as Spark's console sink prints them."""
-    count = rows.count()
-    if count:
-        print(f"-------------------------------------------\nBatch: {batch_id}\n-------------------------------------------")
-        rows.orderBy("window_start", *BEHAVIOR_KEYS).show(count, truncate=False)
+def print_rows(rows: DataFrame, batch_id: int) -> int:
+    """Print every emitted row where it is, in the executors' output; returns how many."""
+    printed = rows.sparkSession.sparkContext.accumulator(0)
+
+    def show(partition) -> None:
+        for row in partition:
+            print(f"batch {batch_id}:", *row, sep="\t", flush=True)
+            printed.add(1)
+
+    rows.foreachPartition(show)
+    return printed.value

@@ -74,7 +74,7 @@ def main(argv: list[str] | None = None) -> None:
     def clock_options(p):
         p.add_argument("--clock", choices=["processing", "record"], default="processing",
                        help="minutes of the job's clock, or of the record timestamps (replays)")
-        p.add_argument("--lateness", default="0 seconds", help="how long a minute stays open for late records")
+        p.add_argument("--lateness", help="how long a minute stays open for late records; needed with --clock record")
 
     p = add("traffic-to-files", help="activity topic -> per-minute traffic -> JSON files")
     p.add_argument("--output", required=True)
@@ -92,20 +92,24 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--dialect", default="mysql", choices=["mysql", "merge"])
         p.add_argument("--drop-null-keys", action="store_true")
     p = add("cdc-to-lake", help="change topic -> keyed lake table")
+    p.add_argument("--drop-null-keys", action="store_true")
     p.add_argument("--table", help="Iceberg table for MERGE INTO")
     p.add_argument("--path", help="Parquet snapshot table folder")
     p = add("cdc-to-doris", help="change topic -> Doris unique-key table")
+    p.add_argument("--drop-null-keys", action="store_true")
     p.add_argument("--fenodes", required=True)
     p.add_argument("--database", required=True)
     p.add_argument("--table", required=True)
     p.add_argument("--user", required=True)
     p.add_argument("--password-env")
     p.add_argument("--label-prefix", required=True)
-    p.add_argument("--report-path")
+    p.add_argument("--report-path", required=True, help="folder that lists the ids over the column limits, which are not loaded")
     p = add("mirror", help="any topic -> raw record table")
     p.add_argument("--path", required=True)
 
     args = parser.parse_args(argv)
+    if getattr(args, "clock", None) == "record" and args.lateness is None:
+        parser.error("--clock record needs --lateness: records behind it are dropped")
     conf = dict(item.split("=", 1) for item in args.conf)
     spark = build_session(f"rillflow-{args.job}", conf=conf)
     kw = {"checkpoint": args.checkpoint}
@@ -122,14 +126,14 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "traffic-to-files":
         clock = F.col("timestamp") if args.clock == "record" else None
         query = jobs.start_traffic_to_files(
-            spark, _source(spark, args, "latest"), args.output, clock=clock, delay=args.lateness, **kw
+            spark, _source(spark, args, "latest"), args.output, clock=clock, delay=args.lateness or "0 seconds", **kw
         )
     elif args.job == "traffic-to-lake":
         if args.table:
             ensure_table(spark, args.table, TRAFFIC_DDL, "iceberg", ["window_start"], TRAFFIC_TABLE_PROPERTIES)
         clock = F.col("timestamp") if args.clock == "record" else None
         query = jobs.start_traffic_to_lake(
-            spark, _source(spark, args, "latest"), table=args.table, path=args.path, clock=clock, delay=args.lateness, **kw
+            spark, _source(spark, args, "latest"), table=args.table, path=args.path, clock=clock, delay=args.lateness or "0 seconds", **kw
         )
     elif args.job == "profiles-to-jdbc":
         target = jdbc_sink.JdbcTarget(args.url, args.table, user=args.user, password=_password(args), dialect=args.dialect)
@@ -150,13 +154,15 @@ def main(argv: list[str] | None = None) -> None:
         else:
             writer = jobs.lake_replica_writer(SnapshotTable(spark, args.path, REPLICA_DDL))
         query = jobs.start_cdc_replica(
-            spark, _source(spark, args, "earliest"), writer, query_name="cdc_replica_to_lake", **kw
+            spark, _source(spark, args, "earliest"), writer,
+            on_null_key="drop" if args.drop_null_keys else "fail", query_name="cdc_replica_to_lake", **kw,
         )
     elif args.job == "cdc-to-doris":
         target = doris_sink.StreamLoadTarget(args.fenodes, args.database, args.table, args.user, _password(args) or "")
         writer = jobs.doris_replica_writer(target, args.label_prefix, "cdc_replica_to_doris", args.report_path)
         query = jobs.start_cdc_replica(
-            spark, _source(spark, args, "earliest"), writer, query_name="cdc_replica_to_doris", **kw
+            spark, _source(spark, args, "earliest"), writer,
+            on_null_key="drop" if args.drop_null_keys else "fail", query_name="cdc_replica_to_doris", **kw,
         )
     else:
         query = jobs.start_topic_mirror(spark, _source(spark, args, "earliest"), args.path, **kw)

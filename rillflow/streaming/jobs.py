@@ -45,6 +45,7 @@ from rillflow.sinks import jdbc as jdbc_sink
 from rillflow.sinks.files import json_files_writer
 from rillflow.sinks.lake import SnapshotTable, append_stream_writer, merge_into_sql
 from rillflow.sinks.storage import StateFolder
+from rillflow.streaming.arrival import ArrivalWindowCounter, print_rows
 
 log = logging.getLogger(__name__)
 
@@ -131,11 +132,7 @@ def start_behavior_window_job(
         .option("checkpointLocation", checkpoint_for(spark, query_name, checkpoint)),
         trigger,
     )
-    if sink is None:
-        writer = writer.format("console").option("truncate", "false").option("numRows", 1_000_000)
-    else:
-        writer = writer.foreachBatch(sink)
-    return writer.start()
+    return writer.foreachBatch(sink or print_rows).start()
 
 
 def start_exact_behavior_window_job(
@@ -152,8 +149,6 @@ def start_exact_behavior_window_job(
     a batch the order is rebuilt from ``arrived_at``.  Emitted windows are
     printed unless ``emit`` is given.
     """
-    from rillflow.streaming.arrival import ArrivalWindowCounter, print_rows
-
     location = checkpoint_for(spark, query_name, checkpoint)
     counter = ArrivalWindowCounter(spark, f"{location}/window_state", emit or print_rows)
     writer = (
@@ -384,8 +379,8 @@ def doris_replica_writer(
     target: doris_sink.StreamLoadTarget,
     label_prefix: str,
     query_id: str,
-    report_path: str | None = None,
-    load_partitions: int = doris_sink.DEFAULT_LOAD_PARTITIONS,
+    report_path: str,
+    load_partitions: int | None = None,
     transport: doris_sink.Transport = doris_sink.http_transport,
 ) -> Callable[[DataFrame, int], None]:
     """Labelled Stream Loads per batch; ids over the target limits are reported, not loaded."""
@@ -393,13 +388,12 @@ def doris_replica_writer(
     def apply(folded: DataFrame, batch_id: int) -> None:
         folded = folded.persist()
         try:
-            if report_path:
-                reports = StateFolder(folded.sparkSession, report_path)
-                done = reports.committed()
-                if done is None or batch_id > done[0]:
-                    path = reports.fresh(f"batch-{batch_id:012d}")
-                    doris_sink.oversized_ids(folded).withColumn("batch_id", F.lit(batch_id)).write.parquet(path)
-                    reports.commit(batch_id, path)
+            reports = StateFolder(folded.sparkSession, report_path)
+            done = reports.committed()
+            if done is None or batch_id > done[0]:
+                path = reports.fresh(f"batch-{batch_id:012d}")
+                doris_sink.oversized_ids(folded).withColumn("batch_id", F.lit(batch_id)).write.parquet(path)
+                reports.commit(batch_id, path)
             doris_sink.load_batch(folded, target, label_prefix, query_id, batch_id, load_partitions, transport)
         finally:
             folded.unpersist()

@@ -1,12 +1,13 @@
 """Memory of ids that an id-changing update removed, across micro-batches.
 
-The fold applies the old id's ``-U`` of an id-changing update after all of
-that id's own changes.  Within one batch ``fold_changes`` does this; across
+The fold applies the old id's ``-U`` of an id-changing update after that id's
+own changes in other partitions.  Within one batch ``fold_changes`` does this; across
 batches the old id's changes live in another topic partition, which a
 consumer may read later than the update (partitions lag independently).
-This memory keeps the ids removed that way and turns any later outcome for
-them into a delete, so the replica is the same however the topic is split
-into batches.  It holds one row per id-changing update ever seen, written as
+This memory keeps the ids removed that way, with the partition of the update,
+and turns later outcomes from other partitions into deletes, so the replica is
+the same however the topic is split into batches.  An id that is created again
+in the partition that removed it stays.  It holds one row per id-changing update ever seen, written as
 a small Parquet version per batch under the checkpoint folder.
 """
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rillflow.sinks.storage import StateFolder
 
-MOVED_SCHEMA = "id bigint"
+MOVED_SCHEMA = "id bigint, partition int"
 # Largest memory shipped to every task; beyond it the override is a shuffle join.
 MOVED_BROADCAST_ROWS = 1_000_000
 
@@ -47,7 +48,7 @@ class MovedIds:
 
     def apply(self, changes: DataFrame, folded: DataFrame, batch_id: int) -> DataFrame:
         """Outcomes of ``folded`` with remembered and new moved ids turned into deletes."""
-        new = changes.where(F.col("_foreign") & (F.col("kind") == "-U") & F.col("id").isNotNull()).select("id")
+        new = changes.where(F.col("_foreign") & (F.col("kind") == "-U") & F.col("id").isNotNull()).select("id", "partition")
         path, rows = self._version(batch_id)
         previous = path
         if not new.isEmpty():
@@ -62,11 +63,12 @@ class MovedIds:
         # A replay of the next batch after a restart reads ``path``; a replay of
         # this one reads ``previous``.  Both stay.
         self._kept = {path, previous}
-        side = self._read(path).withColumn("_moved", F.lit(True))
+        side = self._read(path).groupBy("id").agg(F.min("partition").alias("_first"), F.max("partition").alias("_last"))
         if rows <= MOVED_BROADCAST_ROWS:
             side = F.broadcast(side)
         marked = folded.join(side, "id", "left")
-        gone = F.col("_moved").isNotNull()
+        elsewhere = (F.col("_first") != F.col("last_partition")) | (F.col("_last") != F.col("last_partition"))
+        gone = F.coalesce(elsewhere, F.lit(False))
         return marked.select(
             "id",
             (F.col("deleted") | gone).alias("deleted"),

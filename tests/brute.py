@@ -180,25 +180,18 @@ def cdc_rejects(records):
 
 
 def cdc_fold(records):
-    """Sequential fold: each partition in offset/step order; foreign -U rows after."""
-    changes = cdc_changes(records)
-    by_partition = {}
-    foreign = []
-    for row in changes:
-        if row[5] is None:
-            continue
-        if row[9] is not None and row[9] != row[5]:
-            foreign.append(row)
-        else:
-            by_partition.setdefault(row[0], []).append(row)
+    """Sequential fold of each id: its partitions in offset and step order, those that only move it away last."""
+    by_id = {}
+    for row in cdc_changes(records):
+        if row[5] is not None:
+            by_id.setdefault(row[5], {}).setdefault(row[0], []).append(row)
     table, last = {}, {}
-    # Ids never span partitions except through foreign rows, so applying the
-    # partitions one after another and the foreign rows last is one valid order.
-    for p in sorted(by_partition):
-        for row in sorted(by_partition[p], key=lambda x: (x[1], x[2])):
-            _apply(table, last, row)
-    for row in sorted(foreign, key=lambda x: (x[1], x[2], x[0])):
-        _apply(table, last, row)
+    for rid, partitions in by_id.items():
+        only_moved = {p: all(r[9] is not None and r[9] != rid for r in rows) for p, rows in partitions.items()}
+        ends = {p: max((r[1], r[2]) for r in rows) for p, rows in partitions.items()}
+        for p in sorted(partitions, key=lambda p: (only_moved[p], ends[p][0], p)):
+            for row in sorted(partitions[p], key=lambda r: (r[1], r[2])):
+                _apply(table, last, row)
     return table, last
 
 

@@ -1,3 +1,6 @@
+import datetime as dt
+import json
+import os
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -80,13 +83,13 @@ FINAL = [(1, "a2", None, None), (2, None, None, None), (4, "c", None, None)]
 
 
 def _replay(spark, batches):
-    target = spark.createDataFrame([], cdc_plans.REPLICA_SCHEMA)
+    target = spark.createDataFrame([], "id bigint, name string, email string, created_at string")
     for batch in batches:
         if not batch:
             continue
         folded = cdc.fold_changes(cdc.change_rows(records(spark, batch)))
         # Materialise each state like a sink would, so batches apply in turn.
-        target = spark.createDataFrame(apply_folded_changes(target, folded).collect(), cdc_plans.REPLICA_SCHEMA)
+        target = spark.createDataFrame(apply_folded_changes(target, folded).collect(), "id bigint, name string, email string, created_at string")
     return target
 
 
@@ -168,7 +171,7 @@ def test_lagging_partitions_give_the_same_replica(spark, data, tmp_path_factory)
         for b in range(n_batches):
             batches[b].extend(recs[bounds[b] : bounds[b + 1]])
     scratch = str(tmp_path_factory.mktemp("lag"))
-    table = SnapshotTable(spark, os.path.join(scratch, "replica"), cdc_plans.REPLICA_SCHEMA)
+    table = SnapshotTable(spark, os.path.join(scratch, "replica"), "id bigint, name string, email string, created_at string")
     moved = MovedIds(spark, os.path.join(scratch, "moved"))
     for batch_id, batch in enumerate(batches):
         if not batch:
@@ -199,3 +202,33 @@ def test_moved_ids_replay_after_restart(spark, tmp_path_factory):
     again = MovedIds(spark, os.path.join(folder, "m"))
     assert run(again, 2) == results[2]
     assert sorted(r[0] for r in again.before(3).collect()) == [3]
+
+
+def _moved_and_created_again():
+    """Id 3 becomes 4, then 3 is created again in the same partition; made up for the test."""
+    def row(i):
+        return {"id": i, "name": f"n{i}", "email": None, "created_at": None}
+
+    events = [("c", None, row(3), 3), ("u", row(3), row(4), 4), ("c", None, row(3) | {"name": "again"}, 3)]
+    return [
+        {"key": json.dumps({"id": key}).encode(), "value": json.dumps({"op": op, "before": before, "after": after}).encode(),
+         "topic": "cdc.crmdb.users", "partition": 0, "offset": at, "timestamp": dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)}
+        for at, (op, before, after, key) in enumerate(events)
+    ]
+
+
+def test_id_created_again_after_a_move_stays(spark, scratch_dir):
+    from rillflow.streaming.moved_ids import MovedIds
+
+    rows = _moved_and_created_again()
+    expected = {(3, "again"), (4, "n4")}
+    assert {(i, v[0]) for i, v in brute.cdc_fold(rows)[0].items()} == expected
+    tuples = [(r["partition"], r["offset"], r["value"], r["key"]) for r in rows]
+    whole = cdc.live_rows(cdc.fold_changes(cdc.change_rows(records(spark, tuples))))
+    assert {(r.id, r.name) for r in whole.collect()} == expected
+    moved, table = MovedIds(spark, os.path.join(scratch_dir, "moved")), {}
+    for batch, part in enumerate((tuples[:2], tuples[2:])):
+        changes = cdc.change_rows(records(spark, part))
+        for r in moved.apply(changes, cdc.fold_changes(changes), batch).collect():
+            table[r.id] = None if r.deleted else r.name
+    assert set(table.items()) == expected

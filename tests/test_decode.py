@@ -169,3 +169,15 @@ def test_decoding_adds_no_keyed_shuffle(spark):
 def test_read_schema_prunes_to_used_columns(spark):
     plan = activity.activity_decode(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "key:binary" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_strings_that_look_nested_and_repeated_ids(spark):
+    # Made-up messages.
+    messages = [
+        (r'{"id":1,"username":"{\"a\":\"\\u001F\"}"}', 1, r'{"a":"\u001F"}'),
+        (r'{"id":2,"username":"[\uD83E\uDD8A \\uD83E\\uDD8A"}', 2, "[\U0001f98a \\uD83E\\uDD8A"),
+        (r'{"id":3,"username":{"a":1,"a":2}}', 3, '{"a":1,"a":2}'),
+        ('{"id":{"a":1,"a":2},"id":5}', 5, None),
+    ]
+    rows = decode.decode_activity(records(spark, [(0, i, m[0]) for i, m in enumerate(messages)])).collect()
+    assert [(r.id, r.username) for r in sorted(rows, key=lambda r: r.offset)] == [m[1:] for m in messages]

@@ -1,5 +1,11 @@
 """Statements and requests generated for targets that cannot run here."""
 
+import io
+import json
+import urllib.error
+
+import pytest
+
 from rillflow.sinks import doris as doris_sink
 from rillflow.sinks import jdbc as jdbc_sink
 
@@ -20,9 +26,9 @@ def test_mysql_upsert_and_delete_statements():
 def test_merge_statement_deletes_updates_and_inserts():
     target = jdbc_sink.JdbcTarget("jdbc:derby:memory:x", "t", column_types={"name": "VARCHAR(256)"})
     (merge,) = jdbc_sink.apply_statements(target, ["id", "name"])
-    assert 'WHEN MATCHED AND s."DELETED" = 1 THEN DELETE' in merge
-    assert 'UPDATE SET "NAME" = CAST(s."NAME" AS VARCHAR(256))' in merge
-    assert 'WHEN NOT MATCHED AND s."DELETED" = 0 THEN INSERT ("ID", "NAME")' in merge
+    assert 'WHEN MATCHED AND s."deleted" = 1 THEN DELETE' in merge
+    assert 'UPDATE SET "name" = CAST(s."name" AS VARCHAR(256))' in merge
+    assert 'WHEN NOT MATCHED AND s."deleted" = 0 THEN INSERT ("id", "name")' in merge
 
 
 def test_jdbc_writes_in_batches_of_one_thousand_rows():
@@ -44,7 +50,8 @@ def test_stream_load_retries_then_succeeds_or_fails(monkeypatch):
     monkeypatch.setattr(doris_sink.time, "sleep", lambda s: None)
     target = doris_sink.StreamLoadTarget("fe1:8030", "crm", "users", "loader", "pw")
     rows = [{"label": "l_0", "line": '{"id":1}'}]
-    answers = iter([OSError("down"), {"Status": "Fail"}, {"Status": "Label Already Exists"}])
+    answers = iter([OSError("down"), {"Status": "Fail"}, {"Status": "Label Already Exists", "ExistingJobStatus": "RUNNING"},
+                    {"Status": "Label Already Exists", "ExistingJobStatus": "FINISHED"}])
 
     def flaky(url, headers, body):
         answer = next(answers)
@@ -63,3 +70,36 @@ def test_stream_load_retries_then_succeeds_or_fails(monkeypatch):
     except RuntimeError:
         failed = True
     assert failed
+
+
+def test_stream_load_follows_the_redirect_with_body_and_credentials():
+    seen = []
+
+    def open_url(request, timeout):
+        seen.append((request.full_url, request.data, request.get_header("Authorization")))
+        if len(seen) == 1:
+            raise urllib.error.HTTPError(request.full_url, 307, "moved", {"Location": "http://be1:8040/load"}, None)
+        return io.BytesIO(json.dumps({"Status": "Success"}).encode())
+
+    # Made-up hosts and credentials.
+    answer = doris_sink.http_transport("http://fe1:8030/load", {"Authorization": "Basic x"}, b"{}", open_url)
+    assert answer == {"Status": "Success"}
+    assert seen == [("http://fe1:8030/load", b"{}", "Basic x"), ("http://be1:8040/load", b"{}", "Basic x")]
+
+
+def test_requests_are_bounded_and_keep_their_labels(monkeypatch):
+    monkeypatch.setattr(doris_sink, "REQUEST_BYTES", 25)
+    target = doris_sink.StreamLoadTarget("fe1:8030", "crm", "users", "loader", "pw")
+    rows = [{"label": "l_0", "line": f"{{'id':{i}}}"} for i in range(5)]
+    sent = []
+    doris_sink.send_partition(target, iter(rows), lambda u, h, b: sent.append((h["label"], b)) or {"Status": "Success"})
+    assert [label for label, _ in sent] == ["l_0", "l_0_1", "l_0_2"]
+    assert b"".join(b for _, b in sent).decode().split() == [r["line"] for r in rows]
+
+
+@pytest.mark.parametrize("dialect", ["mysql", "merge"])
+def test_staging_is_written_under_the_name_that_the_statements_read(dialect, monkeypatch):
+    target = jdbc_sink.JdbcTarget("jdbc:x", "crm.users_replica", dialect=dialect)
+    written = jdbc_sink.quoted(target.staging, dialect)
+    assert written.strip("`\"").endswith("users_replica_staging")
+    assert all(written in statement for statement in jdbc_sink.apply_statements(target, ["id", "name"]))
