@@ -33,7 +33,7 @@ def test_cli_replays_a_change_topic_into_a_lake_table(spark, scratch_dir):
         scratch_dir,
     )
     assert done.returncode == 0, done.stderr[-2000:]
-    table = SnapshotTable(spark, lake, cdc_plans.REPLICA_SCHEMA)
+    table = SnapshotTable(spark, lake, "id bigint, name string, email string, created_at string")
     assert_same_rows(table.read(), cdc_plans.cdc_snapshot(spark, folder).collect())
 
 
