@@ -48,18 +48,24 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_ROWS, "1000")
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder, so that lost executors lose nothing.
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which all executors share.
 
-    The folder is the one in ``spark.checkpoint.dir``; where neither that nor
-    a folder of the context is set, as in tests, a temporary one is used.
+    That is the one in ``spark.checkpoint.dir``; where neither that nor a
+    folder of the context is set, as in tests, a temporary one is used.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if not context.getCheckpointDir():
-        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        configured = spark.conf.get("spark.checkpoint.dir", None)
         context.setCheckpointDir(
             configured or os.path.join(tempfile.mkdtemp(prefix="rillflow-"), "checkpoints")
         )
+    return context.getCheckpointDir()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, so that lost executors lose nothing."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
