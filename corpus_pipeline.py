@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from rillflow.llm import bpe_words, decontamination, kneser_ney, secrets, simhash
-from rillflow.session import checkpoint_root
+from rillflow.llm.tables import shared_folder
 from rillflow.sources.tables import read_table
 
 
@@ -52,7 +52,7 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over ``documents``; each result is written to the shared checkpoint folder and read again."""
-    folder = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4()}"
+    folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4()}"
     docs = read_table(spark, tables_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, tables_dir).write.parquet(f"{folder}/{number}")
