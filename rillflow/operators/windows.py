@@ -9,7 +9,7 @@ busy window over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillflow.functions.timecols import floor_micros, micros_to_ntz, ntz_to_micros
@@ -60,6 +60,31 @@ def traffic_per_window(
     )
 
 
+def drop_late_records(decoded: DataFrame, lateness_us: int, size_us: int = MINUTE_US) -> DataFrame:
+    """Records whose window was still open when they were read, clocked by record timestamps.
+
+    Each topic partition has its own clock: the largest timestamp of the
+    records with lower offsets, minus the lateness.  A window is closed from
+    the first offset whose timestamp reaches its end plus the lateness.  These
+    offsets are found on one row per partition and window, never by putting a
+    partition's records in order.
+    """
+    if lateness_us < 0:
+        raise ValueError("the lateness must not be negative")
+    at = F.unix_micros("timestamp")
+    window = floor_micros(at, size_us)
+    closes = F.struct((floor_micros(at - lateness_us, size_us) - size_us).alias("_w"), F.col("offset").alias("_closed"))
+    asks = F.struct(window.alias("_w"), F.lit(None).cast("bigint").alias("_closed"))
+    later_first = Window.partitionBy("partition").orderBy(F.desc("_w"))
+    closed = (
+        decoded.select("partition", F.explode(F.array(closes, asks)).alias("_point"))
+        .groupBy("partition", "_point._w").agg(F.min("_point._closed").alias("_closed"))
+        .withColumn("_closed", F.min("_closed").over(later_first))
+    )
+    joined = decoded.withColumn("_w", window).join(closed, ["partition", "_w"])
+    return joined.where("_closed is null or offset <= _closed").select(*decoded.columns)
+
+
 def behavior_windows(rows: DataFrame, size_us: int = 10 * SECOND_US) -> DataFrame:
     """Adds ``_ts_us`` and the epoch-aligned window start/end (microseconds)."""
     ts_us = ntz_to_micros("ts")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rillflow.operators import decode
 from rillflow.operators.merge import latest_per_key, require_keys, upsert
 from rillflow.operators.offsets import redeliveries, start_offset_report
-from rillflow.operators.windows import audit_time, traffic_per_window
+from rillflow.operators.sessions import sessions
+from rillflow.operators.windows import MINUTE_US, SECOND_US, audit_time, drop_late_records, traffic_per_window
 from rillflow.sources.tables import RECORD_COLUMNS, from_start_marks, read_records, read_table, start_marks
 
 ACTIVITY = "activity_topic"
@@ -93,6 +94,40 @@ def traffic_minutes_live_clock(spark: SparkSession, tables_dir: str) -> DataFram
     return traffic_per_window(decode.decode_activity(records), F.current_timestamp(), None)
 
 
+def traffic_minutes_stream_replay(
+    spark: SparkSession, tables_dir: str, now: str | None = None, lateness_us: int = 5 * SECOND_US
+) -> DataFrame:
+    """Per-minute traffic as a stream clocked by record timestamps counts it, without its late records."""
+    decoded = decode.decode_activity(read_records(spark, tables_dir, ACTIVITY))
+    return traffic_per_window(drop_late_records(decoded, lateness_us), F.col("timestamp"), now)
+
+
+def activity_sessions(spark: SparkSession, tables_dir: str, gap_us: int = 30 * MINUTE_US) -> DataFrame:
+    """Visits of each user: runs of activity without a pause of the gap or longer."""
+    return sessions(decode.decode_activity(read_records(spark, tables_dir, ACTIVITY)), "username", gap_us)
+
+
+def profile_table_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids on which the keyed profile table and the whole profile topic disagree.
+
+    ``status`` is ``missing`` (not in the table), ``different`` or
+    ``untracked`` (not in the topic).
+    """
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("id", F.struct(*PROFILE_COLUMNS[1:]).alias(name))
+
+    table = side(read_table(spark, tables_dir, "target_users"), "table")
+    both = side(profile_snapshot(spark, tables_dir), "topic").join(table, "id", "full_outer")
+    status = (
+        F.when(F.col("table").isNull(), "missing")
+        .when(F.col("topic").isNull(), "untracked")
+        .when(~F.col("topic").eqNullSafe(F.col("table")), "different")
+    )
+    values = [F.col(f"{s}.{c}").alias(f"{s}_{c}") for s in ("topic", "table") for c in PROFILE_COLUMNS[1:]]
+    return both.select("id", status.alias("status"), *values).where("status is not null")
+
+
 def topic_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw activity records, unchanged: the mirror table's content."""
     return read_table(spark, tables_dir, ACTIVITY).select(*RECORD_COLUMNS)

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillflow.functions.messages import zoneless_millis
 from rillflow.functions.timecols import floor_micros, micros_to_ntz, ntz_to_instant
 from rillflow.operators import cdc
-from rillflow.operators.windows import MINUTE_US
+from rillflow.operators.history import row_versions, table_after_batches
+from rillflow.operators.merge import upsert
+from rillflow.operators.windows import MINUTE_US, audit_time
 from rillflow.sinks.doris import load_rows, oversized_ids
-from rillflow.sources.tables import read_records
+from rillflow.sources.tables import read_records, read_table
 
 CDC = "cdc_topic"
 
@@ -80,3 +83,36 @@ def doris_oversized_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cdc_key_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Updates in the change topic that move a row to a new id."""
     return cdc.key_changes(_records(spark, tables_dir))
+
+
+def cdc_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every row of the replicated table, with the time that it was valid."""
+    return row_versions(cdc.change_rows(_records(spark, tables_dir), keep=("timestamp",)))
+
+
+def cdc_replica_batches(spark: SparkSession, tables_dir: str, size: int = 5000) -> DataFrame:
+    """What each batch of ``size`` offsets leaves behind for the ids that it changes."""
+    return table_after_batches(cdc.change_rows(_records(spark, tables_dir)), size)
+
+
+def replica_to_profile_table(spark: SparkSession, tables_dir: str, now: str | None = None) -> DataFrame:
+    """The profile table after the replicated users were loaded into it.
+
+    A replicated row replaces the whole row of its id; other rows stay.  A
+    creation time that the table can't hold becomes null and is listed by
+    :func:`replica_load_misfits`.
+    """
+    users = cdc_snapshot(spark, tables_dir).select(
+        "id",
+        F.col("name").alias("username"),
+        "email",
+        zoneless_millis(F.col("created_at")).alias("created_at"),
+        audit_time(now).alias("updated_at"),
+    )
+    return upsert(read_table(spark, tables_dir, "target_users").select(*users.columns), users, ["id"])
+
+
+def replica_load_misfits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(id, created_at)`` of replicated users whose creation time doesn't fit the profile table."""
+    users = cdc_snapshot(spark, tables_dir)
+    return users.where("created_at is not null").where(zoneless_millis(F.col("created_at")).isNull()).select("id", "created_at")
