@@ -33,7 +33,7 @@ def write_json_batch(batch: DataFrame, output: str, batch_id: int, num_files: in
     """Publish one batch as ``num_files`` JSON-lines files; returns the number published now."""
     spark = batch.sparkSession
     staging = f"{output.rstrip('/')}/_staging/batch-{batch_id}-{uuid.uuid4().hex}"
-    batch.coalesce(num_files).write.options(**JSON_WRITE_OPTIONS).json(staging)
+    batch.repartition(num_files).write.options(**JSON_WRITE_OPTIONS).json(staging)
     fs, stage_path = _fs(spark, staging)
     jvm = spark._jvm
     published = 0

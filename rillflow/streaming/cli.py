@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import os
+from functools import partial
 
 from pyspark.sql import functions as F
 
@@ -49,6 +50,21 @@ def _password(args) -> str | None:
     return os.environ.get(args.password_env) if args.password_env else None
 
 
+def _traffic(spark, args, job: str, start):
+    """Start a traffic job; a replay on the record clock that drains its source also writes its last minutes."""
+    records = _source(spark, args, "latest")
+    if args.clock != "record":
+        return start(spark, records)
+
+    def on_record_clock(rows):
+        return start(spark, rows, clock=F.col("timestamp"), delay=args.lateness)
+
+    if args.trigger != "available-now":
+        return on_record_clock(records)
+    closing = jobs.checkpoint_for(spark, job, args.checkpoint) + "/closing_records"
+    return jobs.replay_to_the_end(on_record_clock, records, closing)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="rillflow")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="Spark setting, repeatable")
@@ -124,17 +140,12 @@ def main(argv: list[str] | None = None) -> None:
         rows = spark.readStream.schema(BEHAVIOR_SCHEMA).option("maxFilesPerTrigger", 1).parquet(args.replay)
         query = jobs.start_exact_behavior_window_job(spark, rows, **kw)
     elif args.job == "traffic-to-files":
-        clock = F.col("timestamp") if args.clock == "record" else None
-        query = jobs.start_traffic_to_files(
-            spark, _source(spark, args, "latest"), args.output, clock=clock, delay=args.lateness or "0 seconds", **kw
-        )
+        query = _traffic(spark, args, "traffic_minutes_to_files", partial(jobs.start_traffic_to_files, output=args.output, **kw))
     elif args.job == "traffic-to-lake":
         if args.table:
             ensure_table(spark, args.table, TRAFFIC_DDL, "iceberg", ["window_start"], TRAFFIC_TABLE_PROPERTIES)
-        clock = F.col("timestamp") if args.clock == "record" else None
-        query = jobs.start_traffic_to_lake(
-            spark, _source(spark, args, "latest"), table=args.table, path=args.path, clock=clock, delay=args.lateness or "0 seconds", **kw
-        )
+        start = partial(jobs.start_traffic_to_lake, table=args.table, path=args.path, **kw)
+        query = _traffic(spark, args, "traffic_minutes_to_lake", start)
     elif args.job == "profiles-to-jdbc":
         target = jdbc_sink.JdbcTarget(args.url, args.table, user=args.user, password=_password(args), dialect=args.dialect)
         query = jobs.start_profile_upsert_to_jdbc(

@@ -28,6 +28,7 @@ from __future__ import annotations
 import logging
 import sys
 from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,7 @@ from rillflow.sinks import jdbc as jdbc_sink
 from rillflow.sinks.files import json_files_writer
 from rillflow.sinks.lake import SnapshotTable, append_stream_writer, merge_into_sql
 from rillflow.sinks.storage import StateFolder
+from rillflow.sources.tables import RECORD_SCHEMA
 from rillflow.streaming.arrival import ArrivalWindowCounter, print_rows
 
 log = logging.getLogger(__name__)
@@ -52,6 +54,8 @@ log = logging.getLogger(__name__)
 REPLICA_COLUMNS = ["id", "name", "email", "created_at"]
 PROFILE_TARGET_COLUMNS = [*PROFILE_COLUMNS, "updated_at"]
 Trigger = str | dict
+# Time of the record that closes every window of a finished replay.
+END_OF_TIME = datetime(9000, 1, 1, tzinfo=timezone.utc)
 
 
 def checkpoint_for(spark: SparkSession, job: str, checkpoint: str | None = None) -> str:
@@ -270,6 +274,25 @@ def start_traffic_to_lake(
     return writer.toTable(name) if name else writer.start()
 
 
+def replay_to_the_end(
+    start: Callable[[DataFrame], StreamingQuery], records: DataFrame, closing_folder: str
+) -> StreamingQuery:
+    """Drain recorded ``records``, then write the minutes that are still open.
+
+    ``start`` runs a traffic job on the record clock until its source is
+    drained; it is called twice and must use the same checkpoint.  Between the
+    runs an empty record far in the future goes to ``closing_folder``, a second
+    source of the job.  Records added to the source after that are too late.
+    """
+    spark = records.sparkSession
+    closing = spark.createDataFrame([(None, None, None, None, None, END_OF_TIME)], RECORD_SCHEMA)
+    closing.limit(0).write.mode("append").parquet(closing_folder)
+    both = records.unionByName(spark.readStream.schema(RECORD_SCHEMA).parquet(closing_folder))
+    start(both).awaitTermination()
+    closing.write.mode("append").parquet(closing_folder)
+    return start(both)
+
+
 # --- keyed targets ------------------------------------------------------------
 
 
