@@ -2,7 +2,7 @@
 
 from rillflow.functions.messages import (
     JSON_READ_OPTIONS,
-    json_long,
+    long_field,
     message_text,
     parse_object,
     parsed_ok,
@@ -24,7 +24,7 @@ __all__ = [
     "EPOCH_NTZ",
     "floor_micros",
     "instant_to_utc_ntz",
-    "json_long",
+    "long_field",
     "message_text",
     "micros_to_ntz",
     "ntz_to_instant",

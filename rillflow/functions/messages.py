@@ -40,6 +40,7 @@ JSON_READ_OPTIONS = {
 
 _JSON_SPACE = " \t\n\r"
 _DIGITS_TEXT = r"^[ \t\n\r\f]*[+-]?[0-9]+[ \t\n\r\f]*$"
+_FRACTION_TEXT = r"^-?[0-9][0-9.eE+-]*$"
 _ZONELESS_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.([0-9]{1,9}))?$"
 
 
@@ -54,9 +55,9 @@ def message_text(value: Column) -> Column:
 def parse_object(text: Column, fields: Sequence[tuple[str, str]]) -> Column:
     """Parse ``text`` as one JSON object with the declared ``(name, type)`` fields.
 
-    Use ``variant`` for fields whose JSON type matters (integers, nested
-    images) and ``string`` for text fields.  The result struct carries the
-    corrupt-record column that :func:`parsed_ok` inspects.
+    Fields are read as ``string``; :func:`long_field` and :func:`string_field`
+    give them their types.  The result struct carries the corrupt-record column
+    that :func:`parsed_ok` inspects.
     """
     ddl = ", ".join(f"`{name}` {dtype}" for name, dtype in fields)
     return F.from_json(text, f"{ddl}, `{CORRUPT_FIELD}` string", JSON_READ_OPTIONS)
@@ -66,11 +67,14 @@ def parsed_ok(text: Column, parsed: Column) -> Column:
     """True when ``text`` decoded to an object with nothing after it.
 
     Spark's reader stops after the first value, so ``{"a":1} x`` would pass.
-    Wrapped in brackets, a text is one JSON value exactly when it makes an
-    array of length one; the cheap last-character test runs first.
+    Where the only closing brace is the last character, nothing can follow it.
+    Any other text is one JSON value exactly when, wrapped in brackets, it
+    makes an array of length one; the cheap last-character test runs first.
     """
-    tail = F.substring(F.rtrim(text, F.lit(_JSON_SPACE)), -1, 1)
-    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    trimmed = F.rtrim(text, F.lit(_JSON_SPACE))
+    tail = F.substring(trimmed, -1, 1)
+    only_brace = F.instr(trimmed, "}") == F.length(trimmed)
+    single = only_brace | (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
     return (
         text.isNotNull()
         & parsed.isNotNull()
@@ -140,6 +144,17 @@ def _lowercase_control_escapes(text: Column) -> Column:
     return text
 
 
+def _typed_field(message: Column, path: Sequence[str]) -> Column:
+    """The field at ``path`` with its JSON type; null where it follows one that a variant can't hold."""
+    ddl = "variant"
+    for name in reversed(path[1:]):
+        ddl = f"struct<`{name}`: {ddl}>"
+    field = F.from_json(message, f"`{path[0]}` {ddl}")
+    for name in path:
+        field = field[name]
+    return field
+
+
 def string_field(text: Column, message: Column, *path: str) -> Column:
     """Text rule for a ``string`` field read by :func:`parse_object`.
 
@@ -148,14 +163,9 @@ def string_field(text: Column, message: Column, *path: str) -> Column:
     character escapes in lower case.  A text that looks nested may be a string
     all the same; the field at ``path`` of the ``message`` then tells.
     """
-    ddl = "variant"
-    for name in reversed(path[1:]):
-        ddl = f"struct<`{name}`: {ddl}>"
-    written = F.from_json(message, f"`{path[0]}` {ddl}")
-    for name in path:
-        written = written[name]
     looks_nested = F.startswith(text, F.lit("{")) | F.startswith(text, F.lit("["))
-    nested = F.when(looks_nested, F.coalesce(json_kind(written) != "STRING", F.lit(True)))
+    is_text = json_kind(_typed_field(message, path)) == "STRING"
+    nested = F.when(looks_nested, ~F.coalesce(is_text, F.lit(False)))
     return F.when(nested, _lowercase_control_escapes(_combine_surrogates(text))).otherwise(text)
 
 
@@ -164,21 +174,17 @@ def json_kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def digits_long(text: Column) -> Column:
-    """64-bit integer of a text of digits, null for any other."""
-    return F.when(text.rlike(_DIGITS_TEXT), F.trim(text, F.lit(" \t\n\r\f")).try_cast("bigint"))
-
+def long_field(text: Column, message: Column, *path: str) -> Column:
+    """64-bit integer rule for a ``string`` field read by :func:`parse_object` (see module docstring).
 
-def json_long(v: Column) -> Column:
-    """64-bit integer rule for a variant field (see module docstring)."""
-    kind = json_kind(v)
-    as_text = F.variant_get(v, "$", "string")
-    return (
-        F.when(kind == "BIGINT", F.variant_get(v, "$", "bigint"))
-        .when(kind.startswith("DECIMAL") | (kind == "DOUBLE"), F.try_variant_get(v, "$", "bigint"))
-        .when(kind == "STRING", digits_long(as_text))
-        .otherwise(F.lit(None).cast("bigint"))
-    )
+    Digits count whether they were a number or a string.  Only a number may
+    have a fraction or an exponent; the field at ``path`` of the ``message``
+    tells whether it is one.
+    """
+    number = _typed_field(message, path)
+    truncated = F.when(json_kind(number) != "STRING", F.try_variant_get(number, "$", "bigint"))
+    digits = F.trim(text, F.lit(" \t\n\r\f")).try_cast("bigint")
+    return F.when(text.rlike(_DIGITS_TEXT), digits).when(text.rlike(_FRACTION_TEXT), truncated)
 
 
 def zoneless_millis(text: Column) -> Column:

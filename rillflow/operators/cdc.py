@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.rows import select_many, select_where
 from rillflow.functions.messages import (
-    json_long,
+    long_field,
     message_text,
     parse_object,
     parsed_ok,
@@ -40,14 +40,13 @@ from rillflow.functions.messages import (
 # order written, and a repeated field keeps its last value.  A record fails a
 # form when an image it reads as an object is something else, so the forms are
 # tried in turn; the first that succeeds tells which images are objects.
-IMAGE_STRUCT = "struct<id: variant, name: string, email: string, created_at: string>"
+IMAGE_STRUCT = "struct<id: string, name: string, email: string, created_at: string>"
 ENVELOPE_FORMS = [
     (IMAGE_STRUCT, IMAGE_STRUCT),
     (IMAGE_STRUCT, "string"),
     ("string", IMAGE_STRUCT),
     ("string", "string"),
 ]
-KEY_FIELDS = [("id", "variant")]
 IMAGE_COLUMNS = ["id", "name", "email", "created_at"]
 CHANGELOG_COLUMNS = ["partition", "offset", "step", "kind", "op", *IMAGE_COLUMNS]
 KNOWN_OPS = ["c", "r", "u", "d"]
@@ -57,7 +56,7 @@ def _struct_image(image: Column, side: str) -> Column:
     return F.when(
         image.isNotNull(),
         F.struct(
-            json_long(image["id"]).alias("id"),
+            long_field(image["id"], F.col("_text"), side, "id").alias("id"),
             string_field(image["name"], F.col("_text"), side, "name").alias("name"),
             string_field(image["email"], F.col("_text"), side, "email").alias("email"),
             string_field(image["created_at"], F.col("_text"), side, "created_at").alias("created_at"),
@@ -84,8 +83,8 @@ def _with_envelope(records: DataFrame) -> DataFrame:
         ok = F.col(f"_ok{n}")
         ok_flags.append(ok)
         form_col = F.col(f"_form{n}")
-        this_before = _struct_image(form_col["before"], "before") if before_type == IMAGE_STRUCT else F.lit(None)
-        this_after = _struct_image(form_col["after"], "after") if after_type == IMAGE_STRUCT else F.lit(None)
+        this_before = form_col["before"] if before_type == IMAGE_STRUCT else F.lit(None)
+        this_after = form_col["after"] if after_type == IMAGE_STRUCT else F.lit(None)
         op = F.when(ok, form_col["op"]) if op is None else op.when(ok, form_col["op"])
         before = F.when(ok, this_before) if before is None else before.when(ok, this_before)
         after = F.when(ok, this_after) if after is None else after.when(ok, this_after)
@@ -95,8 +94,9 @@ def _with_envelope(records: DataFrame) -> DataFrame:
     return (
         parsed.withColumn("_ok", any_ok)
         .withColumn("_op", op)
-        .withColumn("_before", before)
-        .withColumn("_after", after)
+        .withColumns({"_read_before": before, "_read_after": after})
+        .withColumn("_before", _struct_image(F.col("_read_before"), "before"))
+        .withColumn("_after", _struct_image(F.col("_read_after"), "after"))
     )
 
 
@@ -111,16 +111,14 @@ def _images_present(op: Column, before: Column, after: Column) -> Column:
 def change_rows(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Expand envelopes into change rows with ``_foreign`` order information.
 
-    ``_foreign`` is true for a row whose image id differs from the record
-    key's id: the old id's ``-U`` of an id-changing update.  ``keep`` names
-    extra record columns to carry (for example ``timestamp``).
+    ``_foreign`` is true for the old id's ``-U`` of an id-changing update, which
+    stands in the new id's partition.  ``keep`` names extra record columns to
+    carry (for example ``timestamp``).
     """
     env = _with_envelope(records)
     op, before, after = F.col("_op"), F.col("_before"), F.col("_after")
-    key_text = F.col("key").cast("string")
-    env = env.withColumn("_key_id", json_long(parse_object(key_text, KEY_FIELDS)["id"]))
 
-    def change(step: int, kind: str, image: Column) -> Column:
+    def change(step: int, kind: str, image: Column, foreign: Column = F.lit(False)) -> Column:
         return F.struct(
             F.col("partition"),
             F.col("offset"),
@@ -129,12 +127,13 @@ def change_rows(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             F.lit(kind).alias("kind"),
             op.alias("op"),
             *[image[c].alias(c) for c in IMAGE_COLUMNS],
-            F.coalesce(F.col("_key_id") != image["id"], F.lit(False)).alias("_foreign"),
+            foreign.alias("_foreign"),
         )
 
+    moved = ~before["id"].eqNullSafe(after["id"])
     rows = (
         F.when(op.isin("c", "r"), F.array(change(1, "+I", after)))
-        .when(op == "u", F.array(change(0, "-U", before), change(1, "+U", after)))
+        .when(op == "u", F.array(change(0, "-U", before, moved), change(1, "+U", after)))
         .when(op == "d", F.array(change(0, "-D", before)))
     )
     return select_many(env, F.when(_images_present(op, before, after), rows))

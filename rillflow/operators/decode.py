@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.rows import select_where
 from rillflow.functions.messages import (
-    digits_long,
-    json_long,
+    long_field,
     message_text,
     parse_object,
     parsed_ok,
@@ -23,46 +22,26 @@ from rillflow.functions.messages import (
     zoneless_millis,
 )
 
-# Declared message fields.  ``variant`` keeps the JSON type for the integer
-# rule; ``string`` yields the text rule directly from the reader.
-ACTIVITY_FIELDS = [("id", "variant"), ("username", "string")]
-PROFILE_FIELDS = [
-    ("id", "variant"),
-    ("username", "string"),
-    ("email", "string"),
-    ("created_at", "string"),
-]
+ACTIVITY_FIELDS = ["id", "username"]
+PROFILE_FIELDS = ["id", "username", "email", "created_at"]
 RECORD_POSITION = ["partition", "offset", "timestamp"]
 
 
-def _parsed(records: DataFrame, fields) -> DataFrame:
-    """Adds ``_ok`` and the field readers ``_msg`` (typed) and ``_msg_text`` (all text).
-
-    The typed read keeps the JSON type of ``id``; it fails only for values
-    Spark's variant reader refuses (an object with repeated keys), and then the
-    all-text read, run only for those records, decodes the rest of the row.
-    """
-    text_fields = [(name, "string") for name, _ in fields]
-    parsed = (
+def _parsed(records: DataFrame, fields: list[str]) -> DataFrame:
+    """Adds the message text ``_text``, its fields ``_msg`` and ``_ok``."""
+    return (
         records.withColumn("_text", message_text(F.col("value")))
-        .withColumn("_msg", parse_object(F.col("_text"), fields))
-        .withColumn("_ok_typed", parsed_ok(F.col("_text"), F.col("_msg")))
-    )
-    parsed = parsed.withColumn(
-        "_msg_text", F.when(~F.col("_ok_typed"), parse_object(F.col("_text"), text_fields))
+        .withColumn("_msg", parse_object(F.col("_text"), [(name, "string") for name in fields]))
+        .withColumn("_ok", parsed_ok(F.col("_text"), F.col("_msg")))
     )
-    ok_text = parsed_ok(F.col("_text"), F.col("_msg_text"))
-    return parsed.withColumn("_ok", F.col("_ok_typed") | ok_text)
 
 
 def _text_field(name: str) -> Column:
-    text = F.when(F.col("_ok_typed"), F.col(f"_msg.{name}")).otherwise(F.col(f"_msg_text.{name}"))
-    return string_field(text, F.col("_text"), name)
+    return string_field(F.col(f"_msg.{name}"), F.col("_text"), name)
 
 
 def _id_field() -> Column:
-    # The text read runs where a repeated id held a value that the typed read refuses.
-    return F.when(F.col("_ok_typed"), json_long(F.col("_msg.id"))).otherwise(digits_long(F.col("_msg_text.id")))
+    return long_field(F.col("_msg.id"), F.col("_text"), "id")
 
 
 def annotate_activity(records: DataFrame) -> DataFrame:
@@ -98,7 +77,6 @@ def decode_activity(records: DataFrame) -> DataFrame:
 def decode_profiles(records: DataFrame) -> DataFrame:
     """Profile messages as ``partition, offset, timestamp, id, username, email, created_at``."""
     parsed = _parsed(records, PROFILE_FIELDS)
-    created_at = F.when(F.col("_ok_typed"), F.col("_msg.created_at")).otherwise(F.col("_msg_text.created_at"))
     return select_where(
         parsed,
         F.col("_ok"),
@@ -107,7 +85,7 @@ def decode_profiles(records: DataFrame) -> DataFrame:
             _id_field().alias("id"),
             _text_field("username").alias("username"),
             _text_field("email").alias("email"),
-            zoneless_millis(created_at).alias("created_at"),
+            zoneless_millis(F.col("_msg.created_at")).alias("created_at"),
         ],
     )
 

@@ -129,7 +129,7 @@ def _image(v):
 
 
 def cdc_changes(records):
-    """(partition, offset, step, kind, op, id, name, email, created_at, key_id)."""
+    """(partition, offset, step, kind, op, id, name, email, created_at, moved); moved: the update gives the row another id."""
     out = []
     for r in records:
         reason, obj = parse_message(r["value"])
@@ -139,8 +139,6 @@ def cdc_changes(records):
         if not isinstance(op, str) or op not in ("c", "r", "u", "d"):
             continue
         before, after = _image(obj.get("before")), _image(obj.get("after"))
-        key_reason, key = parse_message(r["key"])
-        key_id = long_rule(key.get("id")) if key_reason is None else None
         if op in ("c", "r"):
             if after is None:
                 continue
@@ -154,7 +152,8 @@ def cdc_changes(records):
                 continue
             rows = [(0, "-D", before)]
         for step, kind, img in rows:
-            out.append((r["partition"], r["offset"], step, kind, op, *img, key_id))
+            moved = kind == "-U" and before[0] != after[0]
+            out.append((r["partition"], r["offset"], step, kind, op, *img, moved))
     return out
 
 
@@ -187,7 +186,7 @@ def cdc_fold(records):
             by_id.setdefault(row[5], {}).setdefault(row[0], []).append(row)
     table, last = {}, {}
     for rid, partitions in by_id.items():
-        only_moved = {p: all(r[9] is not None and r[9] != rid for r in rows) for p, rows in partitions.items()}
+        only_moved = {p: all(r[9] for r in rows) for p, rows in partitions.items()}
         ends = {p: max((r[1], r[2]) for r in rows) for p, rows in partitions.items()}
         for p in sorted(partitions, key=lambda p: (only_moved[p], ends[p][0], p)):
             for row in sorted(partitions[p], key=lambda r: (r[1], r[2])):

@@ -232,3 +232,17 @@ def test_id_created_again_after_a_move_stays(spark, scratch_dir):
         for r in moved.apply(changes, cdc.fold_changes(changes), batch).collect():
             table[r.id] = None if r.deleted else r.name
     assert set(table.items()) == expected
+
+
+def test_image_whose_id_repeats_keys_keeps_its_record(spark):
+    # Made-up change events.
+    messages = [
+        (0, 0, '{"op":"u","before":{"id":{"a":1,"a":2},"name":"x"},"after":{"id":7,"name":"y"}}', '{"id":7}'),
+        (0, 1, '{"op":"c","after":{"id":{"a":1,"a":2},"id":"8","name":"z"}}', '{"id":8}'),
+        (0, 2, '{"op":"c","after":{"id":9.7,"name":"9.7"}}', '{"id":9}'),
+        (0, 3, '{"op":"c","after":{"id":"9.7","name":"t"}}', '{"id":9}'),
+    ]
+    rows = cdc.changelog(records(spark, messages)).orderBy("offset", "step").collect()
+    assert [(r.kind, r.id, r.name) for r in rows] == [
+        ("-U", None, "x"), ("+U", 7, "y"), ("+I", 8, "z"), ("+I", 9, "9.7"), ("+I", None, "t"),
+    ]

@@ -49,9 +49,10 @@ def _dump(v, ascii_only):
 
 
 def _text(pairs, ascii_only, spaced):
-    # A refused id is kept only as the last id of a message.
-    last_id = max((n for n, (k, _) in enumerate(pairs) if k == "id"), default=-1)
-    pairs = [(k, v) for n, (k, v) in enumerate(pairs) if not (isinstance(v, Raw) and n != last_id)]
+    # After a refused id a number with a fraction can't be told from a string.
+    last_id = next((v for k, v in reversed(pairs) if k == "id"), None)
+    if isinstance(last_id, float) or (isinstance(last_id, str) and "." in last_id):
+        pairs = [(k, v) for k, v in pairs if not isinstance(v, Raw) or v is last_id]
     sep = ", " if spaced else ","
     body = sep.join(f"{json.dumps(k)}:{_dump(v, ascii_only)}" for k, v in pairs)
     return "{" + body + "}"
@@ -78,7 +79,11 @@ def test_generated_activity_messages(spark, messages):
 
 _image_values = st.one_of(_scalars, st.integers(min_value=-(2**63), max_value=2**63 - 1), _nested)
 _image_pairs = st.lists(
-    st.tuples(st.sampled_from(["id", "name", "email", "created_at", "username"]), _image_values), max_size=6
+    st.one_of(
+        st.tuples(st.sampled_from(["id", "name", "email", "created_at", "username"]), _image_values),
+        st.tuples(st.just("id"), _refused_ids),
+    ),
+    max_size=6,
 )
 _images = st.one_of(
     st.none(),

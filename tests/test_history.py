@@ -114,7 +114,7 @@ def _versions(topic):
         for row in rows:
             if row[3] in ("+I", "+U"):
                 after = [r for r in rows if r[0] == row[0] and r[1:3] > row[1:3]]
-                moves = [r for r in rows if r[0] != row[0] and r[3] == "-U" and r[9] not in (None, i)]
+                moves = [r for r in rows if r[0] != row[0] and r[9]]
                 end = (after or moves or [None])[0]
                 yield i, *row[6:9], *row[:2], times[row[:2]], end and times[end[:2]], end is None
 
