@@ -63,6 +63,8 @@ def exclusive_running_max(
         Window.unboundedPreceding, -1
     )
     within = points.withColumn("_in_bucket", F.max("_point_max").over(before_in_bucket))
+    if not bounds:
+        return within.select(order_col, F.col("_in_bucket").alias(out_col))
 
     earlier_buckets = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     # ``within`` is already hash-partitioned by bucket, so this grouping adds no

@@ -130,28 +130,29 @@ WINDOW_TABLE_SINGLE_TASK_ROWS = 1_000_000
 
 def window_close_arrivals(
     rows: DataFrame,
-    kept: DataFrame,
     delay_us: int,
     window_us: int,
     buckets: int,
     span_windows: int | None = None,
 ) -> DataFrame:
-    """``_wk, _close_us``: for each window index of ``kept``, the earliest arrival
-    of any row (of ``rows``) whose event time closes that window.
+    """``_wk, _close_us``: for each window index of ``rows``, the earliest arrival
+    of any row whose event time closes that window.
 
     A row closes window ``k`` when ``ts - delay >= (k + 1) * window``, i.e.
     when its reach ``floor((ts - delay) / window)`` exceeds ``k``.  So the
     closing arrival is a minimum over strictly larger reaches: an exclusive
-    running maximum over negated reaches and arrivals.  Both inputs are first
-    reduced to one point per window index, so the scan works on a table
+    running maximum over negated reaches and arrivals.  Each row gives two
+    points, the reach it closes and the window it asks about.  They are first
+    reduced to one per window index, so the running maximum works on a table
     bounded by the event-time span, not by the row count.
     """
     reach = F.floor((F.col("_ts_us") - F.lit(delay_us)) / F.lit(window_us)).cast("bigint")
-    closers = rows.select((-reach).alias("_o"), (-F.col("_arr_us")).alias("_v"))
-    asked = kept.select((-(F.col("_ws_us") / F.lit(window_us)).cast("bigint")).alias("_o"), F.lit(None).cast("bigint").alias("_v"))
+    closes = F.struct((-reach).alias("_o"), (-F.col("_arr_us")).alias("_v"))
+    asks = F.struct((-(F.col("_ws_us") / F.lit(window_us)).cast("bigint")).alias("_o"), F.lit(None).cast("bigint").alias("_v"))
+    points = rows.where("_ts_us is not null").select(F.inline(F.array(closes, asks)))
     if span_windows is not None and span_windows <= WINDOW_TABLE_SINGLE_TASK_ROWS:
         buckets = 1
-    scanned = exclusive_running_max(closers.unionByName(asked), "_o", "_v", "_m", buckets)
+    scanned = exclusive_running_max(points, "_o", "_v", "_m", buckets)
     return scanned.select((-F.col("_o")).alias("_wk"), (-F.col("_m")).alias("_close_us"))
 
 

@@ -61,7 +61,7 @@ def flag_late_rows(spark: SparkSession, rows: DataFrame, span: tuple[int | None,
     kept = timed.where(category_filter())
     lo, hi = span
     span_windows = 0 if lo is None else (hi - lo) // WINDOW_US + 2
-    closes = window_close_arrivals(timed, kept, DELAY_US, WINDOW_US, shuffle_partitions(spark), span_windows)
+    closes = window_close_arrivals(timed, DELAY_US, WINDOW_US, shuffle_partitions(spark), span_windows)
     return late_by_window_close(kept, closes, WINDOW_US, span_windows)
 
 

@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 MARKER_PREFIX = "_commit-"
+# Markers that a restart may read: the newest and those a replay starts from.
+KEPT_MARKERS = 3
 
 
 class StateFolder:
@@ -22,6 +24,7 @@ class StateFolder:
         self.spark = spark
         self.root = root.rstrip("/")
         self._made: list[str] = []
+        self._markers: list[str] = []
 
     def _fs(self, path: str):
         jvm = self.spark._jvm
@@ -54,6 +57,7 @@ class StateFolder:
         if not fs.rename(tmp, final):
             fs.delete(tmp, False)
             return False
+        self._markers.append(marker)
         return True
 
     def committed(self, before: int | None = None) -> tuple[int, str] | None:
@@ -84,7 +88,11 @@ class StateFolder:
         return newest, bytes(data).decode("utf-8")
 
     def forget_except(self, keep: set[str]) -> None:
-        """Delete paths this object made in this run, except ``keep``."""
+        """Delete paths this object made in this run, except ``keep`` and its newest markers."""
+        for marker in self._markers[:-KEPT_MARKERS]:
+            fs, p = self._fs(marker)
+            fs.delete(p, False)
+        self._markers = self._markers[-KEPT_MARKERS:]
         remaining = []
         for path in self._made:
             if path in keep:

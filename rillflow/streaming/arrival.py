@@ -110,7 +110,7 @@ class ArrivalWindowCounter:
             kept = kept.where(F.col("_we_us") > F.lit(prev_max - self.delay_us))
         span_windows = 0 if span["lo"] is None else (span["hi"] - span["lo"]) // self.window_us + 2
         closes = window_close_arrivals(
-            timed, kept, self.delay_us, self.window_us, shuffle_partitions(self.spark), span_windows
+            timed, self.delay_us, self.window_us, shuffle_partitions(self.spark), span_windows
         )
         on_time = late_by_window_close(kept, closes, self.window_us, span_windows).where(~F.col("_late"))
         counted = on_time.groupBy(*BEHAVIOR_KEYS, "_ws_us", "_we_us").agg(F.count(F.lit(1)).alias("cnt"))

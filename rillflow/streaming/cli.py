@@ -25,6 +25,7 @@ from rillflow.sinks.lake import (
     TRAFFIC_TABLE_PROPERTIES,
     SnapshotTable,
     ensure_table,
+    iceberg_glue_catalog_conf,
 )
 from rillflow.sources.generator import rate_behavior
 from rillflow.sources.tables import BEHAVIOR_SCHEMA, from_start_marks
@@ -46,6 +47,14 @@ def _source(spark, args, starting: str):
     return kafka_stream(spark, options)
 
 
+def session_conf(args) -> dict[str, str]:
+    """Settings given by ``--conf``, and with ``--warehouse`` those of the catalog that ``--table`` names first."""
+    catalog = {}
+    if getattr(args, "warehouse", None):
+        catalog = iceberg_glue_catalog_conf(args.table.split(".")[0], args.warehouse, args.region)
+    return catalog | dict(item.split("=", 1) for item in args.conf)
+
+
 def _password(args) -> str | None:
     return os.environ.get(args.password_env) if args.password_env else None
 
@@ -92,11 +101,16 @@ def main(argv: list[str] | None = None) -> None:
                        help="minutes of the job's clock, or of the record timestamps (replays)")
         p.add_argument("--lateness", help="how long a minute stays open for late records; needed with --clock record")
 
+    def catalog_options(p):
+        p.add_argument("--warehouse", help="warehouse folder of the Iceberg catalog to attach, the first part of --table")
+        p.add_argument("--region", help="cloud region of that catalog")
+
     p = add("traffic-to-files", help="activity topic -> per-minute traffic -> JSON files")
     p.add_argument("--output", required=True)
     clock_options(p)
     p = add("traffic-to-lake", help="activity topic -> per-minute traffic -> partitioned lake table")
     clock_options(p)
+    catalog_options(p)
     p.add_argument("--table", help="catalog table, e.g. glue.analytics.traffic (Iceberg)")
     p.add_argument("--path", help="Parquet folder when no Iceberg catalog is attached")
     for name in ("profiles-to-jdbc", "cdc-to-jdbc"):
@@ -109,6 +123,7 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--drop-null-keys", action="store_true")
     p = add("cdc-to-lake", help="change topic -> keyed lake table")
     p.add_argument("--drop-null-keys", action="store_true")
+    catalog_options(p)
     p.add_argument("--table", help="Iceberg table for MERGE INTO")
     p.add_argument("--path", help="Parquet snapshot table folder")
     p = add("cdc-to-doris", help="change topic -> Doris unique-key table")
@@ -126,8 +141,9 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if getattr(args, "clock", None) == "record" and args.lateness is None:
         parser.error("--clock record needs --lateness: records behind it are dropped")
-    conf = dict(item.split("=", 1) for item in args.conf)
-    spark = build_session(f"rillflow-{args.job}", conf=conf)
+    if getattr(args, "warehouse", None) and not args.table:
+        parser.error("--warehouse needs --table, whose first part names the catalog")
+    spark = build_session(f"rillflow-{args.job}", conf=session_conf(args))
     kw = {"checkpoint": args.checkpoint}
     if args.trigger == "available-now":
         kw["trigger"] = {"availableNow": True}
@@ -161,7 +177,7 @@ def main(argv: list[str] | None = None) -> None:
         if args.table:
             ensure_table(spark, args.table, REPLICA_DDL, "iceberg", (), KEYED_TABLE_PROPERTIES)
             log = jobs.checkpoint_for(spark, "cdc_replica_to_lake", args.checkpoint) + "/merged_batches"
-            writer = jobs.lake_replica_writer(args.table, log)
+            writer = jobs.lake_replica_writer(args.table, log, spark.table(args.table).schema)
         else:
             writer = jobs.lake_replica_writer(SnapshotTable(spark, args.path, REPLICA_DDL))
         query = jobs.start_cdc_replica(

@@ -33,9 +33,11 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from rillflow.functions.timecols import instant_to_utc_ntz, micros_to_ntz
 from rillflow.operators import cdc
+from rillflow.operators.conform import conform
 from rillflow.operators.decode import annotate_activity, decode_profiles
 from rillflow.operators.merge import require_keys
 from rillflow.operators.windows import audit_time, category_filter
@@ -371,29 +373,39 @@ def jdbc_replica_writer(target: jdbc_sink.JdbcTarget) -> Callable[[DataFrame, in
     return apply
 
 
-def lake_replica_writer(table: SnapshotTable | str, commit_log: str | None = None) -> Callable[[DataFrame, int], None]:
+def lake_replica_writer(
+    table: SnapshotTable | str, commit_log: str | None = None, schema: StructType | None = None
+) -> Callable[[DataFrame, int], None]:
     """``MERGE INTO`` an Iceberg table by name, or commit a Parquet snapshot.
 
     For a table name, ``commit_log`` (a folder under the checkpoint folder)
-    gets a marker per merged batch so that a replayed batch commits nothing new.
+    gets a marker per merged batch so that a replayed batch commits nothing new,
+    and rows are conformed to ``schema``, the table's columns in order, id first.
     """
+    logs: list[StateFolder] = []
+    columns = schema.names if schema else REPLICA_COLUMNS
 
     def apply(folded: DataFrame, batch_id: int) -> None:
         if isinstance(table, SnapshotTable):
             table.apply(folded, batch_id)
             return
         spark = folded.sparkSession
-        log = StateFolder(spark, commit_log) if commit_log else None
-        if log is not None:
+        if commit_log and not logs:
+            logs.append(StateFolder(spark, commit_log))
+        for log in logs:
             last = log.committed()
             if last is not None and batch_id <= last[0]:
                 return
+        if schema:
+            flagged = StructType([StructField("deleted", BooleanType()), *schema.fields])
+            folded = conform(folded.select("deleted", *REPLICA_COLUMNS), flagged)
         view = f"_cdc_batch_{batch_id}"
         folded.createOrReplaceTempView(view)
-        spark.sql(merge_into_sql(table, view, ["id"], REPLICA_COLUMNS))
+        spark.sql(merge_into_sql(table, view, columns[:1], columns))
         spark.catalog.dropTempView(view)
-        if log is not None:
+        for log in logs:
             log.commit(batch_id, table)
+            log.forget_except(set())
 
     return apply
 

@@ -3,6 +3,7 @@ import subprocess
 import sys
 
 import pyarrow.parquet as pq
+import pytest
 
 from frames import tables_dir
 from replay import RECORD_ARROW, chunks, write_batches
@@ -73,3 +74,20 @@ def test_cli_replays_traffic_from_start_marks_on_record_time(spark, scratch_dir)
     assert sorted((r["window_start"], r["record_count"], r["unique_users"]) for r in lines) == sorted(
         (e["window_start"].strftime("%Y-%m-%d %H:%M:%S.000"), e["record_count"], e["unique_users"]) for e in expected
     )
+
+
+def test_warehouse_attaches_the_catalog_of_the_table(monkeypatch):
+    from rillflow.streaming import cli
+
+    def stop(name, conf):
+        raise LookupError(conf)
+
+    monkeypatch.setattr(cli, "build_session", stop)
+    where = ["--warehouse", "s3://lake/", "--region", "eu-west-1"]
+    with pytest.raises(LookupError) as raised:
+        cli.main(["--conf", "a=b", "cdc-to-lake", "--table", "glue.crm.users", *where])
+    conf = raised.value.args[0]
+    assert conf["a"] == "b" and conf["spark.sql.catalog.glue.warehouse"] == "s3://lake/"
+    assert conf["spark.sql.catalog.glue.client.region"] == "eu-west-1"
+    with pytest.raises(SystemExit):
+        cli.main(["cdc-to-lake", "--path", "/lake/users", *where])

@@ -54,8 +54,9 @@ def test_running_max_handles_ties_and_skew(spark):
     assert df.where(F.col("o") == 150).count() == 151
 
 
-def test_live_counts_plan_has_no_single_partition_window(spark):
+def test_live_counts_read_the_log_once_for_windows_and_once_for_rows(spark):
     plan = behavior.behavior_window_counts(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 2
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
