@@ -8,7 +8,9 @@ that score; counts, continuation counts and contexts are grouped and joined in
 shards before that.
 
 A document is kept when its perplexity is at most the chosen quantile of the
-trusted documents of its language.
+trusted documents of its language.  For that, each half of the trusted text is
+scored by a model of the other half, so that the less text a language has, the
+more its threshold allows.  A language without trusted text is not judged.
 """
 
 from __future__ import annotations
@@ -30,9 +32,8 @@ BITS = 6
 SYMBOLS = 1 << BITS
 # Share of trusted documents that the threshold of their language keeps.
 KEEP_QUANTILE = 0.995
-# Languages with fewer trusted documents use the threshold of all languages.
-MIN_TRUSTED_PER_LANGUAGE = 50
-MAX_LANGUAGES = 10_000
+# A threshold set by n documents is raised by this share / n: the fewer, the less they show of the range.
+WIDENING = 2.0
 
 # One symbol for each entry: letters stand alone, rarer characters share one.
 SYMBOL_GROUPS = [
@@ -175,42 +176,40 @@ def with_perplexity(docs: DataFrame, orders: list[OrderTerms], text: str = "text
     return docs.mapInArrow(score, f"{names}, perplexity double")
 
 
-def thresholds(trusted: DataFrame, quantile: float = KEEP_QUANTILE) -> tuple[dict[str, float], float | None]:
-    """Perplexity quantile of each language with enough trusted documents, and of all together."""
-    exact = F.percentile("perplexity", F.lit(quantile))
-    scored = checkpointed(trusted.where("perplexity is not null").select("lang", "perplexity"))
-    of = (
-        scored.where("lang is not null").groupBy("lang")
-        .agg(exact.alias("most"), F.count("*").alias("n"))
-        .where(F.col("n") >= MIN_TRUSTED_PER_LANGUAGE)
-        .orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES).collect()
+def held_out(trusted: DataFrame) -> DataFrame:
+    """``trusted`` (doc_id, lang, text) with the perplexity of each half under a model of the other."""
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
+    first, second = (trusted.where(half == k) for k in range(2))
+    return with_perplexity(first, train(second.select("text"))).union(
+        with_perplexity(second, train(first.select("text")))
     )
-    return {row.lang: row.most for row in of}, scored.agg(exact).first()[0]
+
+
+def thresholds(scored: DataFrame, quantile: float = KEEP_QUANTILE) -> DataFrame:
+    """``(judged_lang, threshold)``: the widened quantile of each language in ``scored`` (lang, perplexity)."""
+    most = F.percentile("perplexity", F.lit(quantile)) * (1 + WIDENING / F.count("*"))
+    return scored.where("perplexity is not null").groupBy(F.col("lang").alias("judged_lang")).agg(most.alias("threshold"))
 
 
 def judge(docs: DataFrame, trusted_ids: DataFrame, quantile: float = KEEP_QUANTILE) -> DataFrame:
     """``docs`` (doc_id, text, lang, ...) with ``perplexity``, ``threshold`` and ``kept``.
 
     Trusted text is that of the documents in ``trusted_ids``.  Null and empty
-    texts have no perplexity and are not kept.  Without any trusted text
-    nothing can be judged and every other document is kept.  Columns of
+    texts have no perplexity and are not kept.  Where a language, or a null
+    ``lang``, has no trusted text, other documents are kept unjudged, with a
+    null threshold.  Columns of
     ``docs`` with the names of the added ones are replaced.
     """
     bound_batches(docs.sparkSession)
     docs = docs.drop("perplexity", "threshold", "kept")
     trusted = with_ids(docs.select("doc_id", "lang", "text"), trusted_ids)
     orders = train(trusted.select("text"))
-    by_language, overall = thresholds(
-        with_perplexity(trusted.select("lang", "text"), orders), quantile
-    )
-    threshold = F.lit(overall).cast("double")
-    if by_language:
-        known = F.create_map(*(F.lit(x) for pair in by_language.items() for x in pair))
-        threshold = F.coalesce(F.try_element_at(known, F.col("lang")), threshold)
+    by_language = checkpointed(thresholds(held_out(trusted), quantile))
     has_text = F.coalesce(F.length("text") > 0, F.lit(False))
     return (
         with_perplexity(docs, orders)
-        .withColumn("threshold", threshold)
+        .join(F.broadcast(by_language), F.col("lang").eqNullSafe(F.col("judged_lang")), "left")  # a row a language
+        .drop("judged_lang")
         .withColumn("kept", has_text & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)))
     )
 

@@ -68,11 +68,25 @@ def test_held_out_labels(spark):
     assert share[1] >= 0.98 and share[0] <= 0.2, share
 
 
+def test_clean_text_of_rare_languages_stays(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    good = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1 and toxic = 0").select("doc_id").distinct()
+    docs = m.checkpointed(docs.join(good, "doc_id").select("doc_id", "lang", "text"))
+    common = docs.where("lang = 'en'").limit(1_000)
+    rare = docs.where("lang = 'de'").orderBy("doc_id").limit(250)
+    for n in (0, 10, 49, 50):
+        trusted = common.select("doc_id").union(rare.select("doc_id").orderBy("doc_id").limit(n))
+        others = m.judge(common.union(rare), trusted).where("lang = 'de'").join(trusted, "doc_id", "left_anti")
+        row = others.agg(F.avg(F.col("kept").cast("int")).alias("kept"), F.count("threshold").alias("judged")).first()
+        assert row.kept >= 0.95 and (row.judged > 0) == (n > 0), (n, row)
+
+
 def test_odd_rows(spark):
     draw = random.Random(5)
     words = "the quiet river runs past an old mill where people meet".split()
     rows = [(i, " ".join(draw.choices(words, k=30)), "en", "x") for i in range(80)]
-    rows += [rows[0], (100, None, "en", "x"), (101, "", None, "x"), (None, rows[1][1], None, "x"), (102, "#q0Z" * 9_000, "xx", "x")]
+    rows += [rows[0], (100, None, "en", "x"), (101, "", None, "x"), (None, rows[1][1], None, "x"), (102, "#q0Z" * 9_000, "en", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, kept string")
     trusted = spark.createDataFrame([(i,) for i in [*range(70), None]], "doc_id long")
     judged = [(r.doc_id, r.kept) for r in m.judge(docs, trusted, 1.0).collect()]
