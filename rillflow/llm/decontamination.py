@@ -56,11 +56,14 @@ def shingles(words: list[bytes]) -> set[tuple[bytes, ...]]:
 
 
 class ItemIndex:
-    """Inverted index of test items ``(item_id, question, answer)`` with block maxima."""
+    """Inverted index of test items ``(item_id, question, answer)`` with block maxima.
+
+    Each row is an item of its own, also where rows share an id or have none.
+    """
 
     def __init__(self, items: list[tuple]):
-        texts = {i: (words_of(q), words_of(a)) for i, q, a in items}
-        self.items = [(i, q, a) for i, (q, a) in texts.items() if q or a]
+        texts = [(i, words_of(q), words_of(a)) for i, q, a in items]
+        self.items = [(i, q, a) for i, q, a in texts if q or a]
         self.reach = max((len(q) + len(a) for _, q, a in self.items), default=1)
         counts = [Counter(q + a) for _, q, a in self.items]
         n, held = len(counts), Counter(w for c in counts for w in c)
@@ -116,7 +119,7 @@ class ItemIndex:
         yield from zip(of.tolist(), ((found - starts[of]) * self.reach).tolist(), blocks.tolist(), strict=True)
 
     def matches(self, words: list[bytes], block: int) -> Iterator[tuple]:
-        """Items of a block that the passage reaches and whose overlaps hold."""
+        """Places of a block's items that the passage reaches and whose overlaps hold."""
         present = set(words)
         sequences = None
         for at in range(block * BLOCK_ITEMS, min(len(self.items), (block + 1) * BLOCK_ITEMS)):
@@ -124,7 +127,7 @@ class ItemIndex:
             score = sum(own[w] for w in own.keys() & present)
             if score < LEAST_SCORE:
                 continue
-            item, question, answer = self.items[at]
+            _, question, answer = self.items[at]
             sequences = sequences or {n: set(zip(*(words[i:] for i in range(n)), strict=False)) for n in range(1, SHINGLE_WORDS + 1)}
             wanted = shingles(question + answer)
             shares = [
@@ -132,25 +135,26 @@ class ItemIndex:
                 *(len(present & set(part)) / len(set(part)) if part else 1.0 for part in (question, answer)),
             ]
             if min(shares) >= LEAST_OVERLAP:
-                yield item, score, *shares
+                yield at, score, *shares
 
 
 def leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """One row for each document of ``docs`` (doc_id, text) and test item that it contains.
 
     ``items`` has item_id (a whole number), question and answer; either text
-    may be null, and an item without words is never found.  ``passage_start``
+    may be null, and an item without words is never found.  Different texts
+    with one id, or with none, are different items.  ``passage_start``
     is the first word of the best passage.  Repeated rows of a document give
     repeated rows.
     """
     schema = ", ".join(f"{c} {'long' if i < 3 else 'double'}" for i, c in enumerate(COLUMNS))
     bound_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    items = items.select("item_id", "question", "answer").where("item_id is not null").distinct()
+    items = items.select("item_id", "question", "answer").distinct()
     found = None
     parts = max(1, -(-items.count() // MAX_ITEMS))
     for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part)
+        own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(parts)) == part)
         index = docs.sparkSession.sparkContext.broadcast(ItemIndex([tuple(r) for r in own.collect()]))
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
@@ -163,8 +167,9 @@ def leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
                             best[at, item] = max(best.get((at, item), (0,)), (score, -start, *shares))
                     if best:
                         ids = batch["doc_id"].take(pa.array([first + at for at, _ in best]))
-                        rest = zip(*((item, -start, score, *shares) for (_, item), (score, start, *shares) in best.items()), strict=True)
-                        yield pa.RecordBatch.from_arrays([ids, *map(pa.array, rest)], COLUMNS)
+                        items_found = pa.array([index.value.items[item][0] for _, item in best], pa.int64())
+                        rest = zip(*((-start, score, *shares) for score, start, *shares in best.values()), strict=True)
+                        yield pa.RecordBatch.from_arrays([ids, items_found, *map(pa.array, rest)], COLUMNS)
 
         one = texts.mapInArrow(search, schema)
         found = one if found is None else found.union(one)

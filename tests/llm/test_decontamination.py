@@ -49,6 +49,14 @@ def test_planted_items_are_found(spark, max_items, monkeypatch):
     assert {r.doc_id for r in d.drop_contaminated(table, bank).collect()} == {i for i, _ in docs} - {i for i, _ in found}
 
 
+def test_texts_that_share_an_id_or_have_none(spark):
+    texts = ["which river runs past the old mill", "who wrote the letter by the garden window", "where do market people meet in winter"]
+    docs = spark.createDataFrame([(i, f"so {t} then") for i, t in enumerate([*texts, "nothing of the kind"])], "doc_id long, text string")
+    items = spark.createDataFrame([(0, texts[0], None), (0, texts[1], None), (None, texts[2], None)], "item_id long, question string, answer string")
+    assert {(r.doc_id, r.item_id) for r in d.leaks(docs, items).collect()} == {(0, 0), (1, 0), (2, None)}
+    assert [r.doc_id for r in d.drop_contaminated(docs, items).collect()] == [3]
+
+
 def test_stored_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs = [tuple(r) for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()]
