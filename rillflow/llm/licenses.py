@@ -1,8 +1,9 @@
-"""License scan: exact set-similarity join of text blocks with license notices.
+"""License scan: exact set-similarity join of text blocks with license notices and texts.
 
-A block is a stretch of a document's words, twice as long as the longest
-notice and overlapping the next by half, so a notice that stands in a text lies
-whole in a block.  A block meets a notice if it contains at least a given share
+Notices are short references to a license or the license's own text.  A block
+is a stretch of a document's words, at least twice as long as the notice it is
+compared with and overlapping the next by half, so a notice that stands in a
+text lies whole in a block.  A block meets a notice if it contains at least a given share
 of the notice's distinct words.  Words are ordered by the number of documents
 that hold them, rarest first; such a pair must then share one of the first few
 words of both (prefix filter), hold enough words (length filter), and have
@@ -36,13 +37,107 @@ NOTICES = {
     "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "unlicense": "This is free and unencumbered software released into the public domain",
 }
+# The licenses' own texts, or the statement that they ask to put into files.
+TEXTS = {
+    "apache-2.0": (
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+        "compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+        'software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR '
+        "CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing "
+        "permissions and limitations under the License."
+    ),
+    "bsd": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+        "that the following conditions are met: 1. Redistributions of source code must retain the above copyright "
+        "notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must "
+        "reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+        "documentation and/or other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY THE "
+        'COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT '
+        "LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+        "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, "
+        "INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF "
+        "SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND "
+        "ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR "
+        "OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH "
+        "DAMAGE."
+    ),
+    "bsl-1.0": (
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+        'software and accompanying documentation covered by this license (the "Software") to use, reproduce, '
+        "display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software, "
+        "and to permit third-parties to whom the Software is furnished to do so, all subject to the following: The "
+        "copyright notices in the Software and this entire statement, including the above license grant, this "
+        "restriction and the following disclaimer, must be included in all copies of the Software, in whole or in "
+        "part, and all derivative works of the Software, unless such copies or derivative works are solely in the "
+        "form of machine-executable object code generated by a source language processor. THE SOFTWARE IS PROVIDED "
+        '"AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF '
+        "MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE, TITLE AND NON-INFRINGEMENT. IN NO EVENT SHALL THE "
+        "COPYRIGHT HOLDERS OR ANYONE DISTRIBUTING THE SOFTWARE BE LIABLE FOR ANY DAMAGES OR OTHER LIABILITY, "
+        "WHETHER IN CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE "
+        "USE OR OTHER DEALINGS IN THE SOFTWARE."
+    ),
+    "gpl": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+        "(at your option) any later version. This program is distributed in the hope that it will be useful, but "
+        "WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR "
+        "PURPOSE. See the GNU General Public License for more details."
+    ),
+    "isc": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies. "
+        'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE '
+        "INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE "
+        "FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS "
+        "OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING "
+        "OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."
+    ),
+    "mit": (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+        'associated documentation files (the "Software"), to deal in the Software without restriction, including '
+        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+        "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+        "following conditions: The above copyright notice and this permission notice shall be included in all "
+        'copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY '
+        "KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A "
+        "PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR "
+        "ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, "
+        "OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+    ),
+    "unlicense": (
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in "
+        "source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any "
+        "means. In jurisdictions that recognize copyright laws, the author or authors of this software dedicate "
+        "any and all copyright interest in the software to the public domain. We make this dedication for the "
+        "benefit of the public at large and to the detriment of our heirs and successors."
+    ),
+    "zlib": (
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors "
+        "be held liable for any damages arising from the use of this software. Permission is granted to anyone to "
+        "use this software for any purpose, including commercial applications, and to alter it and redistribute it "
+        "freely, subject to the following restrictions: 1. The origin of this software must not be misrepresented; "
+        "you must not claim that you wrote the original software. If you use this software in a product, an "
+        "acknowledgment in the product documentation would be appreciated but is not required. 2. Altered source "
+        "versions must be plainly marked as such, and must not be misrepresented as being the original software. "
+        "3. This notice may not be removed or altered from any source distribution."
+    ),
+}
+TEMPLATES = [*NOTICES.items(), *TEXTS.items()]
+# Blocks overlap by this many words at least.
+LEAST_STEP = 16
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def notice_words(text: str) -> list[str]:
-    """Distinct words of a notice, in the form that documents' words have."""
+    """Words of a notice, in the form that documents' words have."""
     folded = re.sub(SEPARATORS, " ", text.translate(str.maketrans(UPPER, LOWER)))
-    return [w for w in dict.fromkeys(folded.split(" ")) if w]
+    return [w for w in folded.split(" ") if w]
+
+
+def block_step(n_words: int) -> int:
+    """Words from one block to the next for a notice of so many words: the next power of two."""
+    return max(LEAST_STEP, 1 << (n_words - 1).bit_length())
 
 
 def words(text: Column) -> Column:
@@ -58,17 +153,19 @@ def phrase_places(of: Column, phrase: str) -> Column:
     return F.when(F.array_contains(of, parts[0]), F.filter(begins, lambda i: i.isNotNull())).otherwise(F.array().cast("array<int>"))
 
 
-def scan(docs: DataFrame, notices: dict[str, str] = NOTICES, least: float = LEAST_CONTAINMENT) -> DataFrame:
+def scan(docs: DataFrame, notices: list[tuple[str, str]] = TEMPLATES, least: float = LEAST_CONTAINMENT) -> DataFrame:
     """``(doc_id, n_words, places, notices)`` for every row of ``docs`` (doc_id, text).
 
     ``places`` lists (start, label) of each phrase; ``notices`` lists (start,
     label, containment) of each block that meets a notice.  A null text has no
     words.  Rows that share a ``doc_id``, or have none, share their notices.
     """
-    notices = {label: found for label, text in notices.items() if (found := notice_words(text))}
-    wanted = {label: math.ceil(least * len(found) - 1e-9) for label, found in notices.items()}
-    vocabulary = sorted({w for found in notices.values() for w in found})
-    step = max(map(len, notices.values()), default=1)
+    wanted_of = {}  # by label, distinct words and step: how many of the words a block must hold
+    for label, text in notices:
+        if all_words := notice_words(text):
+            found = tuple(dict.fromkeys(all_words))
+            wanted_of[label, found, block_step(len(all_words))] = math.ceil(least * len(found) - 1e-9)
+    vocabulary = sorted({w for _, found, _ in wanted_of for w in found})
 
     def literal(of: list[str]) -> Column:
         return F.array(*map(F.lit, of)).cast("array<string>")
@@ -78,38 +175,41 @@ def scan(docs: DataFrame, notices: dict[str, str] = NOTICES, least: float = LEAS
     )
     shared = F.array_intersect(literal(vocabulary), "words")
     # Only documents that hold enough of a notice's words anywhere can have such a block.
-    enough = F.lit(False)
-    for label, found in notices.items():
-        enough |= F.size(F.array_intersect(F.col("shared"), literal(found))) >= wanted[label]
+    steps = F.array_distinct(F.array_compact(F.array(*(
+        F.when(F.size(F.array_intersect(F.col("shared"), literal(found))) >= wanted, F.lit(step))
+        for (_, found, step), wanted in wanted_of.items()
+    )).cast("array<int>")))
     scanned = checkpointed(
         docs.select(F.col("doc_id").cast("long"), words(F.col("text").cast("string")).alias("words"))
         .select("doc_id", "words", shared.alias("shared"))
-        .select("doc_id", F.size("words").cast("long").alias("n_words"), places.alias("places"), "shared", F.when(enough, F.col("words")).alias("words"))
+        .select("doc_id", F.size("words").cast("long").alias("n_words"), places.alias("places"), "shared", "words", steps.alias("steps"))
+        .withColumn("words", F.when(F.size("steps") > 0, F.col("words")))
     )
     held = {r.word: r["count"] for r in scanned.select(F.explode("shared").alias("word")).groupBy("word").count().collect()}
     order = sorted(vocabulary, key=lambda w: (held.get(w, 0), w))
     # One row for each notice and word of its prefix.
     prefixes = [
         F.struct(
-            F.lit(label).alias("label"), literal(ranked).alias("notice"), F.lit(wanted[label]).alias("wanted"),
-            F.lit(at).alias("notice_at"), F.lit(word).alias("word"),
+            F.lit(label).alias("label"), literal(ranked).alias("notice"), F.lit(wanted).alias("wanted"),
+            F.lit(step).alias("step"), F.lit(at).alias("notice_at"), F.lit(word).alias("word"),
         )
-        for label, found in notices.items()
+        for (label, found, step), wanted in wanted_of.items()
         for ranked in [sorted(found, key=order.index)]
-        for at, word in enumerate(ranked[: len(ranked) - wanted[label] + 1])
+        for at, word in enumerate(ranked[: len(ranked) - wanted + 1])
     ]
     index = docs.sparkSession.range(1).select(F.inline(F.array(*prefixes)))
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(step))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.col("step"))
     blocks = (
-        scanned.where("words is not null").select("doc_id", "words", F.explode(starts).alias("start"))
-        .select("doc_id", "start", F.array_intersect(literal(order), F.slice("words", F.col("start") + 1, 2 * step)).alias("block"))
-        .where(F.size("block") >= min(wanted.values(), default=1))
-        .select("doc_id", "start", "block", F.posexplode("block").alias("block_at", "word"))
+        scanned.where("words is not null").select("doc_id", "words", F.explode("steps").alias("step"))
+        .select("doc_id", "words", "step", F.explode(starts).alias("start"))
+        .select("doc_id", "step", "start", F.array_intersect(literal(order), F.slice("words", F.col("start") + 1, 2 * F.col("step"))).alias("block"))
+        .where(F.size("block") >= min(wanted_of.values(), default=1))
+        .select("doc_id", "step", "start", "block", F.posexplode("block").alias("block_at", "word"))
     )
     left = F.least(F.size("notice") - F.col("notice_at"), F.size("block") - F.col("block_at"))
     common = F.size(F.array_intersect("notice", "block"))
     met = (
-        blocks.join(F.broadcast(index), "word")  # a few words for each notice
+        blocks.join(F.broadcast(index), ["word", "step"])  # a few words for each notice
         .where((F.size("block") >= F.col("wanted")) & (F.col("notice_at") + left >= F.col("wanted")))
         .where(common >= F.col("wanted"))
         .select("doc_id", F.struct("start", "label", (common / F.size("notice")).alias("containment")).alias("notice"))

@@ -28,14 +28,13 @@ def plain(text):
         (i, label) for phrase, label in m.PHRASES.items() for i in range(len(words))
         if words[i : i + len(phrase.split())] == phrase.split()
     ]
-    step = max(len(m.notice_words(t)) for t in m.NOTICES.values())
     notices = set()
-    for start in range(0, len(words), step):
-        block = set(words[start : start + 2 * step])
-        for label, notice in m.NOTICES.items():
-            wanted = set(m.notice_words(notice))
-            if len(wanted & block) / len(wanted) >= 0.8:
-                notices.add((start, label, len(wanted & block) / len(wanted)))
+    for label, notice in m.TEMPLATES:
+        step, wanted = m.block_step(len(m.notice_words(notice))), set(m.notice_words(notice))
+        for start in range(0, len(words), step):
+            common = wanted & set(words[start : start + 2 * step])
+            if len(common) / len(wanted) >= 0.8:
+                notices.add((start, label, len(common) / len(wanted)))
     return len(words), sorted(places), notices
 
 
@@ -52,6 +51,26 @@ def test_odd_texts_equal_all_comparisons(spark):
     check(docs.withColumn("words", F.lit("clash")).withColumn("label", F.lit(1)))
 
 
+def test_licenses_are_known_by_their_own_text(spark):
+    isc = """Permission to use, copy, modify, and/or distribute this software for any
+        purpose with or without fee is hereby granted, provided that the above
+        copyright notice and this permission notice appear in all copies.
+
+        THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+        REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY
+        AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
+        INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM
+        LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR
+        OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
+        PERFORMANCE OF THIS SOFTWARE."""
+    texts = [("isc", isc), *m.TEXTS.items()]
+    rows = [(i, "word " * (97 * i) + f"Copyright 2020 Someone\n\n{text}" + " tail" * 700) for i, (_, text) in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    check(docs)
+    for row in m.scan(docs).collect():
+        assert texts[row.doc_id][0] in {x.label for x in row.notices}, row
+
+
 def test_stored_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     check(spark.read.parquet(f"{folder}/documents.parquet"))
