@@ -215,8 +215,11 @@ def judge(docs: DataFrame, trusted_ids: DataFrame, quantile: float = KEEP_QUANTI
 
 
 def trusted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ids of the documents that people labelled as good text."""
-    return read_table(spark, tables_dir, "labels").where("quality = 1").select("doc_id").distinct()
+    """Ids of the documents that people labelled as good text and never as toxic."""
+    labels = read_table(spark, tables_dir, "labels").groupBy("doc_id").agg(
+        F.expr("bool_or(quality = 1 and toxic = 0)").alias("good"), F.expr("bool_or(toxic = 1)").alias("toxic")
+    )
+    return labels.where("good and not toxic").select("doc_id")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

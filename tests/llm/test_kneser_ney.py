@@ -82,6 +82,12 @@ def test_clean_text_of_rare_languages_stays(spark):
         assert row.kept >= 0.95 and (row.judged > 0) == (n > 0), (n, row)
 
 
+def test_toxic_text_is_not_trusted(spark, scratch_dir):
+    labels = [(1, 1, 0), (2, 1, 1), (3, 0, 0), (4, 1, 0), (4, 1, 1), (5, 1, 0), (5, 1, 0)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    assert sorted(r.doc_id for r in m.trusted_documents(spark, scratch_dir).collect()) == [1, 5]
+
+
 def test_odd_rows(spark):
     draw = random.Random(5)
     words = "the quiet river runs past an old mill where people meet".split()
