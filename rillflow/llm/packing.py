@@ -29,7 +29,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 # Items that one task packs at a time, 16 bytes each.
-GROUP_ITEMS = 1 << 20
+GROUP_ITEMS = 1 << 16
 # Words in a task's table, about 60 MB.
 TABLE_WORDS = 1 << 18
 # Text split at a time inside a task; a longer text is a block of its own.
@@ -160,34 +160,27 @@ def best_fit(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return sequence, offset
 
 
-def _packed_groups(items: DataFrame, size: int, group_items: int) -> DataFrame:
-    """``(item, sequence, offset, filled)`` with each partition packed on its own.
+def _packed_groups(items: DataFrame, size: int, groups: int) -> DataFrame:
+    """``(item, sequence, offset, filled)`` with each of ``groups`` groups of items packed on its own.
 
-    A sequence has the name of its first item, so names stay unique over all rounds.
+    Groups are drawn by hash, so that each has long and short items.  A
+    sequence has the name of its first item: names stay unique over all rounds.
     """
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []
-        for batch in batches:
-            waiting.append(batch)
-            if sum(map(len, waiting)) >= group_items:
-                yield packed(waiting)
-                waiting = []
-        if waiting:
-            yield packed(waiting)
-
-    def packed(waiting: list[pa.RecordBatch]) -> pa.RecordBatch:
-        items = np.concatenate([batch["item"].to_numpy() for batch in waiting])
-        lengths = np.concatenate([batch["length"].to_numpy() for batch in waiting])
+        group = list(batches)
+        if not group:
+            return
+        items, lengths = (column.to_numpy() for column in pa.Table.from_batches(group).columns)
         number, offset = best_fit(lengths, size)
-        count = int(number.max(initial=-1)) + 1
-        names, filled = np.empty(count, np.int64), np.bincount(number, lengths, count).astype(np.int64)
+        filled = np.bincount(number, lengths).astype(np.int64)
+        names = np.empty(len(filled), np.int64)
         names[number[offset == 0]] = items[offset == 0]
-        return pa.RecordBatch.from_pydict(
+        yield pa.RecordBatch.from_pydict(
             {"item": items, "sequence": names[number], "offset": offset, "filled": filled[number]}
         )
 
-    return items.mapInArrow(of, "item long, sequence long, offset long, filled long")
+    return items.repartition(groups, "item").mapInArrow(of, "item long, sequence long, offset long, filled long")
 
 
 def pack(
@@ -195,47 +188,37 @@ def pack(
 ) -> DataFrame:
     """``(item, sequence, offset)``: items ``(item, length)`` laid into sequences of at most ``size``.
 
-    ``item`` is a unique long and lengths are from 1 to ``size``.  Items are
-    first spread by hash, so that every task has long and short ones.  Sequences
-    with at most ``spare`` places left (one in 256 by default) are done after a
-    round.  The rounds end when one task has packed all that were left, or when
-    a round joined less than one in a hundred of them: then they are too full
-    to be joined at all.
+    ``item`` is a unique long and lengths are from 1 to ``size``.  Each round
+    packs groups of about ``group_items``.  Sequences with at most ``spare``
+    places left (one in 256 by default) are done; the others are the items of
+    the next round.  The rounds end when one group held all that were left, or
+    when a round joined less than one in a hundred of them: then they are too
+    full to be joined at all.
     """
-    spare = size // 256 if spare is None else spare
-    placed = checkpointed(_packed_groups(items.select("item", "length").repartition("item"), size, group_items))
-    left = _unfinished(placed, size - spare)
+    enough = size - (size // 256 if spare is None else spare)
+    left = items.select("item", F.col("length").cast("long"))
     count = left.count()
-    moves = None
-    while count > 1:
-        groups = -(-count // group_items)
-        packed = checkpointed(_packed_groups(left.repartition(groups, "item"), size, group_items))
-        moved = packed.select(F.col("item").alias("from"), F.col("sequence").alias("to"), F.col("offset").alias("by"))
-        moves = moved if moves is None else checkpointed(_followed(moves, moved))
-        left = _unfinished(packed, size - spare)
+    placed = moves = None
+    while True:
+        groups = max(1, -(-count // group_items))
+        packed = checkpointed(_packed_groups(left, size, groups))
+        left = packed.where((F.col("offset") == 0) & (F.col("filled") < enough)).select(
+            F.col("sequence").alias("item"), F.col("filled").alias("length")
+        )
+        packed = packed.drop("filled")
+        if placed is None:
+            placed = packed
+        else:
+            moves = packed if moves is None else checkpointed(_moved(moves, packed))
         before, count = count, left.count()
         if groups == 1 or count > 0.99 * before:
-            break
-    found = placed.select("item", "sequence", "offset")
-    return found if moves is None else _moved(found, moves)
-
-
-def _unfinished(placed: DataFrame, enough: int) -> DataFrame:
-    return placed.where((F.col("offset") == 0) & (F.col("filled") < enough)).select(
-        F.col("sequence").alias("item"), F.col("filled").alias("length")
-    )
-
-
-def _followed(moves: DataFrame, moved: DataFrame) -> DataFrame:
-    """Earlier moves continued by the next round's."""
-    further = moved.toDF("to", "further", "more")
-    return moves.join(further, "to", "left").select(
-        "from", F.coalesce("further", "to").alias("to"), (F.col("by") + F.coalesce("more", F.lit(0))).alias("by")
-    )
+            return placed if moves is None else _moved(placed, moves)
 
 
 def _moved(placed: DataFrame, moves: DataFrame) -> DataFrame:
-    return placed.join(moves.withColumnRenamed("from", "sequence"), "sequence", "left").select(
+    """Items whose sequence became an item itself, at their place in the sequence that took it in."""
+    moves = moves.toDF("sequence", "to", "by")
+    return placed.join(moves, "sequence", "left").select(
         "item", F.coalesce("to", "sequence").alias("sequence"), (F.col("offset") + F.coalesce("by", F.lit(0))).alias("offset")
     )
 
