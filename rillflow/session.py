@@ -52,6 +52,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def stream_id(spark: SparkSession) -> str:
+    """Id of the stream whose batch is being written, or ``batch`` outside a stream.
+
+    Spark keeps the id in the checkpoint: a restart on the same checkpoint has
+    the same id, and one on a fresh checkpoint, whose batches are numbered from 0
+    again, has another.
+    """
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Configured shuffle width, used to size range buckets and writers."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

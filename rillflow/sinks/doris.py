@@ -1,11 +1,14 @@
 """Doris unique-key loads: labelled JSON-lines batches that carry deletes.
 
 Each micro-batch is folded to one outcome per id, hash-partitioned by id and
-sent partition by partition through Doris Stream Load.  A load's label is
-``<prefix>_<query>_<batch>_<partition>``: a retried batch rebuilds the same
-partitions with the same labels, and Doris refuses a label it has already
-committed, so retries never apply a load twice.  Deletes are rows with
-``__DORIS_DELETE_SIGN__ = 1``.
+sent partition by partition through Doris Stream Load.  Tasks only prepare
+their loads; once all have succeeded they are committed one after another, so a
+batch that fails half-way shows nothing.
+
+A load's label is ``<prefix>_<stream>_<batch>_<partition>``: a retried batch
+rebuilds the same partitions with the same labels, and Doris refuses a label it
+already has, so retries never apply a load twice.  The stream's id is new with
+every fresh checkpoint.  Deletes are rows with ``__DORIS_DELETE_SIGN__ = 1``.
 
 The transport is a plain callable so that tests and dry runs can capture
 requests instead of sending them.
@@ -19,9 +22,10 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,12 +101,22 @@ class StreamLoadTarget:
     def url(self, node: str) -> str:
         return f"http://{node}/api/{self.database}/{self.table}/_stream_load"
 
-    def headers(self, label: str) -> dict[str, str]:
+    def commit_url(self, node: str) -> str:
+        return f"http://{node}/api/{self.database}/{self.table}/_stream_load_2pc"
+
+    def login(self) -> dict[str, str]:
         token = base64.b64encode(f"{self.user}:{self.password}".encode()).decode()
+        return {"Authorization": f"Basic {token}"}
+
+    def commit_headers(self, label: str) -> dict[str, str]:
+        return {**self.login(), "label": label, "txn_operation": "commit"}
+
+    def headers(self, label: str) -> dict[str, str]:
         return {
-            "Authorization": f"Basic {token}",
+            **self.login(),
             "Expect": "100-continue",
             "label": label,
+            "two_phase_commit": "true",
             "format": "json",
             "read_json_by_line": "true",
             "merge_type": "MERGE",
@@ -140,44 +154,63 @@ def http_transport(
     raise OSError(f"more than {MAX_REDIRECTS} redirects, the last to {url}")
 
 
-def _accepted(answer: dict) -> bool:
+def _prepared(answer: dict) -> bool:
     status = answer.get("Status")
-    # A label that exists counts only when the load under it has finished.
-    known = status == "Label Already Exists" and answer.get("ExistingJobStatus") == "FINISHED"
+    # A label that exists counts only when the load under it has got that far.
+    known = status == "Label Already Exists" and answer.get("ExistingJobStatus") in ("PRECOMMITTED", "FINISHED")
     return known or status in ("Success", "Publish Timeout")
 
 
+def _committed(answer: dict) -> bool:
+    # A replayed batch commits loads again; those that are visible by now say so.
+    return answer.get("status", answer.get("Status")) == "Success" or "already" in str(answer.get("msg", ""))
+
+
 def send_partition(
     target: StreamLoadTarget, rows: Iterable, transport: Transport = http_transport
-) -> None:
-    """Send one partition's lines as labelled loads of bounded size, retrying failures.
+) -> list[str]:
+    """Prepare one partition's lines as loads of bounded size, retrying failures; returns their labels.
 
     The rows come in a fixed order, so a repeated batch cuts them into the same
     requests; the second and later ones add their number to the label.
     """
     lines: list[bytes] = []
-    size = number = 0
-    label = ""
+    labels: list[str] = []
+    size = 0
+
+    def send() -> None:
+        labels.append(f"{label}_{len(labels)}" if labels else label)
+        _request(target, target.url, target.headers(labels[-1]), b"".join(lines), _prepared, transport)
+
     for row in rows:
         line = row["line"].encode() + b"\n"
         if lines and size + len(line) > REQUEST_BYTES:
-            _send(target, f"{label}_{number}" if number else label, b"".join(lines), transport)
-            lines, size, number = [], 0, number + 1
+            send()
+            lines, size = [], 0
         label = row["label"]
         lines.append(line)
         size += len(line)
     if lines:
-        _send(target, f"{label}_{number}" if number else label, b"".join(lines), transport)
+        send()
+    return labels
 
 
-def _send(target: StreamLoadTarget, label: str, body: bytes, transport: Transport) -> None:
+def _request(
+    target: StreamLoadTarget,
+    url: Callable[[str], str],
+    headers: dict[str, str],
+    body: bytes,
+    accepted: Callable[[dict], bool],
+    transport: Transport,
+) -> None:
     nodes: Sequence[str] = [n.strip() for n in target.fenodes.split(",") if n.strip()]
+    label = headers["label"]
     last_error: Exception | None = None
     for attempt in range(target.max_retries + 1):
         node = nodes[attempt % len(nodes)]
         try:
-            answer = transport(target.url(node), target.headers(label), body)
-            if _accepted(answer):
+            answer = transport(url(node), headers, body)
+            if accepted(answer):
                 return
             last_error = RuntimeError(f"stream load {label} failed: {answer}")
         except (OSError, urllib.error.URLError, ValueError) as error:
@@ -195,6 +228,16 @@ def load_batch(
     load_partitions: int | None = None,
     transport: Transport = http_transport,
 ) -> None:
-    """Load one folded batch: every load partition sends from its own task."""
+    """Load one folded batch: every load partition is sent by its own task, then all are committed.
+
+    The labels, one for each request of up to 64 MiB, come back to the driver.
+    """
     rows = load_rows(folded, label_prefix, query_id, batch_id, load_partitions)
-    rows.sortWithinPartitions("id").foreachPartition(lambda it: send_partition(target, it, transport))
+
+    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines = (row for batch in batches for row in batch.to_pylist())
+        yield pa.RecordBatch.from_pydict({"label": pa.array(send_partition(target, lines, transport), pa.string())})
+
+    prepared = rows.sortWithinPartitions("id").select("label", "line").mapInArrow(prepare, "label string")
+    for row in sorted(prepared.collect()):
+        _request(target, target.commit_url, target.commit_headers(row.label), b"", _committed, transport)

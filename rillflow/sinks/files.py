@@ -1,61 +1,116 @@
-"""JSON-lines files that appear only when complete, once per micro-batch.
-
-A batch is written by Spark's batch writer into a fresh hidden staging folder
-and then renamed into the output folder under names derived from the batch id
-(``part-<batch>-<n>.json``).  A replayed batch produces the same rows under
-the same names, so a name that is already published is left as it is and a
-restart never repeats rows; readers listing the folder only ever see
-finished files.  Renames are metadata operations on the driver; rows never
-pass through it.  Only the staging folder of the same call is deleted.
+"""Data files that appear only when complete, once per micro-batch.
+
+Spark writes a batch into a fresh hidden folder.  One rename then claims the
+batch, and its files move from there into the output folder.  A batch that is
+replayed after a crash finds the claim and only moves what is left of it, so two
+attempts never mix, however they split the rows.  File names hold the stream's
+id and the batch number: a stream on a fresh checkpoint adds to what earlier
+ones wrote.  Renames are metadata operations on the driver; rows never pass
+through it.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from rillflow.session import stream_id
+
 # Zoneless times as ``yyyy-MM-dd HH:mm:ss.SSS``; null fields are written.
 JSON_WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSS",
     "ignoreNullFields": "false",
 }
+PARQUET_WRITE_OPTIONS = {"compression": "zstd"}
+
+
+class BatchFiles:
+    """``foreachBatch`` function that adds each batch's rows to ``output`` as files.
+
+    ``num_files`` joins a batch into that many files; by default every task
+    writes its own.  ``partitioned_by`` names the columns whose values become
+    folders.  Only folders made by the same object are deleted.
+    """
+
+    def __init__(
+        self,
+        output: str,
+        file_format: str = "parquet",
+        options: Mapping[str, str] | None = None,
+        num_files: int | None = None,
+        partitioned_by: Sequence[str] = (),
+    ):
+        self.output = output.rstrip("/")
+        self.file_format = file_format
+        self.options = options or {}
+        self.num_files = num_files
+        self.partitioned_by = partitioned_by
+        self.written: set[str] = set()
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.write(batch, batch_id)
+
+    def write(self, batch: DataFrame, batch_id: int) -> int:
+        """Publish one batch; returns the number of files published now."""
+        spark = batch.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path
+        fs = path(self.output).getFileSystem(spark._jsc.hadoopConfiguration())
+        name = f"{stream_id(spark)}-{batch_id:08d}"
+        claim = path(f"{self.output}/_staging/{name}")
+        made = not fs.exists(claim)
+        if made:
+            if self.published(spark, name):
+                return 0
+            attempt = f"{self.output}/_staging/_{name}-{uuid.uuid4().hex}"
+            rows = batch.repartition(self.num_files) if self.num_files else batch
+            rows.write.format(self.file_format).options(**self.options).partitionBy(*self.partitioned_by).save(attempt)
+            if not fs.rename(path(attempt), claim):
+                raise OSError(f"could not claim batch {name} under {self.output}")
+        moved = self._move(spark, fs, claim, name)
+        if made:
+            # Made above, in this call; a claim that an earlier run left stays, without files.
+            fs.delete(claim, True)
+        self.written.add(name)
+        return moved
+
+    def published(self, spark, name: str) -> bool:
+        """Whether files of a batch lie in the output; only a stream's first batch in a run can be a replay."""
+        stream = name.rpartition("-")[0]
+        if name not in self.written and any(w.rpartition("-")[0] == stream for w in self.written):
+            return False
+        path = spark._jvm.org.apache.hadoop.fs.Path
+        fs = path(self.output).getFileSystem(spark._jsc.hadoopConfiguration())
+        return bool(fs.globStatus(path(f"{self.output}/{'*/' * len(self.partitioned_by)}part-{name}-*")))
+
+    def _move(self, spark, fs, claim, name: str) -> int:
+        path = spark._jvm.org.apache.hadoop.fs.Path
+        base = claim.toUri().getPath()
+        files = fs.listFiles(claim, True)
+        found = []
+        while files.hasNext():
+            found.append(files.next().getPath())
+        number = 0
+        for source in sorted(found, key=lambda f: f.toUri().getPath()):
+            if not source.getName().startswith("part-"):
+                continue
+            folder = source.getParent().toUri().getPath()[len(base) :].strip("/")
+            _, task, rest = source.getName().split("-", 2)
+            target = path("/".join(filter(None, (self.output, folder, f"part-{name}-{task}{rest[rest.index('.'):]}"))))
+            fs.mkdirs(target.getParent())
+            if not fs.rename(source, target):
+                raise OSError(f"could not publish {source} as {target}")
+            number += 1
+        return number
+
+
+def json_files(output: str, num_files: int = 1) -> BatchFiles:
+    """Adds each batch to ``output`` as JSON lines."""
+    return BatchFiles(output, "json", JSON_WRITE_OPTIONS, num_files)
 
 
-def _fs(spark, path: str):
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
-
-
-def write_json_batch(batch: DataFrame, output: str, batch_id: int, num_files: int = 1) -> int:
-    """Publish one batch as ``num_files`` JSON-lines files; returns the number published now."""
-    spark = batch.sparkSession
-    staging = f"{output.rstrip('/')}/_staging/batch-{batch_id}-{uuid.uuid4().hex}"
-    batch.repartition(num_files).write.options(**JSON_WRITE_OPTIONS).json(staging)
-    fs, stage_path = _fs(spark, staging)
-    jvm = spark._jvm
-    published = 0
-    statuses = fs.listStatus(stage_path)
-    parts = sorted(s.getPath().getName() for s in statuses if s.getPath().getName().startswith("part-"))
-    for n, name in enumerate(parts):
-        src = jvm.org.apache.hadoop.fs.Path(stage_path, name)
-        dst = jvm.org.apache.hadoop.fs.Path(f"{output.rstrip('/')}/part-{batch_id:08d}-{n:05d}.json")
-        if fs.exists(dst):
-            continue
-        if not fs.rename(src, dst):
-            raise OSError(f"could not publish {src} as {dst}")
-        published += 1
-    # The staging folder was made above, in this call.
-    fs.delete(stage_path, True)
-    return published
-
-
-def json_files_writer(output: str, num_files: int = 1):
-    """``foreachBatch`` function that publishes each batch under ``output``."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_json_batch(batch, output, batch_id, num_files)
-
-    return write
+def parquet_files(output: str, partitioned_by: Sequence[str] = ()) -> BatchFiles:
+    """Adds each batch to ``output`` as zstd Parquet."""
+    return BatchFiles(output, "parquet", PARQUET_WRITE_OPTIONS, partitioned_by=partitioned_by)

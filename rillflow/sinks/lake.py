@@ -6,15 +6,12 @@ namespace and table are created idempotently, appends go through Iceberg's
 streaming writer (one snapshot per micro-batch, exactly once) and keyed
 changes through ``MERGE INTO``.
 
-Without an Iceberg runtime the same jobs write plain Parquet:
-
-* appends use Spark's file sink, partitioned the same way, whose commit log
-  makes each micro-batch appear exactly once;
-* keyed tables are kept as one snapshot folder per committed batch plus a
-  commit marker per batch.  Each batch writes a new folder (never the one
-  being read) and then creates its marker, so a replayed batch commits nothing
-  new.  This rewrites the table per batch and is meant for small tables and
-  tests.
+Each merge stores its stream and batch number in the snapshot that it commits,
+so a batch that is replayed after a crash is found there and not merged again.
+
+Without an Iceberg runtime the same jobs write plain Parquet: appends add the
+files of each batch, partitioned the same way, and a keyed table is the outcomes
+of all batches, of which readers take the latest per key.
 """
 
 from __future__ import annotations
@@ -24,8 +21,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.operators.merge import apply_folded_changes
-from rillflow.sinks.storage import StateFolder
+from rillflow.session import stream_id
+from rillflow.sinks.files import parquet_files
 
 # Table layout of the per-minute traffic table: zstd Parquet, 512 MiB files.
 TRAFFIC_TABLE_PROPERTIES = {
@@ -134,56 +131,94 @@ def merge_into_sql(target: str, source_view: str, keys: Sequence[str], columns:
     )
 
 
-class SnapshotTable:
-    """A keyed Parquet table kept as snapshot folders plus one commit marker per batch."""
+# Where a snapshot tells which batch of which stream it holds.
+STREAM_PROPERTY = "rillflow.stream"
+BATCH_PROPERTY = "rillflow.batch"
+SNAPSHOT_PROPERTY = "spark.sql.iceberg.snapshot-property."
+
+
+def last_merged_batch(spark: SparkSession, table: str, stream: str) -> int | None:
+    """Number of the last batch of ``stream`` that a snapshot of the table holds."""
+    last = f"max(CAST(summary['{BATCH_PROPERTY}'] AS BIGINT))"
+    return spark.sql(
+        f"SELECT {last} FROM {quote(table)}.snapshots WHERE summary['{STREAM_PROPERTY}'] = '{stream}'"
+    ).first()[0]
+
+
+def commit_batch(spark: SparkSession, statement: str, stream: str, batch_id: int) -> None:
+    """Run a statement whose snapshot also stores the stream and the batch number."""
+    settings = {SNAPSHOT_PROPERTY + STREAM_PROPERTY: stream, SNAPSHOT_PROPERTY + BATCH_PROPERTY: str(batch_id)}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        spark.sql(statement)
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
+class MergedTable:
+    """``MERGE INTO`` a catalog table, once for each batch of a stream."""
+
+    def __init__(self, table: str, keys: Sequence[str], columns: Sequence[str]):
+        self.table = table
+        self.keys = keys
+        self.columns = columns
+        self.last: dict[str, int] = {}
+
+    def apply(self, folded: DataFrame, batch_id: int) -> bool:
+        """Merge one outcome per key; False when the table already holds that batch."""
+        spark = folded.sparkSession
+        stream = stream_id(spark)
+        if stream not in self.last:
+            merged = last_merged_batch(spark, self.table, stream)
+            self.last[stream] = -1 if merged is None else merged
+        if batch_id <= self.last[stream]:
+            return False
+        view = f"_merged_batch_{batch_id}"
+        folded.createOrReplaceTempView(view)
+        commit_batch(spark, merge_into_sql(self.table, view, self.keys, self.columns), stream, batch_id)
+        spark.catalog.dropTempView(view)
+        self.last[stream] = batch_id
+        return True
+
 
-    def __init__(self, spark: SparkSession, location: str, schema_ddl: str):
+class OutcomeFolder:
+    """A keyed table as Parquet files of every batch's outcomes; readers take the latest per key.
+
+    Nothing is rewritten, and a stream on a fresh checkpoint goes on after what
+    earlier ones wrote.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, schema_ddl: str, keys: Sequence[str] = ("id",)):
         self.spark = spark
         self.location = location.rstrip("/")
         self.schema_ddl = schema_ddl
-        self._state = StateFolder(spark, self.location)
+        self.keys = keys
+        self.columns = spark.createDataFrame([], schema_ddl).columns
+        self._files = parquet_files(self.location)
+        self._applied: int | None = None
 
-    def current_batch(self) -> int | None:
-        last = self._state.committed()
-        return None if last is None else last[0]
+    def outcomes(self) -> DataFrame:
+        """Every outcome written so far, with ``deleted`` and the number of its batch in ``applied``."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.location)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).mkdirs(path)
+        return self.spark.read.schema(f"applied bigint, deleted boolean, {self.schema_ddl}").parquet(self.location)
 
     def read(self) -> DataFrame:
-        last = self._state.committed()
-        if last is None:
-            return self.spark.createDataFrame([], self.schema_ddl)
-        return self.spark.read.schema(self.schema_ddl).parquet(last[1])
-
-    def apply(self, folded: DataFrame, batch_id: int, keys: Sequence[str] = ("id",)) -> bool:
-        """Commit ``folded`` as batch ``batch_id``; False when that batch is already committed."""
-        current = self.current_batch()
-        if current is not None and batch_id <= current:
-            return False
-        updated = apply_folded_changes(self.read(), folded, keys)
-        path = self._state.fresh(f"snapshot-{batch_id:012d}")
-        updated.write.option("compression", "zstd").parquet(path)
-        if not self._state.commit(batch_id, path):
-            return False
-        previous = self._state.committed(before=batch_id)
-        # Keep the new snapshot and the one readers may still be scanning.
-        self._state.forget_except({path, previous[1] if previous else ""})
-        return True
-
-
-def append_stream_writer(
-    stream: DataFrame,
-    table: str | None,
-    checkpoint: str,
-    partitioned_by: Sequence[str] = ("window_start",),
-    path: str | None = None,
-):
-    """Append writer for a partitioned table: Iceberg by name, or Parquet files at ``path``."""
-    writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    if path is None:
-        return writer.format("iceberg").option("fanout-enabled", "true"), table
-    return (
-        writer.format("parquet").partitionBy(*partitioned_by).option("compression", "zstd").option("path", path),
-        None,
-    )
+        """The table: the last outcome of each key, without deleted ones."""
+        latest = self.outcomes().groupBy(*self.keys).agg(
+            F.max_by(F.struct("deleted", *(c for c in self.columns if c not in self.keys)), "applied").alias("_last")
+        )
+        rows = latest.where("not _last.deleted")
+        return rows.select(*(c if c in self.keys else F.col(f"_last.{c}").alias(c) for c in self.columns))
+
+    def apply(self, folded: DataFrame, batch_id: int) -> bool:
+        """Add one outcome per key; False when the folder already holds that batch."""
+        if self._applied is None:
+            self._applied = self.outcomes().agg(F.max("applied")).first()[0] or 0
+        self._applied += 1
+        return self._files.write(folded.select(F.lit(self._applied).cast("bigint").alias("applied"), "deleted", *self.columns), batch_id) > 0
 
 
 def read_partitioned(spark: SparkSession, path: str, schema_ddl: str, partitioned_by: Sequence[str]) -> DataFrame:

@@ -23,7 +23,7 @@ from rillflow.sinks import jdbc as jdbc_sink
 from rillflow.sinks.lake import (
     KEYED_TABLE_PROPERTIES,
     TRAFFIC_TABLE_PROPERTIES,
-    SnapshotTable,
+    OutcomeFolder,
     ensure_table,
     iceberg_glue_catalog_conf,
 )
@@ -125,7 +125,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--drop-null-keys", action="store_true")
     catalog_options(p)
     p.add_argument("--table", help="Iceberg table for MERGE INTO")
-    p.add_argument("--path", help="Parquet snapshot table folder")
+    p.add_argument("--path", help="Parquet folder when no Iceberg catalog is attached")
     p = add("cdc-to-doris", help="change topic -> Doris unique-key table")
     p.add_argument("--drop-null-keys", action="store_true")
     p.add_argument("--fenodes", required=True)
@@ -176,17 +176,16 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "cdc-to-lake":
         if args.table:
             ensure_table(spark, args.table, REPLICA_DDL, "iceberg", (), KEYED_TABLE_PROPERTIES)
-            log = jobs.checkpoint_for(spark, "cdc_replica_to_lake", args.checkpoint) + "/merged_batches"
-            writer = jobs.lake_replica_writer(args.table, log, spark.table(args.table).schema)
+            writer = jobs.lake_replica_writer(args.table, spark.table(args.table).schema)
         else:
-            writer = jobs.lake_replica_writer(SnapshotTable(spark, args.path, REPLICA_DDL))
+            writer = jobs.lake_replica_writer(OutcomeFolder(spark, args.path, REPLICA_DDL))
         query = jobs.start_cdc_replica(
             spark, _source(spark, args, "earliest"), writer,
             on_null_key="drop" if args.drop_null_keys else "fail", query_name="cdc_replica_to_lake", **kw,
         )
     elif args.job == "cdc-to-doris":
         target = doris_sink.StreamLoadTarget(args.fenodes, args.database, args.table, args.user, _password(args) or "")
-        writer = jobs.doris_replica_writer(target, args.label_prefix, "cdc_replica_to_doris", args.report_path)
+        writer = jobs.doris_replica_writer(target, args.label_prefix, args.report_path)
         query = jobs.start_cdc_replica(
             spark, _source(spark, args, "earliest"), writer,
             on_null_key="drop" if args.drop_null_keys else "fail", query_name="cdc_replica_to_doris", **kw,

@@ -42,12 +42,11 @@ from rillflow.operators.decode import annotate_activity, decode_profiles
 from rillflow.operators.merge import require_keys
 from rillflow.operators.windows import audit_time, category_filter
 from rillflow.plans.activity import PROFILE_COLUMNS, latest_profiles
-from rillflow.session import checkpoint_root
+from rillflow.session import checkpoint_root, stream_id
 from rillflow.sinks import doris as doris_sink
 from rillflow.sinks import jdbc as jdbc_sink
-from rillflow.sinks.files import json_files_writer
-from rillflow.sinks.lake import SnapshotTable, append_stream_writer, merge_into_sql
-from rillflow.sinks.storage import StateFolder
+from rillflow.sinks.files import json_files, parquet_files
+from rillflow.sinks.lake import MergedTable, OutcomeFolder
 from rillflow.sources.tables import RECORD_SCHEMA
 from rillflow.streaming.arrival import ArrivalWindowCounter, print_rows
 
@@ -243,7 +242,7 @@ def start_traffic_to_files(
         counts.writeStream.queryName(query_name)
         .outputMode("append")
         .option("checkpointLocation", checkpoint_for(spark, query_name, checkpoint))
-        .foreachBatch(json_files_writer(output))
+        .foreachBatch(json_files(output))
     )
     return with_trigger(writer, trigger).start()
 
@@ -269,11 +268,14 @@ def start_traffic_to_lake(
     """
     records = _with_heartbeat(spark, records, clock, heartbeat)
     counts = traffic_counts_stream(records, clock, delay, now=now)
-    writer, name = append_stream_writer(
-        counts, table, checkpoint_for(spark, query_name, checkpoint), ("window_start",), path
+    writer = (
+        counts.writeStream.queryName(query_name)
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint_for(spark, query_name, checkpoint))
     )
-    writer = with_trigger(writer.queryName(query_name), trigger)
-    return writer.toTable(name) if name else writer.start()
+    if path:
+        return with_trigger(writer.foreachBatch(parquet_files(path, ["window_start"])), trigger).start()
+    return with_trigger(writer.format("iceberg").option("fanout-enabled", "true"), trigger).toTable(table)
 
 
 def replay_to_the_end(
@@ -374,38 +376,22 @@ def jdbc_replica_writer(target: jdbc_sink.JdbcTarget) -> Callable[[DataFrame, in
 
 
 def lake_replica_writer(
-    table: SnapshotTable | str, commit_log: str | None = None, schema: StructType | None = None
+    table: OutcomeFolder | str, schema: StructType | None = None
 ) -> Callable[[DataFrame, int], None]:
-    """``MERGE INTO`` an Iceberg table by name, or commit a Parquet snapshot.
+    """``MERGE INTO`` an Iceberg table by name, or add the outcomes to a Parquet folder.
 
-    For a table name, ``commit_log`` (a folder under the checkpoint folder)
-    gets a marker per merged batch so that a replayed batch commits nothing new,
-    and rows are conformed to ``schema``, the table's columns in order, id first.
+    For a table name, rows are conformed to ``schema``, the table's columns in order, id first.
     """
-    logs: list[StateFolder] = []
+    if isinstance(table, OutcomeFolder):
+        return lambda folded, batch_id: table.apply(folded, batch_id)
     columns = schema.names if schema else REPLICA_COLUMNS
+    merged = MergedTable(table, columns[:1], columns)
 
     def apply(folded: DataFrame, batch_id: int) -> None:
-        if isinstance(table, SnapshotTable):
-            table.apply(folded, batch_id)
-            return
-        spark = folded.sparkSession
-        if commit_log and not logs:
-            logs.append(StateFolder(spark, commit_log))
-        for log in logs:
-            last = log.committed()
-            if last is not None and batch_id <= last[0]:
-                return
         if schema:
             flagged = StructType([StructField("deleted", BooleanType()), *schema.fields])
             folded = conform(folded.select("deleted", *REPLICA_COLUMNS), flagged)
-        view = f"_cdc_batch_{batch_id}"
-        folded.createOrReplaceTempView(view)
-        spark.sql(merge_into_sql(table, view, columns[:1], columns))
-        spark.catalog.dropTempView(view)
-        for log in logs:
-            log.commit(batch_id, table)
-            log.forget_except(set())
+        merged.apply(folded, batch_id)
 
     return apply
 
@@ -413,23 +399,22 @@ def lake_replica_writer(
 def doris_replica_writer(
     target: doris_sink.StreamLoadTarget,
     label_prefix: str,
-    query_id: str,
     report_path: str,
     load_partitions: int | None = None,
     transport: doris_sink.Transport = doris_sink.http_transport,
 ) -> Callable[[DataFrame, int], None]:
-    """Labelled Stream Loads per batch; ids over the target limits are reported, not loaded."""
+    """Labelled loads per batch; ids over the target limits are reported, not loaded.
+
+    ``report_path`` becomes a Parquet table of these ids with their batch.
+    """
+    reports = parquet_files(report_path)
 
     def apply(folded: DataFrame, batch_id: int) -> None:
+        stream = stream_id(folded.sparkSession)
         folded = folded.persist()
         try:
-            reports = StateFolder(folded.sparkSession, report_path)
-            done = reports.committed()
-            if done is None or batch_id > done[0]:
-                path = reports.fresh(f"batch-{batch_id:012d}")
-                doris_sink.oversized_ids(folded).withColumn("batch_id", F.lit(batch_id)).write.parquet(path)
-                reports.commit(batch_id, path)
-            doris_sink.load_batch(folded, target, label_prefix, query_id, batch_id, load_partitions, transport)
+            reports.write(doris_sink.oversized_ids(folded).withColumn("batch_id", F.lit(batch_id)), batch_id)
+            doris_sink.load_batch(folded, target, label_prefix, stream, batch_id, load_partitions, transport)
         finally:
             folded.unpersist()
 
@@ -450,8 +435,7 @@ def start_topic_mirror(
     """Copy every record unchanged into a Parquet record table (exactly once)."""
     writer = (
         records.writeStream.queryName(query_name)
-        .format("parquet")
-        .option("path", path)
         .option("checkpointLocation", checkpoint_for(spark, query_name, checkpoint))
+        .foreachBatch(parquet_files(path))
     )
     return with_trigger(writer, trigger).start()

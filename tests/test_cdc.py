@@ -154,7 +154,7 @@ def test_lagging_partitions_give_the_same_replica(spark, data, tmp_path_factory)
     each other by whole batches; the live replica must still equal the fold."""
     import os
 
-    from rillflow.sinks.lake import SnapshotTable
+    from rillflow.sinks.lake import OutcomeFolder
     from rillflow.streaming.moved_ids import MovedIds
     from rillflow.sources.tables import RECORD_SCHEMA
 
@@ -171,7 +171,7 @@ def test_lagging_partitions_give_the_same_replica(spark, data, tmp_path_factory)
         for b in range(n_batches):
             batches[b].extend(recs[bounds[b] : bounds[b + 1]])
     scratch = str(tmp_path_factory.mktemp("lag"))
-    table = SnapshotTable(spark, os.path.join(scratch, "replica"), "id bigint, name string, email string, created_at string")
+    table = OutcomeFolder(spark, os.path.join(scratch, "replica"), "id bigint, name string, email string, created_at string")
     moved = MovedIds(spark, os.path.join(scratch, "moved"))
     for batch_id, batch in enumerate(batches):
         if not batch:

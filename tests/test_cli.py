@@ -19,7 +19,7 @@ def _run(args, scratch):
 
 def test_cli_replays_a_change_topic_into_a_lake_table(spark, scratch_dir):
     from rillflow.plans import cdc as cdc_plans
-    from rillflow.sinks.lake import SnapshotTable
+    from rillflow.sinks.lake import OutcomeFolder
     from frames import assert_same_rows
 
     folder = tables_dir("sf0.001")
@@ -34,7 +34,7 @@ def test_cli_replays_a_change_topic_into_a_lake_table(spark, scratch_dir):
         scratch_dir,
     )
     assert done.returncode == 0, done.stderr[-2000:]
-    table = SnapshotTable(spark, lake, "id bigint, name string, email string, created_at string")
+    table = OutcomeFolder(spark, lake, "id bigint, name string, email string, created_at string")
     assert_same_rows(table.read(), cdc_plans.cdc_snapshot(spark, folder).collect())
 
 
