@@ -57,3 +57,9 @@ def floor_micros(micros: Column, step_micros: int) -> Column:
     """Largest multiple of ``step_micros`` not above ``micros`` (epoch aligned)."""
     step = F.lit(step_micros).cast("bigint")
     return micros - F.pmod(micros, step)
+
+
+def utc_date(c: Column | str) -> Column:
+    """UTC date of an instant."""
+    day = 86_400_000_000
+    return F.date_from_unix_date((floor_micros(F.unix_micros(_col(c)), day) / day).cast("int"))

@@ -5,12 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillflow.functions.timecols import floor_micros, utc_date
 from rillflow.operators import decode
 from rillflow.operators.merge import latest_per_key, require_keys, upsert
 from rillflow.operators.offsets import redeliveries, start_offset_report
 from rillflow.operators.sessions import sessions
 from rillflow.operators.windows import MINUTE_US, SECOND_US, audit_time, drop_late_records, traffic_per_window
-from rillflow.sources.tables import RECORD_COLUMNS, from_start_marks, read_records, read_table, start_marks
+from rillflow.sources.tables import (
+    RECORD_COLUMNS,
+    before_start_marks,
+    from_start_marks,
+    marks_at_time,
+    read_records,
+    read_table,
+    start_marks,
+)
 
 ACTIVITY = "activity_topic"
 PROFILES = "profile_topic"
@@ -102,6 +111,48 @@ def traffic_minutes_stream_replay(
     return traffic_per_window(drop_late_records(decoded, lateness_us), F.col("timestamp"), now)
 
 
+def traffic_open_minutes(spark: SparkSession, tables_dir: str, lateness_us: int = 5 * SECOND_US) -> DataFrame:
+    """Minutes that a replay stopped at the start marks still holds open, with their counts so far.
+
+    A minute is open until every marked partition's clock has passed its end;
+    a partition without decoded records keeps all minutes open.
+    """
+    records = read_records(spark, tables_dir, ACTIVITY)
+    marks = start_marks(spark, tables_dir)
+    decoded = decode.decode_activity(before_start_marks(records, marks))
+    clocks = decoded.groupBy("partition").agg(F.max(F.unix_micros("timestamp")).alias("newest"))
+    own = marks.join(records.select("topic").distinct(), "topic", "left_semi").join(clocks, "partition", "left")
+    slowest = own.agg(F.min("newest"), F.count_if(F.col("newest").isNull())).first()
+    kept = drop_late_records(decoded, lateness_us)
+    if slowest[0] is not None and not slowest[1]:
+        minute = floor_micros(F.unix_micros("timestamp"), MINUTE_US)
+        kept = kept.where(minute + MINUTE_US > slowest[0] - lateness_us)
+    return traffic_per_window(kept, F.col("timestamp")).drop("created_at")
+
+
+def traffic_after_restart(spark: SparkSession, tables_dir: str, first_now: str, second_now: str) -> DataFrame:
+    """What a folder holds after one run up to the start marks, and one from there on a fresh checkpoint.
+
+    A minute that both runs reach has a row from each, told apart by ``created_at``.
+    """
+    records, marks = read_records(spark, tables_dir, ACTIVITY), start_marks(spark, tables_dir)
+    runs = ((before_start_marks(records, marks), first_now), (from_start_marks(records, marks), second_now))
+    first, second = (traffic_per_window(decode.decode_activity(rows), F.col("timestamp"), now) for rows, now in runs)
+    return first.unionByName(second)
+
+
+def activity_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users per day of their first activity and day on which they were active."""
+    decoded = decode.decode_activity(read_records(spark, tables_dir, ACTIVITY))
+    # A user's days are few, also for one who sends a large share of the records.
+    days = (
+        decoded.where("username is not null")
+        .groupBy("username").agg(F.collect_set(utc_date("timestamp")).alias("days"))
+        .select(F.array_min("days").alias("first_day"), F.explode("days").alias("day"))
+    )
+    return days.groupBy("first_day", "day").agg(F.count(F.lit(1)).alias("users"))
+
+
 def activity_sessions(spark: SparkSession, tables_dir: str, gap_us: int = 30 * MINUTE_US) -> DataFrame:
     """Visits of each user: runs of activity without a pause of the gap or longer."""
     return sessions(decode.decode_activity(read_records(spark, tables_dir, ACTIVITY)), "username", gap_us)
@@ -133,24 +184,27 @@ def topic_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, ACTIVITY).select(*RECORD_COLUMNS)
 
 
+def topic_replay_from_time(spark: SparkSession, tables_dir: str, from_time: str) -> DataFrame:
+    """Records of all three topics from each partition's first one at or after ``from_time`` (UTC)."""
+    records = _all_records(spark, tables_dir)
+    return from_start_marks(records, marks_at_time(records, from_time)).select(
+        "topic", "partition", "offset", "timestamp", "key", "value"
+    )
+
+
+def _all_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    topics = [read_records(spark, tables_dir, topic) for topic in (ACTIVITY, PROFILES, CDC)]
+    return topics[0].unionByName(topics[1]).unionByName(topics[2])
+
+
 def topic_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records that reached a topic partition more than once, for all three topics."""
-    records = (
-        read_table(spark, tables_dir, ACTIVITY)
-        .unionByName(read_table(spark, tables_dir, PROFILES))
-        .unionByName(read_table(spark, tables_dir, CDC))
-    )
-    return redeliveries(records.select(*RECORD_COLUMNS))
+    return redeliveries(_all_records(spark, tables_dir))
 
 
 def topic_start_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per start mark: records read from it, their offset range and the skipped backlog."""
-    records = (
-        read_records(spark, tables_dir, ACTIVITY)
-        .unionByName(read_records(spark, tables_dir, PROFILES))
-        .unionByName(read_records(spark, tables_dir, CDC))
-    )
-    return start_offset_report(records, start_marks(spark, tables_dir))
+    return start_offset_report(_all_records(spark, tables_dir), start_marks(spark, tables_dir))
 
 
 
@@ -189,3 +243,20 @@ FROM marks m
 LEFT JOIN recs r ON r.topic = m.topic AND r."partition" = m."partition"
 GROUP BY m.topic, m."partition", m.start_offset
 """
+
+# Bound to the instant 2026-03-05 12:00:00 UTC.
+TOPIC_REPLAY_FROM_TIME_SQL = """
+WITH recs AS (
+  SELECT topic, "partition", "offset", "timestamp", "key", "value" FROM activity_topic
+  UNION ALL SELECT topic, "partition", "offset", "timestamp", "key", "value" FROM profile_topic
+  UNION ALL SELECT topic, "partition", "offset", "timestamp", "key", "value" FROM cdc_topic
+), starts AS (
+  SELECT topic, "partition", min("offset") AS first_offset
+  FROM recs
+  WHERE "timestamp" >= TIMESTAMPTZ '2026-03-05 12:00:00+00'
+  GROUP BY topic, "partition"
+)
+SELECT r.*
+FROM recs r
+JOIN starts s ON r.topic = s.topic AND r."partition" = s."partition" AND r."offset" >= s.first_offset
+"""

@@ -15,10 +15,10 @@ the watermark each one missed, a running maximum over arrival instants
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillflow.functions.timecols import micros_to_ntz, ntz_to_micros
+from rillflow.functions.timecols import floor_micros, micros_to_ntz, ntz_to_micros
 from rillflow.operators.windows import (
     BEHAVIOR_KEYS,
     SECOND_US,
@@ -38,6 +38,7 @@ from rillflow.sources.tables import read_table
 
 WINDOW_US = 10 * SECOND_US
 DELAY_US = 5 * SECOND_US
+HOUR_US = 3600 * SECOND_US
 BEHAVIOR_INPUT = ["user_id", "item_id", "category_id", "behavior", "ts", "arrived_at"]
 
 
@@ -101,6 +102,58 @@ def late_behavior_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def behavior_stream_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour of arrival: rows read, filtered out, dropped as late and counted, and the watermark reached."""
+    rows = _behavior(spark, tables_dir)
+    hour = floor_micros(ntz_to_micros("arrived_at"), HOUR_US).alias("_hour")
+    read = rows.groupBy(hour).agg(F.count(F.lit(1)).alias("rows_read"), F.max(ntz_to_micros("ts")).alias("_newest"))
+    passed = flag_late_rows(spark, rows, _event_span(rows)).groupBy(hour).agg(
+        F.count_if("_late").alias("rows_late"), F.count_if(~F.col("_late")).alias("rows_counted")
+    )
+    late, counted = (F.coalesce(c, F.lit(0)) for c in ("rows_late", "rows_counted"))
+    # One row per hour by now, so one task can put them in order.
+    newest = F.max("_newest").over(Window.orderBy("_hour"))
+    return read.join(passed, "_hour", "left").select(
+        micros_to_ntz(F.col("_hour")).alias("hour_start"),
+        "rows_read",
+        (F.col("rows_read") - late - counted).alias("rows_filtered"),
+        late.alias("rows_late"),
+        counted.alias("rows_counted"),
+        micros_to_ntz(newest - DELAY_US).alias("watermark"),
+    )
+
+
+def item_conversions(spark: SparkSession, tables_dir: str, within_us: int = 24 * HOUR_US) -> DataFrame:
+    """Views and purchases per item, the purchases led by a view of the same user, and how soon they follow.
+
+    A purchase looks back by ``within_us`` at most, so its view is in the same
+    stretch of that length or in the one before.  A busy user and item are put in
+    order stretch by stretch, with the last view of each handed to the next.
+    """
+    at = ntz_to_micros("ts")
+    rows = (
+        read_table(spark, tables_dir, "behavior_log").where(F.col("behavior").isin("pv", "buy"))
+        .select("user_id", "item_id", at.alias("at"), (F.col("behavior") == "buy").alias("buy"))
+        .withColumn("stretch", floor_micros(F.col("at"), within_us))
+    )
+    keys = ["user_id", "item_id", "stretch"]
+    handed = rows.where("not buy").groupBy(*keys).agg(F.max("at").alias("at")).select(
+        "user_id", "item_id", (F.col("stretch") + within_us).alias("stretch"), "at", F.lit(None).cast("boolean").alias("buy")
+    )
+    so_far = Window.partitionBy(*keys).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    viewed = F.max(F.when(~F.coalesce("buy", F.lit(False)), F.col("at"))).over(so_far)
+    wait = F.when(F.col("buy") & (F.col("at") - F.col("viewed") <= within_us), F.col("at") - F.col("viewed"))
+    return (
+        rows.unionByName(handed).withColumn("viewed", viewed).where("buy is not null")
+        .groupBy("item_id").agg(
+            F.count_if(~F.col("buy")).alias("views"),
+            F.count_if("buy").alias("purchases"),
+            F.count(wait).alias("led_purchases"),
+            (F.sum(wait) / F.nullif(F.count(wait), F.lit(0)) / SECOND_US).alias("mean_wait"),
+        )
+    )
+
+
 def behavior_window_counts_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch recount per 10 s window and key: every kept row counts, every window is emitted."""
     kept = behavior_windows(_behavior(spark, tables_dir), WINDOW_US).where(category_filter())
@@ -148,10 +201,12 @@ __all__ = [
     "BEHAVIOR_KEYS",
     "behavior_counts_by_category",
     "behavior_window_counts",
+    "behavior_stream_health",
     "behavior_window_counts_backfill",
     "flag_late_rows",
     "generate_events",
     "generated_behavior_counts",
+    "item_conversions",
     "late_behavior_rows",
 ]
 
@@ -236,3 +291,46 @@ WHERE category_id <= 5
       <= t0 + (n - 1) * INTERVAL 1 SECOND - INTERVAL 5 SECOND
 GROUP BY ALL
 """
+
+BEHAVIOR_STREAM_HEALTH_SQL = _ARRIVAL_WATERMARK_SQL + """
+, judged AS (
+  SELECT date_trunc('hour', arrived_at) AS hour_start, ts,
+         coalesce(category_id <= 5, false) AS passes,
+         coalesce(window_start + INTERVAL 10 SECOND <= watermark, false) AS late
+  FROM timed
+), hourly AS (
+  SELECT hour_start, count(*) AS rows_read,
+         count(*) FILTER (WHERE NOT passes) AS rows_filtered,
+         count(*) FILTER (WHERE passes AND late) AS rows_late,
+         count(*) FILTER (WHERE passes AND NOT late) AS rows_counted,
+         max(ts) AS newest
+  FROM judged
+  GROUP BY hour_start
+)
+SELECT hour_start, rows_read, rows_filtered, rows_late, rows_counted,
+       max(newest) OVER (ORDER BY hour_start) - INTERVAL 5 SECOND AS watermark
+FROM hourly
+"""
+
+ITEM_CONVERSIONS_SQL = """
+WITH acts AS (
+  SELECT row_number() OVER () AS n, user_id, item_id, behavior, ts
+  FROM behavior_log
+  WHERE behavior IN ('pv', 'buy')
+), waits AS (
+  SELECT p.n, epoch_us(p.ts) - max(epoch_us(v.ts)) AS wait
+  FROM acts p
+  JOIN acts v ON v.behavior = 'pv' AND v.user_id = p.user_id AND v.item_id = p.item_id
+             AND v.ts BETWEEN p.ts - INTERVAL 24 HOUR AND p.ts
+  WHERE p.behavior = 'buy'
+  GROUP BY p.n, p.ts
+)
+SELECT item_id,
+       count(*) FILTER (WHERE behavior = 'pv') AS views,
+       count(*) FILTER (WHERE behavior = 'buy') AS purchases,
+       count(wait) AS led_purchases,
+       sum(wait)::DOUBLE / count(wait) / 1000000 AS mean_wait
+FROM acts
+LEFT JOIN waits USING (n)
+GROUP BY item_id
+"""

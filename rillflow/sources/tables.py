@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillflow.functions.timecols import ntz_to_instant
+
 RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 RECORD_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
@@ -62,14 +64,28 @@ def start_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marks.select("topic", "partition", "start_offset").dropDuplicates(["topic", "partition"])
 
 
+def _with_marks(records: DataFrame, marks: DataFrame) -> DataFrame:
+    """Records of marked partitions with their ``start_offset``; the marks are broadcast only after a count."""
+    marks = marks.select("topic", "partition", "start_offset")
+    if marks.count() <= START_MARKS_BROADCAST_ROWS:
+        marks = F.broadcast(marks)
+    return records.join(marks, ["topic", "partition"], "inner")
+
+
 def from_start_marks(records: DataFrame, marks: DataFrame) -> DataFrame:
     """Records a job that starts at the latest offset reads: ``offset >= start_offset``.
 
-    Partitions absent from the marks contribute nothing.  The mark table is
-    broadcast only after its row count is checked.
+    Partitions absent from the marks contribute nothing.
     """
-    marks = marks.select("topic", "partition", "start_offset")
-    if marks.count() <= START_MARKS_BROADCAST_ROWS:
-        marks = F.broadcast(marks)
-    joined = records.join(marks, ["topic", "partition"], "inner")
-    return joined.where(F.col("offset") >= F.col("start_offset")).drop("start_offset")
+    return _with_marks(records, marks).where(F.col("offset") >= F.col("start_offset")).drop("start_offset")
+
+
+def before_start_marks(records: DataFrame, marks: DataFrame) -> DataFrame:
+    """The backlog that such a job skips: ``offset < start_offset`` in the marked partitions."""
+    return _with_marks(records, marks).where(F.col("offset") < F.col("start_offset")).drop("start_offset")
+
+
+def marks_at_time(records: DataFrame, from_time: str) -> DataFrame:
+    """Start marks at each partition's first record with a timestamp at or after ``from_time`` (UTC)."""
+    since = ntz_to_instant(F.lit(from_time).cast("timestamp_ntz"))
+    return records.where(F.col("timestamp") >= since).groupBy("topic", "partition").agg(F.min("offset").alias("start_offset"))

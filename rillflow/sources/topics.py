@@ -9,6 +9,7 @@ batch plans.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,12 +22,17 @@ def kafka_options(
     starting_offsets: str = "latest",
     group_id_prefix: str | None = None,
     extra: Mapping[str, str] | None = None,
+    from_time: str | None = None,
 ) -> dict[str, str]:
     """Reader options for one topic.
 
     ``latest`` skips the backlog on the first start (JSON jobs); ``earliest``
     replays the whole topic (change-event jobs).  After the first start the
     offsets come from the query's checkpoint, not from the consumer group.
+
+    With ``from_time`` (``yyyy-MM-dd HH:mm:ss``, UTC) the first start reads each
+    partition from its first record of that time or later, and from its end if
+    there is none yet.
     """
     options = {
         "kafka.bootstrap.servers": bootstrap_servers,
@@ -34,6 +40,10 @@ def kafka_options(
         "startingOffsets": starting_offsets,
         "failOnDataLoss": "true",
     }
+    if from_time:
+        since = datetime.fromisoformat(from_time).replace(tzinfo=timezone.utc)
+        options["startingTimestamp"] = str(int(since.timestamp() * 1000))
+        options["startingOffsetsByTimestampStrategy"] = "latest"
     if group_id_prefix:
         options["groupIdPrefix"] = group_id_prefix
     options.update(extra or {})

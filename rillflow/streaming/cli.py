@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from rillflow.session import build_session
 from rillflow.sinks import doris as doris_sink
 from rillflow.sinks import jdbc as jdbc_sink
+from rillflow.sinks.files import json_files
 from rillflow.sinks.lake import (
     KEYED_TABLE_PROPERTIES,
     TRAFFIC_TABLE_PROPERTIES,
@@ -28,9 +29,10 @@ from rillflow.sinks.lake import (
     iceberg_glue_catalog_conf,
 )
 from rillflow.sources.generator import rate_behavior
-from rillflow.sources.tables import BEHAVIOR_SCHEMA, from_start_marks
+from rillflow.sources.tables import BEHAVIOR_SCHEMA, RECORD_SCHEMA, from_start_marks, marks_at_time
 from rillflow.sources.topics import kafka_options, kafka_stream, replay_stream
 from rillflow.streaming import jobs
+from rillflow.streaming.partition_clock import open_minutes, start_partition_clock_traffic
 
 TRAFFIC_DDL = "window_start timestamp_ntz, window_end timestamp_ntz, record_count bigint, unique_users bigint, created_at timestamp_ntz"
 REPLICA_DDL = "id bigint, name string, email string, created_at string"
@@ -39,11 +41,14 @@ REPLICA_DDL = "id bigint, name string, email string, created_at string"
 def _source(spark, args, starting: str):
     if args.replay:
         records = replay_stream(spark, args.replay)
+        if args.from_time:
+            recorded = spark.read.schema(RECORD_SCHEMA).parquet(args.replay)
+            return from_start_marks(records, marks_at_time(recorded, args.from_time))
         if args.start_marks and starting == "latest":
             marks = spark.read.parquet(args.start_marks).select("topic", "partition", "start_offset")
             records = from_start_marks(records, marks.dropDuplicates(["topic", "partition"]))
         return records
-    options = kafka_options(args.bootstrap, args.topic, starting, group_id_prefix=args.group)
+    options = kafka_options(args.bootstrap, args.topic, starting, group_id_prefix=args.group, from_time=args.from_time)
     return kafka_stream(spark, options)
 
 
@@ -88,6 +93,7 @@ def main(argv: list[str] | None = None) -> None:
             p.add_argument("--topic")
             p.add_argument("--group")
             p.add_argument("--replay", help="folder of recorded record files instead of Kafka")
+            p.add_argument("--from-time", metavar="TIME", help="first start reads from this UTC time, yyyy-MM-dd HH:mm:ss")
             p.add_argument("--start-marks", help="start-mark table for a replay that starts at the latest offset")
         return p
 
@@ -135,6 +141,11 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--password-env")
     p.add_argument("--label-prefix", required=True)
     p.add_argument("--report-path", required=True, help="folder that lists the ids over the column limits, which are not loaded")
+    p = add("traffic-by-partition-clock", help="activity topic -> per-minute traffic, each topic partition on its own clock -> JSON files")
+    p.add_argument("--output", required=True)
+    p.add_argument("--partitions", type=int, required=True, help="number of topic partitions read")
+    p = sub.add_parser("open-minutes", help="print the minutes that a stopped traffic-by-partition-clock job holds open")
+    p.add_argument("--checkpoint", required=True)
     p = add("mirror", help="any topic -> raw record table")
     p.add_argument("--path", required=True)
 
@@ -144,6 +155,10 @@ def main(argv: list[str] | None = None) -> None:
     if getattr(args, "warehouse", None) and not args.table:
         parser.error("--warehouse needs --table, whose first part names the catalog")
     spark = build_session(f"rillflow-{args.job}", conf=session_conf(args))
+    if args.job == "open-minutes":
+        for row in open_minutes(spark, args.checkpoint).orderBy("window_start").toLocalIterator():
+            print(row.window_start, row.record_count, row.unique_users)
+        return
     kw = {"checkpoint": args.checkpoint}
     if args.trigger == "available-now":
         kw["trigger"] = {"availableNow": True}
@@ -190,6 +205,9 @@ def main(argv: list[str] | None = None) -> None:
             spark, _source(spark, args, "earliest"), writer,
             on_null_key="drop" if args.drop_null_keys else "fail", query_name="cdc_replica_to_doris", **kw,
         )
+    elif args.job == "traffic-by-partition-clock":
+        kw["checkpoint"] = jobs.checkpoint_for(spark, "traffic_by_partition_clock", args.checkpoint)
+        query = start_partition_clock_traffic(_source(spark, args, "latest"), args.partitions, json_files(args.output), **kw)
     else:
         query = jobs.start_topic_mirror(spark, _source(spark, args, "earliest"), args.path, **kw)
     jobs.run_until_stopped(query)

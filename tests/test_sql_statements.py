@@ -5,7 +5,17 @@ import pytest
 from frames import assert_same_rows, duckdb_rows, tables_dir
 from rillflow.plans import activity, behavior
 
+FROM_TIME = "2026-03-05 12:00:00"
+
+
+def topic_replay_from_time(spark, folder):
+    return activity.topic_replay_from_time(spark, folder, FROM_TIME)
+
+
 CASES = [
+    (behavior.behavior_stream_health, behavior.BEHAVIOR_STREAM_HEALTH_SQL),
+    (behavior.item_conversions, behavior.ITEM_CONVERSIONS_SQL),
+    (topic_replay_from_time, activity.TOPIC_REPLAY_FROM_TIME_SQL),
     (behavior.behavior_window_counts, behavior.BEHAVIOR_WINDOW_COUNTS_SQL),
     (behavior.behavior_counts_by_category, behavior.BEHAVIOR_COUNTS_BY_CATEGORY_SQL),
     (behavior.late_behavior_rows, behavior.LATE_BEHAVIOR_ROWS_SQL),
