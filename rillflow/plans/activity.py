@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from rillflow.operators.merge import latest_per_key, require_keys, upsert
 from rillflow.operators.offsets import redeliveries, start_offset_report
 from rillflow.operators.sessions import sessions
 from rillflow.operators.windows import MINUTE_US, SECOND_US, audit_time, drop_late_records, traffic_per_window
+from rillflow.session import shared_scratch
+from rillflow.sinks.upkeep import write_daily_files
 from rillflow.sources.tables import (
     RECORD_COLUMNS,
     before_start_marks,
@@ -141,6 +145,20 @@ def traffic_after_restart(spark: SparkSession, tables_dir: str, first_now: str,
     return first.unionByName(second)
 
 
+def traffic_daily_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes, records and data files per UTC day of the traffic table after upkeep.
+
+    The table is written to a new folder in shared storage.
+    """
+    minutes = traffic_minutes(spark, tables_dir, now="1970-01-01 00:00:00")
+    kept = write_daily_files(minutes, "window_start", f"{shared_scratch(spark)}/traffic-by-day-{uuid4()}")
+    return kept.select("day", "record_count", F.col("_metadata.file_path").alias("file")).groupBy("day").agg(
+        F.count(F.lit(1)).alias("minutes"),
+        F.sum("record_count").alias("record_count"),
+        F.count_distinct("file").alias("data_files"),
+    )
+
+
 def activity_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct users per day of their first activity and day on which they were active."""
     decoded = decode.decode_activity(read_records(spark, tables_dir, ACTIVITY))

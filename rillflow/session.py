@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -52,6 +53,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def shared_scratch(spark: SparkSession) -> str:
+    """:func:`checkpoint_root`, or a temporary folder where none is set and all tasks run on this machine."""
+    try:
+        return checkpoint_root(spark)
+    except RuntimeError:
+        if not spark.sparkContext.master.startswith("local"):
+            raise
+        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="rillflow-"))
+        return checkpoint_root(spark)
+
+
 def stream_id(spark: SparkSession) -> str:
     """Id of the stream whose batch is being written, or ``batch`` outside a stream.
 

@@ -12,6 +12,7 @@ drain the source and stop.  A failed query exits with status 1.
 from __future__ import annotations
 
 import argparse
+import logging
 import os
 from functools import partial
 
@@ -24,15 +25,21 @@ from rillflow.sinks.files import json_files
 from rillflow.sinks.lake import (
     KEYED_TABLE_PROPERTIES,
     TRAFFIC_TABLE_PROPERTIES,
+    MergedTable,
     OutcomeFolder,
     ensure_table,
     iceberg_glue_catalog_conf,
 )
+from rillflow.sinks.upkeep import keep_table, partition_by_day_sql
 from rillflow.sources.generator import rate_behavior
 from rillflow.sources.tables import BEHAVIOR_SCHEMA, RECORD_SCHEMA, from_start_marks, marks_at_time
 from rillflow.sources.topics import kafka_options, kafka_stream, replay_stream
 from rillflow.streaming import jobs
+from rillflow.streaming.health import StreamHealth
 from rillflow.streaming.partition_clock import open_minutes, start_partition_clock_traffic
+from rillflow.streaming.row_versions import HISTORY_DDL, HISTORY_KEYS, start_row_versions
+
+log = logging.getLogger(__name__)
 
 TRAFFIC_DDL = "window_start timestamp_ntz, window_end timestamp_ntz, record_count bigint, unique_users bigint, created_at timestamp_ntz"
 REPLICA_DDL = "id bigint, name string, email string, created_at string"
@@ -60,6 +67,10 @@ def session_conf(args) -> dict[str, str]:
     return catalog | dict(item.split("=", 1) for item in args.conf)
 
 
+def log_progress(name: str, batch: int, read: int, dropped: int) -> None:
+    log.log(logging.WARNING if dropped else logging.INFO, "%s batch %d: %d rows read, %d dropped as late", name, batch, read, dropped)
+
+
 def _password(args) -> str | None:
     return os.environ.get(args.password_env) if args.password_env else None
 
@@ -146,6 +157,15 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--partitions", type=int, required=True, help="number of topic partitions read")
     p = sub.add_parser("open-minutes", help="print the minutes that a stopped traffic-by-partition-clock job holds open")
     p.add_argument("--checkpoint", required=True)
+    p = add("cdc-history-to-lake", help="change topic -> every version of every row")
+    catalog_options(p)
+    p.add_argument("--table", help="Iceberg table")
+    p.add_argument("--path", help="Parquet folder when no Iceberg catalog is attached")
+    p = sub.add_parser("lake-upkeep", help="join a traffic table's small files by day and expire old snapshots; run it daily")
+    p.add_argument("--table", required=True)
+    catalog_options(p)
+    p.add_argument("--expire-before", required=True, metavar="TIME", help="drop snapshots older than this UTC time")
+    p.add_argument("--by-day", action="store_true", help="first let the table's partitions hold whole days; needed once")
     p = add("mirror", help="any topic -> raw record table")
     p.add_argument("--path", required=True)
 
@@ -159,6 +179,11 @@ def main(argv: list[str] | None = None) -> None:
         for row in open_minutes(spark, args.checkpoint).orderBy("window_start").toLocalIterator():
             print(row.window_start, row.record_count, row.unique_users)
         return
+    if args.job == "lake-upkeep":
+        if args.by_day:
+            spark.sql(partition_by_day_sql(args.table, "window_start"))
+        return keep_table(spark, args.table, "window_start", args.expire_before)
+    spark.streams.addListener(StreamHealth(log_progress))
     kw = {"checkpoint": args.checkpoint}
     if args.trigger == "available-now":
         kw["trigger"] = {"availableNow": True}
@@ -208,6 +233,14 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "traffic-by-partition-clock":
         kw["checkpoint"] = jobs.checkpoint_for(spark, "traffic_by_partition_clock", args.checkpoint)
         query = start_partition_clock_traffic(_source(spark, args, "latest"), args.partitions, json_files(args.output), **kw)
+    elif args.job == "cdc-history-to-lake":
+        kw["checkpoint"] = jobs.checkpoint_for(spark, "cdc_history_to_lake", args.checkpoint)
+        if args.table:
+            ensure_table(spark, args.table, HISTORY_DDL, "iceberg", (), KEYED_TABLE_PROPERTIES)
+            table = MergedTable(args.table, HISTORY_KEYS, spark.table(args.table).columns)
+        else:
+            table = OutcomeFolder(spark, args.path, HISTORY_DDL, HISTORY_KEYS)
+        query = start_row_versions(_source(spark, args, "earliest"), table.apply, **kw)
     else:
         query = jobs.start_topic_mirror(spark, _source(spark, args, "earliest"), args.path, **kw)
     jobs.run_until_stopped(query)
