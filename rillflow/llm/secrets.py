@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import math
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,8 @@ SAMPLE_DOCUMENTS = 200
 LEAST_RATIO = 12.0
 LEAST_RATIO_PER_CHARACTER = 0.5
 REDACTED = "[REDACTED]"
+# Matches of a text that are put in place together.
+BLOCK_MATCHES = 256
 
 
 def labelled_samples(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
@@ -86,6 +89,25 @@ def train(samples: DataFrame) -> list[float]:
     return [round(log_p(True, a, b) - log_p(False, a, b), 4) for a in every for b in every]
 
 
+def once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def in_blocks(of: Column) -> Column:
+    """The array cut into arrays of :data:`BLOCK_MATCHES`.
+
+    Adding to an array copies it, so results are gathered block by block:
+    the time for a text then grows with its matches, not with their square.
+    """
+
+    def cut(of: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(of), F.lit(1)), F.lit(BLOCK_MATCHES))
+        return F.transform(starts, lambda at: F.slice(of, at, BLOCK_MATCHES))
+
+    return once(of, cut)
+
+
 def matches(text: Column, found: Column, pattern: str) -> Column:
     """Start, end (exclusive, in code points) and text of each match in ``found``.
 
@@ -95,12 +117,20 @@ def matches(text: Column, found: Column, pattern: str) -> Column:
     gaps = F.split(text, pattern, -1)
     each = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda gap, m: F.struct(F.length(gap).alias("gap"), m.alias("found")))
 
-    def place(done: Column, m: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + m["gap"]
-        own = F.struct(start.alias("start"), (start + F.length(m["found"])).alias("end"), m["found"].alias("found"))
-        return F.concat(done, F.array(own))
+    def end(places: Column) -> Column:
+        return F.try_element_at(places, F.lit(-1))["end"]
+
+    def add_block(blocks: Column, block: Column) -> Column:
+        def add(places: Column, m: Column) -> Column:
+            before = F.coalesce(end(places), end(F.try_element_at(blocks, F.lit(-1))), F.lit(0))
+            start = before + m["gap"]
+            own = F.struct(start.alias("start"), (start + F.length(m["found"])).alias("end"), m["found"].alias("found"))
+            return F.concat(places, F.array(own))
+
+        return F.concat(blocks, F.array(F.aggregate(block, empty, add)))
 
-    return F.when(F.size(found) > 0, F.aggregate(each, empty, place)).otherwise(empty)
+    placed = F.flatten(F.aggregate(in_blocks(each), F.array().cast("array<array<struct<start:int,end:int,found:string>>>"), add_block))
+    return F.when(F.size(found) > 0, placed).otherwise(empty)
 
 
 def looks_random(token: Column, ratios: list[float]) -> Column:
@@ -153,17 +183,29 @@ def with_spans(docs: DataFrame, ratios: list[float]) -> DataFrame:
 
 def redacted(text: Column, spans: Column) -> Column:
     """``text`` with every span, or run of overlapping spans, replaced by one mark."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    nothing = F.array().cast("array<string>")
+
+    def add_block(done: Column, block: Column) -> Column:
+        # A place in a text is found by counting from its start, so each block has a piece of its own.
+        base = done["at"]
+        piece = F.substr(text, base + 1, F.greatest(F.array_max(block["end"]) - base, F.lit(0)))
+
+        def with_piece(piece: Column) -> Column:
+            def add(part: Column, span: Column) -> Column:
+                before = F.substr(piece, part["at"] - base + 1, span["start"] - part["at"])
+                more = F.when(span["start"] >= part["at"], F.concat(part["parts"], F.array(before, F.lit(REDACTED))))
+                return F.struct(F.greatest(part["at"], span["end"]).alias("at"), more.otherwise(part["parts"]).alias("parts"))
+
+            start = F.struct(base.alias("at"), nothing.alias("parts"))
+            return F.aggregate(block, start, add, lambda part: F.struct(
+                part["at"].alias("at"), F.concat(done["parts"], F.array(F.array_join(part["parts"], ""))).alias("parts")
+            ))
 
-    def step(done: Column, span: Column) -> Column:
-        before = F.substr(text, done["at"] + 1, span["start"] - done["at"])
-        parts = F.when(span["start"] >= done["at"], F.concat(done["parts"], F.array(before, F.lit(REDACTED))))
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"), parts.otherwise(done["parts"]).alias("parts")
-        )
+        return once(piece, with_piece)
 
+    start = F.struct(F.lit(0).alias("at"), nothing.alias("parts"))
     whole = F.aggregate(
-        spans, start, step, lambda s: F.concat(F.array_join(s["parts"], ""), F.substr(text, s["at"] + 1))
+        in_blocks(spans), start, add_block, lambda s: F.concat(F.array_join(s["parts"], ""), F.substr(text, s["at"] + 1))
     )
     return F.when(F.size(spans) > 0, whole).otherwise(text)
 

@@ -1,10 +1,15 @@
 """URL filter: pattern rules found by their rarest literal token.
 
-A rule is text that an address must contain from the start of its host on:
-``example.org/es/`` fits that host, its subdomains and every path that starts so;
-``*`` stands for any characters.  Each rule is filed under the token that the
-fewest addresses hold.  An address fetches the rules filed under its own tokens
-and only these run their regular expressions.
+A site rule is text that an address must contain from the start of its host on:
+``example.org/es/`` fits that host, its subdomains and every path that starts so.
+A general rule starts with ``*`` and describes a whole address: ``*`` stands for
+any characters of the host, or after the first ``/`` of the path, and its words
+are whole words, so ``*/*.js`` fits ``/lib/menu.js`` but neither ``/data.json`` nor a host
+with ``js`` in its name.
+
+Each rule is filed under the token that the fewest addresses hold.  An address
+fetches the rules filed under its own tokens and only these run their regular
+expressions.
 """
 
 from __future__ import annotations
@@ -42,11 +47,9 @@ SITE_RULES = [
 ]
 # Addresses that seldom hold prose, on any site; they count where no site rule fits.
 GENERAL_RULES = [
-    Rule(f"*{part}", BLOCK)
-    for part in (
-        "spam-*.*/", "casino*/", "porn*/", "/wp-admin/", "/cgi-bin/", "/login/", "/signup/", "/cart/",
-        "/checkout/", "/search/", "/feed/", ".css", ".js", ".jpg", ".png", ".gif", ".zip", ".exe",
-    )
+    *(Rule(f"*{word}*/*", BLOCK) for word in ("spam", "casino", "porn")),
+    *(Rule(f"*/*{part}/*", BLOCK) for part in ("wp-admin", "cgi-bin", "login", "signup", "cart", "checkout", "search", "feed")),
+    *(Rule(f"*/*.{ending}", BLOCK) for ending in ("css", "js", "jpg", "png", "gif", "zip", "exe")),
 ]
 
 
@@ -55,26 +58,34 @@ def tokens(text: str) -> list[str]:
 
 
 def literal_tokens(pattern: str) -> list[str]:
-    """Tokens that stand whole in every address that fits: no other character can join them."""
-    whole = re.finditer(r"(?<![a-zA-Z0-9*])[a-zA-Z0-9]+(?=[^a-zA-Z0-9*])", pattern)
-    return [m[0].lower() for m in whole]
+    """Tokens that stand whole in every address that fits."""
+    if pattern.startswith("*"):
+        return tokens(pattern)
+    # More letters may follow the end of a site rule.
+    return tokens(re.sub(r"[a-zA-Z0-9]+$", "", pattern))
 
 
 def expression(pattern: str) -> re.Pattern:
-    """Matches host and path together, from the start of the host or of one of its parent domains."""
-    body = ".*".join(map(re.escape, pattern.lstrip("*").split("*")))
-    return re.compile(body if pattern.startswith("*") else rf"(?:[^/]*\.)?{body}", re.DOTALL)
+    """Matches host and path together: a general rule as a whole, a site rule from the host or a parent domain on."""
+    if not pattern.startswith("*"):
+        return re.compile(rf"(?:[^/]*\.)?{re.escape(pattern)}", re.DOTALL)
+    word = r"(?<![a-z0-9]){}(?![a-z0-9])".format
+    host, _, path = pattern.partition("/")
+    parts = [
+        "".join(any_ if part == "*" else word(part) if part.isalnum() else re.escape(part) for part in re.findall(r"\*|[a-zA-Z0-9]+|[^*a-zA-Z0-9]+", text))
+        for text, any_ in ((host, "[^/]*"), (path, ".*"))
+    ]
+    return re.compile("/".join(parts) + r"\Z", re.DOTALL | re.IGNORECASE)
 
 
 class RuleIndex:
-    """Rules by rarest token; those without a whole token are tried on every address."""
+    """Rules by rarest token; a site rule without a whole token is tried on every address."""
 
     def __init__(self, rules: list[Rule], held: dict[str, int]):
         self.by_token: dict[str, list] = defaultdict(list)
         for rule in rules:
             rarest = min(literal_tokens(rule.pattern), key=lambda t: (held.get(t, 0), t), default="")
-            match = expression(rule.pattern)
-            self.by_token[rarest].append((rule, match.search if rule.pattern.startswith("*") else match.match))
+            self.by_token[rarest].append((rule, expression(rule.pattern).match))
 
     def find(self, address: str) -> Rule | None:
         """The longest rule that fits; of equally long ones the first by pattern and verdict."""
@@ -112,7 +123,7 @@ def judge(pages: DataFrame, site_rules: list[Rule], general_rules: list[Rule]) -
             rows = []
             for h, p in zip(batch["host"], batch["path"], strict=True):
                 address = h.as_py() + p.as_py()
-                own, other = site.find(address), general.find(address)
+                own, other = site.find(address), general.find(address if "/" in address else address + "/")
                 decisive = own or other
                 rows.append((own and own.pattern, other and other.pattern, decisive.verdict if decisive else ALLOW))
             columns = [pa.array(c, pa.string()) for c in zip(*rows, strict=True)] if rows else [pa.array([], pa.string())] * 3

@@ -63,6 +63,22 @@ def test_odd_addresses(spark):
     assert {r.verdict for r in m.judge(pages, [], []).collect()} == {"allow"}
 
 
+def test_general_rules_hit_whole_words_and_endings(spark):
+    allowed = [
+        "http://www.json.net", "http://www.executive-guide.net/", "http://blog.gifts.net/a", "http://www.zipcar.net",
+        "http://a.net/data.json", "http://a.net/login", "http://a.net/research/x", "http://a.net/x.js/about", "http://casinos.net/", "http://a.net/casino",
+    ]
+    blocked = [
+        "http://a.net/lib/menu.js", "http://a.net/PHOTO.JPG?x=1", "http://best-casino.net", "http://a.casino.b.net/x",
+        "http://a.net/login/", "http://a.net/shop/cart/3", "http://a.net/x/wp-admin/y",
+    ]
+    pages = spark.createDataFrame(list(enumerate(allowed + blocked)), "page_id long, url string")
+    found = {r.page_id: r.verdict for r in m.judge(pages, m.SITE_RULES, m.GENERAL_RULES).collect()}
+    assert [u for i, u in enumerate(allowed) if found[i] != "allow"] == []
+    assert [u for i, u in enumerate(blocked, len(allowed)) if found[i] != "block"] == []
+    assert "" not in m.RuleIndex(m.SITE_RULES + m.GENERAL_RULES, {}).by_token
+
+
 def test_stored_pages(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     check(spark.read.parquet(f"{folder}/pages.parquet"), m.page_verdicts(spark, folder))
