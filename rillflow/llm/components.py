@@ -16,7 +16,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     grows with the logarithm of the longest chain.  Links with a null end and
     links of an id to itself say nothing and are ignored.
     """
-    links = (
+    # Each pass reads the links several times, so they are worked out once.
+    links = checkpointed(
         links.where(F.col(left) != F.col(right))
         .select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b"))
         .distinct()

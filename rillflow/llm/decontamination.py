@@ -34,9 +34,11 @@ BLOCK_ITEMS = 8
 # Words in more than this share of the items are bounded together, not one by one.
 COMMON_SHARE = 0.05
 # Items indexed at a time; more are indexed in turn, each index reading the documents once.
+# Frequencies and lengths are those of all items, so results don't depend on it.
 MAX_ITEMS = 20_000
-# Words whose bounds are worked out at a time.
+# Words of documents, and weights of blocks, that are handled at a time.
 BATCH_WORDS = 400_000
+BATCH_WEIGHTS = 1_000_000
 COLUMNS = [
     "doc_id", "item_id", "passage_start",
     "score", "sequence_overlap", "question_overlap", "answer_overlap",
@@ -56,45 +58,50 @@ def shingles(words: list[bytes]) -> set[tuple[bytes, ...]]:
 
 
 class ItemIndex:
-    """Inverted index of test items ``(item_id, question, answer)`` with block maxima.
+    """Inverted index of test items ``(item_id, question, answer, held)`` with block maxima.
 
-    Each row is an item of its own, also where rows share an id or have none.
+    ``held`` tells for the item's words how many of ``total`` items hold them;
+    ``mean`` and ``reach`` are the mean and largest length of all items.  Each row is an item of its own,
+    also where rows share an id or have none.
     """
 
-    def __init__(self, items: list[tuple]):
-        texts = [(i, words_of(q), words_of(a)) for i, q, a in items]
-        self.items = [(i, q, a) for i, q, a in texts if q or a]
-        self.reach = max((len(q) + len(a) for _, q, a in self.items), default=1)
-        counts = [Counter(q + a) for _, q, a in self.items]
-        n, held = len(counts), Counter(w for c in counts for w in c)
-        mean = sum(c.total() for c in counts) / max(n, 1)
+    def __init__(self, items: list[tuple], total: int, mean: float, reach: int):
+        texts = [(i, words_of(q), words_of(a), held) for i, q, a, held in items]
+        self.items = [(i, q, a) for i, q, a, _ in texts]
+        self.reach = reach
         self.weights = []
-        for c in counts:
+        common = set()
+        for _, question, answer, held in texts:
+            words = Counter(question + answer)
             own = {
-                w: math.log(1 + (n - held[w] + 0.5) / (held[w] + 0.5))
-                * tf * (K1 + 1) / (tf + K1 * (1 - B + B * c.total() / mean))
-                for w, tf in c.items()
+                w: math.log(1 + (total - held[w] + 0.5) / (held[w] + 0.5))
+                * tf * (K1 + 1) / (tf + K1 * (1 - B + B * words.total() / mean))
+                for w, tf in words.items()
             }
             self.weights.append({w: x / sum(own.values()) for w, x in own.items()})
-        common = {w for w, k in held.items() if k > max(1, COMMON_SHARE * n)}
-        self.blocks = -(-n // BLOCK_ITEMS)
+            common |= {w for w in own if held[w] > max(1, COMMON_SHARE * total)}
+        self.blocks = -(-len(texts) // BLOCK_ITEMS)
         self.most_common = np.zeros(self.blocks)  # what common words can add in each block
-        postings: dict[bytes, dict[int, float]] = {w: {} for w in held if w not in common}
+        postings: dict[bytes, dict[int, float]] = {}
         for at, own in enumerate(self.weights):
             block = at // BLOCK_ITEMS
             self.most_common[block] = max(self.most_common[block], sum(own[w] for w in own if w in common))
             for w in own.keys() - common:
-                postings[w][block] = max(postings[w].get(block, 0.0), own[w])
+                best = postings.setdefault(w, {})
+                best[block] = max(best.get(block, 0.0), own[w])
         self.number = {w: i for i, w in enumerate(postings)}
         self.first = np.concatenate([[0], np.cumsum([len(p) for p in postings.values()])]).astype(np.int64)
         self.block_of = np.array([b for p in postings.values() for b in p], np.int64)
         self.largest = np.array([x for p in postings.values() for x in p.values()])
+        # Blocks that common words alone can lift to the least score are open to every passage.
+        self.always = np.flatnonzero(self.most_common >= LEAST_SCORE)
 
     def candidates(self, texts: list[list[bytes]]) -> Iterator[tuple[int, int, int]]:
         """``(text, first word, block)`` of each passage that may reach the least score in a block.
 
         A passage is two neighbouring stretches, each as long as the longest
         item, so every item that stands in a text lies whole in a passage.
+        Only blocks that a passage's words lead to are looked at.
         """
         stretches = [max(1, -(-len(t) // self.reach)) for t in texts]
         starts = np.concatenate([[0], np.cumsum(stretches)])
@@ -102,21 +109,43 @@ class ItemIndex:
         stretch = np.concatenate([s + np.arange(len(t)) // self.reach for s, t in zip(starts, texts, strict=False)])
         number = np.concatenate(numbers)
         known = number >= 0
-        seen = np.unique(stretch[known] * len(self.number) + number[known])  # a repeated word counts once
-        stretch, number = np.divmod(seen, max(1, len(self.number)))
+        # A stretch belongs to the passage that it begins and to the one before, if its text has one.
+        before = known & ~np.isin(stretch, starts)
+        passage = np.concatenate([stretch[known], stretch[before] - 1])
+        number = np.concatenate([number[known], number[before]])
+        seen = np.unique(passage * max(1, len(self.number)) + number)  # a repeated word counts once
+        passage, number = np.divmod(seen, max(1, len(self.number)))
+        for part in self._parts(passage, number):
+            found, blocks = self._open_blocks(passage[part], number[part])
+            yield from self._places(found, blocks, starts)
+        if len(self.always):
+            found = np.arange(starts[-1])
+            yield from self._places(np.repeat(found, len(self.always)), np.tile(self.always, len(found)), starts)
+
+    def _parts(self, passage: np.ndarray, number: np.ndarray) -> Iterator[slice]:
+        """Stretches of ``passage``, none cut in two, whose words have about :data:`BATCH_WEIGHTS` weights."""
+        size = np.cumsum(self.first[number + 1] - self.first[number])
+        first = 0
+        while first < len(passage):
+            done = size[first - 1] if first else 0
+            last = min(len(passage) - 1, int(np.searchsorted(size, done + BATCH_WEIGHTS)))
+            last = int(np.searchsorted(passage, passage[last], "right"))
+            yield slice(first, last)
+            first = last
+
+    def _open_blocks(self, passage: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Passages and blocks whose largest weights add up to the least score."""
         size = self.first[number + 1] - self.first[number]
         posting = np.repeat(self.first[number] - np.cumsum(size) + size, size) + np.arange(size.sum())
-        bounds = np.bincount(
-            np.repeat(stretch, size) * self.blocks + self.block_of[posting],
-            self.largest[posting], minlength=starts[-1] * self.blocks,
-        ).reshape(-1, self.blocks)
-        both = bounds.copy()
-        both[:-1] += bounds[1:]
-        lasts = starts[1:] - 1
-        both[lasts] = bounds[lasts]  # the next stretch is another text's
-        found, blocks = np.nonzero(both + self.most_common >= LEAST_SCORE)
+        pairs, at = np.unique(np.repeat(passage, size) * self.blocks + self.block_of[posting], return_inverse=True)
+        passage, block = np.divmod(pairs, self.blocks)
+        bound = np.bincount(at, self.largest[posting], len(pairs)) + self.most_common[block]
+        open_ = (bound >= LEAST_SCORE - 1e-9) & (self.most_common[block] < LEAST_SCORE)
+        return passage[open_], block[open_]
+
+    def _places(self, found: np.ndarray, blocks: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
         of = np.searchsorted(starts, found, "right") - 1
-        yield from zip(of.tolist(), ((found - starts[of]) * self.reach).tolist(), blocks.tolist(), strict=True)
+        return zip(of.tolist(), ((found - starts[of]) * self.reach).tolist(), blocks.tolist(), strict=True)
 
     def matches(self, words: list[bytes], block: int) -> Iterator[tuple]:
         """Places of a block's items that the passage reaches and whose overlaps hold."""
@@ -150,43 +179,80 @@ def leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     schema = ", ".join(f"{c} {'long' if i < 3 else 'double'}" for i, c in enumerate(COLUMNS))
     bound_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    items = items.select("item_id", "question", "answer").distinct()
+    items = with_frequencies(items.select("item_id", "question", "answer").distinct())
+    total, mean, reach = items.agg(F.count(F.lit(1)), F.mean("n_words"), F.max("n_words")).first()
     found = None
-    parts = max(1, -(-items.count() // MAX_ITEMS))
+    parts = max(1, -(-total // MAX_ITEMS))
     for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(parts)) == part)
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex([tuple(r) for r in own.collect()]))
+        own = items.where(F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(parts)) == part)
+        rows = [(r.item_id, r.question, r.answer, {bytes(w.word): w.held for w in r.words}) for r in own.collect()]
+        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(rows, total, mean, reach))
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
+            if not index.value.items:
+                return
             for batch in batches:
-                for first, rows in _batches(batch["text"]):
-                    best: dict[tuple[int, int], tuple] = {}
-                    for at, start, block in index.value.candidates(rows) if index.value.items else ():
-                        passage = rows[at][start : start + 2 * index.value.reach]
-                        for item, score, *shares in index.value.matches(passage, block):
-                            best[at, item] = max(best.get((at, item), (0,)), (score, -start, *shares))
-                    if best:
-                        ids = batch["doc_id"].take(pa.array([first + at for at, _ in best]))
-                        items_found = pa.array([index.value.items[item][0] for _, item in best], pa.int64())
-                        rest = zip(*((-start, score, *shares) for score, start, *shares in best.values()), strict=True)
-                        yield pa.RecordBatch.from_arrays([ids, items_found, *map(pa.array, rest)], COLUMNS)
+                best: dict[tuple[int, int], tuple] = {}
+                for segments in _batches(batch["text"], index.value.reach):
+                    for at, start, block in index.value.candidates([words for _, _, words in segments]):
+                        row, before, words = segments[at]
+                        for item, score, *shares in index.value.matches(words[start : start + 2 * index.value.reach], block):
+                            best[row, item] = max(best.get((row, item), (0,)), (score, -before - start, *shares))
+                if best:
+                    ids = batch["doc_id"].take(pa.array([row for row, _ in best]))
+                    items_found = pa.array([index.value.items[item][0] for _, item in best], pa.int64())
+                    rest = zip(*((-start, score, *shares) for score, start, *shares in best.values()), strict=True)
+                    yield pa.RecordBatch.from_arrays([ids, items_found, *map(pa.array, rest)], COLUMNS)
 
         one = texts.mapInArrow(search, schema)
         found = one if found is None else found.union(one)
     return found
 
 
-def _batches(column: pa.Array) -> Iterator[tuple[int, list[list[bytes]]]]:
-    """Words of consecutive texts, about ``BATCH_WORDS`` at a time, with the first text's place."""
-    first, rows, size = 0, [], 0
-    for at, text in enumerate(column):
-        rows.append(words_of(text.as_py()))
-        size += len(rows[-1])
-        if size >= BATCH_WORDS:
-            yield first, rows
-            first, rows, size = at + 1, [], 0
-    if rows:
-        yield first, rows
+def with_frequencies(items: DataFrame) -> DataFrame:
+    """Items that have words, with ``n_words`` and, in ``words``, how many of all items hold each word."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [words_of(q.as_py()) + words_of(a.as_py()) for q, a in zip(batch["question"], batch["answer"], strict=True)]
+            words = pa.array([list(dict.fromkeys(w)) for w in found], pa.list_(pa.binary()))
+            sizes = pa.array(map(len, found), pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, sizes, words], [*batch.schema.names, "n_words", "own"])
+
+    own = items.select(F.col("item_id").cast("long"), *(F.col(c).cast("string") for c in ("question", "answer")))
+    split_ = own.mapInArrow(split, "item_id long, question string, answer string, n_words long, own array<binary>")
+    numbered = checkpointed(split_.where("n_words > 0").withColumn("row", F.monotonically_increasing_id()))
+    each = numbered.select("row", F.explode("own").alias("word"))
+    words = (
+        each.join(each.groupBy("word").agg(F.count(F.lit(1)).alias("held")), "word")
+        .groupBy("row").agg(F.collect_list(F.struct("word", "held")).alias("words"))
+    )
+    return checkpointed(numbered.join(words, "row").select("item_id", "question", "answer", "n_words", "words"))
+
+
+def _batches(column: pa.Array, reach: int) -> Iterator[list[tuple[int, int, list[bytes]]]]:
+    """``(row, words before, words)`` of whole texts, about :data:`BATCH_WORDS` words at a time.
+
+    A longer text comes in several segments, each with the first ``reach`` words
+    of the next, so that every passage lies whole in one.
+    """
+    step = -(-BATCH_WORDS // reach) * reach
+    segments, size = [], 0
+    for row, text in enumerate(column):
+        rest, before, held = (text.as_py() or "").encode().translate(FOLDED), 0, []
+        while True:
+            *words, rest = [*rest.split(None, step + reach - len(held)), b""][: step + reach - len(held) + 1]
+            words = held + words
+            segments.append((row, before, words))
+            size += len(words)
+            if size >= BATCH_WORDS:
+                yield segments
+                segments, size = [], 0
+            if not rest:
+                break
+            before, held = before + step, words[step:]
+    if segments:
+        yield segments
 
 
 def benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:

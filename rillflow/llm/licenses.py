@@ -8,6 +8,10 @@ of the notice's distinct words.  Words are ordered by the number of documents
 that hold them, rarest first; such a pair must then share one of the first few
 words of both (prefix filter), hold enough words (length filter), and have
 enough words left behind the shared one (positional filter).
+
+Most words of a short notice also stand in the notices of other licenses, so a
+notice must then be found word for word.  Of license texts that overlap in a
+document only the one that is contained best counts.
 """
 
 from __future__ import annotations
@@ -25,17 +29,20 @@ LEAST_CONTAINMENT = 0.8
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Phrases whose every place is counted, with the label that they give.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-# The wording of common notices.
+# The wording of common notices, which must stand in a text word for word.
 NOTICES = {
-    "apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "cc-by-nc": "Licensed under CC BY-NC 4.0",
-    "gpl-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "lgpl": "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
-    "mit": "Released under the MIT License",
-    "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "unlicense": "This is free and unencumbered software released into the public domain",
+    "apache-2.0": ["Licensed under the Apache License, Version 2.0", "Released under the Apache License, Version 2.0"],
+    "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted", "under the BSD License"],
+    "cc-by": ["licensed under a Creative Commons Attribution 4.0 International License"],
+    "cc-by-nc": [
+        "Licensed under CC BY-NC 4.0",
+        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    ],
+    "gpl-3.0": ["licensed under the GNU General Public License, version 3"],
+    "lgpl": ["under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"],
+    "mit": ["Released under the MIT License", "Licensed under the MIT License"],
+    "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "unlicense": ["This is free and unencumbered software released into the public domain"],
 }
 # The licenses' own texts, or the statement that they ask to put into files.
 TEXTS = {
@@ -123,7 +130,11 @@ TEXTS = {
         "3. This notice may not be removed or altered from any source distribution."
     ),
 }
-TEMPLATES = [*NOTICES.items(), *TEXTS.items()]
+# (label, text, whether it must stand word for word).
+TEMPLATES = [
+    *((label, text, True) for label, texts in NOTICES.items() for text in texts),
+    *((label, text, False) for label, text in TEXTS.items()),
+]
 # Blocks overlap by this many words at least.
 LEAST_STEP = 16
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -153,19 +164,22 @@ def phrase_places(of: Column, phrase: str) -> Column:
     return F.when(F.array_contains(of, parts[0]), F.filter(begins, lambda i: i.isNotNull())).otherwise(F.array().cast("array<int>"))
 
 
-def scan(docs: DataFrame, notices: list[tuple[str, str]] = TEMPLATES, least: float = LEAST_CONTAINMENT) -> DataFrame:
+def scan(docs: DataFrame, notices: list[tuple[str, str, bool]] = TEMPLATES, least: float = LEAST_CONTAINMENT) -> DataFrame:
     """``(doc_id, n_words, places, notices)`` for every row of ``docs`` (doc_id, text).
 
     ``places`` lists (start, label) of each phrase; ``notices`` lists (start,
     label, containment) of each block that meets a notice.  A null text has no
-    words.  Rows that share a ``doc_id``, or have none, share their notices.
+    words.  Rows that share a ``doc_id``, or have none, are told apart only by the
+    notices that must stand word for word.
     """
-    wanted_of = {}  # by label, distinct words and step: how many of the words a block must hold
-    for label, text in notices:
+    # By label, exact wording, distinct words and step: how many of the words a block must hold.
+    wanted_of = {}
+    for label, text, exact in notices:
         if all_words := notice_words(text):
             found = tuple(dict.fromkeys(all_words))
-            wanted_of[label, found, block_step(len(all_words))] = math.ceil(least * len(found) - 1e-9)
-    vocabulary = sorted({w for _, found, _ in wanted_of for w in found})
+            wording = f" {' '.join(all_words)} " if exact else None
+            wanted_of[label, wording, found, block_step(len(all_words))] = len(found) if exact else math.ceil(least * len(found) - 1e-9)
+    vocabulary = sorted({w for _, _, found, _ in wanted_of for w in found})
 
     def literal(of: list[str]) -> Column:
         return F.array(*map(F.lit, of)).cast("array<string>")
@@ -177,7 +191,7 @@ def scan(docs: DataFrame, notices: list[tuple[str, str]] = TEMPLATES, least: flo
     # Only documents that hold enough of a notice's words anywhere can have such a block.
     steps = F.array_distinct(F.array_compact(F.array(*(
         F.when(F.size(F.array_intersect(F.col("shared"), literal(found))) >= wanted, F.lit(step))
-        for (_, found, step), wanted in wanted_of.items()
+        for (_, _, found, step), wanted in wanted_of.items()
     )).cast("array<int>")))
     scanned = checkpointed(
         docs.select(F.col("doc_id").cast("long"), words(F.col("text").cast("string")).alias("words"))
@@ -190,21 +204,27 @@ def scan(docs: DataFrame, notices: list[tuple[str, str]] = TEMPLATES, least: flo
     # One row for each notice and word of its prefix.
     prefixes = [
         F.struct(
-            F.lit(label).alias("label"), literal(ranked).alias("notice"), F.lit(wanted).alias("wanted"),
+            F.lit(label).alias("label"), F.lit(wording).cast("string").alias("wording"), literal(ranked).alias("notice"), F.lit(wanted).alias("wanted"),
             F.lit(step).alias("step"), F.lit(at).alias("notice_at"), F.lit(word).alias("word"),
         )
-        for (label, found, step), wanted in wanted_of.items()
+        for (label, wording, found, step), wanted in wanted_of.items()
         for ranked in [sorted(found, key=order.index)]
         for at, word in enumerate(ranked[: len(ranked) - wanted + 1])
     ]
     index = docs.sparkSession.range(1).select(F.inline(F.array(*prefixes)))
+    least_of_step = F.lit(None).cast("int")
+    for step in {step for *_, step in wanted_of}:
+        fewest = min(wanted for (*_, own), wanted in wanted_of.items() if own == step)
+        least_of_step = F.when(F.col("step") == step, fewest).otherwise(least_of_step)
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.col("step"))
     blocks = (
         scanned.where("words is not null").select("doc_id", "words", F.explode("steps").alias("step"))
         .select("doc_id", "words", "step", F.explode(starts).alias("start"))
         .select("doc_id", "step", "start", F.array_intersect(literal(order), F.slice("words", F.col("start") + 1, 2 * F.col("step"))).alias("block"))
-        .where(F.size("block") >= min(wanted_of.values(), default=1))
-        .select("doc_id", "step", "start", "block", F.posexplode("block").alias("block_at", "word"))
+        .withColumn("least", least_of_step)
+        .where(F.size("block") >= F.col("least"))
+        # A block that meets a notice also shares one of its own first words.
+        .select("doc_id", "step", "start", "block", F.posexplode(F.slice("block", 1, F.size("block") - F.col("least") + 1)).alias("block_at", "word"))
     )
     left = F.least(F.size("notice") - F.col("notice_at"), F.size("block") - F.col("block_at"))
     common = F.size(F.array_intersect("notice", "block"))
@@ -212,12 +232,29 @@ def scan(docs: DataFrame, notices: list[tuple[str, str]] = TEMPLATES, least: flo
         blocks.join(F.broadcast(index), ["word", "step"])  # a few words for each notice
         .where((F.size("block") >= F.col("wanted")) & (F.col("notice_at") + left >= F.col("wanted")))
         .where(common >= F.col("wanted"))
-        .select("doc_id", F.struct("start", "label", (common / F.size("notice")).alias("containment")).alias("notice"))
+        .select("doc_id", F.struct("start", "label", (common / F.size("notice")).alias("containment"), "step", "wording").alias("notice"))
         .groupBy(F.col("doc_id").alias("found_in")).agg(F.array_sort(F.collect_set("notice")).alias("notices"))
     )
-    empty = F.array().cast("array<struct<start:int,label:string,containment:double>>")
-    return scanned.join(met, F.col("doc_id").eqNullSafe(F.col("found_in")), "left").select(
-        "doc_id", "n_words", "places", F.coalesce("notices", empty).alias("notices")
+    empty = F.array().cast("array<struct<start:int,label:string,containment:double,step:int,wording:string>>")
+
+    def stands(n: Column) -> Column:
+        block = F.array_join(F.slice("words", n["start"] + 1, 2 * n["step"]), " ")
+        return n["wording"].isNull() | F.contains(F.concat(F.lit(" "), block, F.lit(" ")), n["wording"])
+
+    def best(n: Column) -> Column:
+        def better(other: Column) -> Column:
+            overlap = (other["start"] < n["start"] + 2 * n["step"]) & (n["start"] < other["start"] + 2 * other["step"])
+            return other["wording"].isNull() & overlap & (other["label"] != n["label"]) & (other["containment"] > n["containment"])
+
+        return n["wording"].isNotNull() | ~F.exists("notices", better)
+
+    def shown(n: Column) -> Column:
+        return F.struct(n["start"].alias("start"), n["label"].alias("label"), n["containment"].alias("containment"))
+
+    return (
+        scanned.join(met, F.col("doc_id").eqNullSafe(F.col("found_in")), "left")
+        .select("doc_id", "n_words", "places", F.filter(F.coalesce("notices", empty), stands).alias("notices"))
+        .select("doc_id", "n_words", "places", F.array_distinct(F.transform(F.filter("notices", best), shown)).alias("notices"))
     )
 
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +50,35 @@ def test_planted_items_are_found(spark, max_items, monkeypatch):
     assert {r.doc_id for r in d.drop_contaminated(table, bank).collect()} == {i for i, _ in docs} - {i for i, _ in found}
 
 
+def test_scores_do_not_depend_on_how_items_and_texts_are_cut(spark, monkeypatch):
+    draw = random.Random(8)
+    vocabulary = [f"w{i}" for i in range(60)]
+    items = [(i, " ".join(draw.choices(vocabulary, k=draw.randrange(6, 20))), None) for i in range(60)]
+    long = " ".join(" ".join(draw.choices(vocabulary, k=draw.randrange(50))) + " " + items[i][1] for i in range(60))
+    docs = spark.createDataFrame([(1, long), (2, items[7][1]), (3, long[5_000:])], "doc_id long, text string")
+    bank = spark.createDataFrame(items, "item_id long, question string, answer string")
+    whole = sorted(map(tuple, d.leaks(docs, bank).collect()))
+    assert len(whole) > 60
+    monkeypatch.setattr(d, "MAX_ITEMS", 9)
+    assert sorted(map(tuple, d.leaks(docs, bank).collect())) == whole
+    rows = [(r.item_id, r.question, r.answer, {bytes(w.word): w.held for w in r.words}) for r in d.with_frequencies(bank).collect()]
+    index = d.ItemIndex(rows, len(rows), 12.0, 19)
+    texts = [r.text for r in docs.collect()]
+
+    def found(batch_words, batch_weights):
+        monkeypatch.setattr(d, "BATCH_WORDS", batch_words)
+        monkeypatch.setattr(d, "BATCH_WEIGHTS", batch_weights)
+        best = {}
+        for segments in d._batches(pa.array(texts), index.reach):
+            for at, start, block in index.candidates([w for _, _, w in segments]):
+                row, before, words = segments[at]
+                for item, *rest in index.matches(words[start : start + 2 * index.reach], block):
+                    best[row, item] = max(best.get((row, item), (0,)), (rest[0], -before - start, *rest[1:]))
+        return best
+
+    assert found(100, 50) == found(10**6, 10**7) and len(found(100, 50)) == len(whole)
+
+
 def test_texts_that_share_an_id_or_have_none(spark):
     texts = ["which river runs past the old mill", "who wrote the letter by the garden window", "where do market people meet in winter"]
     docs = spark.createDataFrame([(i, f"so {t} then") for i, t in enumerate([*texts, "nothing of the kind"])], "doc_id long, text string")

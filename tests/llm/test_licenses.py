@@ -28,14 +28,23 @@ def plain(text):
         (i, label) for phrase, label in m.PHRASES.items() for i in range(len(words))
         if words[i : i + len(phrase.split())] == phrase.split()
     ]
-    notices = set()
-    for label, notice in m.TEMPLATES:
-        step, wanted = m.block_step(len(m.notice_words(notice))), set(m.notice_words(notice))
+    exact, texts = set(), []
+    for label, notice, word_for_word in m.TEMPLATES:
+        own = m.notice_words(notice)
+        step, wanted = m.block_step(len(own)), set(own)
         for start in range(0, len(words), step):
-            common = wanted & set(words[start : start + 2 * step])
-            if len(common) / len(wanted) >= 0.8:
-                notices.add((start, label, len(common) / len(wanted)))
-    return len(words), sorted(places), notices
+            block = words[start : start + 2 * step]
+            common = wanted & set(block)
+            if word_for_word:
+                if any(block[i : i + len(own)] == own for i in range(len(block))):
+                    exact.add((start, label, 1.0))
+            elif len(common) / len(wanted) >= 0.8:
+                texts.append((start, start + 2 * step, label, len(common) / len(wanted)))
+    best = {
+        (a, label, x) for a, b, label, x in texts
+        if not any(c < b and a < d and other != label and y > x for c, d, other, y in texts)
+    }
+    return len(words), sorted(places), exact | best
 
 
 def check(docs):
@@ -51,6 +60,27 @@ def test_odd_texts_equal_all_comparisons(spark):
     check(docs.withColumn("words", F.lit("clash")).withColumn("label", F.lit(1)))
 
 
+def test_labels_name_the_right_license(spark, tmp_path):
+    sentences = {
+        "Released under the BSD License": "bsd",
+        "Released under the Apache License": "",
+        "The album was released under the label without a license fee": "",
+        "Licensed under CC BY 4.0": "cc-by",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+        "This work is licensed under the GNU General Public License, version 2": "gpl",
+        "This work is licensed under the GNU General Public License, version 3": "gpl,gpl-3.0",
+        m.TEXTS["gpl"]: "gpl",
+        m.TEXTS["mit"]: "mit",
+        m.TEXTS["isc"]: "isc",
+        m.TEXTS["bsl-1.0"]: "bsl-1.0",
+        "Released under the MIT License": "mit",
+    }
+    rows = [(i, f"{'word ' * i}{text}. And then more.") for i, text in enumerate(sentences)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r.labels for r in m.document_licenses(spark, str(tmp_path)).collect()}
+    assert [found[i] for i in range(len(rows))] == list(sentences.values())
+
+
 def test_licenses_are_known_by_their_own_text(spark):
     isc = """Permission to use, copy, modify, and/or distribute this software for any
         purpose with or without fee is hereby granted, provided that the above
