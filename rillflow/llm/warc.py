@@ -52,25 +52,33 @@ def derive(responses: DataFrame) -> DataFrame:
     """Derived records ``(record_id, record_type, refers_to, headers, block)`` of response records.
 
     ``responses`` has record_id, target_uri, date (text), http_headers (their
-    lines) and body (HTML).  Every response with an id gives a metadata record,
+    lines) and body (HTML), and may have the digests that its crawler stored,
+    payload_digest and block_digest.  These are kept as they are; a missing
+    payload digest is worked out from the body.  Every response with an id gives a metadata record,
     and a conversion record unless its body is null.  Other nulls leave their
     header out.  Repeated responses give repeated records; other columns are
     ignored.
     """
     bound_batches(responses.sparkSession)
+    stored = {
+        name: F.col(name).cast("string") if name in responses.columns else F.lit(None).cast("string")
+        for name in ("payload_digest", "block_digest")
+    }
     source = responses.where("record_id is not null").select(
         F.col("body").cast("string"), *(F.col(c).cast("string") for c in ("record_id", "target_uri", "date", "http_headers")),
-        F.concat(F.lit("sha256:"), F.sha2("body", 256)).alias("digest"),
+        F.coalesce(stored["payload_digest"], F.concat(F.lit("sha256:"), F.sha2("body", 256))).alias("payload_digest"),
+        stored["block_digest"].alias("block_digest"),
     )
     source = source.mapInArrow(
-        _converted, "text string, record_id string, target_uri string, date string, http_headers string, digest string"
+        _converted, "text string, record_id string, target_uri string, date string, http_headers string, payload_digest string, block_digest string"
     )
     conversion = F.when(F.col("text").isNotNull(), derived_id(F.col("record_id"), "conversion"))
     headers = F.filter(F.split("http_headers", r"\r?\n"), lambda h: F.trim(h) != "")
     fields = F.concat(
         F.coalesce(F.transform(headers, lambda h: F.concat(F.lit("source-header: "), h)), F.array().cast("array<string>")),
         F.array_compact(F.array(
-            F.concat(F.lit("source-payload-digest: "), F.col("digest")),
+            F.concat(F.lit("source-payload-digest: "), one_line(F.col("payload_digest"))),
+            F.concat(F.lit("source-block-digest: "), one_line(F.col("block_digest"))),
             F.concat(F.lit("conversion: "), conversion),
         )),
     )

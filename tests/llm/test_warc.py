@@ -51,3 +51,12 @@ def test_written_files_round_trip(spark, tmp_path):
     assert by["<urn:b>", "conversion"][1] == b"" and ("<urn:c>", "conversion") not in by
     assert by["<urn:c>", "metadata"][0]["WARC-Target-URI"] == "http://x.org/ Injected: y"
     assert warc.derive(source.limit(0)).collect() == []
+
+
+def test_stored_digests_are_kept(spark):
+    rows = [("<urn:a>", "u", "t", "h", "<p>x</p>", "sha1:PAYLOAD", "sha1:BLOCK"), ("<urn:b>", "u", "t", "h", "<p>x</p>", None, None)]
+    columns = "record_id string, target_uri string, date string, http_headers string, body string, payload_digest string, block_digest string"
+    found = {r.refers_to: r.block for r in warc.derive(spark.createDataFrame(rows, columns)).where("record_type = 'metadata'").collect()}
+    assert "source-payload-digest: sha1:PAYLOAD\r\nsource-block-digest: sha1:BLOCK" in found["<urn:a>"]
+    own = hashlib.sha256(b"<p>x</p>").hexdigest()
+    assert f"source-payload-digest: sha256:{own}" in found["<urn:b>"] and "block-digest" not in found["<urn:b>"]
