@@ -18,9 +18,9 @@ topic mirror                   any topic -> raw record table
 Every job takes its source stream as an argument (``kafka_stream`` in
 production, ``replay_stream`` offline) and a checkpoint folder, by default
 ``<spark.checkpoint.dir>/<job name>``.  Restarting on the same checkpoint
-resumes after the last committed batch; sinks are exactly-once (file sink
-commit log) or idempotent per batch (keyed writes of final states, labelled
-loads), so a replayed batch changes nothing.
+resumes after the last committed batch.  A replayed batch changes nothing: files
+and merges are told by stream and batch, other writes are keyed.  A fresh
+checkpoint adds to what earlier runs wrote.
 """
 
 from __future__ import annotations
