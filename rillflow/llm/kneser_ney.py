@@ -1,16 +1,24 @@
 """Quality classifier: perplexity under a Kneser-Ney model of trusted text.
 
-The model reads UTF-8 bytes as 64 symbols and predicts each from the three
-before it (interpolated modified Kneser-Ney).  Its counts come from every
-trusted document.  64 symbols give at most 64^4 sequences whatever the corpus,
-so the finished model has a fixed maximum size (64 MB) and is sent to the tasks
-that score; counts, continuation counts and contexts are grouped and joined in
-shards before that.
-
-A document is kept when its perplexity is at most the chosen quantile of the
-trusted documents of its language.  For that, each half of the trusted text is
-scored by a model of the other half, so that the less text a language has, the
-more its threshold allows.  A language without trusted text is not judged.
+The model predicts each word from the one before it (interpolated modified
+Kneser-Ney).  A word is a run of ASCII letters in either case, digits and
+non-ASCII characters, or one other character.  The model is a table with a
+weight for each word and word pair of the trusted text, so it grows with it.
+Weights are such that the log probability of a text is the sum over its words
+and pairs, where those that the table lacks count nothing:
+
+* a pair weighs how much likelier it is than its word alone;
+* a word weighs how much likelier it is than an unknown one, and what it leaves
+  to unseen pairs as the word before.
+
+So a text is scored by one join of its words and pairs with the table, dealt by
+their hashes.  Two parts of fixed size spare most of that join: every task holds
+the weights of the most frequent entries, and a bit map that tells most entries
+that the table lacks.  Neither changes a result.
+
+Half of the trusted documents train the model, the others set the thresholds: a
+document is kept when its perplexity is at most the chosen quantile of those of
+its language.  A language without any isn't judged.
 """
 
 from __future__ import annotations
@@ -21,75 +29,109 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.llm.tables import bound_batches, checkpointed, text_blocks, with_ids
+from rillflow.llm.tables import BLOCK_BYTES, bound_batches, checkpointed, text_blocks, with_ids
 from rillflow.sources.tables import read_table
 
-ORDER = 4
-BITS = 6
-SYMBOLS = 1 << BITS
-# Share of trusted documents that the threshold of their language keeps.
+# Share of held-out trusted documents that the threshold of their language keeps.
 KEEP_QUANTILE = 0.995
 # A threshold set by n documents is raised by this share / n: the fewer, the less they show of the range.
 WIDENING = 2.0
-
-# One symbol for each entry: letters stand alone, rarer characters share one.
-SYMBOL_GROUPS = [
-    *string.ascii_lowercase,
-    "AEIOUY", "BCDFGHJKLMNPQRSTVWXZ", string.digits, " ", "\n", "\t\r\v\f",
-    ".", ",", "'\"`", "-_", "!", "?", ":;", "#", "$", "%", "&", "*", "|", "<>", "()[]{}", "/\\", "=+~^@",
-]
-LINE_END = SYMBOL_GROUPS.index("\n")
-
-
-def symbol_table() -> np.ndarray:
-    """Symbol of each byte value; the bytes of non-ASCII characters share the last ones."""
-    table = np.zeros(256, np.uint32)
-    for symbol, group in enumerate(SYMBOL_GROUPS):
-        table[list(group.encode())] = symbol
-    free = SYMBOLS - len(SYMBOL_GROUPS)
-    high = np.arange(128, 256)
-    table[high] = len(SYMBOL_GROUPS) + np.where(high >= 0xC0, high % 3, 3 + high % (free - 3))
-    return table
-
-
-def sequence_codes(data: np.ndarray, bounds: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Code of each byte's symbol with the three before it; line ends stand before a text."""
-    symbols = table[data]
-    codes = symbols.copy()
-    starts, ends = bounds[:-1], bounds[1:]
-    for back in range(1, ORDER):
-        earlier = np.empty_like(symbols)
-        earlier[back:] = symbols[:-back]
-        for at in range(back):
-            inside = starts + at
-            earlier[inside[inside < ends]] = LINE_END
-        codes |= earlier << np.uint32(BITS * back)
-    return codes
-
-
-def count_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    table = symbol_table()
-    for batch in batches:
-        for data, bounds in text_blocks(batch.column(0)):
-            codes, n = np.unique(sequence_codes(data, bounds, table), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(codes.astype(np.int32)), pa.array(n)], ["code", "n"])
+# What the lowest order leaves over is spread over this many words.
+VOCABULARY = 1 << 20
+# Entries that every task holds (16 bytes each).
+HEAD_ENTRIES = 1 << 18
+# Bits of the map of known entries (32 MB).
+KNOWN_BITS = 1 << 28
+
+SPACE, WORD, SYMBOL = range(3)
+TEXT_START, TEXT_END = np.array([1, 2], np.uint64)
+
+
+def _byte_tables() -> tuple[np.ndarray, np.ndarray]:
+    """Kind of each byte value, and a random number for it that both cases of a letter share."""
+    kinds = np.full(256, SYMBOL, np.uint8)
+    kinds[list(b" \t\n\v\f\r")] = SPACE
+    kinds[list((string.ascii_letters + string.digits).encode())] = WORD
+    kinds[128:] = WORD
+    numbers = np.random.RandomState(7).randint(1, 1 << 62, 256).astype(np.uint64)
+    numbers[list(string.ascii_uppercase.encode())] = numbers[list(string.ascii_lowercase.encode())]
+    numbers[kinds == SPACE] = 0
+    return kinds, numbers
+
+
+KINDS, NUMBERS = _byte_tables()
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """64-bit values spread evenly over their range."""
+    values = (values ^ (values >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    return values ^ (values >> np.uint64(29))
+
+
+def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of each word in the texts ``data[bounds[i]:bounds[i + 1]]``."""
+    kinds = KINDS[data]
+    begins = kinds == SYMBOL
+    begins[1:] |= (kinds[1:] == WORD) & (kinds[:-1] != WORD)
+    firsts = bounds[:-1][bounds[:-1] < len(data)]
+    begins[firsts] = kinds[firsts] != SPACE
+    starts = np.flatnonzero(begins)
+    hashes = np.empty(len(starts), np.uint64)
+    # A long text is hashed in runs of whole words, as each byte takes some 30 bytes here.
+    first = 0
+    while first < len(starts):
+        last = max(first + 1, int(np.searchsorted(starts, starts[first] + BLOCK_BYTES)))
+        end = starts[last] if last < len(starts) else len(data)
+        own = starts[first:last]
+        lengths = np.diff(own, append=end)
+        places = np.arange(own[0], end) - np.repeat(own, lengths)
+        powers = np.full(lengths.max(), 0xD6E8FEB86659FD93, np.uint64).cumprod(dtype=np.uint64)
+        hashes[first:last] = np.add.reduceat(NUMBERS[data[own[0] : end]] * powers[places], own - own[0])
+        first = last
+    return starts, mixed(hashes)
 
 
 @dataclass(frozen=True)
-class OrderTerms:
-    """Discounted probabilities of one order's sequences, and the share each context leaves to the order below."""
+class WordPairs:
+    """Consecutive words of texts, their ends included; texts without a word have none."""
+
+    text: np.ndarray
+    before: np.ndarray
+    word: np.ndarray
+
+    @property
+    def codes(self) -> np.ndarray:
+        return mixed(self.before * np.uint64(0xC2B2AE3D27D4EB4F) + self.word)
+
 
-    codes: np.ndarray
-    terms: np.ndarray
-    contexts: np.ndarray
-    left_over: np.ndarray
+def word_pairs(data: np.ndarray, bounds: np.ndarray) -> WordPairs:
+    starts, hashes = word_hashes(data, bounds)
+    text = np.searchsorted(bounds, starts, "right") - 1
+    full, counts = np.unique(text, return_counts=True)
+    ends = np.cumsum(counts)
+    before = np.insert(hashes, ends - counts, TEXT_START)
+    word = np.insert(hashes, ends, TEXT_END)
+    return WordPairs(np.repeat(full, counts + 1), before, word)
+
+
+def signed(values: np.ndarray) -> pa.Array:
+    return pa.array(values.view(np.int64))
+
+
+def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for data, bounds in text_blocks(batch.column(0)):
+            pairs = word_pairs(data, bounds)
+            codes, at, n = np.unique(pairs.codes, return_index=True, return_counts=True)
+            columns = [signed(codes), signed(pairs.before[at]), signed(pairs.word[at]), pa.array(n)]
+            yield pa.RecordBatch.from_arrays(columns, ["code", "before", "word", "n"])
 
 
 def discounts(seen: list[int]) -> list[float]:
-    """Discounts for counts of 1, 2 and 3 or more, from how many sequences occur 1 to 4 times."""
+    """Discounts for counts of 1, 2 and 3 or more, from how many entries occur 1 to 4 times."""
     n1, n2, n3, n4 = seen
     if not n1 or not n2:
         return [0.5, 0.5, 0.5]
@@ -98,90 +140,129 @@ def discounts(seen: list[int]) -> list[float]:
     return [min(max(d, 0.05), k - 0.05) for k, d in enumerate(found, 1)]
 
 
-def order_terms(counts: DataFrame) -> OrderTerms:
-    """Join each sequence count with its context's totals and discount it."""
+def discount_of(counts: DataFrame) -> Column:
+    """Discount of each row's ``n``."""
     seen = counts.agg(*(F.count_if(F.col("n") == k) for k in range(1, 5))).first()
     one, two, more = discounts(list(seen))
-    discount = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
-    counts = counts.withColumn("context", F.shiftright("code", BITS))
-    contexts = checkpointed(
-        counts.groupBy("context").agg(
-            F.sum("n").alias("total"), (F.sum(discount) / F.sum("n")).alias("left_over")
-        )
+    return F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
+
+
+@dataclass(frozen=True)
+class Model:
+    """``weights`` has all entries (code, uses, weight); the arrays are what every task holds."""
+
+    weights: DataFrame
+    unknown: float
+    head_codes: np.ndarray
+    head_weights: np.ndarray
+    known: np.ndarray
+
+
+def train(texts: DataFrame) -> Model | None:
+    """Model of the single text column of ``texts``; none if that has no word."""
+    pairs = checkpointed(
+        texts.mapInArrow(count_pairs, "code long, before long, word long, n long")
+        .groupBy("code", "before", "word")
+        .agg(F.sum("n").alias("n"))
     )
-    terms = counts.join(contexts, "context").select(
-        "code", ((F.col("n") - discount) / F.col("total")).cast("float").alias("term")
+    if pairs.isEmpty():
+        return None
+    # Alone, a word counts once for each word seen before it.
+    words = checkpointed(pairs.groupBy("word").agg(F.count("*").alias("n"), F.sum("n").alias("uses")))
+    taken = discount_of(words)
+    total, left = words.agg(F.sum("n"), F.sum(taken)).first()
+    unknown = left / total / VOCABULARY
+    words = words.select("word", "uses", ((F.col("n") - taken) / total + unknown).alias("p"))
+    taken = discount_of(pairs)
+    contexts = checkpointed(pairs.groupBy("before").agg(F.sum("n").alias("total"), F.sum(taken).alias("left")))
+    # left / total is the share that a word leaves to the words alone.
+    of_pairs = pairs.join(contexts, "before").join(words.drop("uses"), "word").select(
+        "code", F.col("n").alias("uses"), F.log1p((F.col("n") - taken) / (F.col("left") * F.col("p"))).alias("weight")
     )
-    terms, contexts = terms.toArrow(), contexts.select("context", "left_over").toArrow()
-    return OrderTerms(
-        terms["code"].to_numpy(), terms["term"].to_numpy(),
-        contexts["context"].to_numpy(), contexts["left_over"].to_numpy().astype(np.float32),
+    of_words = words.join(contexts, F.col("word") == F.col("before"), "full").select(
+        F.coalesce("word", "before").alias("code"),
+        F.coalesce("uses", "total").alias("uses"),
+        (F.coalesce(F.log(F.col("p") / unknown), F.lit(0.0)) + F.coalesce(F.log(F.col("left") / F.col("total")), F.lit(0.0))).alias("weight"),
     )
+    weights = checkpointed(of_pairs.union(of_words))
+    codes, values = most_used(weights)
+    return Model(weights, unknown, codes, values, known_entries(weights))
+
+
+def most_used(weights: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted codes and weights of the entries with most uses, HEAD_ENTRIES at most."""
+    level = F.floor(F.log2("uses") * 8)
+    sizes = sorted(weights.groupBy(level.alias("level")).count().collect(), reverse=True)  # 8 levels a doubling
+    fits = np.cumsum([r["count"] for r in sizes]) <= HEAD_ENTRIES
+    lowest = min((r.level for r, fit in zip(sizes, fits) if fit), default=None)
+    head = weights.where(level >= lowest if lowest is not None else F.lit(False)).select("code", "weight").toArrow()
+    codes = head["code"].to_numpy().view(np.uint64)
+    order = np.argsort(codes)
+    return codes[order], head["weight"].to_numpy()[order]
 
 
-def train(texts: DataFrame) -> list[OrderTerms]:
-    """Model of the single text column of ``texts``, lowest order first; no text gives no orders.
+def known_entries(weights: DataFrame) -> np.ndarray:
+    """Bit map with a bit set for each entry's code, in words of 64 bits."""
+    place = F.col("code").bitwiseAND(KNOWN_BITS - 1)
+    bit = F.expr("shiftleft(1L, cast(code & 63 AS int))")
+    found = weights.groupBy(F.shiftright(place, 6).alias("place")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    known = np.zeros(KNOWN_BITS // 64, np.uint64)
+    known[found["place"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return known
 
-    Below the highest order a sequence counts once for each symbol seen before it.
+
+def perplexities(texts: DataFrame, model: Model) -> DataFrame:
+    """``(key, perplexity)`` of the texts in ``texts`` (key, text) that have a word.
+
+    Rows with one key must hold one text; they count as one.
     """
-    counts = checkpointed(
-        texts.mapInArrow(count_sequences, "code int, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    )
-    if counts.isEmpty():
-        return []
-    orders = [order_terms(counts)]
-    for order in range(ORDER - 1, 0, -1):
-        shorter = F.col("code").bitwiseAND((1 << BITS * order) - 1)
-        counts = checkpointed(counts.groupBy(shorter.alias("code")).agg(F.count("*").alias("n")))
-        orders.append(order_terms(counts))
-    return orders[::-1]
-
-
-def log_probabilities(orders: list[OrderTerms]) -> np.ndarray:
-    """Log probability of every possible sequence, the lower orders interpolated."""
-    p = np.full((1, SYMBOLS), 1 / SYMBOLS, np.float32)
-    for order, found in enumerate(orders):
-        left_over = np.ones(SYMBOLS**order, np.float32)
-        left_over[found.contexts] = found.left_over
-        # Contexts that differ only in their oldest symbol share the order below.
-        p = np.tile(p.reshape(-1, SYMBOLS), (SYMBOLS if order else 1, 1))
-        p *= left_over[:, None]
-        p.ravel()[found.codes] += found.terms
-    return np.log(p, out=p).ravel()
-
-
-def with_perplexity(docs: DataFrame, orders: list[OrderTerms], text: str = "text") -> DataFrame:
-    """``docs`` with a double column ``perplexity``; null for a null or empty text or without a model."""
-    if not orders:
-        return docs.withColumn("perplexity", F.lit(None).cast("double"))
-    at = docs.columns.index(text)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, log_p = symbol_table(), log_probabilities(orders)
+    shared = texts.sparkSession.sparkContext.broadcast((model.head_codes, model.head_weights, model.known))
+    unknown = np.log(model.unknown)
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each text with its length and what the task knows, and one for each entry to look up."""
+        codes, weights, known = shared.value
         for batch in batches:
-            found = []
-            for data, bounds in text_blocks(batch.column(at)):
-                sums = np.zeros(len(bounds), np.float64)
-                full = np.flatnonzero(np.diff(bounds))
-                if len(full):
-                    each = log_p[sequence_codes(data, bounds, table)].astype(np.float64)
-                    sums[full] = np.add.reduceat(each, bounds[full])
-                with np.errstate(invalid="ignore"):
-                    found.append(np.exp(-sums[:-1] / np.diff(bounds)))
-            values = np.concatenate(found) if found else np.empty(0)
-            scores = pa.array(values, pa.float64(), mask=np.isnan(values))
-            yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, "perplexity"])
-
-    names = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(score, f"{names}, perplexity double")
-
-
-def held_out(trusted: DataFrame) -> DataFrame:
-    """``trusted`` (doc_id, lang, text) with the perplexity of each half under a model of the other."""
-    half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
-    first, second = (trusted.where(half == k) for k in range(2))
-    return with_perplexity(first, train(second.select("text"))).union(
-        with_perplexity(second, train(first.select("text")))
+            keys, first = batch.column(0).to_numpy(), 0
+            for data, bounds in text_blocks(batch.column(1)):
+                pairs = word_pairs(data, bounds)
+                n = np.bincount(pairs.text, minlength=len(bounds) - 1)
+                sums = n * unknown
+                rest = []
+                # A text's start is looked up as the word before; its end only as a word.
+                ends = pairs.word == TEXT_END
+                for text, code in (
+                    (pairs.text, pairs.codes), (pairs.text, pairs.before), (pairs.text[ends], pairs.word[ends]),
+                ):
+                    at = np.searchsorted(codes, code)
+                    at[at == len(codes)] = 0
+                    held = codes[at] == code if len(codes) else np.zeros(len(code), bool)
+                    sums += np.bincount(text[held], weights[at[held]], len(sums))
+                    place = code & np.uint64(KNOWN_BITS - 1)
+                    maybe = (known[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool) & ~held
+                    rest.append((text[maybe], code[maybe]))
+                text, code = map(np.concatenate, zip(*rest))
+                order = np.lexsort((code, text))
+                text, code = text[order], code[order]
+                new = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (code[1:] != code[:-1])][: len(text)])
+                full = np.flatnonzero(n)
+                own = keys[first : first + len(n)]
+                first += len(n)
+                columns = [
+                    pa.array(np.r_[own[full], own[text[new]]]),
+                    # Rows of texts find no entry; their place only spreads them.
+                    signed(np.r_[mixed(own[full].view(np.uint64) + full.astype(np.uint64)), code[new]]),
+                    pa.array(np.r_[n[full], np.diff(new, append=len(text))]),
+                    pa.array(np.r_[sums[full], np.zeros(len(new))], mask=np.arange(len(full) + len(new)) >= len(full)),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "code", "n", "known"])
+
+    found = texts.mapInArrow(parts, "key long, code long, n long, known double")
+    log_p = F.coalesce("known", F.col("n") * F.col("weight"))
+    return (
+        found.join(model.weights.select("code", "weight"), "code", "left")
+        .groupBy("key")
+        .agg(F.exp(-F.sum(log_p) / F.sum(F.when(F.col("known").isNotNull(), F.col("n")))).alias("perplexity"))
     )
 
 
@@ -194,23 +275,34 @@ def thresholds(scored: DataFrame, quantile: float = KEEP_QUANTILE) -> DataFrame:
 def judge(docs: DataFrame, trusted_ids: DataFrame, quantile: float = KEEP_QUANTILE) -> DataFrame:
     """``docs`` (doc_id, text, lang, ...) with ``perplexity``, ``threshold`` and ``kept``.
 
-    Trusted text is that of the documents in ``trusted_ids``.  Null and empty
-    texts have no perplexity and are not kept.  Where a language, or a null
-    ``lang``, has no trusted text, other documents are kept unjudged, with a
-    null threshold.  Columns of
-    ``docs`` with the names of the added ones are replaced.
+    Trusted text is that of the documents in ``trusted_ids``.  Null texts and
+    those without a word have no perplexity and are not kept.  Where a language,
+    or a null ``lang``, has no trusted text to set a threshold, other documents
+    are kept unjudged, with a null threshold.  Columns of ``docs`` with the
+    names of the added ones are replaced.
     """
     bound_batches(docs.sparkSession)
     docs = docs.drop("perplexity", "threshold", "kept")
+    trains = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 1
     trusted = with_ids(docs.select("doc_id", "lang", "text"), trusted_ids)
-    orders = train(trusted.select("text"))
-    by_language = checkpointed(thresholds(held_out(trusted), quantile))
-    has_text = F.coalesce(F.length("text") > 0, F.lit(False))
+    model = train(trusted.where(trains).select("text"))
+    has_word = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    if model is None:
+        nothing = F.lit(None).cast("double")
+        return docs.withColumns({"perplexity": nothing, "threshold": nothing, "kept": has_word})
+    # With the id in the key, copies of a text don't meet in one task.
+    key = F.xxhash64("doc_id", "text")
+    scores = checkpointed(perplexities(docs.select(key.alias("key"), "text"), model))
+    score_key = max(docs.columns, key=len) + "_key"  # longer than any name of docs
+    scores = scores.withColumnRenamed("key", score_key)
+    held_out = trusted.where(~trains).select("lang", key.alias(score_key)).join(scores, score_key)
+    by_language = checkpointed(thresholds(held_out, quantile))
     return (
-        with_perplexity(docs, orders)
+        docs.withColumns({score_key: key, "kept": has_word})
+        .join(scores, score_key, "left")
         .join(F.broadcast(by_language), F.col("lang").eqNullSafe(F.col("judged_lang")), "left")  # a row a language
-        .drop("judged_lang")
-        .withColumn("kept", has_text & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)))
+        .withColumn("kept", F.col("kept") & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)))
+        .select(*docs.columns, "perplexity", "threshold", "kept")
     )
 
 

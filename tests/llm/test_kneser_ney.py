@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -11,51 +12,53 @@ from pyspark.sql import functions as F
 
 from rillflow.llm import kneser_ney as m
 
-TRUSTED = ["The quiet river runs past the old mill.", "An old miller quietly ran the mill!\nIt ran.", "é 漢 12", "a", "", None] * 2
+TRUSTED = ["The quiet river runs past the old mill.", "An old miller quietly ran the mill!\nIt ran.", "é 漢 12", "a", "", " \n", None] * 2
+ENDS = ("<start>", "<end>")
 
 
-def symbols(text):
-    return m.symbol_table()[list((text or "").encode())].tolist()
+def words(text):
+    found = re.findall(r"[A-Za-z0-9\x80-\U0010ffff]+|[^\x20\x09-\x0DA-Za-z0-9]", text or "")
+    return [ENDS[0], *(re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in found), ENDS[1]] if found else []
 
 
 def plain_probability(texts):
-    """Probability of the last of up to four symbols, straight from the definition."""
-    counts = {m.ORDER: Counter()}
-    for text in texts:
-        padded = [m.LINE_END] * (m.ORDER - 1) + symbols(text)
-        counts[m.ORDER].update(tuple(padded[i : i + m.ORDER]) for i in range(len(padded) - m.ORDER + 1))
-    for order in range(m.ORDER - 1, 0, -1):
-        counts[order] = Counter(longer[1:] for longer in counts[order + 1])
-    taken = {k: m.discounts([sum(n == i for n in c.values()) for i in range(1, 5)]) for k, c in counts.items()}
-
-    def probability(sequence):
-        if not sequence:
-            return 1 / m.SYMBOLS
-        own, discount = counts[len(sequence)], taken[len(sequence)]
-        lower = probability(sequence[1:])
-        followers = [n for s, n in own.items() if s[:-1] == sequence[:-1]]
-        if not followers:
-            return lower
-        n, left = own[sequence], sum(discount[min(n, 3) - 1] for n in followers)
-        return ((n - discount[min(n, 3) - 1] if n else 0) + left * lower) / sum(followers)
+    """Probability of a word after another, straight from the definition."""
+    pairs = Counter(pair for t in texts for pair in zip(words(t), words(t)[1:]))
+    singles = Counter(word for _, word in pairs)
+    of_pairs, of_singles = (m.discounts([sum(n == i for n in c.values()) for i in range(1, 5)]) for c in (pairs, singles))
+
+    def interpolated(n, seen, taken, lower):
+        left = sum(taken[min(k, 3) - 1] for k in seen)
+        return ((n - taken[min(n, 3) - 1] if n else 0) + left * lower) / sum(seen)
+
+    def probability(before, word):
+        alone = interpolated(singles[word], list(singles.values()), of_singles, 1 / m.VOCABULARY)
+        seen = [n for pair, n in pairs.items() if pair[0] == before]
+        return interpolated(pairs[before, word], seen, of_pairs, alone) if seen else alone
 
     return probability
 
 
-def test_perplexity_equals_the_definition(spark):
-    texts = [*TRUSTED[:5], "the mill ran off", "ZZ##@@ 漢", "x" * 5_000]
-    orders = m.train(spark.createDataFrame([(t,) for t in TRUSTED], "text string"))
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+@pytest.mark.parametrize("head_entries, known_bits", [(m.HEAD_ENTRIES, m.KNOWN_BITS), (6, 64), (0, 1 << 20)])
+def test_perplexity_equals_the_definition(spark, monkeypatch, head_entries, known_bits):
+    monkeypatch.setattr(m, "HEAD_ENTRIES", head_entries)
+    monkeypatch.setattr(m, "KNOWN_BITS", known_bits)
+    texts = [*TRUSTED[:7], "the mill ran off", "THE mill,the Mill ran ran ran", "ZZ##@@ 漢", "x" * 5_000, "the mill " * 900]
+    model = m.train(spark.createDataFrame([(t,) for t in TRUSTED], "text string"))
+    docs = spark.createDataFrame([*enumerate(texts), (7, texts[7])], "key long, text string")
+    found = {r.key: r.perplexity for r in m.perplexities(docs, model).collect()}
     probability = plain_probability(TRUSTED)
-    for row in m.with_perplexity(docs, orders).collect():
-        padded = [m.LINE_END] * 3 + symbols(row.text)
-        logs = [math.log(probability(tuple(padded[i - 3 : i + 1]))) for i in range(3, min(len(padded), 5_003))]
-        if logs:
-            assert row.perplexity == pytest.approx(math.exp(-sum(logs) / len(logs)), rel=1e-3)
-        else:
-            assert row.perplexity is None
-    table = np.exp(m.log_probabilities(orders)).reshape(-1, m.SYMBOLS)
-    assert np.allclose(table.sum(axis=1), 1, atol=1e-3)
+    for key, text in enumerate(texts):
+        logs = [math.log(probability(*pair)) for pair in zip(words(text), words(text)[1:])]
+        assert found.get(key) == (pytest.approx(math.exp(-sum(logs) / len(logs)), rel=1e-9) if logs else None), text
+
+
+def test_long_texts_are_hashed_in_runs(monkeypatch):
+    data = np.frombuffer(("one two, three " * 40 + "x" * 300 + " end").encode(), np.uint8)
+    bounds = np.array([0, 5, 5, len(data)])
+    whole = m.word_hashes(data, bounds)
+    monkeypatch.setattr(m, "BLOCK_BYTES", 50)
+    assert all(map(np.array_equal, whole, m.word_hashes(data, bounds)))
 
 
 def test_held_out_labels(spark):
