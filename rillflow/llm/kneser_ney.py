@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.llm.tables import BLOCK_BYTES, bound_batches, checkpointed, text_blocks, with_ids
+from rillflow.llm.tables import BLOCK_BYTES, bound_batches, stored, text_blocks, with_ids
 from rillflow.sources.tables import read_table
 
 # Share of held-out trusted documents that the threshold of their language keeps.
@@ -47,7 +47,8 @@ HEAD_ENTRIES = 1 << 18
 KNOWN_BITS = 1 << 28
 
 SPACE, WORD, SYMBOL = range(3)
-TEXT_START, TEXT_END = np.array([1, 2], np.uint64)
+TEXT_START, TEXT_END = np.array([0x5851F42D4C957F2D, 0x14057B7EF767814F], np.uint64)
+PAIR_CODE = "(shiftleft(before, 1) | shiftrightunsigned(before, 63)) ^ word"
 
 
 def _byte_tables() -> tuple[np.ndarray, np.ndarray]:
@@ -104,7 +105,8 @@ class WordPairs:
 
     @property
     def codes(self) -> np.ndarray:
-        return mixed(self.before * np.uint64(0xC2B2AE3D27D4EB4F) + self.word)
+        """Both hashes in one; ``PAIR_CODE`` is the same in SQL."""
+        return (self.before << np.uint64(1) | self.before >> np.uint64(63)) ^ self.word
 
 
 def word_pairs(data: np.ndarray, bounds: np.ndarray) -> WordPairs:
@@ -125,9 +127,9 @@ def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for data, bounds in text_blocks(batch.column(0)):
             pairs = word_pairs(data, bounds)
-            codes, at, n = np.unique(pairs.codes, return_index=True, return_counts=True)
-            columns = [signed(codes), signed(pairs.before[at]), signed(pairs.word[at]), pa.array(n)]
-            yield pa.RecordBatch.from_arrays(columns, ["code", "before", "word", "n"])
+            _, at, n = np.unique(pairs.codes, return_index=True, return_counts=True)
+            columns = [signed(pairs.before[at]), signed(pairs.word[at]), pa.array(n)]
+            yield pa.RecordBatch.from_arrays(columns, ["before", "word", "n"])
 
 
 def discounts(seen: list[int]) -> list[float]:
@@ -160,45 +162,60 @@ class Model:
 
 def train(texts: DataFrame) -> Model | None:
     """Model of the single text column of ``texts``; none if that has no word."""
-    pairs = checkpointed(
-        texts.mapInArrow(count_pairs, "code long, before long, word long, n long")
-        .groupBy("code", "before", "word")
-        .agg(F.sum("n").alias("n"))
+    pairs = stored(
+        texts.mapInArrow(count_pairs, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n"))
     )
     if pairs.isEmpty():
         return None
     # Alone, a word counts once for each word seen before it.
-    words = checkpointed(pairs.groupBy("word").agg(F.count("*").alias("n"), F.sum("n").alias("uses")))
-    taken = discount_of(words)
-    total, left = words.agg(F.sum("n"), F.sum(taken)).first()
+    alone = stored(pairs.groupBy("word").agg(F.count("*").alias("n"), F.sum("n").alias("uses")))
+    taken = discount_of(alone)
+    total, left = alone.agg(F.sum("n"), F.sum(taken)).first()
     unknown = left / total / VOCABULARY
-    words = words.select("word", "uses", ((F.col("n") - taken) / total + unknown).alias("p"))
+    alone = alone.select("word", "uses", ((F.col("n") - taken) / total + unknown).alias("p"))
     taken = discount_of(pairs)
-    contexts = checkpointed(pairs.groupBy("before").agg(F.sum("n").alias("total"), F.sum(taken).alias("left")))
     # left / total is the share that a word leaves to the words alone.
-    of_pairs = pairs.join(contexts, "before").join(words.drop("uses"), "word").select(
-        "code", F.col("n").alias("uses"), F.log1p((F.col("n") - taken) / (F.col("left") * F.col("p"))).alias("weight")
+    contexts = pairs.groupBy("before").agg(F.sum("n").alias("total"), F.sum(taken).alias("left"))
+    words = stored(
+        alone.join(contexts, F.col("word") == F.col("before"), "full").select(
+            F.coalesce("word", "before").alias("code"), F.coalesce("uses", "total").alias("uses"), "p", "left", "total"
+        )
     )
-    of_words = words.join(contexts, F.col("word") == F.col("before"), "full").select(
-        F.coalesce("word", "before").alias("code"),
-        F.coalesce("uses", "total").alias("uses"),
-        (F.coalesce(F.log(F.col("p") / unknown), F.lit(0.0)) + F.coalesce(F.log(F.col("left") / F.col("total")), F.lit(0.0))).alias("weight"),
+    frequent = most_used(words)
+    known_pairs = with_entry(with_entry(pairs, "before", "left", words, frequent), "word", "p", words, frequent)
+    of_pairs = known_pairs.select(
+        F.expr(PAIR_CODE).alias("code"),
+        F.col("n").alias("uses"),
+        F.log1p((F.col("n") - taken) / (F.col("left") * F.col("p"))).alias("weight"),
     )
-    weights = checkpointed(of_pairs.union(of_words))
-    codes, values = most_used(weights)
-    return Model(weights, unknown, codes, values, known_entries(weights))
+    likelier, leaves = F.log(F.col("p") / unknown), F.log(F.col("left") / F.col("total"))
+    of_words = words.select("code", "uses", (F.coalesce(likelier, F.lit(0.0)) + F.coalesce(leaves, F.lit(0.0))).alias("weight"))
+    weights = stored(of_pairs.union(of_words))
+    head = weights.where(most_used(weights)).select("code", "weight").toArrow()
+    codes = head["code"].to_numpy().view(np.uint64)
+    order = np.argsort(codes)
+    return Model(weights, unknown, codes[order], head["weight"].to_numpy()[order], known_entries(weights))
 
 
-def most_used(weights: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted codes and weights of the entries with most uses, HEAD_ENTRIES at most."""
-    level = F.floor(F.log2("uses") * 8)
-    sizes = sorted(weights.groupBy(level.alias("level")).count().collect(), reverse=True)  # 8 levels a doubling
+def most_used(entries: DataFrame) -> Column:
+    """Condition that holds for the rows of ``entries`` with most ``uses``, HEAD_ENTRIES at most."""
+    level = F.floor(F.log2("uses") * 8)  # 8 levels a doubling
+    sizes = sorted(entries.groupBy(level.alias("level")).count().collect(), reverse=True)
     fits = np.cumsum([r["count"] for r in sizes]) <= HEAD_ENTRIES
     lowest = min((r.level for r, fit in zip(sizes, fits) if fit), default=None)
-    head = weights.where(level >= lowest if lowest is not None else F.lit(False)).select("code", "weight").toArrow()
-    codes = head["code"].to_numpy().view(np.uint64)
-    order = np.argsort(codes)
-    return codes[order], head["weight"].to_numpy()[order]
+    return F.lit(False) if lowest is None else level >= lowest
+
+
+def with_entry(pairs: DataFrame, column: str, value: str, words: DataFrame, frequent: Column) -> DataFrame:
+    """``pairs`` with the ``value`` that ``words`` has for the word in ``column``.
+
+    Frequent words, whose pairs would gather in few tasks, are sent to the pairs.
+    """
+    head, rest = (
+        words.where(part).select(F.col("code").alias(column), value) for part in (frequent, ~frequent)
+    )
+    head = F.broadcast(head)
+    return pairs.join(head, column).unionByName(pairs.join(head, column, "left_anti").join(rest, column))
 
 
 def known_entries(weights: DataFrame) -> np.ndarray:
@@ -292,11 +309,11 @@ def judge(docs: DataFrame, trusted_ids: DataFrame, quantile: float = KEEP_QUANTI
         return docs.withColumns({"perplexity": nothing, "threshold": nothing, "kept": has_word})
     # With the id in the key, copies of a text don't meet in one task.
     key = F.xxhash64("doc_id", "text")
-    scores = checkpointed(perplexities(docs.select(key.alias("key"), "text"), model))
+    scores = stored(perplexities(docs.select(key.alias("key"), "text"), model))
     score_key = max(docs.columns, key=len) + "_key"  # longer than any name of docs
     scores = scores.withColumnRenamed("key", score_key)
     held_out = trusted.where(~trains).select("lang", key.alias(score_key)).join(scores, score_key)
-    by_language = checkpointed(thresholds(held_out, quantile))
+    by_language = stored(thresholds(held_out, quantile))
     return (
         docs.withColumns({score_key: key, "kept": has_word})
         .join(scores, score_key, "left")

@@ -75,7 +75,7 @@ def test_clean_text_of_rare_languages_stays(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     good = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1 and toxic = 0").select("doc_id").distinct()
-    docs = m.checkpointed(docs.join(good, "doc_id").select("doc_id", "lang", "text"))
+    docs = m.stored(docs.join(good, "doc_id").select("doc_id", "lang", "text"))
     common = docs.where("lang = 'en'").limit(1_000)
     rare = docs.where("lang = 'de'").orderBy("doc_id").limit(250)
     for n in (0, 10, 49, 50):
