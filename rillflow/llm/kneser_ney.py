@@ -284,9 +284,15 @@ def perplexities(texts: DataFrame, model: Model) -> DataFrame:
 
 
 def thresholds(scored: DataFrame, quantile: float = KEEP_QUANTILE) -> DataFrame:
-    """``(judged_lang, threshold)``: the widened quantile of each language in ``scored`` (lang, perplexity)."""
-    most = F.percentile("perplexity", F.lit(quantile)) * (1 + WIDENING / F.count("*"))
-    return scored.where("perplexity is not null").groupBy(F.col("lang").alias("judged_lang")).agg(most.alias("threshold"))
+    """``(judged_lang, threshold)``: the widened quantile of each language in ``scored`` (lang, perplexity).
+
+    The quantile is the lowest step that at least this share of the documents
+    reaches; steps of a thousandth keep the values that one task holds few.
+    """
+    scored = scored.where("perplexity is not null").withColumn("step", F.ceil(F.log("perplexity") * 1000))
+    step = F.expr(f"percentile_disc({quantile}) WITHIN GROUP (ORDER BY step)")
+    most = F.exp(step / 1000) * (1 + WIDENING / F.count("*"))
+    return scored.groupBy(F.col("lang").alias("judged_lang")).agg(most.alias("threshold"))
 
 
 def judge(docs: DataFrame, trusted_ids: DataFrame, quantile: float = KEEP_QUANTILE) -> DataFrame:

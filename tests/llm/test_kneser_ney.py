@@ -85,6 +85,13 @@ def test_clean_text_of_rare_languages_stays(spark):
         assert row.kept >= 0.95 and (row.judged > 0) == (n > 0), (n, row)
 
 
+def test_thresholds_keep_their_share(spark):
+    for n in (1, 3, 50, 199, 1_000):
+        scored = spark.range(1, n + 1).selectExpr("'en' AS lang", "double(id * id) AS perplexity")
+        (row,) = m.thresholds(scored, 0.995).collect()
+        assert scored.where(f"perplexity <= {row.threshold}").count() >= 0.995 * n
+
+
 def test_toxic_text_is_not_trusted(spark, scratch_dir):
     labels = [(1, 1, 0), (2, 1, 1), (3, 0, 0), (4, 1, 0), (4, 1, 1), (5, 1, 0), (5, 1, 0)]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
