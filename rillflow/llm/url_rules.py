@@ -41,7 +41,7 @@ class Rule:
 SITE_RULES = [
     Rule("org/", ALLOW),
     Rule("example.org/es/", BLOCK),
-    Rule("example.org/en/1", ALLOW),
+    Rule("example.org/en/1", BLOCK),
     Rule("com/fr/", ALLOW),
     Rule("com/de/", BLOCK),
 ]
