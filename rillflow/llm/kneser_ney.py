@@ -12,9 +12,10 @@ and pairs, where those that the table lacks count nothing:
   to unseen pairs as the word before.
 
 So a text is scored by one join of its words and pairs with the table, dealt by
-their hashes.  Two parts of fixed size spare most of that join: every task holds
-the weights of the most frequent entries, and a bit map that tells most entries
-that the table lacks.  Neither changes a result.
+their hashes.  The texts take turns in a few portions, so that the disk holds the
+shuffled words and pairs of one portion at a time.  Two parts of fixed size spare
+most of that join: every task holds the weights of the most frequent entries, and
+a bit map that tells most entries that the table lacks.  Neither changes a result.
 
 Half of the trusted documents train the model, the others set the thresholds: a
 document is kept when its perplexity is at most the chosen quantile of those of
@@ -26,13 +27,22 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.llm.tables import BLOCK_BYTES, bound_batches, stored, text_blocks, with_ids
+from rillflow.llm.tables import (
+    BLOCK_BYTES,
+    bound_batches,
+    short_lived_shuffles,
+    stored,
+    temporary_folder,
+    text_blocks,
+    with_ids,
+)
 from rillflow.sources.tables import read_table
 
 # Share of held-out trusted documents that the threshold of their language keeps.
@@ -45,6 +55,8 @@ VOCABULARY = 1 << 20
 HEAD_ENTRIES = 1 << 18
 # Bits of the map of known entries (32 MB).
 KNOWN_BITS = 1 << 28
+# Portions of the texts that are scored one after another; each reads the whole table of weights.
+PORTIONS = 4
 
 SPACE, WORD, SYMBOL = range(3)
 TEXT_START, TEXT_END = np.array([0x5851F42D4C957F2D, 0x14057B7EF767814F], np.uint64)
@@ -162,13 +174,25 @@ class Model:
 
 def train(texts: DataFrame) -> Model | None:
     """Model of the single text column of ``texts``; none if that has no word."""
-    pairs = stored(
-        texts.mapInArrow(count_pairs, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n"))
-    )
+    with temporary_folder(texts.sparkSession) as folder:
+        found = word_weights(texts, folder)
+    if found is None:
+        return None
+    weights, unknown = found
+    head = weights.where(most_used(weights)).select("code", "weight").toArrow()
+    codes = head["code"].to_numpy().view(np.uint64)
+    order = np.argsort(codes)
+    return Model(weights, unknown, codes[order], head["weight"].to_numpy()[order], known_entries(weights))
+
+
+def word_weights(texts: DataFrame, folder: str) -> tuple[DataFrame, float] | None:
+    """Stored weights of all entries, and the probability of an unknown word; counts are kept in ``folder``."""
+    counted = texts.mapInArrow(count_pairs, "before long, word long, n long")
+    pairs = stored(counted.groupBy("before", "word").agg(F.sum("n").alias("n")), folder)
     if pairs.isEmpty():
         return None
     # Alone, a word counts once for each word seen before it.
-    alone = stored(pairs.groupBy("word").agg(F.count("*").alias("n"), F.sum("n").alias("uses")))
+    alone = stored(pairs.groupBy("word").agg(F.count("*").alias("n"), F.sum("n").alias("uses")), folder)
     taken = discount_of(alone)
     total, left = alone.agg(F.sum("n"), F.sum(taken)).first()
     unknown = left / total / VOCABULARY
@@ -179,7 +203,8 @@ def train(texts: DataFrame) -> Model | None:
     words = stored(
         alone.join(contexts, F.col("word") == F.col("before"), "full").select(
             F.coalesce("word", "before").alias("code"), F.coalesce("uses", "total").alias("uses"), "p", "left", "total"
-        )
+        ),
+        folder,
     )
     frequent = most_used(words)
     known_pairs = with_entry(with_entry(pairs, "before", "left", words, frequent), "word", "p", words, frequent)
@@ -190,11 +215,7 @@ def train(texts: DataFrame) -> Model | None:
     )
     likelier, leaves = F.log(F.col("p") / unknown), F.log(F.col("left") / F.col("total"))
     of_words = words.select("code", "uses", (F.coalesce(likelier, F.lit(0.0)) + F.coalesce(leaves, F.lit(0.0))).alias("weight"))
-    weights = stored(of_pairs.union(of_words))
-    head = weights.where(most_used(weights)).select("code", "weight").toArrow()
-    codes = head["code"].to_numpy().view(np.uint64)
-    order = np.argsort(codes)
-    return Model(weights, unknown, codes[order], head["weight"].to_numpy()[order], known_entries(weights))
+    return stored(of_pairs.union(of_words)), unknown
 
 
 def most_used(entries: DataFrame) -> Column:
@@ -274,13 +295,17 @@ def perplexities(texts: DataFrame, model: Model) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["key", "code", "n", "known"])
 
-    found = texts.mapInArrow(parts, "key long, code long, n long, known double")
     log_p = F.coalesce("known", F.col("n") * F.col("weight"))
-    return (
-        found.join(model.weights.select("code", "weight"), "code", "left")
-        .groupBy("key")
-        .agg(F.exp(-F.sum(log_p) / F.sum(F.when(F.col("known").isNotNull(), F.col("n")))).alias("perplexity"))
-    )
+    perplexity = F.exp(-F.sum(log_p) / F.sum(F.when(F.col("known").isNotNull(), F.col("n")))).alias("perplexity")
+    # Each code has one weight, so the table is dealt evenly and a share fits a task unsorted.
+    weights = model.weights.select("code", "weight").hint("shuffle_hash")
+    scored = []
+    for number in range(PORTIONS):
+        portion = texts.where(F.pmod(texts.columns[0], F.lit(PORTIONS)) == number)
+        found = portion.mapInArrow(parts, "key long, code long, n long, known double")
+        scored.append(stored(found.join(weights, "code", "left").groupBy("key").agg(perplexity)))
+    shared.destroy()
+    return reduce(DataFrame.union, scored)
 
 
 def thresholds(scored: DataFrame, quantile: float = KEEP_QUANTILE) -> DataFrame:
@@ -306,20 +331,20 @@ def judge(docs: DataFrame, trusted_ids: DataFrame, quantile: float = KEEP_QUANTI
     """
     bound_batches(docs.sparkSession)
     docs = docs.drop("perplexity", "threshold", "kept")
-    trains = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 1
-    trusted = with_ids(docs.select("doc_id", "lang", "text"), trusted_ids)
-    model = train(trusted.where(trains).select("text"))
     has_word = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    if model is None:
-        nothing = F.lit(None).cast("double")
-        return docs.withColumns({"perplexity": nothing, "threshold": nothing, "kept": has_word})
     # With the id in the key, copies of a text don't meet in one task.
     key = F.xxhash64("doc_id", "text")
-    scores = stored(perplexities(docs.select(key.alias("key"), "text"), model))
     score_key = max(docs.columns, key=len) + "_key"  # longer than any name of docs
-    scores = scores.withColumnRenamed("key", score_key)
-    held_out = trusted.where(~trains).select("lang", key.alias(score_key)).join(scores, score_key)
-    by_language = stored(thresholds(held_out, quantile))
+    with short_lived_shuffles(docs.sparkSession):
+        trains = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 1
+        trusted = with_ids(docs.select("doc_id", "lang", "text"), trusted_ids)
+        model = train(trusted.where(trains).select("text"))
+        if model is None:
+            nothing = F.lit(None).cast("double")
+            return docs.withColumns({"perplexity": nothing, "threshold": nothing, "kept": has_word})
+        scores = perplexities(docs.select(key.alias("key"), "text"), model).withColumnRenamed("key", score_key)
+        held_out = trusted.where(~trains).select("lang", key.alias(score_key)).join(scores, score_key)
+        by_language = stored(thresholds(held_out, quantile))
     return (
         docs.withColumns({score_key: key, "kept": has_word})
         .join(scores, score_key, "left")

@@ -4,13 +4,16 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from rillflow.llm import kneser_ney as m
+from rillflow.llm.tables import SHUFFLE_CLEANUP, shared_folder
 
 TRUSTED = ["The quiet river runs past the old mill.", "An old miller quietly ran the mill!\nIt ran.", "é 漢 12", "a", "", " \n", None] * 2
 ENDS = ("<start>", "<end>")
@@ -98,6 +101,23 @@ def test_toxic_text_is_not_trusted(spark, scratch_dir):
     assert sorted(r.doc_id for r in m.trusted_documents(spark, scratch_dir).collect()) == [1, 5]
 
 
+def test_counts_and_shuffles_leave_the_disk(spark):
+    def shuffle_files():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(TRUSTED)], "doc_id long, text string, lang string")
+    before, setting = shuffle_files(), spark.conf.get(SHUFFLE_CLEANUP, None)
+    judged = m.judge(docs, docs.select("doc_id"))
+    end = time.time() + 20
+    while (left := shuffle_files() - before) and time.time() < end:
+        time.sleep(0.2)
+    assert not left
+    assert not [name for name in os.listdir(urlparse(shared_folder(spark)).path) if name.startswith("temporary-")]
+    assert spark.conf.get(SHUFFLE_CLEANUP, None) == setting
+    assert judged.count() == len(TRUSTED)
+
+
 def test_odd_rows(spark):
     draw = random.Random(5)
     words = "the quiet river runs past an old mill where people meet".split()
